@@ -38,7 +38,8 @@ def distinct_riders(sketches: DataFrame) -> DataFrame:
 
 def duration_quantiles(flat: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimate quantiles of the whole seconds of a ride, per start station and, under a null id, overall."""
-    estimates = F.percentile_approx(whole_seconds("starttime", "endtime"), [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    seconds = whole_seconds("starttime", "endtime")
+    estimates = F.percentile_approx(seconds, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
         flat.where("start_station_id IS NOT NULL AND endtime >= starttime")
         .rollup("start_station_id")

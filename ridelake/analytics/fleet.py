@@ -12,11 +12,10 @@ from ridelake.operators.sequences import level_extremes, with_neighbor
 
 def daily_balance(flat: DataFrame) -> DataFrame:
     """How far each station drains or fills within each day, counted from zero at midnight. Repeated rows count once."""
+    departure, arrival = "start_station_id, starttime, 0, 1", "end_station_id, endtime, 1, 0"
     events = (
         flat.distinct()
-        .selectExpr(
-            "stack(2, start_station_id, starttime, 0, 1, end_station_id, endtime, 1, 0) AS (station_id, moment, up, down)"
-        )
+        .selectExpr(f"stack(2, {departure}, {arrival}) AS (station_id, moment, up, down)")
         .dropna()
         .withColumn("balance_day", F.to_date("moment"))
     )
@@ -55,7 +54,8 @@ def consecutive_rides(flat: DataFrame) -> DataFrame:
 
 def relocations(flat: DataFrame) -> DataFrame:
     """Moves between stations that no rider made: a bike's next ride starts elsewhere than its last one ended."""
-    moves = consecutive_rides(flat).where("starttime >= previous.endtime AND start_station_id != previous.end_station_id")
+    moved = "starttime >= previous.endtime AND start_station_id != previous.end_station_id"
+    moves = consecutive_rides(flat).where(moved)
     return moves.groupBy(
         F.col("previous.end_station_id").alias("from_station_id"), F.col("start_station_id").alias("to_station_id")
     ).agg(

@@ -9,11 +9,13 @@ from ridelake.functions.times import whole_seconds
 from ridelake.operators.graph.communities import find_communities
 from ridelake.operators.graph.pagerank import page_rank
 from ridelake.operators.graph.paths import shortest_paths
+from ridelake.operators.lookup import Lookup
 from ridelake.operators.medians import middle_values
-from ridelake.session import scratch_table
+from ridelake.session import checkpointed, scratch_table
 from ridelake.sources.tables import empty_table
 
 _MEDIAN_BLOCK_SECONDS = 86_400
+_CHAIN_SCHEMA = "station_id bigint, source_id bigint, total_seconds bigint, num_legs int"
 
 
 def ranked_stations(flat: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -32,12 +34,13 @@ def quickest_chains(flat: DataFrame, source: int | None = None, min_trips: int =
 
     Only routes ridden at least `min_trips` times count, each at its median time.
     """
-    rides = _rides(flat).withColumn("seconds", whole_seconds("starttime", "endtime")).where("src != dst AND seconds >= 1")
+    timed = _rides(flat).withColumn("seconds", whole_seconds("starttime", "endtime"))
+    rides = timed.where("src != dst AND seconds >= 1")
     routes = scratch_table(middle_values(rides, ["src", "dst"], "seconds", _MEDIAN_BLOCK_SECONDS))
     if source is None:
         busiest = routes.groupBy("src").agg(F.sum("num_values").alias("trips")).orderBy(F.desc("trips"), "src").first()
         if busiest is None:
-            return empty_table(flat.sparkSession, "station_id bigint, source_id bigint, total_seconds bigint, num_legs int")
+            return empty_table(flat.sparkSession, _CHAIN_SCHEMA)
         source = busiest.src
     common = routes.where(F.col("num_values") >= min_trips).selectExpr("src", "dst", "lower AS cost")
     return shortest_paths(common, source).selectExpr(
@@ -47,9 +50,10 @@ def quickest_chains(flat: DataFrame, source: int | None = None, min_trips: int =
 
 def service_zones(flat: DataFrame, seed: int = 0) -> DataFrame:
     """Divide the stations into zones within which most rides stay. A zone is named by its least station id."""
-    members = find_communities(_weighted(_rides(flat).where("src != dst")), seed)
-    names = members.groupBy("community").agg(F.min("node").alias("zone_id"))
-    return members.join(names, "community").selectExpr("node AS station_id", "zone_id", "degree AS trip_ends")
+    members = checkpointed(find_communities(_weighted(_rides(flat).where("src != dst")), seed))
+    names = Lookup.of(members.groupBy("community").agg(F.min("node").alias("zone_id")))
+    named = names.join_to(members, ["community"], spread_by=["node"])
+    return named.selectExpr("node AS station_id", "zone_id", "degree AS trip_ends")
 
 
 def _rides(flat: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def rider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.segments(read_flat_trips(spark, data_dir))
 
 
+def rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new riders are still riding in the months after."""
+    return riders.retention(read_flat_trips(spark, data_dir))
+
+
 def linked_rider_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that share cards or phones, such as households and employers."""
     return riders.linked_accounts(read_flat_trips(spark, data_dir))

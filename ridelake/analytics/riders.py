@@ -1,15 +1,15 @@
-"""Who rides, and which accounts belong together. All work on flat trips."""
+"""Who rides, who comes back, and which accounts belong together. All work on flat trips."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import elapsed_seconds
+from ridelake.functions.times import elapsed_seconds, first_day
 from ridelake.model.trips import paid_by_phone
 from ridelake.operators.graph.components import connected_components
 from ridelake.operators.lookup import Lookup
-from ridelake.operators.medians import middle_values
+from ridelake.operators.medians import with_median
 from ridelake.session import scratch_table
 
 _MEDIAN_BLOCK_SECONDS = 60
@@ -34,35 +34,43 @@ def segments(flat: DataFrame) -> DataFrame:
         F.count_if(~paid_by_phone()).alias("card_trips"),
         F.expr("count_if(bike_type = 'ebike') AS ebike_trips"),
     )
-    medians = middle_values(trips.where("seconds >= 0"), keys, "seconds", _MEDIAN_BLOCK_SECONDS).select(
-        F.struct(*keys).alias("segment"), F.expr("(lower + upper) / 2 AS median_seconds")
-    )
-    return counts.join(medians, F.struct(*keys) == F.col("segment"), "left").drop("segment")
+    return with_median(counts, trips.where("seconds >= 0"), keys, "seconds", _MEDIAN_BLOCK_SECONDS, "median_seconds")
 
 
-def linked_accounts(flat: DataFrame) -> DataFrame:
-    """Group the riders that are connected by shared card or phone numbers. No number appears in the result.
+def retention(flat: DataFrame) -> DataFrame:
+    """Of the riders whose first trip fell in a month, how many rode in that and in each later month.
 
-    Riders who share a number are linked to the least of them rather than to each other, so an employer's card with
-    a million holders gives a million links.
+    The windows run over monthly totals, so a shared account has no more rows than any other.
     """
+    months = (
+        flat.dropna(subset=["riderid", "starttime"])
+        .groupBy("riderid", first_day("month", "starttime").alias("month"))
+        .agg(F.count("*").alias("trips"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("riderid")))
+    )
+    months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")
+    return (
+        months.groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.sum("trips").alias("num_trips"), F.count("*").alias("active_riders"))
+        .withColumn("cohort_riders", F.max("active_riders").over(Window.partitionBy("cohort_month")))
+        .withColumn("retention", F.col("active_riders") / F.col("cohort_riders"))
+    )
+
+
+def linked_accounts(flat: DataFrame) -> DataFrame:
+    """Group the riders that are connected by shared card or phone numbers. No number appears in the result."""
     accounts = scratch_table(
         flat.where("riderid IS NOT NULL").groupBy("riderid", "cc_num", "phone_num").agg(F.count("*").alias("trips"))
     )
-    held = accounts.selectExpr("riderid AS src", "posexplode(array(cc_num, phone_num)) AS (kind, number)").where("number != ''")
-    shared = held.groupBy("kind", "number").agg(F.min("src").alias("dst"), F.max("src").alias("last")).where("dst < last")
-    links = Lookup.of(shared).join_to(held, ["kind", "number"], spread_by=["src"])
-
-    riders = accounts.groupBy("riderid").agg(F.sum("trips").alias("trips"))
-    members = riders.join(connected_components(links).toDF("riderid", "component"), "riderid", "left")
-    groups = (
-        members.where("component IS NOT NULL")
-        .groupBy("component")
-        .agg(F.min("riderid").alias("first"), F.count("*").alias("size"), F.sum("trips").alias("all_trips"))
+    components = connected_components(_links(accounts)).toDF("riderid", "component")
+    riders = accounts.groupBy("riderid").agg(F.sum("trips").alias("trips")).join(components, "riderid", "left")
+    members = scratch_table(riders.withColumn("component", F.coalesce("component", "riderid")))
+    groups = members.groupBy("component").agg(
+        F.min("riderid").alias("first"), F.count("*").alias("size"), F.sum("trips").alias("all_trips")
     )
     return (
-        Lookup.of(groups)
-        .join_to(members.withColumn("component", F.coalesce("component", "riderid")), ["component"], "left", spread_by=["riderid"])
+        Lookup.of(groups.where("size > 1"))
+        .join_to(members, ["component"], "left", spread_by=["riderid"])
         .selectExpr(
             "riderid",
             "coalesce(first, riderid) AS group_id",
@@ -70,3 +78,11 @@ def linked_accounts(flat: DataFrame) -> DataFrame:
             "coalesce(all_trips, trips) AS group_trips",
         )
     )
+
+
+def _links(accounts: DataFrame) -> DataFrame:
+    """Link the holders of a number to the least of them, not to each other: a million holders give a million links."""
+    numbers = "posexplode(array(cc_num, phone_num)) AS (kind, number)"
+    held = accounts.selectExpr("riderid AS src", numbers).where("number != ''")
+    holders = held.groupBy("kind", "number").agg(F.min("src").alias("dst"), F.max("src").alias("last"))
+    return Lookup.of(holders.where("dst < last")).join_to(held, ["kind", "number"], spread_by=["src"])

@@ -1,18 +1,13 @@
--- uses: regional_stations, typed_trips
-WITH spots AS (
-    SELECT station_id AS id, radians(station_lat) AS lat, radians(station_lon) AS lon
-    FROM regional_stations
-    WHERE id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY station_lat, station_lon) = 1
-), pairs AS (
+-- uses: station_positions, typed_trips
+WITH pairs AS (
     SELECT
         a.id AS station_id,
         b.id AS neighbor_id,
         2 * 6371008.8 * asin(sqrt(
             pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)
         )) AS distance_m
-    FROM spots AS a
-    JOIN spots AS b ON a.id != b.id
+    FROM station_positions AS a
+    JOIN station_positions AS b ON a.id != b.id
 ), routes AS (
     SELECT start_station_id AS station_id, end_station_id AS neighbor_id, count(*) AS trips FROM typed_trips GROUP BY ALL
 )

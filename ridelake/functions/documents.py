@@ -6,10 +6,12 @@ therefore parsed as the first of a pair, whose second half is found only if the
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions import ColumnOrName, as_column
+from ridelake.functions import ColumnOrName, any_of, as_column
 from ridelake.functions.parsing import parse_integer, parse_number
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -35,6 +37,14 @@ def is_json_object(text: ColumnOrName) -> Column:
     return pair.eqNullSafe(F.expr("array(struct(), NULL)"))
 
 
+def may_hold(text: ColumnOrName, words: Iterable[str]) -> Column:
+    """A cheap test, before parsing, that is false only if no key or value of the JSON text holds any of the words.
+
+    The words may have letters, digits and hyphens, which JSON can spell differently only by a Unicode escape.
+    """
+    return any_of(as_column(text).contains(word) for word in [*words, "\\u"])
+
+
 def parse_document(text: ColumnOrName) -> Column:
     """The JSON value as a variant, or null unless the text is exactly one value.
 

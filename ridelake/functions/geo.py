@@ -1,4 +1,4 @@
-"""Points, distances and polygons. The functions take column names.
+"""Points, distances and polygons. The functions take column names or SQL; those ending in `_sql` also give SQL.
 
 A point is `struct<lon, lat>` in degrees. A shape has the nesting of a GeoJSON MultiPolygon: parts, their rings
 (the outer one, then holes), vertices, and longitude and latitude. An outline is a shape with edges,
@@ -12,29 +12,32 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_008.8
 
+POINT_TYPE = "struct<lon: double, lat: double>"
+POLYGON_TYPE = "array<array<array<double>>>"
+SHAPE_TYPE = f"array<{POLYGON_TYPE}>"
+
 
 def point(lon: str, lat: str) -> Column:
     """A point, longitude first; null if either coordinate is."""
-    return F.expr(f"if({lon} IS NULL OR {lat} IS NULL, NULL, named_struct('lon', {lon}, 'lat', {lat}))")
+    return F.expr(point_sql(lon, lat))
 
 
 def distance_m(a: str, b: str) -> Column:
-    """Great-circle metres between two points, by the haversine formula; null if either is null."""
-    haversine = f"""
-        pow(sin(radians({b}.lat - {a}.lat) / 2), 2)
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2)"""
-    arc = f"2 * asin(least(1, sqrt(abs({haversine}))))"
-    return F.expr(f"if({a} IS NULL OR {b} IS NULL, NULL, {EARTH_RADIUS_M}d * {arc})")
+    """Great-circle metres between two points; null if either is null."""
+    return F.expr(distance_sql(a, b))
 
 
 def to_shape(document: str, path: str = "$") -> Column:
     """The GeoJSON Polygon or MultiPolygon at a path of a variant; null for anything else."""
-    polygon = "array<array<array<double>>>"
-    return F.expr(f"""
-        CASE try_variant_get({document}, '{path}.type', 'string')
-            WHEN 'Polygon' THEN array(try_variant_get({document}, '{path}.coordinates', '{polygon}'))
-            WHEN 'MultiPolygon' THEN try_variant_get({document}, '{path}.coordinates', 'array<{polygon}>')
-        END""")
+    return F.expr(shape_sql(document, path))
+
+
+def shape_contains(shape: str, location: str) -> Column:
+    """Whether a point lies inside a shape, outside its holes and on none of its edges; false if either is null.
+
+    The test is planar, which suits cities but not the poles or the antimeridian.
+    """
+    return F.expr(shape_contains_sql(shape, location))
 
 
 def coordinates(shape: str, axis: int) -> Column:
@@ -54,27 +57,54 @@ def outline_between(edges: str, south: str, north: str) -> Column:
 
 
 def outline_contains(edges: str, location: str) -> Column:
-    """Whether a point lies inside an outline, outside its holes and on none of its edges; never null.
+    """Like `shape_contains`, for an outline."""
+    return F.expr(_outline_contains_sql(edges, location))
 
-    A ray going east crosses a ring an odd number of times if it starts inside, and a part holds the point if its
-    ring 0 is the only one around it. The test is planar, which suits cities but not the poles or the antimeridian.
-    """
-    x, y = f"{location}.lon", f"{location}.lat"
-    side = f"(_e.x2 - _e.x1) * ({y} - _e.y1) - (_e.y2 - _e.y1) * ({x} - _e.x1)"
-    crosses = f"(_e.y1 > {y}) != (_e.y2 > {y}) AND ({side} > 0) = (_e.y2 > _e.y1)"
-    touches = f"({y} - _e.y1) * ({y} - _e.y2) <= 0 AND ({x} - _e.x1) * ({x} - _e.x2) <= 0 AND {side} = 0"
-    rings_around = f"transform(_part, (_ring, _no) -> if(size(filter(_ring, _e -> {crosses})) % 2 = 1, _no, NULL))"
-    return F.expr(f"""
-        (exists({edges}, _part -> array_max({rings_around}) = 0)
-            AND NOT exists(flatten(flatten({edges})), _e -> {touches})) <=> true""")
 
+def point_sql(lon: str, lat: str) -> str:
+    """The SQL of `point`."""
+    return f"if({lon} IS NULL OR {lat} IS NULL, NULL, named_struct('lon', {lon}, 'lat', {lat}))"
 
-def contains(shape: str, location: str) -> Column:
-    """Whether a shape holds a point in its interior; false if either is null."""
-    return outline_contains(_outline_sql(shape), location)
+
+def distance_sql(a: str, b: str) -> str:
+    """The SQL of `distance_m`: the haversine formula."""
+    haversine = f"""
+        pow(sin(radians({b}.lat - {a}.lat) / 2), 2)
+        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2)"""
+    arc = f"2 * asin(least(1, sqrt(abs({haversine}))))"
+    return f"if({a} IS NULL OR {b} IS NULL, NULL, {EARTH_RADIUS_M}d * {arc})"
+
+
+def shape_sql(document: str, path: str = "$") -> str:
+    """The SQL of `to_shape`."""
+    return f"""
+        CASE try_variant_get({document}, '{path}.type', 'string')
+            WHEN 'Polygon' THEN array(try_variant_get({document}, '{path}.coordinates', '{POLYGON_TYPE}'))
+            WHEN 'MultiPolygon' THEN try_variant_get({document}, '{path}.coordinates', '{SHAPE_TYPE}')
+        END"""
+
+
+def shape_contains_sql(shape: str, location: str) -> str:
+    """The SQL of `shape_contains`."""
+    return _outline_contains_sql(_outline_sql(shape), location)
 
 
 def _outline_sql(shape: str) -> str:
     following = "concat(slice(_ring, 2, size(_ring)), slice(_ring, 1, 1))"
     edge = "named_struct('x1', get(_a, 0), 'y1', get(_a, 1), 'x2', get(_b, 0), 'y2', get(_b, 1))"
     return f"transform({shape}, _part -> transform(_part, _ring -> zip_with(_ring, {following}, (_a, _b) -> {edge})))"
+
+
+def _outline_contains_sql(edges: str, location: str) -> str:
+    """A ray going east crosses a ring an odd number of times if it starts inside.
+
+    A part holds the point if its ring 0 is the only one around it.
+    """
+    x, y = f"{location}.lon", f"{location}.lat"
+    side = f"(_e.x2 - _e.x1) * ({y} - _e.y1) - (_e.y2 - _e.y1) * ({x} - _e.x1)"
+    crosses = f"(_e.y1 > {y}) != (_e.y2 > {y}) AND ({side} > 0) = (_e.y2 > _e.y1)"
+    touches = f"({y} - _e.y1) * ({y} - _e.y2) <= 0 AND ({x} - _e.x1) * ({x} - _e.x2) <= 0 AND {side} = 0"
+    rings_around = f"transform(_part, (_ring, _no) -> if(size(filter(_ring, _e -> {crosses})) % 2 = 1, _no, NULL))"
+    return f"""
+        (exists({edges}, _part -> array_max({rings_around}) = 0)
+            AND NOT exists(flatten(flatten({edges})), _e -> {touches})) <=> true"""

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ridelake.functions import ColumnOrName, as_column
 
 NOISE = 1e-9
+HALF_TENTH_DECIMAL = 0.5e-10
+# Larger doubles have hardly any decimals, and are left as they are.
+LARGEST_CUT = 1e12
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -21,13 +24,13 @@ def denoise(value: ColumnOrName) -> Column:
 
 
 def cut(value: ColumnOrName, decimals: int) -> Column:
-    """Drop digits toward zero: -1.239 gives -1.23 at two decimals.
+    """Drop digits toward zero, keeping up to six decimals: -1.239 gives -1.23 at two.
 
     The value is first rounded to ten decimals, or 0.29, which is stored as 0.28999..., would give 0.28.
     """
-    value = as_column(value)
-    kept = F.floor(F.abs(value).try_cast("decimal(36,10)"), decimals).cast("double")
-    return F.coalesce(F.signum(value) * kept + 0.0, value)
+    value, scale = as_column(value), 10**decimals
+    digits = (value * scale + F.signum(value) * (HALF_TENTH_DECIMAL * scale)).cast("bigint")
+    return F.when(F.abs(value) < LARGEST_CUT, digits / scale).otherwise(value)
 
 
 def nearest_integer(value: ColumnOrName) -> Column:

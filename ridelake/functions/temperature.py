@@ -1,23 +1,14 @@
-"""Temperature conversions, as columns and as SQL functions. A reading that is not finite gives null."""
+"""Temperature conversions. A reading that is not finite gives null."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 
 from ridelake.functions import ColumnOrName
 from ridelake.functions.numbers import cut, finite
 
 FREEZING_KELVIN = 273.15
 
-# Name and body of each SQL function of one double, x. The first two serve the others.
-_SQL_FUNCTIONS = {
-    "finite_or_null": "if(abs(x) < double('inf'), x, NULL)",
-    "cut_to_hundredths": "coalesce(signum(x) * double(floor(try_cast(abs(x) AS decimal(36,10)), 2)) + 0d, x)",
-    "fahrenheit_to_celsius": "cut_to_hundredths((finite_or_null(x) - 32) * 5 / 9)",
-    "kelvin_to_celsius": f"finite_or_null(x) - {FREEZING_KELVIN}d",
-    "kelvin_to_fahrenheit": "cut_to_hundredths(kelvin_to_celsius(x) * 9 / 5 + 32)",
-}
-
 
 def fahrenheit_to_celsius(fahrenheit: ColumnOrName) -> Column:
     """Degrees Celsius, cut to two decimals."""
@@ -32,9 +23,3 @@ def kelvin_to_celsius(kelvin: ColumnOrName) -> Column:
 def kelvin_to_fahrenheit(kelvin: ColumnOrName) -> Column:
     """Degrees Fahrenheit, cut to two decimals."""
     return cut(kelvin_to_celsius(kelvin) * 9 / 5 + 32, 2)
-
-
-def register_temperature_functions(spark: SparkSession) -> None:
-    """Offer the three conversions to `spark.sql` under the same names. Spark inlines them into the query."""
-    for name, body in _SQL_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(x DOUBLE) RETURNS DOUBLE RETURN {body}")

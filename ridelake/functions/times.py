@@ -1,24 +1,23 @@
 """Arithmetic on wall-clock times (`timestamp_ntz`).
 
-`date_trunc` and `date_format` pass through the session's time zone, which moves times that fall into a
-daylight-saving gap. Nothing here does.
+`date_trunc`, `date_format` and `timestamp_diff` pass through the session's time zone, which moves times that fall
+into a daylight-saving gap. Nothing here does.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridelake.functions import ColumnOrName, as_column
+from ridelake.functions import ColumnOrName, any_of, as_column
 
 GRAINS = ("hour", "day", "week", "month", "quarter", "year")
+CALENDAR_START = "TIMESTAMP_NTZ '0001-01-01'"
 
-Years = int | Iterable[int] | None
+Years = int | Collection[int] | None
 
 
 def wall_clock(moment: datetime | date | str) -> Column:
@@ -26,9 +25,14 @@ def wall_clock(moment: datetime | date | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def whole_units(unit: str, start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Elapsed microseconds, seconds, minutes, hours or days, without their fraction."""
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(f"INTERVAL 1 {unit}"))
+
+
 def period_number(unit: str, time: ColumnOrName) -> Column:
     """Number the seconds, minutes, hours or days of the calendar consecutively."""
-    return F.timestamp_diff(unit, F.expr("TIMESTAMP_NTZ '0001-01-01'"), time)
+    return whole_units(unit, F.expr(CALENDAR_START), time)
 
 
 def minutes_crossed(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -38,12 +42,12 @@ def minutes_crossed(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def whole_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed seconds without their fraction."""
-    return F.timestamp_diff("second", start, end)
+    return whole_units("second", start, end)
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed seconds with their fraction."""
-    return F.timestamp_diff("microsecond", start, end) / 1e6
+    return whole_units("microsecond", start, end) / 1e6
 
 
 def week_day(time: ColumnOrName) -> Column:
@@ -70,22 +74,15 @@ def truncate_time(grain: str, time: ColumnOrName) -> Column:
     return F.timestamp_add("hour", F.hour(time), midnight) if grain == "hour" else midnight
 
 
+def year_list(years: int | Collection[int]) -> list[int]:
+    """One year or several, as a sorted list."""
+    return [years] if isinstance(years, int) else sorted(set(years))
+
+
 def in_years(time: ColumnOrName, years: Years) -> Column:
     """Test for one year, several, or all (`None`), as ranges that a Parquet scan can use to skip data."""
     if years is None:
         return F.lit(True)
     time = as_column(time)
-    chosen = [years] if isinstance(years, int) else years
-    ranges = [(time >= wall_clock(f"{year:04}")) & (time < wall_clock(f"{year + 1:04}")) for year in chosen]
-    return reduce(operator.or_, ranges, F.lit(False))
-
-
-def format_time(time: ColumnOrName) -> Column:
-    """Spell a time as `yyyy-MM-dd HH:mm:ss.SSS`, dropping finer digits."""
-    with_point = F.rpad(as_column(time).cast("string"), 23, ".")
-    return F.concat(F.substring(with_point, 1, 20), F.translate(F.substring(with_point, 21, 3), ".", "0"))
-
-
-def format_date(day: ColumnOrName, separator: str = "-") -> Column:
-    """Spell a date as year, month and day."""
-    return F.replace(as_column(day).cast("string"), F.lit("-"), F.lit(separator))
+    bounds = [(wall_clock(f"{year:04}"), wall_clock(f"{year + 1:04}")) for year in year_list(years)]
+    return any_of((time >= first) & (time < after) for first, after in bounds)

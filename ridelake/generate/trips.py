@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.draws import draw_fraction, draw_integer
 from ridelake.generate.buckets import pick_buckets, probability_ranges
-from ridelake.generate.weights import TRIP_TABLES
-from ridelake.model.trips import ROUTE
+from ridelake.generate.weights import TRIP_TABLES, load_weight_files
+from ridelake.ingest.riders import load_rider_files
+from ridelake.model.trips import FLAT_TRIPS, ROUTE
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.range_join import RangeIndex
 from ridelake.operators.sequences import with_running_total
+from ridelake.session import run_together
+from ridelake.sources.stage import Stage
+from ridelake.sources.store import TableStore
 
 # The fleet, and the minutes by which a ride may differ from its route's usual duration.
 BIKES = range(1, 1001)
@@ -23,17 +27,30 @@ _ROWS_PER_TASK = 2_000_000
 _RIDER_BLOCKS = 1024
 
 
+def load_generator_inputs(weight_files: Stage, rider_files: Stage, store: TableStore) -> list[DataFrame]:
+    """Replace the stored weights and riders in one commit, and return both."""
+    with store.transaction() as tables:
+        loads = [lambda: load_weight_files(tables, weight_files), lambda: load_rider_files(tables, rider_files)]
+        return run_together(store.spark, loads)
+
+
+def store_drawn_trips(weights: DataFrame, riders: DataFrame, store: TableStore, count: int, seed: int = 0) -> DataFrame:
+    """Replace the table of flat trips with newly drawn ones, and read it back."""
+    return store.replace(FLAT_TRIPS, draw_trips(weights, riders, count, seed))
+
+
 def draw_trips(weights: DataFrame, riders: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """Draw exactly `count` trips that follow the stacked `weights`, each with a uniformly chosen row of `riders`."""
-    ranges = probability_ranges(weights)
-    _require_complete(ranges)
-    numbered_riders = Lookup.of(_number_rows(riders.where("riderid IS NOT NULL")))
-    if numbered_riders.is_empty:
-        raise ValueError("there is no rider with an id to draw from")
-
     spark = weights.sparkSession
+    ranges, numbered_riders = run_together(spark, [lambda: _complete_ranges(weights), lambda: _numbered(riders)])
+
     rows = spark.range(count, numPartitions=max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK))
-    choices = {"rider_no": range(numbered_riders.rows.count()), "bike": BIKES, "minute": range(60), "jitter": JITTER_MINUTES}
+    choices = {
+        "rider_no": range(numbered_riders.num_rows),
+        "bike": BIKES,
+        "minute": range(60),
+        "jitter": JITTER_MINUTES,
+    }
     rows = rows.withColumns({name: draw_integer(seed, name, "id", among=among) for name, among in choices.items()})
     rows = pick_buckets(rows, ranges, {table: draw_fraction(seed, table, "id") for table in TRIP_TABLES}, "id")
     started = numbered_riders.join_to(rows, ["rider_no"]).selectExpr(
@@ -50,19 +67,24 @@ def draw_trips(weights: DataFrame, riders: DataFrame, count: int, seed: int = 0)
     )
 
 
-def _number_rows(riders: DataFrame) -> DataFrame:
-    """Add `rider_no`, from 0 without gaps, in an order that follows from the rows' content alone."""
-    distinct = riders.groupBy(*riders.columns).agg(F.count("*").alias("copies"))
+def _numbered(riders: DataFrame) -> Lookup:
+    """Give the rows with an id a `rider_no`, from 0 without gaps, in an order that follows from their content."""
+    distinct = riders.where("riderid IS NOT NULL").groupBy(*riders.columns).agg(F.count("*").alias("copies"))
     block = F.pmod(F.xxhash64(*riders.columns), F.lit(_RIDER_BLOCKS))
-    return with_running_total(distinct, "copies", [], riders.columns, block).selectExpr(
-        *riders.columns, "explode(sequence(running_total - copies, running_total - 1)) AS rider_no"
-    )
+    counted = with_running_total(distinct, "copies", [], riders.columns, block)
+    numbers = "explode(sequence(running_total - copies, running_total - 1)) AS rider_no"
+    numbered = Lookup.of(counted.selectExpr(*riders.columns, numbers))
+    if numbered.is_empty:
+        raise ValueError("there is no rider with an id to draw from")
+    return numbered
 
 
-def _require_complete(ranges: RangeIndex) -> None:
+def _complete_ranges(weights: DataFrame) -> RangeIndex:
     """Refuse weights under which some draws would match no bucket and silently go missing."""
+    ranges = probability_ranges(weights)
     present = {tuple(row) for row in ranges.lookup.rows.select("weight_table", "dow").distinct().collect()}
     if missing := set(TRIP_TABLES) - {table for table, _ in present}:
         raise ValueError(f"no positive weights in: {', '.join(sorted(missing))}")
     if days := sorted(day for table, day in present if table == "dow" and ("hod", day) not in present):
         raise ValueError(f"no positive hour weights for the weekdays {days}")
+    return ranges

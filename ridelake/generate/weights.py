@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import as_column
@@ -16,11 +16,12 @@ from ridelake.functions.numbers import nearest_integer
 from ridelake.functions.parsing import parse_date, parse_number, parse_rounded_integer
 from ridelake.functions.times import elapsed_seconds, first_day
 from ridelake.model.trips import ROUTE
+from ridelake.operators.lookup import Lookup
 from ridelake.operators.sequences import with_running_total
 from ridelake.session import checkpointed, run_together
 from ridelake.sources.delimited import REJECT_COLUMNS, Parser, parse_by_position, without_headers, write_delimited
 from ridelake.sources.stage import Stage
-from ridelake.sources.store import Snapshot, TableStore
+from ridelake.sources.store import Snapshot, Transaction
 
 REJECTED_WEIGHT_LINES = "rejected_weight_lines"
 TOTAL_WEIGHT = 1000
@@ -58,7 +59,7 @@ _PARSERS: dict[str, Parser] = {
 }
 
 
-def load_weight_files(stage: Stage, store: TableStore) -> DataFrame:
+def load_weight_files(tables: Transaction, stage: Stage) -> DataFrame:
     """Replace the tables `weight_<name>` from the staged files, keep the rejected lines, and return the stack.
 
     Each table comes from `weight_<name>.csv`: a file, a gzipped file, or a folder of such files.
@@ -71,10 +72,9 @@ def load_weight_files(stage: Stage, store: TableStore) -> DataFrame:
 
     targets = {f"weight_{name}": layout for name, layout in layouts.items()} | {REJECTED_WEIGHT_LINES: REJECT_COLUMNS}
     route = F.expr(f"if(problem IS NULL, 'weight_' || weight_table, '{REJECTED_WEIGHT_LINES}')")
-    with store.transaction() as tables:
-        tables.drop(*targets)
-        tables.append_routed(parsed, route, targets)
-        return stored_weights(tables)
+    tables.drop(*targets)
+    tables.append_routed(parsed, route, targets)
+    return stored_weights(tables)
 
 
 def stored_weights(tables: Snapshot) -> DataFrame:
@@ -116,6 +116,33 @@ def fit_weights(flat: DataFrame) -> DataFrame:
     )
 
 
+def drift_between(stored: DataFrame, observed: DataFrame) -> DataFrame:
+    """Compare two stacks of weights per distribution, to tell when the stored ones should be fitted again.
+
+    `drift` is the share of draws that would have to change buckets: 0 if both agree, and 1 if they share no bucket.
+    """
+
+    def side(weights: DataFrame, name: str) -> DataFrame:
+        usable = with_distribution(weights.where(F.col("weight_table").isin(*TRIP_TABLES)).where("weight > 0"))
+        return usable.select("distribution", _bucket(weights), F.col("weight").alias(name))
+
+    sums = [F.sum(name).alias(name) for name in ("stored", "observed")]
+    both = side(stored, "stored").unionByName(side(observed, "observed"), allowMissingColumns=True)
+    buckets = checkpointed(both.groupBy("distribution", "bucket").agg(*sums))
+    totals = Lookup.of(buckets.groupBy("distribution").agg(*sums).toDF("distribution", "all_stored", "all_observed"))
+    in_common = "least(zeroifnull(stored / all_stored), zeroifnull(observed / all_observed))"
+    return (
+        totals.join_to(buckets, ["distribution"], spread_by=["bucket"])
+        .groupBy("distribution")
+        .agg(
+            F.expr("count(stored + observed) AS shared_buckets"),
+            F.expr("count_if(observed IS NULL) AS unused_buckets"),
+            F.expr("count_if(stored IS NULL) AS new_buckets"),
+            F.expr(f"1 - sum({in_common}) AS drift"),
+        )
+    )
+
+
 def write_weight_files(weights: DataFrame, folder: str) -> None:
     """Write the tables that shape a trip so that `load_weight_files` can read `folder`. Nothing is overwritten."""
     tables = {name: weights.where(f"weight_table = '{name}'").select(*FIELDS[name], *_WEIGHTS) for name in TRIP_TABLES}
@@ -125,6 +152,9 @@ def write_weight_files(weights: DataFrame, folder: str) -> None:
 
 def bucket_listing(weights: DataFrame) -> DataFrame:
     """Show stacked tables compactly, with the fields that identify a bucket joined by '|'."""
+    return weights.select("weight_table", _bucket(weights), "duration", *_WEIGHTS)
+
+
+def _bucket(weights: DataFrame) -> Column:
     fields = [name for name in _PARSERS if name in weights.columns and name not in ("duration", *_WEIGHTS)]
-    bucket = f"concat_ws('|', {', '.join(f'string({name})' for name in fields)}) AS bucket"
-    return weights.selectExpr("weight_table", bucket, "duration", *_WEIGHTS)
+    return F.concat_ws("|", *[F.col(name).cast("string") for name in fields]).alias("bucket")

@@ -21,7 +21,9 @@ def read_feed_files(stage: Stage) -> DataFrame:
     )
 
 
-def store_feed_elements(tables: Transaction, feeds: DataFrame, array_paths: Mapping[str, str] = ARRAY_PATHS) -> DataFrame:
+def store_feed_elements(
+    tables: Transaction, feeds: DataFrame, array_paths: Mapping[str, str] = ARRAY_PATHS
+) -> DataFrame:
     """Replace the one tagged table that holds the labelled elements of all feeds, and read it back."""
     elements = feed_elements(feeds, array_paths)
     tables.replace(FEED_ELEMENTS, elements.select(*elements.columns[:-1], element_label().alias("label"), "v"))

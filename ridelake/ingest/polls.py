@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.documents import elements_at, integer_at, parse_document
+from ridelake.functions.documents import elements_at, parse_document
 from ridelake.functions.times import first_day, period_number
-from ridelake.model.stations import station_fields
+from ridelake.model.stations import listed_station_ids, station_fields
 from ridelake.operators.range_join import RangeIndex
 from ridelake.operators.rows import latest_per_key
 from ridelake.operators.sequences import with_neighbor, with_running_total
@@ -60,7 +60,7 @@ def upsert_polls(polls: DataFrame, store: TableStore) -> None:
 
 def with_retirement(polled_stations: DataFrame, elements: DataFrame) -> DataFrame:
     """Mark the stations that the current feeds no longer list as `retired`."""
-    listed = elements.where("feed_type = 'station'").select(integer_at("v", "$.station_id").alias("listed_id")).distinct()
+    listed = listed_station_ids(elements).toDF("listed_id")
     return polled_stations.join(listed, F.expr("station_id = listed_id"), "left").selectExpr(
         "station_id", "first_seen", "last_seen", *ATTRIBUTES, "listed_id IS NULL AS retired"
     )
@@ -91,4 +91,5 @@ def with_station_version(trips: DataFrame, versions: DataFrame) -> DataFrame:
     shown = versions.withColumnRenamed("station_id", "start_station_id")
     index = RangeIndex.of(shown, period_number("microsecond", "valid_from"), period_number("microsecond", "valid_to"))
     start = period_number("microsecond", "starttime")
-    return index.join_to(trips, start, ["start_station_id"], "left", spread_by=["tripid"]).drop("valid_from", "valid_to")
+    joined = index.join_to(trips, start, ["start_station_id"], "left", spread_by=["tripid"])
+    return joined.drop("valid_from", "valid_to")

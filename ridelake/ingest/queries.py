@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.times import in_years
 from ridelake.ingest import polls
 from ridelake.ingest.unload import month_folders, unload_trips
-from ridelake.model.inputs import read_elements, read_trips
-from ridelake.operators.rows import spread_over_cores
+from ridelake.model.inputs import read_elements, read_flat_trips, read_polls, read_trips
 from ridelake.sources.store import TableStore
 from ridelake.sources.tables import read_table
 
@@ -18,13 +17,13 @@ def unload_trip_files(
     spark: SparkSession, data_dir: str, *, as_of: str | None = "2021-06-17", store: str | None = None
 ) -> DataFrame:
     """Unload past trips as JSON files in month folders, and describe each folder. Pass `as_of=None` for today."""
-    stage = unload_trips(read_table(spark, data_dir, "flat_trips"), TableStore(spark, store), as_of)
+    stage = unload_trips(read_flat_trips(spark, data_dir), TableStore(spark, store), as_of)
     return month_folders(stage).drop("ebike_trips")
 
 
 def upsert_polled_stations(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Every station ever seen, retired ones included, backfilled from the polls one year at a time."""
-    target, fetched = TableStore(spark, store), _read_polls(spark, data_dir)
+    target, fetched = TableStore(spark, store), read_polls(spark, data_dir)
     years = read_table(spark, data_dir, "station_polls").agg(F.collect_set(F.year("fetched_at"))).first()[0]
     for year in sorted(years) or [None]:
         polls.upsert_polls(fetched.where(in_years("fetched_at", year)), target)
@@ -33,14 +32,10 @@ def upsert_polled_stations(spark: SparkSession, data_dir: str, *, store: str | N
 
 def station_history(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Rebuild the stored history of station versions and their validity periods."""
-    return TableStore(spark, store).replace(polls.STATION_HISTORY, polls.station_versions(_read_polls(spark, data_dir)))
+    return TableStore(spark, store).replace(polls.STATION_HISTORY, polls.station_versions(read_polls(spark, data_dir)))
 
 
 def trips_with_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the name and capacity that its start station had at the time."""
-    versions = polls.station_versions(_read_polls(spark, data_dir)).drop("station_lat", "station_lon")
+    versions = polls.station_versions(read_polls(spark, data_dir)).drop("station_lat", "station_lon")
     return polls.with_station_version(read_trips(spark, data_dir, ["starttime", "start_station_id"]), versions)
-
-
-def _read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, data_dir, "station_polls"), "poll_id")

@@ -9,7 +9,7 @@ from ridelake.functions import as_column
 from ridelake.functions.parsing import if_spelled, parse_date, parse_integer
 from ridelake.sources.delimited import REJECT_COLUMNS, Parser, parse_by_position, without_headers
 from ridelake.sources.stage import Stage
-from ridelake.sources.store import TableStore
+from ridelake.sources.store import Transaction
 
 RIDERS = "riders"
 REJECTED_RIDER_LINES = "rejected_rider_lines"
@@ -37,11 +37,10 @@ _FIELDS: dict[str, Parser] = {
 }
 
 
-def load_rider_files(stage: Stage, store: TableStore, prefix: str = "") -> DataFrame:
+def load_rider_files(tables: Transaction, stage: Stage, prefix: str = "") -> DataFrame:
     """Replace the rider table with the good lines of the staged files, and keep the others with their problem."""
     lines = parse_by_position(without_headers(stage.lines(prefix)), F.lit(list(_FIELDS)), _FIELDS, allow_empty=True)
     route = F.when(F.col("problem").isNull(), RIDERS).otherwise(REJECTED_RIDER_LINES)
-    with store.transaction() as tables:
-        tables.drop(RIDERS, REJECTED_RIDER_LINES)
-        riders, _ = tables.append_routed(lines, route, {RIDERS: list(_FIELDS), REJECTED_RIDER_LINES: REJECT_COLUMNS})
-        return riders
+    tables.drop(RIDERS, REJECTED_RIDER_LINES)
+    riders, _ = tables.append_routed(lines, route, {RIDERS: list(_FIELDS), REJECTED_RIDER_LINES: REJECT_COLUMNS})
+    return riders

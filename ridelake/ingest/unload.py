@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import wall_clock
-from ridelake.model.trips import nest_trips, type_trips
+from ridelake.model.trips import DOCUMENT_FORMAT, nest_trips, type_trips
 from ridelake.sources.json_files import write_json_files
 from ridelake.sources.stage import Stage
 from ridelake.sources.store import TableStore
@@ -33,11 +33,12 @@ def unload_trips(
     runs or shows half of one.
     """
     documents = nest_trips(without_future_trips(flat, as_of)).selectExpr(
-        "*", "substring(STARTTIME, 1, 4) AS year", "substring(STARTTIME, 6, 2) AS month"
+        "*", "lpad(string(year(STARTTIME)), 4, '0') AS year", "lpad(string(month(STARTTIME)), 2, '0') AS month"
     )
     with store.transaction() as tables:
         folder = tables.notes[_STAGE_NOTE] = tables.new_folder()
-        write_json_files(documents, (store.root / folder / "json").path, ["year", "month"], max_file_bytes)
+        target = store.root / folder / "json"
+        write_json_files(documents, target.path, ["year", "month"], max_file_bytes, DOCUMENT_FORMAT)
     return trip_stage(store)
 
 

@@ -18,6 +18,8 @@ from ridelake.sources.store import Snapshot, TableStore
 
 CASUAL_MEMBERSHIPS = ("day ticket", "one ride")
 
+_BELIEVABLE_MINUTES = (0.5, 240)
+
 _COEFFICIENTS = "casual_model"
 _EVIDENCE = "casual_model_evidence"
 
@@ -83,13 +85,15 @@ def predict(rides: DataFrame, model: Snapshot) -> DataFrame:
 def _with_length(rides: DataFrame) -> DataFrame:
     """Add the log of a believable ride time over ten minutes, in steps of 1/1024 so that its sums are exact."""
     timed = rides.withColumn("minutes", elapsed_seconds("starttime", "endtime") / 60)
-    return timed.selectExpr("*", "if(minutes >= 0.5 AND minutes <= 240, rint(ln(minutes / 10) * 1024) / 1024, NULL) AS length")
+    believable = F.col("minutes").between(*_BELIEVABLE_MINUTES)
+    return timed.withColumn("length", F.when(believable, F.expr("rint(ln(minutes / 10) * 1024) / 1024")))
 
 
 def _with_evidence(rides: DataFrame, model: Snapshot) -> DataFrame:
     evidence = Lookup.of_stored(model.read(_EVIDENCE))
     for name, (a, b) in _GROUPINGS.items():
-        totals = evidence.where(f"grouping = '{name}'").renamed({"a": "a", "b": "b"} | {t: f"{name}_{t}" for t in _TOTALS})
+        names = {"a": "a", "b": "b", **{total: f"{name}_{total}" for total in _TOTALS}}
+        totals = evidence.where(f"grouping = '{name}'").renamed(names)
         keyed = rides.selectExpr("*", f"bigint({a}) AS a", f"bigint({b}) AS b")
         rides = totals.join_to(keyed, ["a", "b"], "left", spread_by=["starttime"]).drop("a", "b")
     return rides

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.analytics.seasons import departures
@@ -69,8 +69,10 @@ def _system_forecast(history: DataFrame, weather: DataFrame, first_day: date, la
     """`system_trips` for each coming `day`, held below twice the busiest day so far."""
     totals = history.groupBy("day").agg(F.sum("trips").alias("trips"))
     since, busiest = totals.agg(F.min("day"), F.max("trips")).first()
-    calendar = history.sparkSession.range(1).select(F.explode(F.sequence(F.lit(since or first_day), F.lit(last_day))).alias("day"))
-    conditions = weather.groupBy(F.col("observation_date").alias("day")).agg(*[F.avg(name).alias(name) for name in WEATHER])
+    every_day = F.explode(F.sequence(F.lit(since or first_day), F.lit(last_day))).alias("day")
+    calendar = history.sparkSession.range(1).select(every_day)
+    means = [F.avg(name).alias(name) for name in WEATHER]
+    conditions = weather.groupBy(F.col("observation_date").alias("day")).agg(*means)
     days = checkpointed(_with_calendar(calendar, first_day).join(totals, "day", "left").join(conditions, "day", "left"))
 
     estimator = GeneralizedLinearRegression(family="poisson", regParam=1e-3)
@@ -90,8 +92,9 @@ def _station_shares(history: DataFrame) -> DataFrame:
     system = stations.agg(*[F.sum(kind).alias(kind) for kind in ("overall", "weekday", "weekend")]).first()
     usual = F.try_divide("overall", F.lit(system.overall or 0))
     trust = F.col("overall") / (F.col("overall") + _PRIOR_TRIPS)
-    shares = [
-        F.coalesce(trust * F.try_divide(kind, F.lit(system[kind] or 0)) + (1 - trust) * usual, usual, F.lit(0.0)).alias(f"{kind}_share")
-        for kind in ("weekday", "weekend")
-    ]
-    return stations.select("station_id", *shares)
+
+    def share(kind: str) -> Column:
+        own = F.try_divide(kind, F.lit(system[kind] or 0))
+        return F.coalesce(trust * own + (1 - trust) * usual, usual, F.lit(0.0)).alias(f"{kind}_share")
+
+    return stations.select("station_id", share("weekday"), share("weekend"))

@@ -38,7 +38,8 @@ def casual_rider_model(
 ) -> DataFrame:
     """Train and save a model of casual riding, and score the later rides and those without a membership."""
     model = TableStore(spark, store)
-    rides = read_flat_trips(spark, data_dir).where("starttime IS NOT NULL").withColumn("is_casual", casual_riders.is_casual())
+    dated = read_flat_trips(spark, data_dir).where("starttime IS NOT NULL")
+    rides = dated.withColumn("is_casual", casual_riders.is_casual())
     for_training = F.col("is_casual").isNotNull() & (F.col("starttime") < wall_clock(train_before))
     casual_riders.train(rides.where(for_training), model)
     scored = casual_riders.predict(rides.where(~for_training), model.snapshot())
@@ -62,4 +63,5 @@ def station_demand_forecast(
 
 def station_usage_clusters(spark: SparkSession, data_dir: str, *, k: int = 3, seed: int = 0) -> DataFrame:
     """Cluster the stations by the hours at which trips start there."""
-    return station_clusters.cluster_profiles(station_clusters.hourly_profiles(read_flat_trips(spark, data_dir)), k, seed)
+    profiles = station_clusters.hourly_profiles(read_flat_trips(spark, data_dir))
+    return station_clusters.cluster_profiles(profiles, k, seed)

@@ -44,7 +44,9 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 0) -> DataFram
     stations = checkpointed(profiles.repartition(_PARTITIONS, "station_id").sortWithinPartitions("station_id"))
     labelled = _with_cluster(stations, stations.select("profile").distinct().limit(k).count(), seed)
     centre = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
-    centres = labelled.groupBy("cluster").agg(F.min("station_id").alias("cluster_id"), F.expr(f"array({centre}) AS centre"))
+    centres = labelled.groupBy("cluster").agg(
+        F.min("station_id").alias("cluster_id"), F.expr(f"array({centre}) AS centre")
+    )
     squares = "zip_with(profile, centre, (share, mean) -> pow(share - mean, 2))"
     return labelled.join(centres, "cluster").selectExpr(
         "station_id",

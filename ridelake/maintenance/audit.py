@@ -50,11 +50,16 @@ def audit_trips(documents: DataFrame, stations: DataFrame, store: TableStore) ->
     with store.transaction() as tables:
         tables.drop(*targets)
         clean, quarantined = tables.append_routed(checked, route, targets)
+    return _failures_per_rule(quarantined.unionByName(clean, allowMissingColumns=True))
 
-    broke = {rule: f"array_contains(failed_rules, '{rule}')" for rule in _failures()} | {ANY_RULE: "size(failed_rules) > 0"}
+
+def _failures_per_rule(checked: DataFrame) -> DataFrame:
+    """One total over all trips gives a row for every rule, also for those that no trip fails."""
+    tests = {rule: f"array_contains(failed_rules, '{rule}')" for rule in _failures()}
+    tests[ANY_RULE] = "size(failed_rules) > 0"
     lines = [
         f"struct('{rule}' AS rule_name, count_if({test}) AS failed_trips,"
         f" min(if({test}, tripid, NULL)) AS first_tripid, count(*) AS checked_trips)"
-        for rule, test in broke.items()
+        for rule, test in tests.items()
     ]
-    return quarantined.unionByName(clean, allowMissingColumns=True).selectExpr(f"inline(array({', '.join(lines)}))")
+    return checked.selectExpr(f"inline(array({', '.join(lines)}))")

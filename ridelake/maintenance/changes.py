@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.documents import same_document
+from ridelake.functions.draws import draw_bits
 from ridelake.model.trips import TYPED_COLUMNS, type_trips
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import latest_per_key
@@ -25,7 +26,11 @@ def usable_changes(changes: DataFrame, up_to_batch: int | None = None) -> DataFr
     if up_to_batch is not None:
         changes = changes.where(F.col("batch_no") <= up_to_batch)
     return changes.where("change_kind IN ('INSERT', 'DELETE')").selectExpr(
-        "tripid", "if(change_kind = 'INSERT', v, NULL) AS v", "batch_no", "change_kind = 'INSERT' AS is_insert", "change_id"
+        "tripid",
+        "if(change_kind = 'INSERT', v, NULL) AS v",
+        "batch_no",
+        "change_kind = 'INSERT' AS is_insert",
+        "change_id",
     )
 
 
@@ -36,9 +41,9 @@ def deciding_changes(changes: DataFrame, up_to_batch: int | None = None) -> Data
 
 def documents_as_of(trips: DataFrame, changes: DataFrame, batch: int | None = None) -> DataFrame:
     """The document table after a batch, or after all changes."""
-    changed = Lookup.of_stored(usable_changes(changes, batch).select("tripid").distinct())
-    inserted = deciding_changes(changes, batch).where("is_insert").select("tripid", "v")
-    return changed.join_to(trips.select("tripid", "v"), ["tripid"], "left_anti").unionByName(inserted)
+    deciding = Lookup.of(deciding_changes(changes, batch))
+    unchanged = deciding.select("tripid").join_to(trips.select("tripid", "v"), ["tripid"], "left_anti")
+    return unchanged.unionByName(deciding.rows.where("is_insert").select("tripid", "v"))
 
 
 def some_documents_as_of(trips: DataFrame, changes: DataFrame, batch: int, tripids: Lookup) -> DataFrame:
@@ -76,11 +81,24 @@ def typed_states(
 
 
 def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The deletes and inserts that turn one document table into another. Documents compare as JSON values."""
-    pairs = old.selectExpr("tripid", "v AS old", "true AS was").join(
-        new.selectExpr("tripid", "v AS new", "true AS stays"), "tripid", "full"
-    )
-    pairs = pairs.selectExpr("*", "(was AND stays) <=> true AS is_update")
+    """The deletes and inserts that turn one document table into another. Documents compare as JSON values.
+
+    The tables first meet as 128-bit fingerprints of their texts, so only documents that may differ are shuffled.
+    """
+    fingerprint = F.struct(*[draw_bits(seed, "fingerprint", "v") for seed in range(2)])
+    respelled = Lookup.of(_side_by_side(old, new, fingerprint).where("NOT old <=> new").select("tripid"))
+    pairs = _side_by_side(*[respelled.join_to(state, ["tripid"], "left_semi") for state in (old, new)], F.col("v"))
     sides = "stack(2, 'DELETE', was, old, 'INSERT', stays, new) AS (change_kind, present, v)"
-    differing = pairs.where(~(F.col("is_update") & same_document("old", "new")))
-    return differing.selectExpr("tripid", "is_update", sides).where("present").select("tripid", "change_kind", "is_update", "v")
+    return (
+        pairs.selectExpr("*", "(was AND stays) <=> true AS is_update")
+        .where(~(F.col("is_update") & same_document("old", "new")))
+        .selectExpr("tripid", "is_update", sides)
+        .where("present")
+        .select("tripid", "change_kind", "is_update", "v")
+    )
+
+
+def _side_by_side(old: DataFrame, new: DataFrame, value: Column) -> DataFrame:
+    before = old.select("tripid", value.alias("old"), F.lit(True).alias("was"))
+    after = new.select("tripid", value.alias("new"), F.lit(True).alias("stays"))
+    return before.join(after, "tripid", "full")

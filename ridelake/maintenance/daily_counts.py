@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.maintenance.changes import deciding_changes, some_documents_as_of
 from ridelake.model.trips import type_trips
 from ridelake.operators.lookup import Lookup
-from ridelake.session import checkpointed
+from ridelake.session import checkpointed, with_totals
 from ridelake.sources.store import TableStore
 
 DAILY_COUNTS = "daily_counts"
@@ -30,17 +30,19 @@ def refresh_summary(trips: DataFrame, changes: DataFrame, store: TableStore, up_
     with store.transaction() as tables:
         applied = tables.notes[LAST_BATCH_NOTE]
         pending = changes if applied is None else changes.where(F.col("batch_no") > applied)
-        latest = checkpointed(deciding_changes(pending, up_to_batch))
-        changed = Lookup.of_stored(latest.select("tripid"))
-        if changed.is_empty:
+        latest, totals = with_totals(
+            checkpointed, deciding_changes(pending, up_to_batch), trips=F.count("*"), last_batch=F.max("batch_no")
+        )
+        if not totals["trips"]:
             return
+        changed = Lookup.of_numbers(latest.select("tripid"), totals["trips"])
         if applied is None:
             before = changed.join_to(trips, ["tripid"], "left_semi")
         else:
             before = some_documents_as_of(trips, changes, applied, changed)
-        signed = before.selectExpr("v", "-1L AS sign").unionByName(latest.where("is_insert").selectExpr("v", "1L AS sign"))
+        signed = before.selectExpr("v", "-1L AS sign").union(latest.where("is_insert").selectExpr("v", "1L AS sign"))
         tables.replace(DAILY_COUNTS, _add_up(tables.read(DAILY_COUNTS).unionByName(_contributions(signed))))
-        tables.notes[LAST_BATCH_NOTE] = latest.agg(F.max("batch_no")).first()[0]
+        tables.notes[LAST_BATCH_NOTE] = totals["last_batch"]
 
 
 def _contributions(signed_documents: DataFrame) -> DataFrame:

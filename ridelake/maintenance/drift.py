@@ -45,7 +45,8 @@ def _walk(roots: DataFrame) -> DataFrame:
     members = F.expr("""
         transform(
             map_entries(try_variant_get(value, '$', 'map<string, variant>')),
-            member -> struct(json_path || '.' || member.key AS json_path, string(NULL) AS json_type, member.value AS value))""")
+            member -> struct(
+                json_path || '.' || member.key AS json_path, string(NULL) AS json_type, member.value AS value))""")
     step = F.inline(F.concat(F.array(visited), F.coalesce(members, F.array())))
     nodes = roots.withColumn("json_type", F.lit(None).cast("string"))
     while True:

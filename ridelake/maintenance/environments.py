@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridelake.ingest.feeds import store_feed_elements
 from ridelake.model.masking import DEVELOPER, masked_for
@@ -14,6 +13,7 @@ from ridelake.model.stations import FEED_ELEMENTS, STATIONS, station_table
 from ridelake.model.trips import type_trips
 from ridelake.model.views import TYPED_TRIPS
 from ridelake.model.weather import DAILY_WEATHER, city_weather
+from ridelake.session import run_together
 from ridelake.sources.store import TableStore, Transaction
 
 DIMENSIONS = (FEED_ELEMENTS, STATIONS, DAILY_WEATHER)
@@ -26,12 +26,9 @@ def copy_for_development(documents: DataFrame, impersonal: Mapping[str, DataFram
     """
     with development.transaction() as tables:
         tables.replace_all({**impersonal, TYPED_TRIPS: masked_for(type_trips(documents), DEVELOPER)})
-        signed = []
-        for name, source in {**impersonal, TYPED_TRIPS: documents}.items():
-            signed += [rows.selectExpr(f"'{name}' AS name", f"{sign} AS sign") for rows, sign in ((source, 1), (tables.read(name), -1))]
-        balance = reduce(lambda left, right: left.union(right), signed).groupBy("name").agg(F.sum("sign").alias("missing"))
-        if uneven := dict(balance.where("missing != 0").collect()):
-            raise RuntimeError(f"rows are missing from the development copy: {uneven}")
+        sources = {**impersonal, TYPED_TRIPS: documents}
+        checks = [partial(_require_same_size, name, source, tables.read(name)) for name, source in sources.items()]
+        run_together(development.spark, checks)
 
 
 def build_dimensions(tables: Transaction, feeds: DataFrame, weather_history: DataFrame) -> None:
@@ -45,3 +42,9 @@ def publish_dimensions(development: TableStore, production: TableStore) -> None:
     built = development.snapshot()
     with production.transaction() as tables:
         tables.replace_all({name: built.read(name) for name in DIMENSIONS})
+
+
+def _require_same_size(name: str, source: DataFrame, copy: DataFrame) -> None:
+    expected, copied = source.count(), copy.count()
+    if copied != expected:
+        raise RuntimeError(f"the development copy of {name} has {copied} rows instead of {expected}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridelake.maintenance.changes import CHANGE_ORDER, deciding_changes, some_documents_as_of
 from ridelake.model.trips import TRIPS
 from ridelake.operators.lookup import Lookup
-from ridelake.session import checkpointed, run_together
+from ridelake.session import run_together
 from ridelake.sources.store import Snapshot, TableStore, Transaction
 from ridelake.sources.upserts import replace_matching
 
@@ -38,27 +38,32 @@ def ledger_of(table: str) -> str:
 
 
 def apply_changes(
-    tables: Transaction, changes: DataFrame, table: str = TRIPS, to_rows: Callable[[DataFrame], DataFrame] | None = None
+    tables: Transaction,
+    changes: DataFrame,
+    table: str = TRIPS,
+    to_rows: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Upsert and delete in `table`. `to_rows` turns inserted documents into its rows, if it holds other columns."""
-    ledger = ledger_of(table)
-    newer = deciding_changes(changes)
+    ledger, deciding = ledger_of(table), deciding_changes(changes)
     if ledger in tables.tables:
-        applied = tables.read(ledger).select(F.col("tripid").alias("applied_id"), F.struct(*CHANGE_ORDER).alias("applied"))
-        outdated = F.expr("tripid = applied_id") & (F.struct(*CHANGE_ORDER) <= F.col("applied"))
-        newer = newer.join(applied, outdated, "left_anti")
-    newer = checkpointed(newer)
-    changed = Lookup.of_stored(newer.select("tripid"))
-    inserted = newer.where("is_insert").select("tripid", "v")
-    targets = {table: to_rows(inserted) if to_rows else inserted, ledger: newer.drop("v")}
-    run_together(changes.sparkSession, [partial(replace_matching, tables, name, changed, rows) for name, rows in targets.items()])
+        order = F.struct(*CHANGE_ORDER)
+        applied = tables.read_around(ledger, changes.select("tripid"))
+        applied = applied.select(F.col("tripid").alias("applied_id"), order.alias("applied"))
+        deciding = deciding.join(applied, F.expr("tripid = applied_id") & (order <= F.col("applied")), "left_anti")
+    newer = Lookup.of(deciding)
+    inserted = newer.rows.where("is_insert").select("tripid", "v")
+    targets = {table: to_rows(inserted) if to_rows else inserted, ledger: newer.rows.drop("v")}
+    upserts = [partial(replace_matching, tables, name, newer.select("tripid"), rows) for name, rows in targets.items()]
+    run_together(changes.sparkSession, upserts)
 
 
 def with_last_change(rows: DataFrame, tables: Snapshot, table: str = TRIPS) -> DataFrame:
     """Add `last_batch`, null for a trip that never changed, and `restored`, true if its delete was taken back."""
     ledger = Lookup.of_stored(tables.read(ledger_of(table)).selectExpr("tripid", "batch_no AS last_batch", "is_insert"))
     others = [column for column in rows.columns if column != "tripid"]
-    return ledger.join_to(rows, ["tripid"], "left").selectExpr("tripid", "last_batch", "is_insert <=> false AS restored", *others)
+    return ledger.join_to(rows, ["tripid"], "left").selectExpr(
+        "tripid", "last_batch", "is_insert <=> false AS restored", *others
+    )
 
 
 def undo_deletes(store: TableStore, original: DataFrame, changes: DataFrame, batch: int) -> RestoreReport:
@@ -68,8 +73,10 @@ def undo_deletes(store: TableStore, original: DataFrame, changes: DataFrame, bat
     """
     with store.transaction() as tables:
         current = tables.read(TRIPS)
-        deleted = tables.read(ledger_of(TRIPS)).where((F.col("batch_no") == batch) & ~F.col("is_insert"))
-        missing = Lookup.of(deleted.select("tripid").join(current, "tripid", "left_anti"))
+        deletes = tables.read(ledger_of(TRIPS)).where((F.col("batch_no") == batch) & ~F.col("is_insert"))
+        deleted = Lookup.of(deletes.select("tripid"))
+        back = deleted.join_to(current.select("tripid"), ["tripid"], "left_semi")
+        missing = Lookup.of(deleted.rows.join(back, "tripid", "left_anti"))
         tables.append(TRIPS, some_documents_as_of(original, changes, batch - 1, missing))
         report = RestoreReport(current.count(), tables.read(TRIPS).count())
     logger.info("took back the deletes of batch %d: %s", batch, report)

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.maintenance import changes, cleaning, daily_counts, environments, merge
+from ridelake.maintenance import changes, cleaning, daily_counts, environments, merge, suspects
 from ridelake.maintenance.audit import audit_trips
 from ridelake.maintenance.drift import path_profile
-from ridelake.maintenance.weather import upsert_readings
-from ridelake.model.inputs import read_documents, read_elements, read_stations
+from ridelake.maintenance.weather import missing_days, upsert_readings
+from ridelake.model.inputs import read_documents, read_elements, read_polls, read_stations, read_trips
 from ridelake.model.masking import ANALYST, TRIP_POLICIES
 from ridelake.model.stations import stations_in_regions
 from ridelake.model.trips import JOURNEY, ROUTE, TRIPS, type_trips
@@ -34,7 +34,9 @@ def merge_trip_changes(spark: SparkSession, data_dir: str, *, store: str | None
     return merge.with_last_change(_journeys(merged), merged.snapshot()).drop("restored")
 
 
-def restore_deleted_trips(spark: SparkSession, data_dir: str, *, batch: int = 60, store: str | None = None) -> DataFrame:
+def restore_deleted_trips(
+    spark: SparkSession, data_dir: str, *, batch: int = 60, store: str | None = None
+) -> DataFrame:
     """Take back the deletes of a mistaken batch, keeping all other changes, and list the repaired table."""
     merged = _merged_store(spark, data_dir, store)
     merge.undo_deletes(merged, read_table(spark, data_dir, TRIPS), _changes(spark, data_dir), batch)
@@ -75,6 +77,23 @@ def merge_weather_updates(spark: SparkSession, data_dir: str, *, store: str | No
         return tables.read(WEATHER_HISTORY).drop("published_at")
 
 
+def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days that the weather history lacks for each postal code, to be asked of the provider."""
+    return missing_days(read_table(spark, data_dir, WEATHER_HISTORY))
+
+
+def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which station ids make trips orphans, how much each is used, and whether it was retired or never existed."""
+    trips = read_trips(spark, data_dir, ["starttime", *ROUTE])
+    return suspects.unknown_station_use(trips, read_elements(spark, data_dir), read_polls(spark, data_dir))
+
+
+def implausible_rides(spark: SparkSession, data_dir: str, *, max_kph: float = 40) -> DataFrame:
+    """The trips whose times and stations would make them faster than any bike."""
+    stations = stations_in_regions(read_elements(spark, data_dir))
+    return suspects.rides_faster_than(read_trips(spark, data_dir, JOURNEY), stations, max_kph)
+
+
 def orphan_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the view with stations, and how many different trips, have an unknown station."""
     found = cleaning.orphans(read_table(spark, data_dir, TRIPS), read_stations(spark, data_dir))
@@ -118,7 +137,7 @@ def publish_dev_model(
     with development.transaction() as tables:
         environments.build_dimensions(tables, tables.read("feeds"), tables.read(WEATHER_HISTORY))
     environments.publish_dimensions(development, production)
-    trips = TripModel.stored_in(production.snapshot()).widest_view(ANALYST, ["starttime", *ROUTE, "dob", "gender"])
+    trips = TripModel.stored_in(production.snapshot()).for_report(ANALYST, ["starttime", "dob", "gender"])
     return trips.groupBy("start_borough", "gender").agg(
         F.count("*").alias("num_trips"),
         F.count("temp_avg_c").alias("trips_with_temp"),

@@ -1,13 +1,13 @@
-"""Upserting the weather provider's corrections and new days."""
+"""Upserting the weather provider's corrections and new days, and finding the days that it left out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ridelake.model.weather import WEATHER_HISTORY
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import latest_per_key
-from ridelake.session import checkpointed
 from ridelake.sources.store import Transaction
 
 READING_KEY = ("postal_code", "country", "date_valid_std")
@@ -19,14 +19,31 @@ def upsert_readings(tables: Transaction, updates: DataFrame, table: str = WEATHE
 
     An updated row keeps its `published_at` and `update_id`, so an older update that comes later loses to it.
     """
-    newest = checkpointed(latest_per_key(updates, READING_KEY, _VERSION))
-    keys = Lookup.of_stored(newest.select(*READING_KEY))
+    newest = Lookup.of(latest_per_key(updates, READING_KEY, _VERSION))
+    keys = newest.select(*READING_KEY)
 
     def merge(stored: DataFrame) -> DataFrame:
-        winners = newest
+        winners = newest.rows
         if "update_id" in stored.columns:
-            winners = latest_per_key(stored.where("update_id IS NOT NULL").unionByName(newest), READING_KEY, _VERSION)
+            winners = latest_per_key(stored.where("update_id IS NOT NULL").unionByName(winners), READING_KEY, _VERSION)
             stored = stored.where("update_id IS NULL")
-        return keys.join_to(stored, READING_KEY, "left_anti").unionByName(winners, allowMissingColumns=True)
+        kept = keys.join_to(stored, READING_KEY, "left_anti")
+        return kept.unionByName(winners, allowMissingColumns=True)
 
     tables.rewrite(table, keys.rows, merge)
+
+
+def missing_days(history: DataFrame) -> DataFrame:
+    """Each run of days for which a postal code has no reading, between two days for which it has.
+
+    The window runs over distinct days, so its size is bounded by the calendar.
+    """
+    *place, day = READING_KEY
+    following = F.lead(day).over(Window.partitionBy(*place).orderBy(day))
+    return (
+        history.select(*READING_KEY)
+        .distinct()
+        .select(*place, F.date_add(day, 1).alias("gap_start"), F.date_sub(following, 1).alias("gap_end"))
+        .where("gap_end >= gap_start")
+        .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
+    )

@@ -6,24 +6,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.functions.times import Years
 from ridelake.model.masking import ANALYST
 from ridelake.model.stations import feed_elements, station_table
-from ridelake.model.trips import FLAT_TRIPS, ROUTE, TRIPS, TYPED_COLUMNS, type_trips
+from ridelake.model.trips import FLAT_TRIPS, TRIPS, TYPED_COLUMNS, possibly_in_years, type_trips
 from ridelake.model.views import TripModel
 from ridelake.model.weather import MEASURES, WEATHER_HISTORY, city_weather
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import spread_over_cores
+from ridelake.session import run_together
 from ridelake.sources.tables import read_table
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip documents, ready to be parsed on all cores."""
-    return spread_over_cores(read_table(spark, data_dir, TRIPS), "tripid")
+def read_documents(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    """The trip documents, ready to be parsed on all cores. With `years`, those of other years may be missing."""
+    return spread_over_cores(possibly_in_years(read_table(spark, data_dir, TRIPS), years), "tripid")
 
 
-def read_trips(spark: SparkSession, data_dir: str, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
-    """`tripid` and the given typed columns."""
-    return type_trips(read_documents(spark, data_dir), columns)
+def read_trips(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = TYPED_COLUMNS, years: Years = None
+) -> DataFrame:
+    """`tripid` and the given typed columns. With `years`, trips of other years may be missing."""
+    return type_trips(read_documents(spark, data_dir, years), columns)
 
 
 def read_flat_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +35,11 @@ def read_flat_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FLAT_TRIPS)
 
 
+def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched pages of the station feed, ready to be parsed on all cores."""
+    return spread_over_cores(read_table(spark, data_dir, "station_polls"), "poll_id")
+
+
 def read_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions, stations and neighborhoods that the feeds list."""
     return feed_elements(read_table(spark, data_dir, "feeds"))
@@ -46,10 +55,18 @@ def read_weather(spark: SparkSession, data_dir: str, measures: Sequence[str] = M
     return city_weather(read_table(spark, data_dir, WEATHER_HISTORY), measures)
 
 
+def read_model(
+    spark: SparkSession, data_dir: str, *, weather: Sequence[str] = (), with_shapes: bool = False
+) -> TripModel:
+    """Trips, stations and, if measures are named, the daily weather. The dimensions are built side by side."""
+    dimensions = [lambda: read_stations(spark, data_dir, with_shapes=with_shapes)]
+    if weather:
+        dimensions.append(lambda: Lookup.of(read_weather(spark, data_dir, weather)))
+    return TripModel(read_table(spark, data_dir, TRIPS), *run_together(spark, dimensions))
+
+
 def read_enriched_trips(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = (), weather: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = (), years: Years = None, weather: Sequence[str] = ()
 ) -> DataFrame:
-    """Trips with both stations, as an analyst sees them, plus the given typed columns and weather measures."""
-    days = Lookup.of(read_weather(spark, data_dir, weather)) if weather else None
-    model = TripModel(read_documents(spark, data_dir), read_stations(spark, data_dir), days)
-    return model.widest_view(ANALYST, [*ROUTE, *columns])
+    """Trips with both stations, the given typed columns and weather measures, as an analyst sees them."""
+    return read_model(spark, data_dir, weather=weather).for_report(ANALYST, columns, years)

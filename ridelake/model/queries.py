@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.model.enrichment import GEOMETRY_COLUMNS, TRIP_WEATHER
-from ridelake.model.inputs import read_documents, read_elements, read_stations, read_trips, read_weather
+from ridelake.model.inputs import read_elements, read_flat_trips, read_model, read_trips
 from ridelake.model.masking import ADMINISTRATOR, ANALYST, DEVELOPER, masked_for
 from ridelake.model.materialize import daily_extent, store_by_start_time
 from ridelake.model.stations import STATIONS, station_table
@@ -25,15 +25,14 @@ from ridelake.model.weather import (
     city_weather,
     coverage_by_country,
 )
-from ridelake.operators.lookup import Lookup
-from ridelake.operators.rows import sample_rows
+from ridelake.operators.rows import sample_rows, spread_over_cores
 from ridelake.sources.store import TableStore
 from ridelake.sources.tables import attach, expose, read_table, table_path
 
 
 def typed_trips(spark: SparkSession, data_dir: str, *, role: str | None = ANALYST) -> DataFrame:
     """Every trip document as sixteen typed columns, also offered as a named view."""
-    TripModel(read_documents(spark, data_dir)).expose(role)
+    TripModel(read_table(spark, data_dir, TRIPS)).expose(role)
     return spark.table(TYPED_TRIPS)
 
 
@@ -50,6 +49,14 @@ def sample_trips(spark: SparkSession, data_dir: str, *, size: int = 1000, seed:
     return type_trips(sample_rows(read_table(spark, data_dir, TRIPS), size, "tripid", seed))
 
 
+def sample_enriched_trips(
+    spark: SparkSession, data_dir: str, *, size: int = 1000, seed: int = 0, role: str | None = ANALYST
+) -> DataFrame:
+    """A uniform random sample of trips with their stations and weather, for a first look at the whole model."""
+    model = read_model(spark, data_dir, weather=TRIP_WEATHER)
+    return model.sampled(size, seed).for_report(role).drop(*GEOMETRY_COLUMNS)
+
+
 def materialize_typed_trips(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Store the typed trips clustered by start day, and total each stored day."""
     return daily_extent(store_by_start_time(read_trips(spark, data_dir), TableStore(spark, store)))
@@ -57,9 +64,8 @@ def materialize_typed_trips(spark: SparkSession, data_dir: str, *, store: str |
 
 def nest_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat trip as a JSON document, with the values and key lists that show how it was spelled."""
-    members = trip_documents(read_table(spark, data_dir, "flat_trips")).selectExpr(
-        "v", "json_tuple(v, 'STARTTIME', 'RIDER') AS (start_text, rider)"
-    )
+    documents = trip_documents(spread_over_cores(read_flat_trips(spark, data_dir), "starttime"))
+    members = documents.selectExpr("v", "json_tuple(v, 'STARTTIME', 'RIDER') AS (start_text, rider)")
     return members.selectExpr(
         "*", "json_tuple(rider, 'DOB', 'LAST_NAME', 'PAYMENT') AS (dob_text, last_name, paid)"
     ).selectExpr(
@@ -94,13 +100,11 @@ def build_stations(spark: SparkSession, data_dir: str, *, store: str | None = No
 
 def trips_with_stations(spark: SparkSession, data_dir: str, *, role: str | None = ANALYST) -> DataFrame:
     """Trips with both their stations. The named view also has the points and neighborhood shapes."""
-    TripModel(read_documents(spark, data_dir), read_stations(spark, data_dir, with_shapes=True)).expose(role)
+    read_model(spark, data_dir, with_shapes=True).expose(role)
     return spark.table(TRIPS_WITH_STATIONS).drop(*GEOMETRY_COLUMNS)
 
 
 def trips_with_weather(spark: SparkSession, data_dir: str, *, role: str | None = ANALYST) -> DataFrame:
     """Trips with both their stations and the weather on their start day, also offered as a named view."""
-    stations = read_stations(spark, data_dir, with_shapes=True)
-    weather = Lookup.of(read_weather(spark, data_dir, TRIP_WEATHER))
-    TripModel(read_documents(spark, data_dir), stations, weather).expose(role)
+    read_model(spark, data_dir, weather=TRIP_WEATHER, with_shapes=True).expose(role)
     return spark.table(TRIPS_WITH_WEATHER).drop(*GEOMETRY_COLUMNS)

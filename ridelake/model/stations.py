@@ -52,6 +52,12 @@ def station_fields() -> list[Column]:
     ]
 
 
+def listed_station_ids(elements: DataFrame) -> DataFrame:
+    """Each `station_id` that the feeds list, with or without a known region."""
+    listed = elements.where("feed_type = 'station'")
+    return listed.select(integer_at("v", "$.station_id").alias("station_id")).distinct()
+
+
 def neighborhoods(elements: DataFrame) -> DataFrame:
     """Name, borough and shape of each neighborhood, with the element it came from."""
     return elements.where("feed_type = 'neighborhood'").select(

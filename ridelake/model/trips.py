@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from ridelake.functions import ColumnOrName, as_column
-from ridelake.functions.documents import read_fields
+from ridelake.functions.documents import may_hold, read_fields
 from ridelake.functions.parsing import parse_date, parse_integer, parse_time
-from ridelake.functions.times import format_date, format_time, minutes_crossed
+from ridelake.functions.times import Years, minutes_crossed, year_list
 from ridelake.operators.rows import computed_once
 
 TRIPS = "trips"
@@ -37,6 +37,13 @@ TYPED_COLUMNS = (
 ROUTE = ("start_station_id", "end_station_id")
 JOURNEY = ("starttime", "endtime", *ROUTE)
 
+# Writer options that spell a trip document: its time and date formats, and no members for null values.
+DOCUMENT_FORMAT = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
+    "dateFormat": "yyyy/MM/dd",
+    "ignoreNullFields": "true",
+}
+
 # How each typed column is made, and from which document paths. `duration` is derived from the two times.
 _SOURCES: dict[str, tuple[Callable[..., Column], list[str]]] = {
     "starttime": (parse_time, ["STARTTIME"]),
@@ -56,7 +63,9 @@ _SOURCES: dict[str, tuple[Callable[..., Column], list[str]]] = {
 }
 
 
-def type_trips(documents: DataFrame, columns: Sequence[str] = TYPED_COLUMNS, *, keep_document: bool = False) -> DataFrame:
+def type_trips(
+    documents: DataFrame, columns: Sequence[str] = TYPED_COLUMNS, *, keep_document: bool = False
+) -> DataFrame:
     """Replace the document `v`, JSON text or a variant, with typed columns. Other columns pass through.
 
     Missing and unreadable values give null; no row is lost. Parsing is the main cost of most reports, so ask only
@@ -70,9 +79,8 @@ def type_trips(documents: DataFrame, columns: Sequence[str] = TYPED_COLUMNS, *,
     if not sources:
         return documents.select(*kept)
 
-    text = F.to_json("v") if isinstance(documents.schema["v"].dataType, VariantType) else F.col("v")
     fields = _text_fields(path.split(".") for _, paths in sources.values() for path in paths)
-    parsed = documents.withColumn("_trip", read_fields(text, fields))
+    parsed = documents.withColumn("_trip", read_fields(_document_text(documents), fields))
     values = {name: make(*[F.col(f"_trip.{path}") for path in paths]) for name, (make, paths) in sources.items()}
     typed = computed_once(parsed, values)
     if "duration" in columns:
@@ -80,6 +88,18 @@ def type_trips(documents: DataFrame, columns: Sequence[str] = TYPED_COLUMNS, *,
     return typed.select(*kept, *columns)
 
 
+def possibly_in_years(documents: DataFrame, years: Years) -> DataFrame:
+    """Leave out, without parsing them, documents that cannot start in the years. The rest still need `in_years`."""
+    if years is None:
+        return documents
+    return documents.where(may_hold(_document_text(documents), [f"{year:04}-" for year in year_list(years)]))
+
+
+def possibly_at_stations(documents: DataFrame, station_ids: Iterable[int]) -> DataFrame:
+    """Leave out, without parsing them, documents that cannot start or end at any of the stations."""
+    return documents.where(may_hold(_document_text(documents), [str(abs(number)) for number in station_ids]))
+
+
 def paid_by_phone(payment_type: ColumnOrName = "payment_type") -> Column:
     """Whether a flat trip was paid in an app, whose payment types start with 'a'. All others count as card."""
     return as_column(payment_type).startswith("a").eqNullSafe(True)
@@ -88,7 +108,7 @@ def paid_by_phone(payment_type: ColumnOrName = "payment_type") -> Column:
 def nest_trips(flat: DataFrame) -> DataFrame:
     """Arrange flat trips as the top-level members of their documents.
 
-    JSON writers leave null members out, so blanking the unused payment fields gives each row its own keys.
+    `DOCUMENT_FORMAT` leaves null members out, so blanking the unused payment fields gives each row its own keys.
     """
     phone = paid_by_phone()
     payment = F.struct(
@@ -96,32 +116,31 @@ def nest_trips(flat: DataFrame) -> DataFrame:
         *[F.when(phone, F.col(name)).alias(name.upper()) for name in ("phone_type", "phone_num")],
         *[F.when(~phone, F.col(name)).alias(name.upper()) for name in ("cc_type", "cc_num")],
     )
-    rider = F.struct(
-        *_members("riderid", "first_name", "last_name", "email", "gender", "member_type"),
-        format_date("dob", "/").alias("DOB"),
-        payment.alias("PAYMENT"),
-    )
+    rider = _members("riderid", "first_name", "last_name", "email", "gender", "member_type", "dob")
     return flat.select(
-        format_time("starttime").alias("STARTTIME"),
-        format_time("endtime").alias("ENDTIME"),
-        *_members(*ROUTE),
+        *_members(*JOURNEY),
         F.struct(*_members("bikeid", "bike_type")).alias("BIKE"),
-        rider.alias("RIDER"),
+        F.struct(*rider, payment.alias("PAYMENT")).alias("RIDER"),
     )
 
 
 def trip_documents(flat: DataFrame) -> DataFrame:
     """One JSON document `v` per flat trip."""
-    return nest_trips(flat).select(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}).alias("v"))
+    return nest_trips(flat).select(F.to_json(F.struct("*"), DOCUMENT_FORMAT).alias("v"))
 
 
 def _members(*names: str) -> list[Column]:
     return [F.col(name).alias(name.upper()) for name in names]
 
 
+def _document_text(documents: DataFrame) -> Column:
+    return F.to_json("v") if isinstance(documents.schema["v"].dataType, VariantType) else F.col("v")
+
+
 def _text_fields(paths: Iterable[list[str]]) -> str:
     """Declare the nested fields that read each path as text."""
     below: dict[str, list[list[str]]] = {}
     for key, *rest in paths:
         below.setdefault(key, []).append(rest)
-    return ", ".join(f"{key} struct<{_text_fields(rest)}>" if rest[0] else f"{key} string" for key, rest in below.items())
+    fields = [f"{key} struct<{_text_fields(rest)}>" if rest[0] else f"{key} string" for key, rest in below.items()]
+    return ", ".join(fields)

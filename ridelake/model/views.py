@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ridelake.functions.times import Years
 from ridelake.model.enrichment import with_stations, with_weather
 from ridelake.model.masking import masked_for
 from ridelake.model.stations import STATIONS
-from ridelake.model.trips import TRIPS, TYPED_COLUMNS, type_trips
+from ridelake.model.trips import ROUTE, TRIPS, TYPED_COLUMNS, possibly_at_stations, possibly_in_years, type_trips
 from ridelake.model.weather import DAILY_WEATHER
 from ridelake.operators.lookup import Lookup
-from ridelake.operators.rows import spread_over_cores
+from ridelake.operators.rows import sample_rows, spread_over_cores
 from ridelake.sources.store import Snapshot
 from ridelake.sources.tables import expose
 
@@ -21,38 +23,73 @@ TYPED_TRIPS = "typed_trips"
 TRIPS_WITH_STATIONS = "trips_with_stations"
 TRIPS_WITH_WEATHER = "trips_with_weather"
 
+# Searching a text for more ids than this takes longer than parsing it.
+_MAX_SEARCHED_IDS = 10
+
 
 @dataclass(frozen=True)
 class TripModel:
-    """Trip documents and their dimensions. Masks sit in the lowest view, so every view above inherits them."""
+    """Trips and their dimensions. Masks sit in the lowest view, so every view above inherits them.
+
+    `trips` has `tripid` and either the document `v` or the typed columns.
+    """
 
-    documents: DataFrame
+    trips: DataFrame
     stations: Lookup | None = None
     weather: Lookup | None = None
 
     @classmethod
-    def stored_in(cls, tables: Snapshot) -> TripModel:
-        """The model over the trips, stations and daily weather of a store."""
-        dimensions = [Lookup.of_stored(tables.read(name)) for name in (STATIONS, DAILY_WEATHER)]
-        return cls(spread_over_cores(tables.read(TRIPS).select("tripid", "v"), "tripid"), *dimensions)
+    def stored_in(cls, tables: Snapshot, trips: str = TRIPS) -> TripModel:
+        """The model over the tables of a store. With `trips='typed_trips'`, no document is parsed."""
+        stations, weather = (
+            Lookup.of_stored(tables.read(name)) if name in tables.tables else None for name in (STATIONS, DAILY_WEATHER)
+        )
+        return cls(tables.read(trips), stations, weather)
 
-    def views(self, role: str | None, columns: Sequence[str] = TYPED_COLUMNS) -> dict[str, DataFrame]:
+    def views(self, role: str | None) -> dict[str, DataFrame]:
         """The views that the dimensions allow, from narrow to wide, as `role` sees them.
 
         Only the narrowest says who the rider was.
         """
-        views = {TYPED_TRIPS: masked_for(type_trips(self.documents, columns), role)}
-        if self.stations is not None:
-            views[TRIPS_WITH_STATIONS] = with_stations(views[TYPED_TRIPS].drop("riderid", "rider_name"), self.stations)
-            if self.weather is not None:
-                views[TRIPS_WITH_WEATHER] = with_weather(views[TRIPS_WITH_STATIONS], self.weather)
-        return views
-
-    def widest_view(self, role: str | None, columns: Sequence[str] = TYPED_COLUMNS) -> DataFrame:
-        """Trips with all the dimensions of this model, typing only the given columns."""
-        return list(self.views(role, columns).values())[-1]
+        return self._stack(self._typed(TYPED_COLUMNS), role)
 
     def expose(self, role: str | None) -> None:
         """Offer the views to SQL users by name. Call it again to switch the session to another role."""
         for name, view in self.views(role).items():
             expose(view, name)
+
+    def for_report(self, role: str | None, columns: Sequence[str] = TYPED_COLUMNS, years: Years = None) -> DataFrame:
+        """The widest view, without shapes and with only the given typed columns beside the station ids.
+
+        With `years`, trips that start in other years may be missing: most of them are never parsed.
+        """
+        wanted = [name for name in TYPED_COLUMNS if name in (*ROUTE, *columns)]
+        without_shapes = replace(self, stations=self.stations and self.stations.drop("nhood_geo"))
+        *_, widest = without_shapes._stack(self._typed(wanted, years), role).values()
+        return widest
+
+    def sampled(self, size: int, seed: int = 0) -> TripModel:
+        """The model over a uniform sample of exactly `size` trips. No other document is parsed."""
+        return replace(self, trips=sample_rows(self.trips, size, "tripid", seed))
+
+    def around_station(self, name: str) -> TripModel:
+        """The model without most of the documents that do not mention a station, found without parsing them."""
+        named = self.stations.rows.where((F.col("station_name") == name) & F.col("station_id").isNotNull())
+        rows = named.select("station_id").take(_MAX_SEARCHED_IDS + 1)
+        if "v" not in self.trips.columns or len(rows) > _MAX_SEARCHED_IDS:
+            return self
+        return replace(self, trips=possibly_at_stations(self.trips, {row.station_id for row in rows}))
+
+    def _typed(self, columns: Sequence[str], years: Years = None) -> DataFrame:
+        if "v" not in self.trips.columns:
+            return self.trips.select("tripid", *columns)
+        documents = possibly_in_years(self.trips.select("tripid", "v"), years)
+        return type_trips(spread_over_cores(documents, "tripid"), columns)
+
+    def _stack(self, typed: DataFrame, role: str | None) -> dict[str, DataFrame]:
+        views = {TYPED_TRIPS: masked_for(typed, role)}
+        if self.stations is not None:
+            views[TRIPS_WITH_STATIONS] = with_stations(views[TYPED_TRIPS].drop("riderid", "rider_name"), self.stations)
+            if self.weather is not None:
+                views[TRIPS_WITH_WEATHER] = with_weather(views[TRIPS_WITH_STATIONS], self.weather)
+        return views

@@ -2,17 +2,3 @@
 
 Only a few summary numbers are collected between passes, and lineage is cut in the shared folder.
 """
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-
-
-def with_self_loops(edges: DataFrame, value: str) -> DataFrame:
-    """Give each node an edge to itself, flagged `stay`, whose `value` is zero.
-
-    A node's own state then travels through the same join as its neighbors', so several steps can be chained in one
-    plan without reading the state twice.
-    """
-    loops = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    return edges.selectExpr("src", "dst", value, "false AS stay").union(loops.selectExpr("src", "src", "0", "true"))

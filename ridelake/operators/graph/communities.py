@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from itertools import count
 
@@ -9,12 +10,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.draws import draw_fraction
-from ridelake.session import scratch_table
+from ridelake.operators.graph.links import sized_for
+from ridelake.operators.lookup import Lookup
+from ridelake.session import scratch_table, with_totals
+
+logger = logging.getLogger(__name__)
 
 _MOVING_SHARE = 0.7
 _NEGLIGIBLE = 1e-12
 
 
+@dataclass(frozen=True)
+class _Graph:
+    """Every edge in both directions and a loop at every node, each with its `weight` and the `degree` of its `dst`."""
+
+    links: Lookup
+    num_nodes: int
+    total_degree: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> _Graph:
+        """Add up parallel edges."""
+        summed, totals = with_totals(
+            scratch_table,
+            edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
+            num_nodes=F.expr("count_if(src = dst)"),
+            total_degree=F.expr("zeroifnull(sum(weight))"),
+        )
+        degrees = summed.groupBy("dst").agg(F.sum("weight").alias("degree"))
+        links = Lookup.of_numbers(degrees, totals["num_nodes"]).join_to(summed, ["dst"], spread_by=["src"])
+        return cls(Lookup.of(links), **totals)
+
+    def singletons(self) -> DataFrame:
+        """Each node as a community of its own."""
+        return self.links.rows.where("src = dst").selectExpr("src AS node", "src AS community", "degree")
+
+    def contracted(self, members: DataFrame) -> _Graph:
+        """The graph whose nodes are the communities."""
+        edges, communities = self.links.rows, Lookup.of_numbers(members, self.num_nodes)
+        for end, other in (("src", "dst"), ("dst", "src")):
+            at_end = communities.renamed({"node": end, "community": f"new_{end}"})
+            edges = at_end.join_to(edges, [end], spread_by=[other])
+        return _Graph.of(edges.selectExpr("new_src AS src", "new_dst AS dst", "weight"))
+
+
 @dataclass(frozen=True)
 class _Division:
     """Each node's `community`, its `best` one and the `gain` of moving there, with their totals."""
@@ -22,7 +61,7 @@ class _Division:
     nodes: DataFrame
     modularity: float
     potential: float
-    keenest_node: int | None
+    keenest_node: int
 
 
 def find_communities(edges: DataFrame, seed: int = 0, tolerance: float = 0.04) -> DataFrame:
@@ -32,38 +71,31 @@ def find_communities(edges: DataFrame, seed: int = 0, tolerance: float = 0.04) -
     `tolerance` times the modularity. Then each community becomes one node, and the same is done again.
     """
     both_ways = "stack(4, src, dst, weight, dst, src, weight, src, src, 0L, dst, dst, 0L) AS (src, dst, weight)"
-    graph = _summed(edges.selectExpr("src", "dst", "bigint(weight) AS weight").selectExpr(both_ways))
-    members = _singletons(graph)
-    total_degree = graph.agg(F.sum("weight")).first()[0]
-    while total_degree and (moved := _move_nodes(graph, total_degree, seed, tolerance)) is not None:
-        members = members.join(moved.toDF("community", "parent"), "community").selectExpr("node", "parent AS community", "degree")
-        between = graph.join(moved.toDF("src", "a"), "src").join(moved.toDF("dst", "b"), "dst")
-        graph = _summed(between.selectExpr("a AS src", "b AS dst", "weight"))
+    graph = _Graph.of(edges.selectExpr("src", "dst", "bigint(weight) AS weight").selectExpr(both_ways))
+    members = graph.singletons()
+    while graph.total_degree and (moved := _move_nodes(graph, seed, tolerance)) is not None:
+        parents = Lookup.of_numbers(moved.toDF("community", "parent"), graph.num_nodes)
+        members = parents.join_to(members, ["community"], spread_by=["node"])
+        members = members.selectExpr("node", "parent AS community", "degree")
+        graph = graph.contracted(moved)
     return members
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return scratch_table(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-
-
-def _singletons(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("src").agg(F.sum("weight").alias("degree")).selectExpr("src AS node", "src AS community", "degree")
-
-
-def _move_nodes(graph: DataFrame, total_degree: int, seed: int, tolerance: float) -> DataFrame | None:
+def _move_nodes(graph: _Graph, seed: int, tolerance: float) -> DataFrame | None:
     """Improve on one community per node, or give `None` if there is too little to gain.
 
     Moves made at the same time can spoil each other, so only a random share of the nodes moves. A sweep that does
     not raise the modularity is tried again with fewer, down to the keenest node alone, whose move cannot fail.
     """
-    division = initial = _assess(graph, _singletons(graph), total_degree)
+    division = initial = _assess(graph, graph.singletons())
     share = _MOVING_SHARE
     for sweep in count():
+        logger.debug("%d nodes: modularity %f, %f to gain", graph.num_nodes, division.modularity, division.potential)
         if division.potential <= max(tolerance * division.modularity, _NEGLIGIBLE) or share < _NEGLIGIBLE:
             break
         may_move = (draw_fraction(seed, f"sweep {sweep}", "node") < share) | (F.col("node") == division.keenest_node)
         chosen = F.when(may_move & (F.col("gain") > 0), F.col("best")).otherwise(F.col("community"))
-        trial = _assess(graph, division.nodes.select("node", chosen.alias("community"), "degree"), total_degree)
+        trial = _assess(graph, division.nodes.select("node", chosen.alias("community"), "degree"))
         if trial.modularity > division.modularity + _NEGLIGIBLE:
             division, share = trial, min(2 * share, _MOVING_SHARE)
         else:
@@ -71,26 +103,32 @@ def _move_nodes(graph: DataFrame, total_degree: int, seed: int, tolerance: float
     return None if division is initial else division.nodes.select("node", "community")
 
 
-def _assess(graph: DataFrame, members: DataFrame, total_degree: int) -> _Division:
+def _assess(graph: _Graph, members: DataFrame) -> _Division:
     """Weigh each node's ties to every neighboring community against those that chance would give it."""
-    volumes = members.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    members, total = sized_for(members, graph.links), graph.total_degree
+    volumes = Lookup.of_numbers(members.groupBy("community").agg(F.expr("sum(degree) AS volume")), graph.num_nodes)
+    senders = volumes.join_to(members.selectExpr("node AS src", "community"), ["community"], spread_by=["src"])
     ties = (
-        graph.join(members.join(volumes, "community"), F.expr("dst = node"))
-        .groupBy("src", "community", "volume")
+        graph.links.join_to(senders, ["src"])
+        .groupBy("dst", "degree", "community", "volume")
         .agg(
             F.expr("sum(weight) AS tied"),
             F.expr("sum(if(src = dst, 0, weight)) AS tied_to_others"),
             F.expr("max(src = dst) AS own"),
         )
-        .join(members.selectExpr("node AS src", "degree"), "src")
-        .selectExpr("*", f"tied_to_others - degree / {total_degree} * (volume - if(own, degree, 0)) AS pull")
+        .selectExpr("*", f"tied_to_others - degree / {total} * (volume - if(own, degree, 0)) AS pull")
     )
-    nodes = scratch_table(
-        ties.groupBy(F.col("src").alias("node"), "degree").agg(
-            F.expr("max(if(own, community, NULL)) AS community"),
-            F.expr("max_by(community, struct(pull, community)) AS best"),
-            F.expr(f"2 * (max(pull) - max(if(own, pull, NULL))) / {total_degree} AS gain"),
-            F.expr(f"max(if(own, tied - degree / {total_degree} * volume, NULL)) / {total_degree} AS modularity"),
-        )
+    nodes = ties.groupBy(F.expr("dst AS node"), "degree").agg(
+        F.expr("max(if(own, community, NULL)) AS community"),
+        F.expr("max_by(community, struct(pull, community)) AS best"),
+        F.expr(f"2 * (max(pull) - max(if(own, pull, NULL))) / {total} AS gain"),
+        F.expr(f"max(if(own, tied - degree / {total} * volume, NULL)) / {total} AS modularity"),
+    )
+    saved, totals = with_totals(
+        scratch_table,
+        nodes,
+        modularity=F.expr("sum(modularity)"),
+        potential=F.expr("sum(gain)"),
+        keenest_node=F.expr("max_by(node, struct(gain, node))"),
     )
-    return _Division(nodes, *nodes.selectExpr("sum(modularity)", "sum(gain)", "max_by(node, struct(gain, node))").first())
+    return _Division(saved, **totals)

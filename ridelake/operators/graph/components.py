@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.draws import draw_bits
-from ridelake.session import scratch_table
+from ridelake.operators.lookup import Lookup
+from ridelake.session import scratch_table, with_totals
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,18 +17,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first pass orders nodes by id. Later ones shuffle them anew, so that even a long chain shrinks by a constant
     factor per pass.
     """
-    merges: list[DataFrame] = []
-    remaining = scratch_table(edges.select("src", "dst").where("src != dst"))
-    while not remaining.isEmpty():
+    merges: list[Lookup] = []
+    remaining, totals = with_totals(scratch_table, edges.select("src", "dst").where("src != dst"), edges=F.count("*"))
+    while totals["edges"]:
         pairs = remaining.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, other)")
-        order = F.struct(draw_bits(len(merges), "merge", "other"), "other") if merges else F.col("other")
-        merged = scratch_table(pairs.groupBy("node").agg(F.min_by("other", order).alias("component")))
-        merges.append(merged)
-        between = remaining.join(merged.toDF("src", "a"), "src").join(merged.toDF("dst", "b"), "dst").where("a != b")
-        remaining = scratch_table(between.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
-
-    labels = merges.pop() if merges else remaining.toDF("node", "component")
-    for merged in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = merged.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        first = F.min_by("other", draw_bits(len(merges), "merge", "other")) if merges else F.min("other")
+        merges.append(Lookup.of(pairs.groupBy("node").agg(first.alias("component"))))
+        remaining, totals = with_totals(scratch_table, _between_components(remaining, merges[-1]), edges=F.count("*"))
+
+    labels = merges[0].rows if merges else remaining.toDF("node", "component")
+    for merged in merges[1:]:
+        later = merged.renamed({"node": "component", "component": "merged_into"})
+        labels = later.join_to(labels, ["component"], "left", spread_by=["node"])
+        labels = labels.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
+
+
+def _between_components(edges: DataFrame, merged: Lookup) -> DataFrame:
+    for end, other in (("src", "dst"), ("dst", "src")):
+        edges = merged.renamed({"node": end, "component": f"new_{end}"}).join_to(edges, [end], spread_by=[other])
+    between = edges.where("new_src != new_dst")
+    return between.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst").distinct()

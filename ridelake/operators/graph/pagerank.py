@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.graph import with_self_loops
+from ridelake.operators.graph.links import sized_for, step, with_self_loops
+from ridelake.operators.lookup import Lookup
 from ridelake.session import checkpointed
 
 _STEPS_PER_PASS = 12
@@ -18,52 +21,63 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
 
     The scores are proportional to the visits in `visits = 1 + flow(visits)`, where `flow` moves the damped visits
     along the edges. Each pass follows the equation's residual for a dozen steps and adds the blend of those steps
-    that leaves the least residual, which takes about a third of the steps of plain iteration. It ends when no
-    node's residual exceeds `tolerance` times its visits.
+    that leaves the least residual (restarted GMRES), which takes about a third of the steps of plain iteration. It
+    ends when no node's residual exceeds `tolerance` times its visits.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = edges.join(outflow, "src").selectExpr("src", "dst", f"{damping}d * weight / outflow AS share")
-    links = checkpointed(with_self_loops(shares, "share"))
-    state = links.where("stay").selectExpr("src", "0d AS visits", "1d AS residual")
-    if state.isEmpty():
+    links = Lookup.of(with_self_loops(shares, "share"))
+    state = links.rows.where("stay").selectExpr("src", "0d AS visits", "1d AS residual")
+    if links.is_empty:
         return state.selectExpr("src AS node", "visits AS score")
 
     for _ in range(_MAX_PASSES):
-        steps = checkpointed(_follow_residual(state, links))
-        blend = _best_blend(steps, damping)
-        state = steps.selectExpr(
-            "src",
-            "visits + " + " + ".join(f"{part}d * steps[{k}]" for k, part in enumerate(blend)) + " AS visits",
-            "steps[0] + " + " + ".join(f"{part}d * (steps[{k + 1}] - steps[{k}])" for k, part in enumerate(blend)) + " AS residual",
-        )
+        steps = sized_for(checkpointed(_follow_residual(sized_for(state, links), links)), links)
+        state = _add_blend(steps, _best_blend(steps, damping))
         error, total = state.selectExpr("max(abs(residual) / greatest(visits, 1))", "sum(visits + residual)").first()
         if error <= tolerance:
             return state.selectExpr("src AS node", f"(visits + residual) / {total}d AS score")
     raise RuntimeError(f"the ranks did not settle within {tolerance}")
 
 
-def _follow_residual(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each node the array `steps`: its residual, and what flows to it after one step, two steps and so on."""
+def _follow_residual(state: DataFrame, links: Lookup) -> DataFrame:
+    """Give each node the array `steps`: its residual, and what flows to it after one step, two steps and so on.
+
+    The newest flow arrives in the last slot, and the earlier ones move one slot toward the first.
+    """
     slots = [f"step_{k}" for k in range(_STEPS_PER_PASS + 1)]
-    kept = [F.expr(f"sum(if(stay, {old}, 0)) AS {new}") for old, new in zip(["visits", *slots[1:]], ["visits", *slots])]
+    moves = {"visits": "visits", **dict(zip(slots[1:], slots))}
+    kept = [F.expr(f"sum(if(stay, {old}, 0)) AS {new}") for old, new in moves.items()]
     arriving = F.expr(f"sum(share * {slots[-1]}) AS {slots[-1]}")
     nodes = state.selectExpr("src", "visits", *[f"0d AS {slot}" for slot in slots[:-1]], f"residual AS {slots[-1]}")
     for _ in range(_STEPS_PER_PASS):
-        nodes = links.join(nodes.hint("shuffle_hash"), "src").groupBy(F.col("dst").alias("src")).agg(*kept, arriving)
+        nodes = step(nodes, links, *kept, arriving)
     return nodes.select("src", "visits", F.array(*slots).alias("steps"))
 
 
 def _best_blend(steps: DataFrame, damping: float) -> list[float]:
-    """Least-squares weights for the steps, from their inner products. Plain iteration weighs them all by one."""
+    """Least-squares weights for the steps, from their inner products.
+
+    Plain iteration weighs them all by one. It always converges, and is used if the blend promises less.
+    """
+    size = "greatest(1, aggregate(steps, visits, (total, step) -> total + step))"
     products = (
-        steps.selectExpr("steps", "greatest(1, aggregate(steps, visits, (total, step) -> total + step)) AS size")
-        .selectExpr("posexplode(flatten(transform(steps, a -> transform(steps, b -> a * b / size)))) AS (cell, product)")
+        steps.selectExpr("steps", f"{size} AS size")
+        .selectExpr("posexplode(flatten(transform(steps, a -> transform(steps, b -> a * b / size)))) AS (cell, part)")
         .groupBy("cell")
-        .sum("product")
+        .sum("part")
     )
     gram = np.array([total for _, total in sorted(products.collect())]).reshape(_STEPS_PER_PASS + 1, -1)
-    effect = np.diff(np.eye(_STEPS_PER_PASS + 1))
+    identity = np.eye(_STEPS_PER_PASS + 1)
+    effect = np.diff(identity)
     blend = np.linalg.lstsq(effect.T @ gram @ effect, -effect.T @ gram[0], rcond=1e-14)[0]
-    left = np.eye(_STEPS_PER_PASS + 1)[0] + effect @ blend
+    left = identity[0] + effect @ blend
     stalled = left @ gram @ left > damping**_STEPS_PER_PASS * gram[0, 0]
     return [1.0] * _STEPS_PER_PASS if stalled else blend.tolist()
+
+
+def _add_blend(steps: DataFrame, blend: Sequence[float]) -> DataFrame:
+    """Adding step k to the visits takes it out of the residual, and puts step k + 1 in."""
+    added = " + ".join(f"{part}d * steps[{k}]" for k, part in enumerate(blend))
+    flowing_on = " + ".join(f"{part}d * steps[{k + 1}]" for k, part in enumerate(blend))
+    return steps.selectExpr("src", f"visits + {added} AS visits", f"steps[0] - ({added}) + {flowing_on} AS residual")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.graph import with_self_loops
-from ridelake.session import checkpointed
+from ridelake.operators.graph.links import sized_for, step, with_self_loops
+from ridelake.operators.lookup import Lookup
+from ridelake.session import checkpointed, with_totals
 
 _STEPS_PER_PASS = 6
 
@@ -19,15 +20,15 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
     """
     start = edges.sparkSession.range(1).selectExpr(f"{source}L AS src", "0L AS total", "0 AS legs")
     with_source = edges.select("src", "dst", "cost").union(start.select("src", "src", "total"))
-    links = checkpointed(with_self_loops(with_source, "cost"))
+    links = Lookup.of(with_self_loops(with_source, "cost"))
     best = F.expr("min(struct(total + cost AS total, legs + int(NOT stay) AS legs)) AS best")
 
     reached, steps, longest = start, 0, 0
     while longest == steps:
+        reached = sized_for(reached, links)
         for _ in range(_STEPS_PER_PASS):
-            offers = links.join(reached.hint("shuffle_hash"), "src").where(f"stay OR legs = {steps}")
-            reached = offers.groupBy(F.col("dst").alias("src")).agg(best).select("src", "best.*")
+            reached = step(reached, links, best, where=F.expr(f"stay OR legs = {steps}")).select("src", "best.*")
             steps += 1
-        reached = checkpointed(reached)
-        longest = reached.agg(F.max("legs")).first()[0]
+        reached, totals = with_totals(checkpointed, reached, longest=F.max("legs"))
+        longest = totals["longest"]
     return reached.selectExpr("src AS node", "total AS cost", "legs")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType, VariantType
 
-from ridelake.session import checkpointed
+from ridelake.session import checkpointed, with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.ridelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
@@ -18,31 +18,51 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 _MAX_COPIES = 64
 _COPY_BUDGET_BYTES = 32 * 1024**3
 
+_ROW_OVERHEAD_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """The smaller side of a join, with an upper estimate of its size in memory.
+    """The smaller side of a join, with upper estimates of its rows and of each column's bytes in memory.
 
     Under the broadcast limit, the large side is never shuffled. Beyond it both sides are, and hot keys are split.
     """
 
     rows: DataFrame
-    size_bytes: int
+    num_rows: int
+    column_bytes: Mapping[str, int]
 
     @classmethod
     def of(cls, df: DataFrame) -> Lookup:
-        """Compute `df` once and measure it."""
-        return cls.of_stored(checkpointed(df))
+        """Compute `df` once, and measure it on the way."""
+        return cls._measured(*with_totals(checkpointed, df, **_size_totals(df)))
 
     @classmethod
     def of_stored(cls, df: DataFrame) -> Lookup:
         """Measure rows that are cheap to read again."""
-        return cls(df, df.agg(F.sum(row_bytes(df))).first()[0] or 0)
+        totals = [total.alias(name) for name, total in _size_totals(df).items()]
+        return cls._measured(df, df.agg(*totals).first().asDict())
+
+    @classmethod
+    def of_numbers(cls, df: DataFrame, max_rows: int) -> Lookup:
+        """Bound the size of numeric columns whose rows the caller has counted, without running anything."""
+        if not all(isinstance(field.dataType, NumericType) for field in df.schema):
+            raise TypeError(f"the size of {df.schema.simpleString()} does not follow from its rows")
+        return cls(df, max_rows, dict.fromkeys(df.columns, 8 * max_rows))
+
+    @classmethod
+    def _measured(cls, df: DataFrame, totals: Mapping[str, int | None]) -> Lookup:
+        return cls(df, totals["_rows"], {name: totals[f"_bytes_{name}"] or 0 for name in df.columns})
+
+    @property
+    def size_bytes(self) -> int:
+        """About how much memory the rows take."""
+        return _ROW_OVERHEAD_BYTES * self.num_rows + sum(self.column_bytes.values())
 
     @property
     def is_empty(self) -> bool:
         """Whether the measured table had no rows."""
-        return self.size_bytes == 0
+        return self.num_rows == 0
 
     @property
     def fits_in_memory(self) -> bool:
@@ -52,11 +72,20 @@ class Lookup:
 
     def renamed(self, names: Mapping[str, str]) -> Lookup:
         """Keep only the given columns, under new names."""
-        return Lookup(self.rows.selectExpr(*[f"`{old}` AS `{new}`" for old, new in names.items()]), self.size_bytes)
+        rows = self.rows.selectExpr(*[f"`{old}` AS `{new}`" for old, new in names.items()])
+        return Lookup(rows, self.num_rows, {new: self.column_bytes[old] for old, new in names.items()})
+
+    def select(self, *columns: str) -> Lookup:
+        """Keep only the given columns."""
+        return self.renamed({name: name for name in columns})
+
+    def drop(self, *columns: str) -> Lookup:
+        """Leave out the given columns, if they are there."""
+        return self.select(*[name for name in self.rows.columns if name not in columns])
 
     def where(self, condition: Column | str) -> Lookup:
         """Keep only the rows that meet the condition."""
-        return Lookup(self.rows.where(condition), self.size_bytes)
+        return replace(self, rows=self.rows.where(condition))
 
     def join_to(
         self,
@@ -90,9 +119,9 @@ class Lookup:
         return joined.drop("_salt", *renamed.values())
 
 
-def row_bytes(df: DataFrame) -> Column:
-    """About how many bytes each row of `df` takes in memory."""
-    return F.expr(" + ".join(["8L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in df.schema)]))
+def _size_totals(df: DataFrame) -> dict[str, Column]:
+    sizes = {f"_bytes_{field.name}": _value_bytes(f"`{field.name}`", field.dataType) for field in df.schema}
+    return {"_rows": F.expr("count(*)"), **{name: F.expr(f"sum({size})") for name, size in sizes.items()}}
 
 
 def _value_bytes(value: str, kind: DataType) -> str:

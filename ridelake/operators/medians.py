@@ -22,3 +22,13 @@ def middle_values(df: DataFrame, group: Sequence[str], value: str, block_width:
         F.expr(f"min(if(2 * running_total >= group_total, {value}, NULL)) AS lower"),
         F.expr(f"min(if(2 * running_total > group_total, {value}, NULL)) AS upper"),
     )
+
+
+def with_median(
+    totals: DataFrame, df: DataFrame, group: Sequence[str], value: str, block_width: float, name: str
+) -> DataFrame:
+    """Add the median `value` of `df` to `totals`, which has a row per group. Nulls form groups."""
+    key = F.struct(*group)
+    middles = middle_values(df, group, value, block_width)
+    medians = middles.select(key.alias("_group"), F.expr("lower / 2 + upper / 2").alias(name))
+    return totals.join(medians, key == F.col("_group"), "left").drop("_group")

@@ -57,9 +57,8 @@ def _at_every_level(points: DataFrame) -> DataFrame:
 
 def _cubes_to_search(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """For each point, the cubes that overlap a ball which is sure to hold its neighbors."""
-    boxes = candidates.groupBy(*_CUBE).agg(
-        F.count("*").alias("held"), *[F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    )
+    corners = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    boxes = candidates.groupBy(*_CUBE).agg(F.count("*").alias("held"), *corners)
     farthest_corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
     balls = (
         _at_every_level(points)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import computed_once
-from ridelake.session import checkpointed
+from ridelake.session import checkpointed, with_totals
 
 _BINS_PER_RANGE = 4
+_MAX_BINS = 2**40
 _HELPERS = ("_low", "_high", "_bin")
 
 
@@ -24,7 +25,14 @@ class _Bins:
     last: float
     width: float
 
+    @classmethod
+    def fitted(cls, first: float, last: float, width_without_open_ends: float, open_share: float) -> _Bins:
+        """Size the bins by the mean range, taking those without an end to end at `last`."""
+        mean_width = width_without_open_ends + open_share * last
+        return cls(first, last, max(mean_width / _BINS_PER_RANGE, (last - first) / _MAX_BINS) or 1.0)
+
     def number(self, value: str) -> str:
+        """SQL for the bin that holds a value."""
         return f"floor((least(greatest({value}, {self.first}d), {self.last}d) - {self.first}d) / {self.width}d)"
 
 
@@ -42,27 +50,31 @@ class RangeIndex:
     @classmethod
     def of(cls, ranges: DataFrame, low: Column, high: Column, *, closed: bool = False) -> RangeIndex:
         """Index ranges that include `low`, and include `high` only if `closed`. A null `high` means no end."""
-        stored = checkpointed(
-            ranges.withColumns({"_low": low, "_high": high}).where("_low <= coalesce(_high, _low)")
+        stored, totals = with_totals(
+            checkpointed,
+            ranges.withColumns({"_low": low, "_high": high}).where("_low <= coalesce(_high, _low)"),
+            first=F.expr("double(min(_low))"),
+            last=F.expr("double(max(coalesce(_high, _low)))"),
+            width_without_open_ends=F.expr("avg(coalesce(double(_high), 0) - _low)"),
+            open_share=F.expr("avg(int(_high IS NULL))"),
         )
-        extent = stored.selectExpr(
-            "double(min(_low)) AS first",
-            "double(max(coalesce(_high, _low))) AS last",
-            "avg(coalesce(double(_high), 0) - _low) AS mean_without_open_ends",
-            "avg(int(_high IS NULL)) AS open_share",
-        ).first()
-        first, last, mean_without_open_ends, open_share = (value or 0.0 for value in extent)
-        mean_width = mean_without_open_ends + open_share * last
-        bins = _Bins(first, last, max(mean_width / _BINS_PER_RANGE, (last - first) / 2**40) or 1.0)
-        covered = f"explode(sequence({bins.number('_low')}, {bins.number(f'coalesce(_high, {last}d)')})) AS _bin"
-        return cls(Lookup.of_stored(stored.selectExpr("*", covered)), bins, closed)
+        bins = _Bins.fitted(**{name: value or 0.0 for name, value in totals.items()})
+        first_bin, last_bin = bins.number("_low"), bins.number(f"coalesce(_high, {bins.last}d)")
+        listed = stored.selectExpr("*", f"explode(sequence({first_bin}, {last_bin})) AS _bin")
+        return cls(Lookup.of(listed), bins, closed)
 
     def subset(self, condition: Column, columns: Sequence[str]) -> RangeIndex:
         """Keep some of the ranges and of their columns."""
-        return replace(self, lookup=self.lookup.where(condition).renamed({name: name for name in (*columns, *_HELPERS)}))
+        return replace(self, lookup=self.lookup.where(condition).select(*columns, *_HELPERS))
 
     def join_to(
-        self, facts: DataFrame, value: Column, on: Sequence[str] = (), how: str = "inner", *, spread_by: Sequence[str] = ()
+        self,
+        facts: DataFrame,
+        value: Column,
+        on: Sequence[str] = (),
+        how: str = "inner",
+        *,
+        spread_by: Sequence[str] = (),
     ) -> DataFrame:
         """Pair each fact with every range that has equal `on` columns and holds its `value`."""
         binned = computed_once(facts, {"_value": value}).selectExpr("*", f"{self.bins.number('_value')} AS _bin")

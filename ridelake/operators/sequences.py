@@ -31,7 +31,9 @@ def with_neighbor(
     return local.where(~unresolved).drop("_far_end").unionByName(across_blocks)
 
 
-def with_running_total(df: DataFrame, value: str, group: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
+def with_running_total(
+    df: DataFrame, value: str, group: Sequence[str], order: Sequence[str], block: Column
+) -> DataFrame:
     """Add `running_total`, the sum of `value` up to and including the row, and `group_total`. Nulls form groups."""
     kind = df.schema[value].dataType
     blocked = df.withColumn("_block", F.struct(*group, block.alias("_number")))

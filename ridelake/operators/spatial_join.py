@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import geo
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import computed_once
+from ridelake.session import checkpointed, with_totals
 
 _BANDS_PER_SHAPE = 8
 
@@ -19,15 +20,15 @@ def join_containing(points: DataFrame, shapes: DataFrame, point: str, shape: str
     shapes however the sizes vary. They are flat, and keep only the edges that reach their latitudes: a point is
     tested against a few edges of a few shapes.
     """
-    boxed = _with_bounds(shapes, shape)
-    width = boxed.selectExpr("sqrt(avg(pow(greatest(_east - _west, _north - _south), 2)))").first()[0] or 1.0
+    extent = F.expr("sqrt(avg(pow(greatest(_east - _west, _north - _south), 2)))")
+    outlined, totals = with_totals(checkpointed, _outlined(shapes, shape), extent=extent)
+    width = totals["extent"] or 1.0
     height = width / _BANDS_PER_SHAPE
 
     # Bands overlap slightly, so that rounding cannot hide an edge from a point on a cell's border.
     band_edges = geo.outline_between("_outline", f"(_row - 0.01d) * {height}d", f"(_row + 1.01d) * {height}d")
     grid = (
-        boxed.select(*shapes.drop(shape).columns, "_west", "_east", "_south", "_north", geo.outline(shape).alias("_outline"))
-        .selectExpr("*", f"explode(sequence(floor(_south / {height}d), floor(_north / {height}d))) AS _row")
+        outlined.selectExpr("*", f"explode(sequence(floor(_south / {height}d), floor(_north / {height}d))) AS _row")
         .withColumn("_outline", band_edges)
         .selectExpr("*", f"explode(sequence(floor(_west / {width}d), floor(_east / {width}d))) AS _column")
     )
@@ -39,14 +40,15 @@ def join_containing(points: DataFrame, shapes: DataFrame, point: str, shape: str
     return joined.drop("_row", "_column", "_outline", "_west", "_east", "_south", "_north")
 
 
-def _with_bounds(shapes: DataFrame, shape: str) -> DataFrame:
-    """Add each shape's bounding box. Shapes without a finite area contain nothing and are left out."""
-    vertices = shapes.withColumns({"_x": geo.coordinates(shape, 0), "_y": geo.coordinates(shape, 1)})
-    bounds = {
-        "_west": F.array_min("_x"),
-        "_east": F.array_max("_x"),
-        "_south": F.array_min("_y"),
-        "_north": F.array_max("_y"),
+def _outlined(shapes: DataFrame, shape: str) -> DataFrame:
+    """Replace each shape by its outline and bounding box. Those without a finite area contain nothing and go."""
+    longitudes, latitudes = geo.coordinates(shape, 0), geo.coordinates(shape, 1)
+    parts = {
+        "_west": F.array_min(longitudes),
+        "_east": F.array_max(longitudes),
+        "_south": F.array_min(latitudes),
+        "_north": F.array_max(latitudes),
+        "_outline": geo.outline(shape),
     }
     area = "(_east - _west) * (_north - _south)"
-    return computed_once(vertices, bounds).where(f"{area} > 0 AND {area} < double('inf')")
+    return computed_once(shapes, parts).where(f"{area} > 0 AND {area} < double('inf')").drop(shape)

@@ -8,7 +8,6 @@ from ridelake.ingest.feeds import read_feed_files
 from ridelake.ingest.trip_files import load_new_files
 from ridelake.maintenance.environments import build_dimensions
 from ridelake.model.masking import ANALYST
-from ridelake.model.trips import ROUTE
 from ridelake.model.views import TripModel
 from ridelake.model.weather import WEATHER_HISTORY
 from ridelake.reports.routes import named_routes
@@ -34,8 +33,9 @@ def build_model(
     """
     target = TableStore(spark, store)
     load_new_files(Stage(spark, trip_folder), target)
+    feeds = read_feed_files(Stage(spark, feed_folder))
     with target.transaction() as tables:
-        build_dimensions(tables, read_feed_files(Stage(spark, feed_folder)), attach(spark, WEATHER_HISTORY, weather_table))
+        build_dimensions(tables, feeds, attach(spark, WEATHER_HISTORY, weather_table))
     model = TripModel.stored_in(target.snapshot())
     model.expose(role)
-    return named_routes(model.widest_view(role, ["starttime", "duration", *ROUTE]), year)
+    return named_routes(model.for_report(role, ["starttime", "duration"], year), year)

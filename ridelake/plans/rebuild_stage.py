@@ -6,9 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.generate.trips import draw_trips
-from ridelake.generate.weights import load_weight_files
-from ridelake.ingest.riders import load_rider_files
+from ridelake.generate.trips import draw_trips, load_generator_inputs
 from ridelake.ingest.unload import month_folders, unload_trips
 from ridelake.sources.stage import Stage
 from ridelake.sources.store import TableStore
@@ -30,6 +28,5 @@ def rebuild_stage(
     stay in the store with their rejected lines. Returns a description of each month folder.
     """
     target = TableStore(spark, store)
-    weights = load_weight_files(Stage(spark, weight_folder), target)
-    riders = load_rider_files(Stage(spark, rider_folder), target)
+    weights, riders = load_generator_inputs(Stage(spark, weight_folder), Stage(spark, rider_folder), target)
     return month_folders(unload_trips(draw_trips(weights, riders, size, seed), target, as_of))

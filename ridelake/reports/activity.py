@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import wall_clock
+from ridelake.operators.medians import with_median
+
+_MEDIAN_BLOCK_MS = 60_000
 
 
 def recent_activity(
@@ -25,3 +28,17 @@ def recent_activity(
         .limit(cap)
         .where(F.col("query_tag") == tag)
     )
+
+
+def latency_by_tool(log: DataFrame) -> DataFrame:
+    """Per user and tag, the statements with a run time: their number, total, exact median and slowest one."""
+    tool = ["user_name", "query_tag"]
+    timed = log.where("elapsed_ms IS NOT NULL")
+    slowest = F.max(F.struct("elapsed_ms", "query_id"))
+    totals = timed.groupBy(*tool).agg(
+        F.count("*").alias("num_queries"),
+        F.sum("elapsed_ms").alias("total_ms"),
+        slowest["elapsed_ms"].alias("max_ms"),
+        slowest["query_id"].alias("slowest_query_id"),
+    )
+    return with_median(totals, timed, tool, "elapsed_ms", _MEDIAN_BLOCK_MS, "median_ms")

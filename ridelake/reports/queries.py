@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.times import Years, in_years
-from ridelake.model.inputs import read_enriched_trips, read_trips, read_weather
+from ridelake.model.inputs import read_enriched_trips, read_model, read_trips, read_weather
+from ridelake.model.masking import ANALYST
 from ridelake.model.trips import ROUTE, TRIPS
 from ridelake.reports import activity, boroughs, routes, volumes, weather
 from ridelake.sources.store import TableStore
@@ -57,12 +58,12 @@ def trip_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routes_by_id(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """A year's routes by station id, busiest first, with their mean duration."""
-    return routes.id_routes(read_trips(spark, data_dir, [*ROUTE, *_TIMED]), year)
+    return routes.id_routes(read_trips(spark, data_dir, [*ROUTE, *_TIMED], year), year)
 
 
 def popular_routes(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """A year's routes by station name, busiest first, with their mean duration and distance."""
-    return routes.named_routes(read_enriched_trips(spark, data_dir, _TIMED), year)
+    return routes.named_routes(read_enriched_trips(spark, data_dir, _TIMED, year), year)
 
 
 def top_routes(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
@@ -72,7 +73,8 @@ def top_routes(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFr
 
 def station_hourly(spark: SparkSession, data_dir: str, *, station: str = "Lantern Quay & Tallow Row") -> DataFrame:
     """One station's departures hour by hour: how many, how long and how far."""
-    return routes.hours_at_station(read_enriched_trips(spark, data_dir, _TIMED), station)
+    model = read_model(spark, data_dir).around_station(station)
+    return routes.hours_at_station(model.for_report(ANALYST, _TIMED), station)
 
 
 def neighborhood_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,28 +84,28 @@ def neighborhood_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_trips_in_years(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """The number of rows of the view with stations and weather in the chosen years."""
-    enriched = read_enriched_trips(spark, data_dir, _START, weather=["temp_avg_f"])
+    enriched = read_enriched_trips(spark, data_dir, _START, years, weather=["temp_avg_f"])
     return volumes.count_trips(enriched.where(in_years("starttime", years)))
 
 
 def start_station_boroughs(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """Trips per named start station and borough in the chosen years."""
-    return boroughs.stations_by_borough(read_enriched_trips(spark, data_dir, _START), "start", years)
+    return boroughs.stations_by_borough(read_enriched_trips(spark, data_dir, _START, years), "start", years)
 
 
 def end_station_boroughs(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """Trips per named end station and borough in the chosen years."""
-    return boroughs.stations_by_borough(read_enriched_trips(spark, data_dir, _START), "end", years)
+    return boroughs.stations_by_borough(read_enriched_trips(spark, data_dir, _START, years), "end", years)
 
 
 def weekday_by_borough(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """Trips by day of the week and start borough in the chosen years."""
-    return boroughs.weekdays_by_borough(read_enriched_trips(spark, data_dir, _START), years)
+    return boroughs.weekdays_by_borough(read_enriched_trips(spark, data_dir, _START, years), years)
 
 
 def hour_by_borough(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """Trips by hour of the day and start borough in the chosen years."""
-    return boroughs.hours_by_borough(read_enriched_trips(spark, data_dir, _START), years)
+    return boroughs.hours_by_borough(read_enriched_trips(spark, data_dir, _START, years), years)
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -120,7 +122,7 @@ def trips_vs_temperature(
     years: Years = DASHBOARD_YEARS,
 ) -> DataFrame:
     """Trip volume and temperature over time, each scaled by its maximum."""
-    enriched = read_enriched_trips(spark, data_dir, _START, weather=["temp_avg_c"])
+    enriched = read_enriched_trips(spark, data_dir, _START, years, weather=["temp_avg_c"])
     return weather.volume_and_temperature(enriched, grains, years)
 
 
@@ -143,3 +145,8 @@ def recent_tagged_queries(
     """One user's latest statements that carry a dashboard tool's tag. Pass `as_of=None` for now."""
     log = read_table(spark, data_dir, "query_log")
     return activity.recent_activity(log, user, tag, minutes=minutes, cap=cap, as_of=as_of)
+
+
+def query_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the statements of each user and tool take, and which was the slowest."""
+    return activity.latency_by_tool(read_table(spark, data_dir, "query_log"))

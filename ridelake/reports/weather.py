@@ -22,11 +22,12 @@ def volume_and_temperature(enriched: DataFrame, grains: Sequence[str], years: Ye
         .groupBy(truncate_time(finest, "starttime").alias("period"))
         .agg(F.count("*").alias("trips"), F.sum("temp_avg_c").alias("degrees"), F.count("temp_avg_c").alias("known"))
     )
-    buckets = [F.struct(F.lit(grain).alias("grain"), truncate_time(grain, "period").alias("bucket")) for grain in grains]
+    buckets = [F.struct(F.lit(name).alias("grain"), truncate_time(name, "period").alias("bucket")) for name in grains]
+    mean_temperature = denoise(F.try_divide(F.sum("degrees"), F.sum("known")))
     periods = (
         totals.select("*", F.inline(F.array(*buckets)))
         .groupBy("grain", "bucket")
-        .agg(F.sum("trips").alias("num_trips"), denoise(F.try_divide(F.sum("degrees"), F.sum("known"))).alias("avg_temp"))
+        .agg(F.sum("trips").alias("num_trips"), mean_temperature.alias("avg_temp"))
     )
     return scaled_by_maximum(periods, ["num_trips", "avg_temp"], within="grain")
 

@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ridelake.sources.filesystem import Location
 
@@ -20,6 +21,8 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -61,14 +64,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: slower to start, and the planner learns the true size."""
+    """Like `checkpointed`, but as Parquet: slower to start, but columnar, and the planner learns the true size."""
     path = scratch_folder(df.sparkSession, "table")
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
+def with_totals(
+    save: Callable[[DataFrame], DataFrame], df: DataFrame, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Call `save`, such as `checkpointed`, on `df`, and work out numeric aggregates of its rows in the same pass."""
+    observation = Observation()
+    saved = save(df.observe(observation, *[total.alias(name) for name, total in totals.items()]))
+    return saved, observation.get
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
-            running.result()
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

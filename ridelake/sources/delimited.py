@@ -29,19 +29,21 @@ def without_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_by_position(lines: DataFrame, layout: Column, parsers: Mapping[str, Parser], *, allow_empty: bool) -> DataFrame:
+def parse_by_position(
+    lines: DataFrame, layout: Column, parsers: Mapping[str, Parser], *, allow_empty: bool
+) -> DataFrame:
     """Add one typed column per parser, and `problem`, which is null for a good line.
 
     `layout` is the array of field names that a line must have, and may differ from row to row. A parser gives
     null for a value it cannot read. Empty fields are null, and a problem unless `allow_empty` is set.
     """
-    fields = F.split(F.regexp_replace("line_text", r"\r\z", ""), "\t")
-    record = F.when(F.size(fields) == F.size(layout), F.map_from_arrays(layout, fields))
-    values = {name: parse(F.expr(f"nullif(_record['{name}'], '')")) for name, parse in parsers.items()}
+    split = lines.withColumns({"_layout": layout, "_fields": F.split(F.rtrim("line_text", F.lit("\r")), "\t")})
+    texts = {name: f"get(_fields, int(array_position(_layout, '{name}')) - 1)" for name in parsers}
+    values = {name: parse(F.expr(f"nullif({texts[name]}, '')")) for name, parse in parsers.items()}
     given = "!= ''" if allow_empty else "IS NOT NULL"
-    checks = " ".join(f"WHEN _record['{name}'] {given} AND {name} IS NULL THEN 'unreadable {name}'" for name in parsers)
-    problem = F.expr(f"CASE WHEN _record IS NULL THEN 'wrong number of fields' {checks} END")
-    return computed_once(lines.withColumn("_record", record), values).withColumn("problem", problem).drop("_record")
+    checks = [f"WHEN {text} {given} AND {name} IS NULL THEN 'unreadable {name}'" for name, text in texts.items()]
+    problem = F.expr(f"CASE WHEN size(_fields) != size(_layout) THEN 'wrong number of fields' {' '.join(checks)} END")
+    return computed_once(split, values).withColumn("problem", problem).drop("_layout", "_fields")
 
 
 def write_delimited(rows: DataFrame, path: str) -> None:

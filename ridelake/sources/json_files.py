@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,28 +11,37 @@ from ridelake.sources.stage import Stage
 
 # A generous guess at the compressed size of a document. Files that prove it wrong are split afterwards.
 _EXPECTED_ROW_BYTES = 100
+_FILES_PER_SPLIT = 10_000
 
 
-def write_json_files(rows: DataFrame, path: str, folders: Sequence[str], max_file_bytes: int) -> None:
+def write_json_files(
+    rows: DataFrame, path: str, folders: Sequence[str], max_file_bytes: int, options: Mapping[str, str]
+) -> None:
     """Write each row as one document into a new folder, with a subfolder `column=value` for each of `folders`.
 
     Rows are rebalanced, so small folders share a task and a large one is written by many. Spark can limit a file
     only by its rows, so the sizes are checked and any file over the limit is written again in smaller pieces.
     """
-    rows_per_file = max(1, max_file_bytes // _EXPECTED_ROW_BYTES)
-    _write(rows.hint("rebalance", *folders), path, folders, rows_per_file, "errorifexists")
+
+    def write(part: DataFrame, rows_per_file: int, mode: str) -> None:
+        writer = part.write.partitionBy(*folders).options(**options, maxRecordsPerFile=rows_per_file)
+        writer.json(path, mode=mode, compression="gzip")
+
+    write(rows.hint("rebalance", *folders), max(1, max_file_bytes // _EXPECTED_ROW_BYTES), "errorifexists")
     written = Stage(rows.sparkSession, path)
-    while oversized := dict(written.files().where(F.col("size_bytes") > max_file_bytes).collect()):
-        if rows_per_file == 1:
-            raise ValueError(f"a single document takes more than {max_file_bytes} bytes")
-        rows_per_file = max(1, rows_per_file * max_file_bytes // max(oversized.values()) // 2)
+    while oversized := dict(written.files().where(F.col("size_bytes") > max_file_bytes).take(_FILES_PER_SPLIT)):
         files = [written.root / name for name in oversized]
-        reader = rows.sparkSession.read.schema(rows.schema).option("basePath", written.root.path)
-        _write(reader.json([file.path for file in files]), path, folders, rows_per_file, "append")
+        reader = rows.sparkSession.read.schema(rows.schema).options(**options, basePath=written.root.path)
+        rows_per_file = _rows_that_fit(written, list(oversized), max_file_bytes)
+        write(reader.json([file.path for file in files]), rows_per_file, "append")
         for file in files:
             file.discard_own_file()
 
 
-def _write(rows: DataFrame, path: str, folders: Sequence[str], rows_per_file: int, mode: str) -> None:
-    writer = rows.write.partitionBy(*folders).option("maxRecordsPerFile", rows_per_file)
-    writer.json(path, mode=mode, compression="gzip", ignoreNullFields=True)
+def _rows_that_fit(stage: Stage, oversized: Sequence[str], max_file_bytes: int) -> int:
+    """How many rows fill half a file, going by the file whose rows are largest."""
+    files = stage.lines_of(oversized).groupBy("file_path", "size_bytes").count()
+    fewest_rows, row_bytes = files.selectExpr("min(count)", "max(size_bytes / count)").first()
+    if fewest_rows == 1:
+        raise ValueError(f"a single document takes more than {max_file_bytes} bytes")
+    return max(1, int(max_file_bytes / row_bytes / 2))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -126,16 +127,14 @@ class Transaction(Snapshot):
             del self._tables[table]["files"][file]
 
     def adopt(self, table: str, path: str) -> None:
-        """Start a table as a copy of a Parquet file or flat folder, sharing its files instead of duplicating them.
+        """Start a table as a copy of a Parquet file or folder.
 
-        The files are only ever read, and must stay where they are.
+        Files directly at `path` are shared instead of duplicated. They are only ever read, and must stay there.
         """
-        source = Location(self._root.spark, path)
+        source, rows = Location(self._root.spark, path), self._root.spark.read.parquet(path)
         folder = dirname(source.qualified()) if source.is_file() else source.qualified()
         files = {f"{folder}/{name}": size for name, size in source.file_sizes().items()}
-        if not files:
-            raise FileNotFoundError(f"no Parquet files directly at {path}")
-        self._set(table, self._root.spark.read.parquet(path).schema, files)
+        self._set(table, rows.schema, files or self._write(rows))
 
     def restore(self, table: str, earlier: Snapshot) -> None:
         """Bring a table back as it was in an earlier snapshot of this store, for example after a drop."""
@@ -210,9 +209,16 @@ class TableStore:
     def _version_file(self, version: int) -> Location:
         return self._versions / f"{version:010}.json"
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing what may be very many files."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        candidates = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(candidates, True, key=lambda number: not self._version_file(number).exists())
+
     def _load(self, version: int | None) -> dict[str, Any]:
-        if version is None:
-            version = max((int(name.removesuffix(".json")) for name in self._versions.file_sizes()), default=0)
+        version = self._latest_version() if version is None else version
         if version == 0:
             return {"version": 0, "tables": {}, "notes": {}}
         return json.loads(self._version_file(version).read_text())

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 
 from ridelake.operators.lookup import Lookup
+from ridelake.session import run_together
 from ridelake.sources.store import Transaction
 
 
@@ -25,12 +26,14 @@ def replace_matching(tables: Transaction, table: str, keys: Lookup, rows: DataFr
 
 def delete_matching(tables: Transaction, table: str, keys: DataFrame) -> int:
     """Delete the rows that match `keys`, check that none is left, and return how many there were."""
-    doomed = Lookup.of(keys)
-    before = tables.read(table).count()
+    doomed, before = Lookup.of(keys), tables.read(table)
     replace_matching(tables, table, doomed)
-    if not doomed.join_to(tables.read(table), keys.columns, "left_semi").isEmpty():
-        raise RuntimeError(f"rows that should have been deleted remain in {table}")
-    return before - tables.read(table).count()
+    after = tables.read(table)
+    counts = [before.count, after.count, doomed.join_to(after, keys.columns, "left_semi").count]
+    rows_before, rows_after, left_over = run_together(keys.sparkSession, counts)
+    if left_over:
+        raise RuntimeError(f"{left_over} rows that should have been deleted remain in {table}")
+    return rows_before - rows_after
 
 
 def merge_partials(

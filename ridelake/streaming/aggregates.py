@@ -16,7 +16,9 @@ STATION_WINDOWS = "station_windows"
 BIKE_POSITIONS = "bike_positions"
 
 
-def count_departures(flat: DataFrame, store: TableStore, length: str = "60 minutes", every: str = "30 minutes") -> StreamJob:
+def count_departures(
+    flat: DataFrame, store: TableStore, length: str = "60 minutes", every: str = "30 minutes"
+) -> StreamJob:
     """Keep the departures per station and sliding wall-clock window. A late trip counts in its own windows."""
     trips = flat.dropna(subset=["starttime", "start_station_id"]).select(
         F.window("starttime", length, every)["start"].alias("window_start"),
@@ -24,7 +26,8 @@ def count_departures(flat: DataFrame, store: TableStore, length: str = "60 minut
         F.expr("1L AS num_trips"),
         F.expr("bigint(bike_type <=> 'ebike') AS ebike_trips"),
     )
-    return _running_totals(STATION_WINDOWS, trips, store, ["window_start", "start_station_id"], _sums("num_trips", "ebike_trips"))
+    key = ["window_start", "start_station_id"]
+    return _running_totals(STATION_WINDOWS, trips, store, key, _sums("num_trips", "ebike_trips"))
 
 
 def track_bikes(flat: DataFrame, store: TableStore) -> StreamJob:
@@ -45,7 +48,9 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _running_totals(table: str, rows: DataFrame, store: TableStore, key: Sequence[str], totals: Sequence[Column]) -> StreamJob:
+def _running_totals(
+    table: str, rows: DataFrame, store: TableStore, key: Sequence[str], totals: Sequence[Column]
+) -> StreamJob:
     """Rows of the stream have the table's columns, and `totals` folds any number of them into one."""
 
     def apply(tables: Transaction, batch: DataFrame) -> None:

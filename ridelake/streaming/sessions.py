@@ -53,8 +53,7 @@ def track_sessions(flat: DataFrame, store: TableStore, gap_minutes: int = 60) ->
     def apply(tables: Transaction, batch: DataFrame) -> None:
         earliest = batch.select(F.timestamp_add("minute", F.lit(-gap_minutes), F.min("session_start"))).scalar()
         fold = partial(join_sessions, gap_minutes=gap_minutes)
-        merge_partials(
-            tables, RIDER_SESSIONS, batch, ["riderid"], fold, order=["last_start", "riderid"], within=F.col("last_start") >= earliest
-        )
+        order, within_reach = ["last_start", "riderid"], F.col("last_start") >= earliest
+        merge_partials(tables, RIDER_SESSIONS, batch, ["riderid"], fold, order=order, within=within_reach)
 
     return StreamJob(RIDER_SESSIONS, single_trip_sessions(flat), store, apply)

@@ -33,11 +33,12 @@ def follow_weather(
         return city_weather(readings, [*MEASURES, "num_readings"], postal_codes=postal_codes, state=state)
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
-        touched = Lookup.of_stored(batch.selectExpr("date_valid_std AS observation_date").distinct())
+        touched = Lookup.of(batch.selectExpr("date_valid_std AS observation_date").distinct())
         if not touched.is_empty:
             upsert_readings(tables, batch, CITY_READINGS)
             readings = tables.read(CITY_READINGS).withColumn("observation_date", F.col("date_valid_std"))
-            replace_matching(tables, DAILY_WEATHER, touched, days_of(touched.join_to(readings, ["observation_date"], "left_semi")))
+            days = days_of(touched.join_to(readings, ["observation_date"], "left_semi"))
+            replace_matching(tables, DAILY_WEATHER, touched, days)
 
     with store.transaction() as initial:
         if CITY_READINGS not in initial.tables:

@@ -30,7 +30,7 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any] | dict[
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def document(start: str | None = None, end: str | None = None, origin: Any = None, goal: Any = None, **more: Any) -> str:
+def document(start: Any = None, end: Any = None, origin: Any = None, goal: Any = None, **more: Any) -> str:
     """A trip document with only the given members."""
     members = {"STARTTIME": start, "ENDTIME": end, "START_STATION_ID": origin, "END_STATION_ID": goal, **more}
     return json.dumps({key: value for key, value in members.items() if value is not None})
@@ -75,5 +75,5 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     """The same column names, types and rows as the statement gives."""
     actual, expected = result.toArrow(), duckdb_over(folder).sql(sql).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*(zip(*[column.to_pylist() for column in side.columns]) for side in (actual, expected)))
