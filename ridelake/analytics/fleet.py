@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import elapsed_seconds
+from ridelake.functions.times import elapsed_seconds, period_number
 from ridelake.model.trips import JOURNEY
+from ridelake.operators.lookup import Lookup
+from ridelake.operators.rows import columns_of_distinct_rows
 from ridelake.operators.sequences import level_extremes, with_neighbor
 
 
@@ -14,7 +16,7 @@ def daily_balance(flat: DataFrame) -> DataFrame:
     """How far each station drains or fills within each day, counted from zero at midnight. Repeated rows count once."""
     departure, arrival = "start_station_id, starttime, 0, 1", "end_station_id, endtime, 1, 0"
     events = (
-        flat.distinct()
+        columns_of_distinct_rows(flat, JOURNEY)
         .selectExpr(f"stack(2, {departure}, {arrival}) AS (station_id, moment, up, down)")
         .dropna()
         .withColumn("balance_day", F.to_date("moment"))
@@ -36,7 +38,7 @@ def daily_peaks(flat: DataFrame) -> DataFrame:
     Rides are cut at midnight, so no day depends on the one before and days are worked on side by side.
     """
     days = "explode(sequence(date(starttime), date(endtime - INTERVAL 1 MICROSECOND))) AS ride_day"
-    pieces = flat.where("endtime > starttime").distinct().selectExpr("starttime", "endtime", days)
+    pieces = columns_of_distinct_rows(flat.where("endtime > starttime"), ["starttime", "endtime"]).selectExpr("*", days)
     events = pieces.selectExpr(
         "ride_day",
         "stack(2, greatest(starttime, cast(ride_day AS timestamp_ntz)), 1, 0, endtime, 0, 1) AS (moment, up, down)",
@@ -46,10 +48,16 @@ def daily_peaks(flat: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_rides(flat: DataFrame) -> DataFrame:
-    """Each distinct, complete ride with the same bike's `previous` one."""
+def consecutive_rides(flat: DataFrame, rides_per_task: int = 250_000) -> DataFrame:
+    """Each distinct, complete ride with the same bike's `previous` one.
+
+    An id with more rides than one task should sort, such as a placeholder, is put in order hour by hour.
+    """
     rides = flat.select("bikeid", *JOURNEY).dropna().where("endtime >= starttime").distinct()
-    return with_neighbor(rides, ["bikeid"], JOURNEY, F.to_date("starttime"), "previous")
+    busy = Lookup.of(flat.groupBy("bikeid").count().where(F.col("count") > rides_per_task))
+    hour = F.when(F.col("count").isNotNull(), period_number("hour", "starttime"))
+    marked = busy.join_to(rides, ["bikeid"], "left", spread_by=["starttime"])
+    return with_neighbor(marked, ["bikeid"], JOURNEY, hour, "previous").drop("count")
 
 
 def relocations(flat: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ therefore parsed as the first of a pair, whose second half is found only if the
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,22 @@ def read_fields(text: ColumnOrName, fields: str) -> Column:
     return F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
 
 
+def read_records(text: ColumnOrName, path: str, fields: str) -> Column:
+    """Like `read_fields`, for each element of the array at a dotted path; null if there is no array.
+
+    One element that is no object makes Spark give up the whole array, which is then read element by element.
+    """
+
+    def array_of(element: str) -> Column:
+        keys, declared = path.split("."), f"array<{element}>"
+        for key in reversed(keys[1:]):
+            declared = f"struct<`{key}` {declared}>"
+        return reduce(Column.getField, keys, read_fields(text, f"`{keys[0]}` {declared}"))
+
+    one_by_one = F.transform(array_of("string"), lambda element: read_fields(element, fields))
+    return F.coalesce(array_of(f"struct<{fields}>"), one_by_one)
+
+
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON object; never null. Only checks the syntax and builds nothing."""
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<struct<>>", _STRICT)
@@ -82,8 +99,9 @@ def text_at(document: ColumnOrName, path: str) -> Column:
 
 
 def integer_at(document: ColumnOrName, path: str) -> Column:
-    """The JSON integer or digit string at a path; null for anything else."""
-    return parse_integer(text_at(document, path))
+    """The JSON integer or digit string at a path; null for anything else, even 7.0."""
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(kind.isin("BIGINT", "STRING"), parse_integer(text_at(document, path)))
 
 
 def number_at(document: ColumnOrName, path: str) -> Column:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.documents import elements_at, parse_document
+from ridelake.functions import as_column
+from ridelake.functions.documents import read_records
+from ridelake.functions.parsing import parse_integer, parse_number
 from ridelake.functions.times import first_day, period_number
-from ridelake.model.stations import listed_station_ids, station_fields
+from ridelake.model.stations import listed_station_ids
 from ridelake.operators.range_join import RangeIndex
-from ridelake.operators.rows import latest_per_key
+from ridelake.operators.rows import computed_once, latest_per_key
 from ridelake.operators.sequences import with_neighbor, with_running_total
 from ridelake.session import checkpointed, run_together
 from ridelake.sources.store import TableStore
@@ -22,16 +24,20 @@ STATION_HISTORY = "station_history"
 
 ATTRIBUTES = ("station_name", "station_lat", "station_lon", "station_capacity")
 
-
-def _listed_stations() -> Column:
-    return elements_at(parse_document("payload"), "$.response.data.stations")
+_STATIONS_PATH = "response.data.stations"
+# The member of a listed station that gives each column, and how it is read.
+_MEMBERS = {
+    "station_id": ("station_id", parse_integer),
+    "station_name": ("name", as_column),
+    "station_lat": ("lat", parse_number),
+    "station_lon": ("lon", parse_number),
+    "station_capacity": ("capacity", parse_integer),
+}
 
 
 def sightings(polls: DataFrame) -> DataFrame:
     """One row per station with a readable id on each fetched page, with its `position` there."""
-    source = ["fetched_at", "poll_id"]
-    elements = polls.select(*source, F.posexplode(_listed_stations()).alias("position", "v"))
-    return elements.select(*source, "position", *station_fields()).where("station_id IS NOT NULL")
+    return _page_entries(polls).where("station_id IS NOT NULL").drop("unusable")
 
 
 def upsert_polls(polls: DataFrame, store: TableStore) -> None:
@@ -39,23 +45,16 @@ def upsert_polls(polls: DataFrame, store: TableStore) -> None:
 
     A stored row remembers which sighting it shows, so repeated polls and the order of upserts do not matter.
     """
-    seen = sightings(polls).selectExpr("*", "fetched_at AS first_seen", "fetched_at AS last_seen").drop("fetched_at")
-    unusable = polls.where(_listed_stations().isNull()).dropDuplicates()
+    entries = _page_entries(polls).selectExpr("*", "fetched_at AS first_seen", "fetched_at AS last_seen")
+    news = checkpointed(_first_and_latest(entries, "station_id", "unusable"))
+    seen = news.where("station_id IS NOT NULL").drop("unusable")
+    unusable = news.where("unusable IS NOT NULL").select("unusable.*")
     with store.transaction() as tables:
         if POLLED_STATIONS in tables.tables:
-            seen = seen.unionByName(tables.read(POLLED_STATIONS))
+            seen = _first_and_latest(seen.unionByName(tables.read(POLLED_STATIONS)), "station_id")
             unusable = unusable.join(tables.read(UNUSABLE_POLLS), "poll_id", "left_anti")
-        stations = seen.groupBy("station_id").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max(F.struct("last_seen", "poll_id", "position", *ATTRIBUTES)).alias("latest"),
-        )
-        run_together(
-            store.spark,
-            [
-                partial(tables.replace, POLLED_STATIONS, stations.select("station_id", "first_seen", "latest.*")),
-                partial(tables.append, UNUSABLE_POLLS, unusable),
-            ],
-        )
+        writes = [partial(tables.replace, POLLED_STATIONS, seen), partial(tables.append, UNUSABLE_POLLS, unusable)]
+        run_together(store.spark, writes)
 
 
 def with_retirement(polled_stations: DataFrame, elements: DataFrame) -> DataFrame:
@@ -93,3 +92,23 @@ def with_station_version(trips: DataFrame, versions: DataFrame) -> DataFrame:
     start = period_number("microsecond", "starttime")
     joined = index.join_to(trips, start, ["start_station_id"], "left", spread_by=["tripid"])
     return joined.drop("valid_from", "valid_to")
+
+
+def _page_entries(polls: DataFrame) -> DataFrame:
+    """The entries of each page's array. A poll without an array gives one row, which has the poll in `unusable`."""
+    fields = ", ".join(f"{member} string" for member, _ in _MEMBERS.values())
+    entries = polls.withColumn("listed", read_records("payload", _STATIONS_PATH, fields)).select(
+        "fetched_at",
+        "poll_id",
+        F.when(F.col("listed").isNull(), F.struct(*polls.columns)).alias("unusable"),
+        "listed",
+    )
+    entries = entries.selectExpr("* EXCEPT (listed)", "posexplode_outer(listed) AS (position, entry)")
+    values = {name: parse(F.col(f"entry.{member}")) for name, (member, parse) in _MEMBERS.items()}
+    return computed_once(entries, values).drop("entry")
+
+
+def _first_and_latest(rows: DataFrame, *key: str) -> DataFrame:
+    latest = F.max(F.struct("last_seen", "poll_id", "position", *ATTRIBUTES))
+    totals = rows.groupBy(*key).agg(F.min("first_seen").alias("first_seen"), latest.alias("latest"))
+    return totals.select(*key, "first_seen", "latest.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from ridelake.sources.json_files import write_json_files
 from ridelake.sources.stage import Stage
 from ridelake.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
 MAX_FILE_BYTES = 5_000_000
 
 _STAGE_NOTE = "trip_stage"
@@ -39,7 +42,9 @@ def unload_trips(
         folder = tables.notes[_STAGE_NOTE] = tables.new_folder()
         target = store.root / folder / "json"
         write_json_files(documents, target.path, ["year", "month"], max_file_bytes, DOCUMENT_FORMAT)
-    return trip_stage(store)
+    stage = trip_stage(store)
+    logger.info("the trip stage is now %s", stage.root.path)
+    return stage
 
 
 def trip_stage(store: TableStore) -> Stage:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.documents import same_document
-from ridelake.functions.draws import draw_bits
+from ridelake.functions.fingerprints import fingerprint
 from ridelake.model.trips import TYPED_COLUMNS, type_trips
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import latest_per_key
@@ -83,10 +83,9 @@ def typed_states(
 def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The deletes and inserts that turn one document table into another. Documents compare as JSON values.
 
-    The tables first meet as 128-bit fingerprints of their texts, so only documents that may differ are shuffled.
+    The tables first meet as fingerprints of their texts, so only documents that may differ are shuffled.
     """
-    fingerprint = F.struct(*[draw_bits(seed, "fingerprint", "v") for seed in range(2)])
-    respelled = Lookup.of(_side_by_side(old, new, fingerprint).where("NOT old <=> new").select("tripid"))
+    respelled = Lookup.of(_side_by_side(old, new, fingerprint("v")).where("NOT old <=> new").select("tripid"))
     pairs = _side_by_side(*[respelled.join_to(state, ["tripid"], "left_semi") for state in (old, new)], F.col("v"))
     sides = "stack(2, 'DELETE', was, old, 'INSERT', stays, new) AS (change_kind, present, v)"
     return (

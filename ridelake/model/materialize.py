@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.model.trips import TRIPS, type_trips
 from ridelake.model.views import TYPED_TRIPS
+from ridelake.operators.rows import spread_over_cores
 from ridelake.session import scratch_table
 from ridelake.sources.store import TableStore
 
@@ -21,6 +23,12 @@ def store_by_start_time(trips: DataFrame, store: TableStore) -> DataFrame:
     return store.replace(TYPED_TRIPS, scratch_table(trips).repartitionByRange(*order).sortWithinPartitions(*order))
 
 
+def materialize_stored_trips(store: TableStore) -> DataFrame:
+    """Refresh `typed_trips` from the documents in the same store."""
+    documents = spread_over_cores(store.read(TRIPS).select("tripid", "v"), "tripid")
+    return store_by_start_time(type_trips(documents), store)
+
+
 def daily_extent(trips: DataFrame) -> DataFrame:
     """Rows, minutes and the range of ids per start day: a cheap fingerprint of a stored trip table."""
     return trips.groupBy(F.to_date("starttime").alias("start_day")).agg(

@@ -15,7 +15,7 @@ from ridelake.model.inputs import read_elements, read_flat_trips, read_model, re
 from ridelake.model.masking import ADMINISTRATOR, ANALYST, DEVELOPER, masked_for
 from ridelake.model.materialize import daily_extent, store_by_start_time
 from ridelake.model.stations import STATIONS, station_table
-from ridelake.model.trips import TRIPS, trip_documents, type_trips
+from ridelake.model.trips import TRIPS, trip_documents, type_trips, with_spelling
 from ridelake.model.views import TRIPS_WITH_STATIONS, TRIPS_WITH_WEATHER, TYPED_TRIPS, TripModel
 from ridelake.model.weather import (
     CITY_POSTAL_CODES,
@@ -64,19 +64,7 @@ def materialize_typed_trips(spark: SparkSession, data_dir: str, *, store: str |
 
 def nest_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat trip as a JSON document, with the values and key lists that show how it was spelled."""
-    documents = trip_documents(spread_over_cores(read_flat_trips(spark, data_dir), "starttime"))
-    members = documents.selectExpr("v", "json_tuple(v, 'STARTTIME', 'RIDER') AS (start_text, rider)")
-    return members.selectExpr(
-        "*", "json_tuple(rider, 'DOB', 'LAST_NAME', 'PAYMENT') AS (dob_text, last_name, paid)"
-    ).selectExpr(
-        "v",
-        "start_text",
-        "dob_text",
-        "last_name",
-        "get_json_object(paid, '$.TYPE') AS payment",
-        "array_join(sort_array(json_object_keys(rider)), ',') AS rider_keys",
-        "array_join(sort_array(json_object_keys(paid)), ',') AS payment_keys",
-    )
+    return with_spelling(trip_documents(spread_over_cores(read_flat_trips(spark, data_dir), "starttime")))
 
 
 def weather_coverage(spark: SparkSession, data_dir: str, *, name: str = "provider_weather") -> DataFrame:

@@ -129,6 +129,23 @@ def trip_documents(flat: DataFrame) -> DataFrame:
     return nest_trips(flat).select(F.to_json(F.struct("*"), DOCUMENT_FORMAT).alias("v"))
 
 
+def with_spelling(documents: DataFrame) -> DataFrame:
+    """Add what a consumer of the documents must get right: how times and names are spelled, and which keys occur."""
+    return (
+        documents.selectExpr("v", "from_json(v, 'STARTTIME string, RIDER map<string, string>') AS trip")
+        .selectExpr("*", "from_json(trip.RIDER['PAYMENT'], 'map<string, string>') AS paid")
+        .selectExpr(
+            "v",
+            "trip.STARTTIME AS start_text",
+            "trip.RIDER['DOB'] AS dob_text",
+            "trip.RIDER['LAST_NAME'] AS last_name",
+            "paid['TYPE'] AS payment",
+            "array_join(sort_array(map_keys(trip.RIDER)), ',') AS rider_keys",
+            "array_join(sort_array(map_keys(paid)), ',') AS payment_keys",
+        )
+    )
+
+
 def _members(*names: str) -> list[Column]:
     return [F.col(name).alias(name.upper()) for name in names]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import ColumnOrName
 from ridelake.functions.draws import draw_fraction
+from ridelake.functions.fingerprints import fingerprint
 
 
 def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -27,6 +28,12 @@ def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() < cores else df
 
 
+def columns_of_distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `distinct().select(columns)`, but the other columns are shuffled as a fingerprint."""
+    others = fingerprint(*df.drop(*columns).columns)
+    return df.select(*columns, others["high"], others["low"]).distinct().select(*columns)
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each key's row that is greatest by `order`. Every task picks its own winners before the shuffle."""
     others = [column for column in df.columns if column not in key]

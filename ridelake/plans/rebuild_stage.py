@@ -11,6 +11,8 @@ from ridelake.ingest.unload import month_folders, unload_trips
 from ridelake.sources.stage import Stage
 from ridelake.sources.store import TableStore
 
+DEFAULT_SIZE = 50_000_000
+
 
 def rebuild_stage(
     spark: SparkSession,
@@ -18,7 +20,7 @@ def rebuild_stage(
     rider_folder: str,
     store: str,
     *,
-    size: int = 50_000_000,
+    size: int = DEFAULT_SIZE,
     seed: int = 0,
     as_of: date | str | None = None,
 ) -> DataFrame:

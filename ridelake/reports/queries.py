@@ -10,7 +10,7 @@ from ridelake.functions.times import Years, in_years
 from ridelake.model.inputs import read_enriched_trips, read_model, read_trips, read_weather
 from ridelake.model.masking import ANALYST
 from ridelake.model.trips import ROUTE, TRIPS
-from ridelake.reports import activity, boroughs, routes, volumes, weather
+from ridelake.reports import activity, boroughs, rollup, routes, volumes, weather
 from ridelake.sources.store import TableStore
 from ridelake.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def hour_by_borough(spark: SparkSession, data_dir: str, *, years: Years = DASHBO
 def dashboard_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Precompute and store totals for every combination of the dashboard's year, borough, weekday and hour."""
     enriched = read_enriched_trips(spark, data_dir, [*_TIMED, "bikeid", "bike_type"])
-    return TableStore(spark, store).replace("dashboard_rollup", boroughs.filter_combinations(enriched))
+    return TableStore(spark, store).replace(rollup.DASHBOARD_ROLLUP, rollup.filter_combinations(enriched))
 
 
 def trips_vs_temperature(

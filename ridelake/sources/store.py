@@ -8,6 +8,7 @@ overwritten or deleted, which also keeps earlier versions readable. One job writ
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -25,6 +26,8 @@ from ridelake.session import run_together, scratch_folder
 from ridelake.sources.filesystem import Location
 from ridelake.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 SMALL_TABLE_SETTING = "spark.ridelake.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 32 * 1024**2
 
@@ -205,6 +208,7 @@ class TableStore:
             state["version"] += 1
             draft = self._versions / f"_draft-{uuid.uuid4().hex}"
             self._version_file(state["version"]).publish_text(json.dumps(state), draft)
+            logger.info("committed version %d of %s", state["version"], self.root.path)
 
     def _version_file(self, version: int) -> Location:
         return self._versions / f"{version:010}.json"

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridelake.sources.stage import Stage
 from ridelake.sources.tables import SCHEMAS
 
 
@@ -30,17 +34,90 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any] | dict[
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def evaluate(spark: SparkSession, schema: str, inputs: Iterable[Any], value: Column) -> list[Any]:
+    """The value of an expression for each input row, or for each input value if there is one column."""
+    rows = [row if isinstance(row, tuple) else (row,) for row in inputs]
+    return [row[0] for row in table(spark, schema, rows).select(value).collect()]
+
+
 def document(start: Any = None, end: Any = None, origin: Any = None, goal: Any = None, **more: Any) -> str:
     """A trip document with only the given members."""
     members = {"STARTTIME": start, "ENDTIME": end, "START_STATION_ID": origin, "END_STATION_ID": goal, **more}
     return json.dumps({key: value for key, value in members.items() if value is not None})
 
 
+def ride(start: str | None, end: str | None = None, origin: Any = None, goal: Any = None, **more: Any) -> dict:
+    """A flat trip with only the given columns."""
+    times = {"starttime": start and at(start), "endtime": end and at(end)}
+    return {**times, "start_station_id": origin, "end_station_id": goal, **more}
+
+
+def square(west: float, south: float, size: float) -> list[list[float]]:
+    """A closed ring."""
+    return [[west, south], [west + size, south], [west + size, south + size], [west, south + size], [west, south]]
+
+
+def feed_rows(stations: Sequence[Any], areas: Mapping[str, list] | None = None) -> list[tuple[str, str, str]]:
+    """Feeds with the stations, region 1, and a polygon of the given rings for each neighborhood."""
+    features = [
+        {
+            "properties": {"neighborhood": name, "borough": f"{name} borough"},
+            "geometry": {"type": "Polygon", "coordinates": rings},
+        }
+        for name, rings in (areas or {}).items()
+    ]
+    payloads = {
+        "region": {"data": {"regions": [{"region_id": "1", "name": "Centre"}]}},
+        "station": {"data": {"stations": stations}},
+        "neighborhood": {"features": features},
+    }
+    return [(f"{kind}.json", kind, json.dumps(payload, indent=1)) for kind, payload in payloads.items()]
+
+
+def station(number: Any, name: str | None, lon: float | None = 0, lat: float | None = 0, **more: Any) -> dict:
+    """A station as a feed lists it."""
+    return {"station_id": number, "region_id": "1", "name": name, "lon": lon, "lat": lat, **more}
+
+
+def stage_files(spark: SparkSession, folder: Path, files: Mapping[str, Sequence[str]]) -> Stage:
+    """Add files with the given lines to a stage. Those named `.gz` are compressed."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        content = "".join(f"{line}\n" for line in lines).encode()
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    return Stage(spark, str(folder))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use settings that the session does not have otherwise."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return in_order((df.select(*columns) if columns else df).collect())
 
 
+def values_of(df: DataFrame, column: str) -> list[Any]:
+    """The sorted values of one column."""
+    return [value for (value,) in rows_of(df, column)]
+
+
 def in_order(rows: Iterable[Sequence[Any]]) -> list[tuple]:
     """Sort rows with nulls first, and so that tiny floating-point differences do not change the order."""
 
@@ -72,6 +149,11 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: Path | str, sql: str) -> list[tuple]:
+    """What DuckDB gives for a statement over the folder's tables."""
+    return duckdb_over(folder).execute(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     """The same column names, types and rows as the statement gives."""
     actual, expected = result.toArrow(), duckdb_over(folder).sql(sql).to_arrow_table()
