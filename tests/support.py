@@ -79,6 +79,21 @@ def station(number: Any, name: str | None, lon: float | None = 0, lat: float | N
     return {"station_id": number, "region_id": "1", "name": name, "lon": lon, "lat": lat, **more}
 
 
+def weight_files() -> dict[str, list[str]]:
+    """The lines of small weight files. One week has no weight, and Monday's stored hour ranges leave a gap."""
+    tables = {
+        "wk": ["2019-06-03,250,250", "2019-06-10,0,250", "2020-03-02,750,1000"],
+        "dow": ["0,600,600", "6,400,1000"],
+        "hod": ["0,8,400,400", "0,17,400,1000", "6,2,1000,1000"],
+        "route": ["1,2,45.4,800,800", "2,2,2.5,200,1000"],
+        "payment": ['app - "x",700,700', "ccard - y,300,1000"],
+    }
+    return {
+        f"weight_{name}.csv.gz": ["header", *(line.replace(",", "\t") for line in lines)]
+        for name, lines in tables.items()
+    }
+
+
 def stage_files(spark: SparkSession, folder: Path, files: Mapping[str, Sequence[str]]) -> Stage:
     """Add files with the given lines to a stage. Those named `.gz` are compressed."""
     folder.mkdir(parents=True, exist_ok=True)
