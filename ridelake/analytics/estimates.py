@@ -16,8 +16,6 @@ RIDER_SKETCHES = "rider_sketches"
 _SKETCH_PRECISION = 13
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
-# Routes are hashed into this many sketches, so that no single task has to merge them all.
-_ROUTE_SKETCHES = 16
 
 
 def rider_sketches(flat: DataFrame) -> DataFrame:
@@ -51,22 +49,25 @@ def duration_quantiles(flat: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
 def frequent_routes(flat: DataFrame, share: float = 0.002, error: float = 0.00025) -> DataFrame:
     """Find every route with more than `share` of the trips, with counts that are off by at most `error` of them.
 
-    Routes up to twice that error short of the share may be reported too.
+    Routes up to twice that error short of the share may be reported too. Each task sketches its own rows and
+    reports its most frequent routes. The errors add up like the rows do, so no task has to merge all sketches.
     """
-    threshold = share - error
-    route = F.concat_ws(" ", *ROUTE)
-    # A frequent-items sketch that tracks n items miscounts by less than 4 / n of its rows.
-    top = F.call_function("approx_top_k", route, F.lit(math.ceil(1 / (threshold - error))), F.lit(math.ceil(4 / error)))
+    # A frequent-items sketch that tracks n items miscounts by less than 4 / n of its rows. Half of the error is
+    # allowed for that, and half for the routes that are too rare to be reported.
+    reported, tracked = math.ceil(2 / error), math.ceil(8 / error)
+    routes = flat.dropna(subset=list(ROUTE)).select(F.concat_ws(" ", *ROUTE).alias("route"))
+    total = routes.count()
     return (
-        flat.dropna(subset=list(ROUTE))
-        .groupBy(F.pmod(F.hash(*ROUTE), F.lit(_ROUTE_SKETCHES)))
-        .agg(F.count("*").alias("trips"), top.alias("top"))
-        .selectExpr("sum(trips) AS total_trips", "flatten(collect_list(top)) AS top")
-        .selectExpr("total_trips", "inline(top)")
-        .where(F.col("count") > F.col("total_trips") * threshold)
+        routes.withColumn("task", F.spark_partition_id())
+        .groupBy("task")
+        .agg(F.expr(f"approx_top_k(route, {reported}, {tracked}) AS top"))
+        .selectExpr("inline(top)")
+        .groupBy("item")
+        .agg(F.sum("count").alias("approx_trips"))
+        .where(F.col("approx_trips") > total * (share - error))
         .selectExpr(
             *[f"bigint(split_part(item, ' ', {i})) AS {name}" for i, name in enumerate(ROUTE, 1)],
-            "count AS approx_trips",
-            "total_trips",
+            "approx_trips",
+            f"{total}L AS total_trips",
         )
     )

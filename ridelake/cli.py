@@ -17,7 +17,7 @@ from ridelake.ingest.trip_files import load_new_files
 from ridelake.model.masking import ANALYST
 from ridelake.model.materialize import materialize_stored_trips
 from ridelake.model.trips import TRIPS
-from ridelake.model.views import TYPED_TRIPS, TripModel
+from ridelake.model.views import TYPED_TRIPS, expose_store
 from ridelake.plans.build_model import build_model
 from ridelake.plans.rebuild_stage import DEFAULT_SIZE, rebuild_stage
 from ridelake.reports.queries import REPORT_YEAR
@@ -67,7 +67,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _build_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load trips, build stations and daily weather, and report a year's popular routes."""
-    return build_model(spark, args.trips, args.feeds, args.weather, args.store, year=args.year)
+    folders = args.trips, args.feeds, args.weather, args.store
+    return build_model(spark, *folders, feed_tags=dict(args.tag), year=args.year)
 
 
 def _materialize(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +79,7 @@ def _materialize(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a statement over the model's views and functions, as a role sees them."""
     tables = TableStore(spark, args.store).snapshot(args.version)
-    TripModel.stored_in(tables, TYPED_TRIPS if args.typed else TRIPS).expose(args.role)
+    expose_store(tables, args.role, TYPED_TRIPS if args.typed else TRIPS)
     register_sql_functions(spark)
     return spark.sql(args.statement, args=dict(args.set))
 
@@ -117,11 +118,12 @@ def _parameter(text: str) -> tuple[str, Any]:
 
 
 def _parser() -> ArgumentParser:
+    pairs = {"type": _parameter, "action": "append", "default": []}
     store, result, parameters = (ArgumentParser(add_help=False) for _ in range(3))
     store.add_argument("--store", required=True, help="folder of the stored tables")
     result.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     result.add_argument("--rows", type=int, default=20, help="rows to show if there is no --output")
-    parameters.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
+    parameters.add_argument("--set", **pairs, metavar="NAME=VALUE", help="a parameter, as JSON or as plain text")
 
     parser = ArgumentParser(prog="ridelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -152,6 +154,7 @@ def _parser() -> ArgumentParser:
     build = add("build-model", _build_model, store, result)
     build.add_argument("--trips", required=True, help="folder of staged trip files")
     build.add_argument("--feeds", required=True, help="folder with the subfolders region, station and neighborhood")
+    build.add_argument("--tag", **pairs, metavar="FILE=TYPE", help="type of a feed file outside those subfolders")
     build.add_argument("--weather", required=True, help="the provider's Parquet table")
     build.add_argument("--year", type=int, default=REPORT_YEAR)
 

@@ -62,13 +62,13 @@ def may_hold(text: ColumnOrName, words: Iterable[str]) -> Column:
     return any_of(as_column(text).contains(word) for word in [*words, "\\u"])
 
 
-def parse_document(text: ColumnOrName) -> Column:
+def parse_document(spark: SparkSession, text: ColumnOrName) -> Column:
     """The JSON value as a variant, or null unless the text is exactly one value.
 
     An object that repeats a key is valid JSON and its last value counts. Spark offers that only as a session
-    setting, which this function turns on.
+    setting, which this function turns on in `spark`.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
 
     def unwrap(pair: Column) -> Column:
@@ -77,12 +77,12 @@ def parse_document(text: ColumnOrName) -> Column:
     return F.transform(F.array(parsed), unwrap)[0]
 
 
-def same_document(left: ColumnOrName, right: ColumnOrName) -> Column:
+def same_document(spark: SparkSession, left: ColumnOrName, right: ColumnOrName) -> Column:
     """Whether two texts are the same JSON value, whatever their key order, spacing and escapes; never null.
 
     Equal texts are not parsed. Unreadable texts compare as text, and null equals only null.
     """
-    same_value = F.to_json(parse_document(left)) == F.to_json(parse_document(right))
+    same_value = F.to_json(parse_document(spark, left)) == F.to_json(parse_document(spark, right))
     return as_column(left).eqNullSafe(as_column(right)) | same_value.eqNullSafe(True)
 
 

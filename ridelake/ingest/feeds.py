@@ -5,19 +5,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelake.model.stations import ARRAY_PATHS, FEED_ELEMENTS, element_label, feed_elements
 from ridelake.sources.stage import Stage
 from ridelake.sources.store import Transaction
 
 
-def read_feed_files(stage: Stage) -> DataFrame:
-    """Read files laid out as `<feed_type>/<name>`. The name, with percent escapes undone, is the `feed_url`."""
+def read_feed_files(stage: Stage, tags: Mapping[str, str] | None = None) -> DataFrame:
+    """Read each file whole. Its `feed_type` is what `tags` says for its path, or else the folder that it lies in.
+
+    The rest of the path, with percent escapes undone, is the `feed_url`.
+    """
     name = "substring(file_path, instr(file_path, '/') + 1)"
-    return stage.whole_files().selectExpr(
-        f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name}) AS feed_url",
-        "substring_index(file_path, '/', 1) AS feed_type",
-        "content AS payload",
+    tagged = [F.when(F.col("file_path") == path, tag) for path, tag in (tags or {}).items()]
+    return stage.whole_files().select(
+        F.expr(f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})").alias("feed_url"),
+        F.coalesce(*tagged, F.substring_index("file_path", "/", 1)).alias("feed_type"),
+        F.col("content").alias("payload"),
     )
 
 

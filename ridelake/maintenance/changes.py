@@ -90,7 +90,7 @@ def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     sides = "stack(2, 'DELETE', was, old, 'INSERT', stays, new) AS (change_kind, present, v)"
     return (
         pairs.selectExpr("*", "(was AND stays) <=> true AS is_update")
-        .where(~(F.col("is_update") & same_document("old", "new")))
+        .where(~(F.col("is_update") & same_document(old.sparkSession, "old", "new")))
         .selectExpr("tripid", "is_update", sides)
         .where("present")
         .select("tripid", "change_kind", "is_update", "v")

@@ -19,15 +19,15 @@ def path_profile(documents: DataFrame) -> DataFrame:
     Documents with the same structure have the same paths. They are counted per structure first, and only one
     example of each is walked.
     """
-    structure = F.schema_of_variant(parse_document("v"))
+    parsed = parse_document(documents.sparkSession, "v")
     examples = (
         spread_over_cores(documents, "tripid")
-        .groupBy(structure)
+        .groupBy(F.schema_of_variant(parsed))
         .agg(F.min("tripid").alias("tripid"), F.count("*").alias("alike"))
         .select("tripid", "alike")
     )
     roots = Lookup.of(examples).join_to(documents, ["tripid"])
-    paths = _walk(roots.select("tripid", "alike", F.lit("$").alias("json_path"), parse_document("v").alias("value")))
+    paths = _walk(roots.select("tripid", "alike", F.lit("$").alias("json_path"), parsed.alias("value")))
     return (
         paths.distinct()
         .groupBy("json_path", "json_type")

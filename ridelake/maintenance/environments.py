@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame
 
 from ridelake.ingest.feeds import store_feed_elements
 from ridelake.model.masking import DEVELOPER, masked_for
-from ridelake.model.stations import FEED_ELEMENTS, STATIONS, station_table
+from ridelake.model.stations import STATIONS, station_table
 from ridelake.model.trips import type_trips
-from ridelake.model.views import TYPED_TRIPS
+from ridelake.model.views import DIMENSIONS, TYPED_TRIPS
 from ridelake.model.weather import DAILY_WEATHER, city_weather
 from ridelake.session import run_together
 from ridelake.sources.store import TableStore, Transaction
 
-DIMENSIONS = (FEED_ELEMENTS, STATIONS, DAILY_WEATHER)
-
 
 def copy_for_development(documents: DataFrame, impersonal: Mapping[str, DataFrame], development: TableStore) -> None:
     """Replace the development tables with masked typed trips and copies of the tables without personal data.

@@ -30,7 +30,7 @@ def feed_elements(feeds: DataFrame, array_paths: Mapping[str, str] = ARRAY_PATHS
     arrays = [F.when(tag == name, elements_at("document", f"$.{path}")) for name, path in array_paths.items()]
     return (
         feeds.where(tag.isin(*array_paths))
-        .withColumn("document", parse_document("payload"))
+        .withColumn("document", parse_document(feeds.sparkSession, "payload"))
         .select("feed_url", "feed_type", F.posexplode(F.coalesce(*arrays)).alias("element_no", "v"))
     )
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.times import Years
 from ridelake.model.enrichment import with_stations, with_weather
-from ridelake.model.masking import masked_for
-from ridelake.model.stations import STATIONS
+from ridelake.model.masking import TRUSTED_ROLES, masked_for
+from ridelake.model.stations import FEED_ELEMENTS, STATIONS
 from ridelake.model.trips import ROUTE, TRIPS, TYPED_COLUMNS, possibly_at_stations, possibly_in_years, type_trips
 from ridelake.model.weather import DAILY_WEATHER
 from ridelake.operators.lookup import Lookup
@@ -22,6 +22,7 @@ from ridelake.sources.tables import expose
 TYPED_TRIPS = "typed_trips"
 TRIPS_WITH_STATIONS = "trips_with_stations"
 TRIPS_WITH_WEATHER = "trips_with_weather"
+DIMENSIONS = (FEED_ELEMENTS, STATIONS, DAILY_WEATHER)
 
 # Searching a text for more ids than this takes longer than parsing it.
 _MAX_SEARCHED_IDS = 10
@@ -93,3 +94,14 @@ class TripModel:
             if self.weather is not None:
                 views[TRIPS_WITH_WEATHER] = with_weather(views[TRIPS_WITH_STATIONS], self.weather)
         return views
+
+
+def expose_store(tables: Snapshot, role: str | None, trips: str = TRIPS) -> None:
+    """Offer SQL users the model's views and dimensions. Only a trusted role also gets the raw documents."""
+    TripModel.stored_in(tables, trips).expose(role)
+    for name in set(tables.tables) & {*DIMENSIONS, TRIPS}:
+        rows = tables.read(name)
+        if name in DIMENSIONS or role in TRUSTED_ROLES:
+            expose(rows, name)
+        else:
+            rows.sparkSession.catalog.dropTempView(name)

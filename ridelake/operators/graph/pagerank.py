@@ -12,15 +12,15 @@ from ridelake.operators.graph.links import sized_for, step, with_self_loops
 from ridelake.operators.lookup import Lookup
 from ridelake.session import checkpointed
 
-_STEPS_PER_PASS = 12
+_STEPS_PER_PASS = 14
 _MAX_PASSES = 200
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The `score` of each `node`, for edges with a positive `weight`. Dead ends lead to all nodes alike.
 
     The scores are proportional to the visits in `visits = 1 + flow(visits)`, where `flow` moves the damped visits
-    along the edges. Each pass follows the equation's residual for a dozen steps and adds the blend of those steps
+    along the edges. Each pass follows the equation's residual for several steps and adds the blend of those steps
     that leaves the least residual (restarted GMRES), which takes about a third of the steps of plain iteration. It
     ends when no node's residual exceeds `tolerance` times its visits.
     """
@@ -41,18 +41,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
 
 
 def _follow_residual(state: DataFrame, links: Lookup) -> DataFrame:
-    """Give each node the array `steps`: its residual, and what flows to it after one step, two steps and so on.
-
-    The newest flow arrives in the last slot, and the earlier ones move one slot toward the first.
-    """
-    slots = [f"step_{k}" for k in range(_STEPS_PER_PASS + 1)]
-    moves = {"visits": "visits", **dict(zip(slots[1:], slots))}
-    kept = [F.expr(f"sum(if(stay, {old}, 0)) AS {new}") for old, new in moves.items()]
-    arriving = F.expr(f"sum(share * {slots[-1]}) AS {slots[-1]}")
-    nodes = state.selectExpr("src", "visits", *[f"0d AS {slot}" for slot in slots[:-1]], f"residual AS {slots[-1]}")
-    for _ in range(_STEPS_PER_PASS):
-        nodes = step(nodes, links, *kept, arriving)
-    return nodes.select("src", "visits", F.array(*slots).alias("steps"))
+    """Give each node the array `steps`: its residual, and what flows to it after one step, two steps and so on."""
+    nodes, known = state.selectExpr("src", "visits", "residual AS step_0"), ["step_0"]
+    for number in range(1, _STEPS_PER_PASS + 1):
+        kept = [F.expr(f"sum(if(stay, {name}, 0d)) AS {name}") for name in ("visits", *known)]
+        nodes = step(nodes, links, *kept, F.expr(f"sum(share * {known[-1]}) AS step_{number}"))
+        known.append(f"step_{number}")
+    return nodes.select("src", "visits", F.array(*known).alias("steps"))
 
 
 def _best_blend(steps: DataFrame, damping: float) -> list[float]:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.ingest.feeds import read_feed_files
-from ridelake.ingest.trip_files import load_new_files
+from ridelake.ingest.trip_files import append_new_files
 from ridelake.maintenance.environments import build_dimensions
 from ridelake.model.masking import ANALYST
 from ridelake.model.views import TripModel
 from ridelake.model.weather import WEATHER_HISTORY
 from ridelake.reports.routes import named_routes
+from ridelake.session import run_together
 from ridelake.sources.stage import Stage
 from ridelake.sources.store import TableStore
 from ridelake.sources.tables import attach
@@ -23,19 +26,20 @@ def build_model(
     weather_table: str,
     store: str,
     *,
+    feed_tags: Mapping[str, str] | None = None,
     role: str | None = ANALYST,
     year: int = 2020,
 ) -> DataFrame:
     """Load new trip files, rebuild stations and daily weather, and report a year's popular routes.
 
-    The provider's weather is read in place. Afterwards the session can query the model's views by name, as `role`
-    sees them.
+    Trips and dimensions are built side by side and committed together. The provider's weather is read in place, and
+    `feed_tags` is as in `read_feed_files`. Afterwards the session can query the model's views, as `role` sees them.
     """
-    target = TableStore(spark, store)
-    load_new_files(Stage(spark, trip_folder), target)
-    feeds = read_feed_files(Stage(spark, feed_folder))
+    target, stage = TableStore(spark, store), Stage(spark, trip_folder)
+    feeds = read_feed_files(Stage(spark, feed_folder), feed_tags)
+    weather = attach(spark, WEATHER_HISTORY, weather_table)
     with target.transaction() as tables:
-        build_dimensions(tables, feeds, attach(spark, WEATHER_HISTORY, weather_table))
+        run_together(spark, [lambda: append_new_files(tables, stage), lambda: build_dimensions(tables, feeds, weather)])
     model = TripModel.stored_in(target.snapshot())
     model.expose(role)
     return named_routes(model.for_report(role, ["starttime", "duration"], year), year)

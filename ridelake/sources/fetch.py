@@ -39,7 +39,7 @@ def fetch_documents(requests: DataFrame, url: str, fetcher: Fetcher, parallelism
         .distinct()
         .repartition(tasks, url)
         .mapInPandas(fetch_all, f"`{url}` string, body string, error string")
-        .withColumn("document", parse_document("body"))
+        .withColumn("document", parse_document(requests.sparkSession, "body"))
         .selectExpr(
             f"`{url}`",
             "CASE WHEN body IS NULL THEN 'failed' WHEN document IS NULL THEN 'not_json' ELSE 'ok' END AS status",

@@ -94,6 +94,11 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that only this object sees until `TableStore.transaction` commits them."""
 
+    def create(self, table: str, schema: str) -> None:
+        """Make an empty table, unless there is one of that name."""
+        if table not in self._tables:
+            self._set(table, StructType.fromDDL(schema), {})
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._set(table, rows.schema, self._write(rows))

@@ -148,13 +148,13 @@ def test_records_keep_their_positions_among_other_elements(spark):
 def test_json_types(spark):
     expected = {"{}": "object", "[1]": "array", '"7"': "string", "7": "number", "7.5e300": "number", "true": "boolean"}
     unreadable = dict.fromkeys(["", "1 2", "1, 2", "{} x", None])
-    kind = documents.json_type(documents.parse_document("v"))
+    kind = documents.json_type(documents.parse_document(spark, "v"))
     assert_gives(spark, "v string", kind, expected | {"null": "null", '{"a": 1, "a": 2}': "object"} | unreadable)
 
 
 def test_integers_in_documents_are_json_integers_or_digit_strings(spark):
     expected = {'{"n": 7}': 7, '{"n": "07"}': 7, '{"n": 7.0}': None, '{"n": true}': None, '{"N": 7}': None}
-    assert_gives(spark, "v string", documents.integer_at(documents.parse_document("v"), "$.n"), expected)
+    assert_gives(spark, "v string", documents.integer_at(documents.parse_document(spark, "v"), "$.n"), expected)
 
 
 def test_documents_compare_as_json_values(spark):
@@ -170,7 +170,7 @@ def test_documents_compare_as_json_values(spark):
         (None, None): True,
         (None, "null"): False,
     }
-    assert_gives(spark, "a string, b string", documents.same_document("a", "b"), expected)
+    assert_gives(spark, "a string, b string", documents.same_document(spark, "a", "b"), expected)
 
 
 def test_the_search_before_parsing_keeps_escaped_text(spark):

@@ -117,6 +117,12 @@ def test_feed_files_are_unwrapped_whole(spark, tmp_path, store):
     ]
 
 
+def test_feed_files_can_be_tagged_by_name(spark, tmp_path):
+    stage = stage_files(spark, tmp_path / "feeds", {"areas.geojson": ["{}"], "region/a.json": ["{}"]})
+    feeds = read_feed_files(stage, {"areas.geojson": "neighborhood"})
+    assert rows_of(feeds, "feed_url", "feed_type") == [("a.json", "region"), ("areas.geojson", "neighborhood")]
+
+
 def test_an_unload_holds_the_past_trips_and_replaces_the_last_one(spark, store):
     past = [ride("2020-12-31 23:59:59.9999"), ride("2021-06-14 00:00:00"), ride("2021-06-14 00:00:00")]
     flat = table(spark, "flat_trips", [*past, ride("2021-06-14 00:00:00.000001"), ride(None), ride("2999-01-01")])

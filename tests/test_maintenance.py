@@ -7,11 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from ridelake.maintenance import audit, changes, cleaning, daily_counts, environments, merge, queries
+from ridelake.maintenance import audit, changes, cleaning, daily_counts, merge, queries
 from ridelake.maintenance.drift import path_profile
 from ridelake.maintenance.weather import upsert_readings
 from ridelake.model.trips import TRIPS
-from ridelake.model.views import TYPED_TRIPS
+from ridelake.model.views import DIMENSIONS, TYPED_TRIPS
 from ridelake.model.weather import WEATHER_HISTORY
 from ridelake.operators.lookup import Lookup
 from ridelake.sources.store import TableStore
@@ -151,7 +151,7 @@ def test_development_holds_no_personal_data_and_production_does_not_need_it(spar
 
     assert TRIPS not in development.tables and "v" not in development.read(TYPED_TRIPS).columns
     assert set(rows_of(development.read(TYPED_TRIPS), "riderid", "payment_num")) == {(-999999, "**masked**")}
-    assert production.tables == sorted([TRIPS, *environments.DIMENSIONS])
+    assert production.tables == sorted([TRIPS, *DIMENSIONS])
     assert production.files(TRIPS) == [f"file:{odd_dir}/trips.parquet"]
-    published = [file for name in environments.DIMENSIONS for file in production.files(name)]
+    published = [file for name in DIMENSIONS for file in production.files(name)]
     assert all(Path(file).is_relative_to(folders["store"]) for file in published)

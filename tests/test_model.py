@@ -16,7 +16,7 @@ from ridelake.model.masking import TRIP_POLICIES, masked_for
 from ridelake.model.materialize import store_by_start_time
 from ridelake.model.stations import feed_elements, station_table
 from ridelake.model.trips import TYPED_COLUMNS, trip_documents, type_trips, with_spelling
-from ridelake.model.views import TRIPS_WITH_WEATHER, TYPED_TRIPS, TripModel
+from ridelake.model.views import TRIPS_WITH_WEATHER, TYPED_TRIPS, TripModel, expose_store
 from ridelake.model.weather import city_weather
 from ridelake.operators.lookup import Lookup
 from ridelake.reports.routes import id_routes
@@ -132,6 +132,14 @@ def test_filters_on_the_upper_views_see_only_what_the_role_may(spark, model, rol
     assert spark.sql("SELECT * FROM trips_with_weather WHERE gender = 'female'").count() == found
 
 
+def test_switching_to_a_masked_role_takes_the_raw_documents_away(spark, model, store):
+    store.replace("trips", model.trips)
+    store.replace("stations", model.stations.rows)
+    for role, has_documents in (("DBA", True), ("DEV", False)):
+        expose_store(store.snapshot(), role)
+        assert spark.catalog.tableExists("stations") and spark.catalog.tableExists("trips") == has_documents
+
+
 def test_overlapping_neighborhoods_repeat_a_trip_and_unknown_ends_keep_it(model):
     view = model.views("ANALYST")[TRIPS_WITH_WEATHER].where("tripid > 0")
     assert rows_of(view, "tripid", "start_nhood", "start_nhood_geo", "end_geo", "end_nhood", "temp_avg_c") == [
