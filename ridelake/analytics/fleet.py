@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import elapsed_seconds, period_number
@@ -48,16 +48,23 @@ def daily_peaks(flat: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_rides(flat: DataFrame, rides_per_task: int = 250_000) -> DataFrame:
+def consecutive_rides(flat: DataFrame, rides_per_task: int = 100_000) -> DataFrame:
     """Each distinct, complete ride with the same bike's `previous` one.
 
-    An id with more rides than one task should sort, such as a placeholder, is put in order hour by hour.
+    An id with more rows than one task should sort, such as a placeholder, is set apart and ordered hour by hour.
     """
-    rides = flat.select("bikeid", *JOURNEY).dropna().where("endtime >= starttime").distinct()
-    busy = Lookup.of(flat.groupBy("bikeid").count().where(F.col("count") > rides_per_task))
-    hour = F.when(F.col("count").isNotNull(), period_number("hour", "starttime"))
-    marked = busy.join_to(rides, ["bikeid"], "left", spread_by=["starttime"])
-    return with_neighbor(marked, ["bikeid"], JOURNEY, hour, "previous").drop("count")
+    rides, ride = flat.select("bikeid", *JOURNEY).dropna().where("endtime >= starttime"), F.struct(*JOURNEY)
+    busy = Lookup.of(flat.groupBy("bikeid").count().dropna().where(F.col("count") > rides_per_task))
+    ordinary = (
+        busy.join_to(rides, ["bikeid"], "left_anti")
+        .withColumn("previous", F.lag(ride).over(Window.partitionBy("bikeid").orderBy(*JOURNEY)))
+        .where(~F.col("previous").eqNullSafe(ride))
+    )
+    if busy.is_empty:
+        return ordinary
+    set_apart = busy.join_to(rides, ["bikeid"], "left_semi").distinct()
+    hour = period_number("hour", "starttime")
+    return ordinary.unionByName(with_neighbor(set_apart, ["bikeid"], JOURNEY, hour, "previous"))
 
 
 def relocations(flat: DataFrame) -> DataFrame:

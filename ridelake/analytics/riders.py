@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import elapsed_seconds, first_day
-from ridelake.model.trips import paid_by_phone
+from ridelake.model.nesting import paid_by_phone
 from ridelake.operators.graph.components import connected_components
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.medians import with_median

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.catalog import all_queries
 from ridelake.functions.for_sql import register_sql_functions
 from ridelake.ingest.trip_files import load_new_files
+from ridelake.maintenance.typed_table import rebuild_typed_table, refresh_typed_table
 from ridelake.model.masking import ANALYST
-from ridelake.model.materialize import materialize_stored_trips
 from ridelake.model.trips import TRIPS
 from ridelake.model.views import TYPED_TRIPS, expose_store
 from ridelake.plans.build_model import build_model
@@ -72,13 +72,14 @@ def _build_model(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _materialize(spark: SparkSession, args: Namespace) -> None:
-    """Store the trips as typed columns in order of their start, for `sql --typed`."""
-    materialize_stored_trips(TableStore(spark, args.store))
+    """Store the trips as typed columns in order of their start, or bring that table up to date."""
+    job = rebuild_typed_table if args.rebuild else refresh_typed_table
+    job(TableStore(spark, args.store))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a statement over the model's views and functions, as a role sees them."""
-    tables = TableStore(spark, args.store).snapshot(args.version)
+    tables = TableStore(spark, args.store).snapshot()
     expose_store(tables, args.role, TYPED_TRIPS if args.typed else TRIPS)
     register_sql_functions(spark)
     return spark.sql(args.statement, args=dict(args.set))
@@ -99,13 +100,6 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
         tables.adopt(args.table, args.path)
 
 
-def _restore(spark: SparkSession, args: Namespace) -> None:
-    """Bring a dropped or damaged table back as it was in an earlier version of the store."""
-    store = TableStore(spark, args.store)
-    with store.transaction() as tables:
-        tables.restore(args.table, store.snapshot(args.version))
-
-
 def _parameter(text: str) -> tuple[str, Any]:
     """`name=value`. The value is read as JSON if it can be, and is text otherwise."""
     name, equals, value = text.partition("=")
@@ -158,13 +152,13 @@ def _parser() -> ArgumentParser:
     build.add_argument("--weather", required=True, help="the provider's Parquet table")
     build.add_argument("--year", type=int, default=REPORT_YEAR)
 
-    add("materialize", _materialize, store)
+    materialize = add("materialize", _materialize, store)
+    materialize.add_argument("--rebuild", action="store_true", help="type all documents, not only the changed ones")
 
     sql = add("sql", _sql, store, parameters, result)
     sql.add_argument("statement")
     sql.add_argument("--role", help=f"personal data is masked unless this is a trusted role, such as {ANALYST}")
     sql.add_argument("--typed", action="store_true", help="read the stored typed trips instead of the documents")
-    sql.add_argument("--version", type=int, help="query an earlier version of the store")
 
     stream = add("stream", _stream, store)
     stream.add_argument("job", choices=JOBS)
@@ -175,8 +169,4 @@ def _parser() -> ArgumentParser:
     adopt = add("adopt", _adopt, store)
     adopt.add_argument("table")
     adopt.add_argument("path")
-
-    restore = add("restore", _restore, store)
-    restore.add_argument("table")
-    restore.add_argument("--version", type=int, required=True)
     return parser

@@ -25,6 +25,8 @@ JITTER_MINUTES = range(-10, 10)
 
 _ROWS_PER_TASK = 2_000_000
 _RIDER_BLOCKS = 1024
+# Copies of one rider row are numbered in runs of this length, so that very many are shared among tasks.
+_RUN = 10_000
 
 
 def load_generator_inputs(weight_files: Stage, rider_files: Stage, store: TableStore) -> list[DataFrame]:
@@ -72,8 +74,9 @@ def _numbered(riders: DataFrame) -> Lookup:
     distinct = riders.where("riderid IS NOT NULL").groupBy(*riders.columns).agg(F.count("*").alias("copies"))
     block = F.pmod(F.xxhash64(*riders.columns), F.lit(_RIDER_BLOCKS))
     counted = with_running_total(distinct, "copies", [], riders.columns, block)
-    numbers = "explode(sequence(running_total - copies, running_total - 1)) AS rider_no"
-    numbered = Lookup.of(counted.selectExpr(*riders.columns, numbers))
+    runs = counted.selectExpr("*", f"explode(sequence(running_total - copies, running_total - 1, {_RUN})) AS first")
+    numbers = f"explode(sequence(first, least(first + {_RUN}, running_total) - 1)) AS rider_no"
+    numbered = Lookup.of(runs.repartition("first").selectExpr(*riders.columns, numbers))
     if numbered.is_empty:
         raise ValueError("there is no rider with an id to draw from")
     return numbered

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import wall_clock
-from ridelake.model.trips import DOCUMENT_FORMAT, nest_trips, type_trips
+from ridelake.model.nesting import DOCUMENT_FORMAT, nest_trips
+from ridelake.model.trips import type_trips
 from ridelake.sources.json_files import write_json_files
 from ridelake.sources.stage import Stage
 from ridelake.sources.store import TableStore

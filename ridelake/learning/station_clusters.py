@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.analytics.seasons import departures
+from ridelake.operators.lookup import Lookup
 from ridelake.session import checkpointed
 
 _HOURS = range(24)
@@ -48,7 +49,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 0) -> DataFram
         F.min("station_id").alias("cluster_id"), F.expr(f"array({centre}) AS centre")
     )
     squares = "zip_with(profile, centre, (share, mean) -> pow(share - mean, 2))"
-    return labelled.join(centres, "cluster").selectExpr(
+    placed = Lookup.of(centres).join_to(labelled, ["cluster"], spread_by=["station_id"])
+    return placed.selectExpr(
         "station_id",
         "num_trips",
         "peak_hour",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ridelake.maintenance.changes import CHANGE_ORDER, deciding_changes, some_documents_as_of
 from ridelake.model.trips import TRIPS
 from ridelake.operators.lookup import Lookup
+from ridelake.operators.rows import in_range_of
 from ridelake.session import run_together
 from ridelake.sources.store import Snapshot, TableStore, Transaction
 from ridelake.sources.upserts import replace_matching
@@ -47,7 +48,7 @@ def apply_changes(
     ledger, deciding = ledger_of(table), deciding_changes(changes)
     if ledger in tables.tables:
         order = F.struct(*CHANGE_ORDER)
-        applied = tables.read_around(ledger, changes.select("tripid"))
+        applied = tables.read(ledger).where(in_range_of(changes, "tripid"))
         applied = applied.select(F.col("tripid").alias("applied_id"), order.alias("applied"))
         deciding = deciding.join(applied, F.expr("tripid = applied_id") & (order <= F.col("applied")), "left_anti")
     newer = Lookup.of(deciding)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ridelake.maintenance import changes, cleaning, daily_counts, environments, merge, suspects
 from ridelake.maintenance.audit import audit_trips
 from ridelake.maintenance.drift import path_profile
+from ridelake.maintenance.typed_table import refresh_typed_table
 from ridelake.maintenance.weather import missing_days, upsert_readings
 from ridelake.model.inputs import read_documents, read_elements, read_polls, read_stations, read_trips
 from ridelake.model.masking import ANALYST, TRIP_POLICIES
+from ridelake.model.materialize import daily_extent
 from ridelake.model.stations import stations_in_regions
 from ridelake.model.trips import JOURNEY, ROUTE, TRIPS, type_trips
 from ridelake.model.views import TYPED_TRIPS, TripModel
@@ -70,6 +72,14 @@ def refresh_daily_counts(
     return target.read(daily_counts.DAILY_COUNTS)
 
 
+def refresh_typed_trips(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Merge the tracked changes, update the stored typed trips without rebuilding them, and total each day."""
+    target = _store_with_copy(spark, data_dir, TRIPS, store)
+    refresh_typed_table(target)
+    refresh_typed_table(_merged_store(spark, data_dir, target.root.path))
+    return daily_extent(target.read(TYPED_TRIPS))
+
+
 def merge_weather_updates(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Upsert the provider's corrections and new days into the stored weather history."""
     with _store_with_copy(spark, data_dir, WEATHER_HISTORY, store).transaction() as tables:
@@ -88,8 +98,8 @@ def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.unknown_station_use(trips, read_elements(spark, data_dir), read_polls(spark, data_dir))
 
 
-def implausible_rides(spark: SparkSession, data_dir: str, *, max_kph: float = 40) -> DataFrame:
-    """The trips whose times and stations would make them faster than any bike."""
+def implausible_rides(spark: SparkSession, data_dir: str, *, max_kph: float = 25) -> DataFrame:
+    """The trips that, even in a straight line, would be faster than an electric bike's motor helps."""
     stations = stations_in_regions(read_elements(spark, data_dir))
     return suspects.rides_faster_than(read_trips(spark, data_dir, JOURNEY), stations, max_kph)
 

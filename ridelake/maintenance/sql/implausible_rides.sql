@@ -12,4 +12,4 @@ SELECT
 FROM typed_trips
 JOIN station_positions AS a ON a.id = start_station_id
 JOIN station_positions AS b ON b.id = end_station_id
-WHERE speed_kph > 40 OR (seconds = 0 AND distance_m > 0)
+WHERE speed_kph > 25 OR (seconds = 0 AND distance_m > 0)

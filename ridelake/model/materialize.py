@@ -5,32 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.model.trips import TRIPS, type_trips
 from ridelake.model.views import TYPED_TRIPS
-from ridelake.operators.rows import spread_over_cores
 from ridelake.session import scratch_table
 from ridelake.sources.store import TableStore
 
 
-def store_by_start_time(trips: DataFrame, store: TableStore) -> DataFrame:
-    """Replace the table `typed_trips` with files that each hold one stretch of start times.
+def by_start_time(trips: DataFrame) -> DataFrame:
+    """Arrange typed trips so that each written file holds one stretch of start times.
 
     A filter on `starttime` then skips other files and row groups by their statistics. A busy day is split over as
     many files as it needs. Choosing the stretches takes a pass of its own, so the trips are first saved unsorted:
     that pass then reads stored columns instead of parsing every document again.
     """
     order = ["starttime", "tripid"]
-    return store.replace(TYPED_TRIPS, scratch_table(trips).repartitionByRange(*order).sortWithinPartitions(*order))
+    return scratch_table(trips).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def materialize_stored_trips(store: TableStore) -> DataFrame:
-    """Refresh `typed_trips` from the documents in the same store."""
-    documents = spread_over_cores(store.read(TRIPS).select("tripid", "v"), "tripid")
-    return store_by_start_time(type_trips(documents), store)
+def store_by_start_time(trips: DataFrame, store: TableStore) -> DataFrame:
+    """Replace the table `typed_trips`, and read it back."""
+    return store.replace(TYPED_TRIPS, by_start_time(trips))
 
 
 def daily_extent(trips: DataFrame) -> DataFrame:
-    """Rows, minutes and the range of ids per start day: a cheap fingerprint of a stored trip table."""
+    """Rows, minutes and the range of ids per start day: a cheap way to check a stored trip table."""
     return trips.groupBy(F.to_date("starttime").alias("start_day")).agg(
         F.count("*").alias("num_trips"),
         F.sum("duration").alias("total_duration_mins"),

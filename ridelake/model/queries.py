@@ -14,8 +14,9 @@ from ridelake.model.enrichment import GEOMETRY_COLUMNS, TRIP_WEATHER
 from ridelake.model.inputs import read_elements, read_flat_trips, read_model, read_trips
 from ridelake.model.masking import ADMINISTRATOR, ANALYST, DEVELOPER, masked_for
 from ridelake.model.materialize import daily_extent, store_by_start_time
+from ridelake.model.nesting import trip_documents, with_spelling
 from ridelake.model.stations import STATIONS, station_table
-from ridelake.model.trips import TRIPS, trip_documents, type_trips, with_spelling
+from ridelake.model.trips import TRIPS, type_trips
 from ridelake.model.views import TRIPS_WITH_STATIONS, TRIPS_WITH_WEATHER, TYPED_TRIPS, TripModel
 from ridelake.model.weather import (
     CITY_POSTAL_CODES,

@@ -1,4 +1,4 @@
-"""The trip document, in both directions: flat rows to nested JSON, and JSON to typed columns."""
+"""Reading trip documents as typed columns."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from ridelake.functions import ColumnOrName, as_column
+from ridelake.functions import as_column
 from ridelake.functions.documents import may_hold, read_fields
 from ridelake.functions.parsing import parse_date, parse_integer, parse_time
 from ridelake.functions.times import Years, minutes_crossed, year_list
@@ -37,13 +37,6 @@ TYPED_COLUMNS = (
 ROUTE = ("start_station_id", "end_station_id")
 JOURNEY = ("starttime", "endtime", *ROUTE)
 
-# Writer options that spell a trip document: its time and date formats, and no members for null values.
-DOCUMENT_FORMAT = {
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
-    "dateFormat": "yyyy/MM/dd",
-    "ignoreNullFields": "true",
-}
-
 # How each typed column is made, and from which document paths. `duration` is derived from the two times.
 _SOURCES: dict[str, tuple[Callable[..., Column], list[str]]] = {
     "starttime": (parse_time, ["STARTTIME"]),
@@ -100,56 +93,6 @@ def possibly_at_stations(documents: DataFrame, station_ids: Iterable[int]) -> Da
     return documents.where(may_hold(_document_text(documents), [str(abs(number)) for number in station_ids]))
 
 
-def paid_by_phone(payment_type: ColumnOrName = "payment_type") -> Column:
-    """Whether a flat trip was paid in an app, whose payment types start with 'a'. All others count as card."""
-    return as_column(payment_type).startswith("a").eqNullSafe(True)
-
-
-def nest_trips(flat: DataFrame) -> DataFrame:
-    """Arrange flat trips as the top-level members of their documents.
-
-    `DOCUMENT_FORMAT` leaves null members out, so blanking the unused payment fields gives each row its own keys.
-    """
-    phone = paid_by_phone()
-    payment = F.struct(
-        F.when(phone, "phone").otherwise("ccard").alias("TYPE"),
-        *[F.when(phone, F.col(name)).alias(name.upper()) for name in ("phone_type", "phone_num")],
-        *[F.when(~phone, F.col(name)).alias(name.upper()) for name in ("cc_type", "cc_num")],
-    )
-    rider = _members("riderid", "first_name", "last_name", "email", "gender", "member_type", "dob")
-    return flat.select(
-        *_members(*JOURNEY),
-        F.struct(*_members("bikeid", "bike_type")).alias("BIKE"),
-        F.struct(*rider, payment.alias("PAYMENT")).alias("RIDER"),
-    )
-
-
-def trip_documents(flat: DataFrame) -> DataFrame:
-    """One JSON document `v` per flat trip."""
-    return nest_trips(flat).select(F.to_json(F.struct("*"), DOCUMENT_FORMAT).alias("v"))
-
-
-def with_spelling(documents: DataFrame) -> DataFrame:
-    """Add what a consumer of the documents must get right: how times and names are spelled, and which keys occur."""
-    return (
-        documents.selectExpr("v", "from_json(v, 'STARTTIME string, RIDER map<string, string>') AS trip")
-        .selectExpr("*", "from_json(trip.RIDER['PAYMENT'], 'map<string, string>') AS paid")
-        .selectExpr(
-            "v",
-            "trip.STARTTIME AS start_text",
-            "trip.RIDER['DOB'] AS dob_text",
-            "trip.RIDER['LAST_NAME'] AS last_name",
-            "paid['TYPE'] AS payment",
-            "array_join(sort_array(map_keys(trip.RIDER)), ',') AS rider_keys",
-            "array_join(sort_array(map_keys(paid)), ',') AS payment_keys",
-        )
-    )
-
-
-def _members(*names: str) -> list[Column]:
-    return [F.col(name).alias(name.upper()) for name in names]
-
-
 def _document_text(documents: DataFrame) -> Column:
     return F.to_json("v") if isinstance(documents.schema["v"].dataType, VariantType) else F.col("v")
 

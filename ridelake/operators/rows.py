@@ -28,6 +28,12 @@ def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() < cores else df
 
 
+def in_range_of(df: DataFrame, column: str) -> Column:
+    """A condition that all rows of `df` meet, and that lets a scan of another table skip data by `column`."""
+    low, high = (df.select(extreme(column)).scalar() for extreme in (F.min, F.max))
+    return F.col(column).isNull() | F.col(column).between(low, high)
+
+
 def columns_of_distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like `distinct().select(columns)`, but the other columns are shuffled as a fingerprint."""
     others = fingerprint(*df.drop(*columns).columns)

@@ -44,15 +44,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-"))
+    spark.sparkContext.setCheckpointDir(_temporary_folder(spark, tempfile.gettempdir(), "ridelake"))
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder inside the shared folder. It lasts until the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.path
+    return _temporary_folder(spark, shared_folder(spark), label)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -84,3 +82,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = Location(spark, parent) / f"{label}-{uuid.uuid4().hex}"
+    folder.make_temporary_folder()
+    return folder.path

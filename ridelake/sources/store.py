@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelake.operators.rows import in_range_of
 from ridelake.session import run_together, scratch_folder
 from ridelake.sources.filesystem import Location
 from ridelake.sources.tables import empty_table
@@ -56,9 +57,9 @@ class Snapshot:
         """The rows of a table. Later writes do not change them."""
         return self._read_files(table, list(self._entry(table)["files"]))
 
-    def read_around(self, table: str, keys: DataFrame, within: Column | None = None) -> DataFrame:
-        """The rows of those files that hold any of `keys`: all matching rows, and some others."""
-        return self._read_files(table, self._files_holding(table, keys, within))
+    def read_unshared(self, table: str, other: Snapshot) -> DataFrame:
+        """The rows of those files of a table that it does not have in another snapshot."""
+        return self._read_files(table, sorted(self._entry(table)["files"].keys() - other._entry(table)["files"]))
 
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
@@ -81,10 +82,7 @@ class Snapshot:
         small = int(self._root.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
         if len(sizes) <= 1 or sum(sizes.values()) <= small:
             return list(sizes)
-        if within is None:
-            first = F.col(keys.columns[0])
-            low, high = (keys.select(extreme(first)).scalar() for extreme in (F.min, F.max))
-            within = first.isNull() | first.between(low, high)
+        within = in_range_of(keys, keys.columns[0]) if within is None else within
         stored = self.read(table).where(within).select(F.xxhash64(*keys.columns).alias("key"), "_metadata.file_name")
         hits = stored.join(keys.select(F.xxhash64(*keys.columns).alias("key")).distinct(), "key", "left_semi")
         names = {unquote(row.file_name) for row in hits.select("file_name").distinct().collect()}
@@ -144,11 +142,6 @@ class Transaction(Snapshot):
         files = {f"{folder}/{name}": size for name, size in source.file_sizes().items()}
         self._set(table, rows.schema, files or self._write(rows))
 
-    def restore(self, table: str, earlier: Snapshot) -> None:
-        """Bring a table back as it was in an earlier snapshot of this store, for example after a drop."""
-        entry = earlier._entry(table)
-        self._set(table, StructType.fromJson(entry["schema"]), dict(entry["files"]))
-
     def drop(self, *tables: str) -> None:
         """Forget tables, if they exist."""
         for table in tables:

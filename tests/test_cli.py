@@ -58,7 +58,7 @@ def test_from_weights_to_sql(spark, run, tmp_path):
         assert rows_of(run("sql", "--store", model, ROUTES_IN_SQL, "--set", "year=2020", *options)) == routes
     genders = "SELECT gender, count(*) AS n FROM typed_trips GROUP BY gender"
     assert rows_of(run("sql", "--store", model, genders)) == [("**masked**", 500)]
-    assert rows_of(run("sql", "--store", model, genders, "--role", "ANALYST", "--version", 1)) == [("female", early)]
+    assert rows_of(run("sql", "--store", model, genders, "--role", "ANALYST")) == [("female", 500)]
 
 
 def test_a_query_takes_its_parameters_from_the_command_line(run, odd_dir):
@@ -70,14 +70,12 @@ def test_a_result_without_an_output_folder_is_shown(spark, odd_dir, capsys):
     assert "num_trips" in capsys.readouterr().out
 
 
-def test_a_table_can_be_adopted_followed_and_restored(spark, store, tmp_path):
+def test_a_table_can_be_adopted_and_followed(spark, store, tmp_path):
     table(spark, "trips", [(1, "{}"), (2, "{}")]).write.parquet(str(tmp_path / "trips"))
     table(spark, "trip_changes", [(1, 1, "DELETE", False, 2, None)]).write.parquet(str(tmp_path / "inbox"))
     main(["adopt", "trips", str(tmp_path / "trips"), "--store", store.root.path], spark)
     main(["stream", "replica", "--inbox", str(tmp_path / "inbox"), "--store", store.root.path], spark)
     assert values_of(store.read("typed_replica"), "tripid") == [1]
-    main(["restore", "typed_replica", "--version", "2", "--store", store.root.path], spark)
-    assert values_of(store.read("typed_replica"), "tripid") == [1, 2]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -12,7 +12,8 @@ from ridelake.ingest.feeds import read_feed_files, store_feed_elements
 from ridelake.ingest.riders import REJECTED_RIDER_LINES, RIDERS, load_rider_files
 from ridelake.ingest.trip_files import LOADED_FILES, REJECTED_LINES, LoadReport, load_new_files
 from ridelake.ingest.unload import trip_stage, unload_trips
-from ridelake.model.trips import TRIPS, trip_documents
+from ridelake.model.nesting import trip_documents
+from ridelake.model.trips import TRIPS
 from tests.support import at, configured, document, ride, rows_of, sql_rows, stage_files, station, table, values_of
 
 TRIP = document("2020-01-01 10:00:00", EXTRA={"kept": [1.50]})

@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from ridelake.maintenance import audit, changes, cleaning, daily_counts, merge, queries
+from ridelake.maintenance import audit, changes, cleaning, daily_counts, merge, queries, typed_table
 from ridelake.maintenance.drift import path_profile
 from ridelake.maintenance.weather import upsert_readings
-from ridelake.model.trips import TRIPS
+from ridelake.model.trips import TRIPS, type_trips
 from ridelake.model.views import DIMENSIONS, TYPED_TRIPS
 from ridelake.model.weather import WEATHER_HISTORY
 from ridelake.operators.lookup import Lookup
@@ -72,6 +72,19 @@ def test_a_restore_brings_back_only_what_the_batch_took(store, original, tracked
     assert rows_of(store.read(TRIPS)) == [(1, on_day(5)), *MERGED]
 
 
+@pytest.mark.usefixtures("at_any_size")
+def test_the_typed_table_follows_loads_and_merges(spark, store, original, tracked):
+    store.replace(TRIPS, original)
+    typed_table.refresh_typed_table(store)
+    with store.transaction() as tables:
+        merge.apply_changes(tables, tracked)
+        tables.append(TRIPS, table(spark, "trips", [(7, on_day(1))]))
+    for _ in range(2):
+        typed_table.refresh_typed_table(store)
+    assert rows_of(store.read(TYPED_TRIPS)) == rows_of(type_trips(store.read(TRIPS)))
+    assert store.snapshot().version == 4, "a refresh without changes commits nothing"
+
+
 def test_a_diff_ignores_spelling(spark):
     old = table(spark, "trips", [(1, '{"a": 1, "b": 2}'), (2, None), (3, None), (4, "{}"), (5, None)])
     new = table(spark, "trips", [(1, '{"b":2,"a":1}'), (2, None), (3, ""), (4, "{}"), (6, None)])

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ridelake.model import queries
 from ridelake.model.masking import TRIP_POLICIES, masked_for
 from ridelake.model.materialize import store_by_start_time
+from ridelake.model.nesting import trip_documents, with_spelling
 from ridelake.model.stations import feed_elements, station_table
-from ridelake.model.trips import TYPED_COLUMNS, trip_documents, type_trips, with_spelling
+from ridelake.model.trips import TYPED_COLUMNS, type_trips
 from ridelake.model.views import TRIPS_WITH_WEATHER, TYPED_TRIPS, TripModel, expose_store
 from ridelake.model.weather import city_weather
 from ridelake.operators.lookup import Lookup

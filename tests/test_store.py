@@ -40,15 +40,13 @@ def test_of_two_writers_the_second_fails(store):
     assert store.snapshot().notes == {"writer": "quick"}
 
 
-def test_a_dropped_table_can_be_restored(spark, store):
-    store.replace("a", spark.range(3))
+def test_a_reader_keeps_its_rows_while_the_table_changes(spark, store):
+    being_read = store.replace("a", spark.range(3))
     with store.transaction() as tables:
         tables.drop("a")
     with pytest.raises(KeyError, match="no table 'a'"):
         store.read("a")
-    with store.transaction() as tables:
-        tables.restore("a", store.snapshot(1))
-    assert values_of(store.read("a"), "id") == [0, 1, 2]
+    assert values_of(being_read, "id") == values_of(store.snapshot(1).read("a"), "id") == [0, 1, 2]
 
 
 def test_appending_may_add_columns_but_not_change_types(spark, store):
