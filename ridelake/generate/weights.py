@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import as_column
 from ridelake.functions.numbers import nearest_integer
 from ridelake.functions.parsing import parse_date, parse_number, parse_rounded_integer
-from ridelake.functions.times import elapsed_seconds, first_day
+from ridelake.functions.times import first_day, whole_units
 from ridelake.model.trips import ROUTE
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.sequences import with_running_total
@@ -96,12 +96,12 @@ def fit_weights(flat: DataFrame) -> DataFrame:
         flat.dropna(subset=list(ROUTE))
         .where("payment_type != '' AND endtime >= starttime")
         .withColumns({"wk": first_day("week", "starttime"), "dow": F.weekday("starttime"), "hod": F.hour("starttime")})
-        .withColumn("seconds", elapsed_seconds("starttime", "endtime"))
+        .withColumn("micros", whole_units("microsecond", "starttime", "endtime"))
     )
     table = F.coalesce(*[F.when(F.col(bucket[-1]).isNotNull(), name) for name, bucket in reversed(buckets.items())])
     counts = (
         observed.groupingSets(list(buckets.values()), *fields)
-        .agg(F.count("*").alias("trips"), nearest_integer(F.avg("seconds") / 60).alias("duration"))
+        .agg(F.count("*").alias("trips"), nearest_integer(F.avg("micros") / 60e6).alias("duration"))
         .withColumn("weight_table", table)
     )
     running = with_running_total(

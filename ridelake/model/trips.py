@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from ridelake.functions import as_column
-from ridelake.functions.documents import may_hold, read_fields
+from ridelake.functions.documents import may_hold, read_fields, text_at
 from ridelake.functions.parsing import parse_date, parse_integer, parse_time
 from ridelake.functions.times import Years, minutes_crossed, year_list
 from ridelake.operators.rows import computed_once
@@ -62,7 +62,8 @@ def type_trips(
     """Replace the document `v`, JSON text or a variant, with typed columns. Other columns pass through.
 
     Missing and unreadable values give null; no row is lost. Parsing is the main cost of most reports, so ask only
-    for the `columns` that are needed: the parser skips every other path.
+    for the `columns` that are needed: every other path is skipped. A variant does not remember how a number was
+    spelled, so there an id of 7.0 reads as 7.
     """
     needed = {*columns, *(("starttime", "endtime") if "duration" in columns else ())}
     if unknown := needed - set(TYPED_COLUMNS):
@@ -72,10 +73,13 @@ def type_trips(
     if not sources:
         return documents.select(*kept)
 
-    fields = _text_fields(path.split(".") for _, paths in sources.values() for path in paths)
-    parsed = documents.withColumn("_trip", read_fields(_document_text(documents), fields))
-    values = {name: make(*[F.col(f"_trip.{path}") for path in paths]) for name, (make, paths) in sources.items()}
-    typed = computed_once(parsed, values)
+    if _holds_variants(documents):
+        values = {name: make(*[text_at("v", f"$.{path}") for path in paths]) for name, (make, paths) in sources.items()}
+    else:
+        fields = _text_fields(path.split(".") for _, paths in sources.values() for path in paths)
+        documents = documents.withColumn("_trip", read_fields("v", fields))
+        values = {name: make(*[F.col(f"_trip.{path}") for path in paths]) for name, (make, paths) in sources.items()}
+    typed = computed_once(documents, values)
     if "duration" in columns:
         typed = typed.withColumn("duration", minutes_crossed("starttime", "endtime"))
     return typed.select(*kept, *columns)
@@ -83,18 +87,20 @@ def type_trips(
 
 def possibly_in_years(documents: DataFrame, years: Years) -> DataFrame:
     """Leave out, without parsing them, documents that cannot start in the years. The rest still need `in_years`."""
-    if years is None:
-        return documents
-    return documents.where(may_hold(_document_text(documents), [f"{year:04}-" for year in year_list(years)]))
+    return documents if years is None else _mentioning(documents, [f"{year:04}-" for year in year_list(years)])
 
 
 def possibly_at_stations(documents: DataFrame, station_ids: Iterable[int]) -> DataFrame:
     """Leave out, without parsing them, documents that cannot start or end at any of the stations."""
-    return documents.where(may_hold(_document_text(documents), [str(abs(number)) for number in station_ids]))
+    return _mentioning(documents, [str(abs(number)) for number in station_ids])
 
 
-def _document_text(documents: DataFrame) -> Column:
-    return F.to_json("v") if isinstance(documents.schema["v"].dataType, VariantType) else F.col("v")
+def _holds_variants(documents: DataFrame) -> bool:
+    return isinstance(documents.schema["v"].dataType, VariantType)
+
+
+def _mentioning(documents: DataFrame, words: Sequence[str]) -> DataFrame:
+    return documents if _holds_variants(documents) else documents.where(may_hold("v", words))
 
 
 def _text_fields(paths: Iterable[list[str]]) -> str:
