@@ -44,7 +44,7 @@ def quickest_chains(flat: DataFrame, source: int | None = None, min_trips: int =
         source = busiest.src
     common = routes.where(F.col("num_values") >= min_trips).selectExpr("src", "dst", "lower AS cost")
     return shortest_paths(common, source).selectExpr(
-        "node AS station_id", f"{source}L AS source_id", "cost AS total_seconds", "legs AS num_legs"
+        "node AS station_id", f"{source:d}L AS source_id", "cost AS total_seconds", "legs AS num_legs"
     )
 
 

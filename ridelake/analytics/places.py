@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import point
 from ridelake.model.enrichment import with_stations
-from ridelake.model.stations import station_positions
+from ridelake.model.stations import neighborhood_index, station_positions, station_table
 from ridelake.model.trips import ROUTE
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.nearest import nearest_neighbors
-from ridelake.operators.spatial_join import join_containing
 from ridelake.reports.volumes import count_trips
 
 
-def midpoints_by_neighborhood(trips: DataFrame, stations: Lookup, neighborhoods: DataFrame) -> DataFrame:
+def midpoints_by_neighborhood(trips: DataFrame, elements: DataFrame) -> DataFrame:
     """Trips per neighborhood that holds their midpoint, and how many of them neither start nor end in it."""
+    areas = neighborhood_index(elements)
+    stations = Lookup.of(station_table(elements, with_shapes=False, areas=areas))
     midpoint = point("(start_lon + end_lon) / 2", "(start_lat + end_lat) / 2")
     routes = with_stations(count_trips(trips, *ROUTE), stations).select(
         "start_nhood", "end_nhood", "num_trips", midpoint.alias("midpoint")
     )
-    placed = join_containing(routes.where("midpoint IS NOT NULL"), neighborhoods, "midpoint", "nhood_geo")
+    placed = areas.join_to(routes.where("midpoint IS NOT NULL"), "midpoint")
     return placed.groupBy("borough_name", "nhood_name").agg(
         F.sum("num_trips").alias("num_trips"),
         F.expr("sum(if(nhood_name <=> start_nhood OR nhood_name <=> end_nhood, 0, num_trips)) AS through_trips"),

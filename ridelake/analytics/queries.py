@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.analytics import estimates, fleet, network, places, riders, seasons
-from ridelake.model.inputs import read_elements, read_flat_trips, read_stations, read_trips
-from ridelake.model.stations import neighborhoods, stations_in_regions
+from ridelake.model.inputs import read_elements, read_flat_trips, read_trips
+from ridelake.model.stations import stations_in_regions
 from ridelake.model.trips import ROUTE
 from ridelake.sources.store import TableStore
 
@@ -48,8 +48,7 @@ def seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_midpoint_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighborhoods that rides pass through, judged by their midpoints."""
-    areas = neighborhoods(read_elements(spark, data_dir))
-    return places.midpoints_by_neighborhood(read_trips(spark, data_dir, ROUTE), read_stations(spark, data_dir), areas)
+    return places.midpoints_by_neighborhood(read_trips(spark, data_dir, ROUTE), read_elements(spark, data_dir))
 
 
 def nearest_stations(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:

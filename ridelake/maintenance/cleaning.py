@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,20 @@ def orphans(documents: DataFrame, stations: Lookup) -> DataFrame:
     return with_stations(type_trips(spread_over_cores(documents, "tripid"), ROUTE), stations).where(ORPHAN)
 
 
+def without_orphans(documents: DataFrame, stations: Lookup) -> DataFrame:
+    """The documents whose two stations are listed, and have a name in every listing."""
+    listings = stations.rows.groupBy("station_id").agg(F.expr("every(station_name IS NOT NULL) AS named"))
+    named, trips = Lookup.of(listings.where("named")), type_trips(documents, ROUTE, keep_document=True)
+    for end in ROUTE:
+        trips = named.renamed({"station_id": end}).join_to(trips, [end], "left_semi", spread_by=["tripid"])
+    return trips.select(*documents.columns)
+
+
 def delete_orphans(store: TableStore, stations: Lookup) -> int:
     """Delete every trip with an unknown station from the stored table, and return how many there were."""
     with store.transaction() as tables:
-        deleted = delete_matching(tables, TRIPS, orphans(tables.read(TRIPS), stations).select("tripid"))
+        doomed = orphans(tables.read(TRIPS), stations).select("tripid")
+        deleted = delete_matching(tables, TRIPS, doomed, survivors=partial(without_orphans, stations=stations))
     logger.info("deleted %d orphan trips", deleted)
     return deleted
 

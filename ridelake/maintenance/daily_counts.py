@@ -31,15 +31,21 @@ def refresh_summary(trips: DataFrame, changes: DataFrame, store: TableStore, up_
         applied = tables.notes[LAST_BATCH_NOTE]
         pending = changes if applied is None else changes.where(F.col("batch_no") > applied)
         latest, totals = with_totals(
-            checkpointed, deciding_changes(pending, up_to_batch), trips=F.count("*"), last_batch=F.max("batch_no")
+            checkpointed,
+            deciding_changes(pending, up_to_batch),
+            trips=F.count("*"),
+            first_id=F.min("tripid"),
+            last_id=F.max("tripid"),
+            last_batch=F.max("batch_no"),
         )
         if not totals["trips"]:
             return
         changed = Lookup.of_numbers(latest.select("tripid"), totals["trips"])
+        in_reach = trips.where(F.col("tripid").between(totals["first_id"], totals["last_id"]))
         if applied is None:
-            before = changed.join_to(trips, ["tripid"], "left_semi")
+            before = changed.join_to(in_reach, ["tripid"], "left_semi")
         else:
-            before = some_documents_as_of(trips, changes, applied, changed)
+            before = some_documents_as_of(in_reach, changes, applied, changed)
         signed = before.selectExpr("v", "-1L AS sign").union(latest.where("is_insert").selectExpr("v", "1L AS sign"))
         tables.replace(DAILY_COUNTS, _add_up(tables.read(DAILY_COUNTS).unionByName(_contributions(signed))))
         tables.notes[LAST_BATCH_NOTE] = totals["last_batch"]

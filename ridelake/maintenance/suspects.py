@@ -1,10 +1,11 @@
-"""Reports that explain suspicious trips, to be read before any are deleted."""
+"""Reports that explain suspicious trips and files, to be read before any are loaded or deleted."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.fingerprints import fingerprint
 from ridelake.functions.geo import distance_m
 from ridelake.functions.times import elapsed_seconds
 from ridelake.ingest.polls import sightings
@@ -12,6 +13,7 @@ from ridelake.model.enrichment import with_stations
 from ridelake.model.stations import listed_station_ids, station_positions, stations_in_regions
 from ridelake.model.trips import ROUTE
 from ridelake.operators.lookup import Lookup
+from ridelake.session import checkpointed
 
 _KPH_PER_METRE_PER_SECOND = 3.6
 
@@ -67,3 +69,17 @@ def rides_faster_than(trips: DataFrame, stations: DataFrame, max_kph: float) ->
     scaled_distance, seconds = F.col("distance_m") * _KPH_PER_METRE_PER_SECOND, F.col("seconds")
     too_fast = measured.where((seconds >= 0) & (scaled_distance > seconds * max_kph))
     return too_fast.withColumn("speed_kph", F.try_divide(scaled_distance, seconds))
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Each staged file with the same lines, in any order, as one whose path sorts first. Loading it repeats trips.
+
+    The fingerprints of a file's lines are added up, so a large file is summarised by many tasks.
+    """
+    line = fingerprint("line_text")
+    sums = [F.sum(line[half].cast("decimal(28,0)")).alias(half) for half in ("high", "low")]
+    files = checkpointed(lines.groupBy("file_path").agg(F.count("*").alias("num_lines"), *sums))
+    content = ["num_lines", "high", "low"]
+    sent = files.groupBy(*content).agg(F.min("file_path").alias("same_as"), F.count("*").alias("copies"))
+    copies = Lookup.of(sent.where("copies > 1")).join_to(files, content, spread_by=["file_path"])
+    return copies.where("file_path != same_as").select("file_path", "same_as", "num_lines")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import geo
 from ridelake.functions.documents import elements_at, integer_at, number_at, parse_document, text_at
-from ridelake.operators.spatial_join import join_containing
+from ridelake.operators.spatial_join import ShapeIndex
 
 FEED_ELEMENTS = "feed_elements"
 STATIONS = "stations"
@@ -84,16 +84,20 @@ def stations_in_regions(elements: DataFrame) -> DataFrame:
     )
 
 
-def station_table(elements: DataFrame, *, with_shapes: bool = True) -> DataFrame:
+def neighborhood_index(elements: DataFrame) -> ShapeIndex:
+    """The neighborhoods, ready to be joined with points."""
+    return ShapeIndex.of(neighborhoods(elements), "nhood_geo")
+
+
+def station_table(elements: DataFrame, *, with_shapes: bool = True, areas: ShapeIndex | None = None) -> DataFrame:
     """Each station with its region and the neighborhood that contains it.
 
     A station in no neighborhood stays, and one in several is repeated. Reports that draw no map save a join by
-    leaving out the neighborhood's shape, `nhood_geo`.
+    leaving out the neighborhood's shape, `nhood_geo`. `areas` is the `neighborhood_index`, if the caller has it.
     """
-    areas = neighborhoods(elements)
-    placed = join_containing(stations_in_regions(elements), areas, "station_geo", "nhood_geo")
+    placed = (areas or neighborhood_index(elements)).join_to(stations_in_regions(elements), "station_geo")
     if with_shapes:
-        placed = placed.join(areas.select(*_ELEMENT_KEY, "nhood_geo"), _ELEMENT_KEY, "left")
+        placed = placed.join(neighborhoods(elements).select(*_ELEMENT_KEY, "nhood_geo"), _ELEMENT_KEY, "left")
     return placed.drop(*_ELEMENT_KEY)
 
 

@@ -18,7 +18,7 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
     Costs must not be negative. Step k extends only the paths that step k - 1 found, which are those with k - 1
     legs, and the search is over once a step finds none.
     """
-    start = edges.sparkSession.range(1).selectExpr(f"{source}L AS src", "0L AS total", "0 AS legs")
+    start = edges.sparkSession.range(1).selectExpr(f"{source:d}L AS src", "0L AS total", "0 AS legs")
     with_source = edges.select("src", "dst", "cost").union(start.select("src", "src", "total"))
     links = Lookup.of(with_self_loops(with_source, "cost"))
     best = F.expr("min(struct(total + cost AS total, legs + int(NOT stay) AS legs)) AS best")

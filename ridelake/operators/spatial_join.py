@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,31 +15,47 @@ from ridelake.session import checkpointed, with_totals
 _BANDS_PER_SHAPE = 8
 
 
-def join_containing(points: DataFrame, shapes: DataFrame, point: str, shape: str, how: str = "left") -> DataFrame:
-    """Pair each row of `points` with every row of `shapes` whose interior holds it. `shape` itself is dropped.
+@dataclass(frozen=True)
+class ShapeIndex:
+    """Shapes, each listed under every grid cell that its bounding box overlaps.
 
     Cells are as wide as the shapes' root mean square extent, so their number stays proportional to the number of
     shapes however the sizes vary. They are flat, and keep only the edges that reach their latitudes: a point is
     tested against a few edges of a few shapes.
     """
-    extent = F.expr("sqrt(avg(pow(greatest(_east - _west, _north - _south), 2)))")
-    outlined, totals = with_totals(checkpointed, _outlined(shapes, shape), extent=extent)
-    width = totals["extent"] or 1.0
-    height = width / _BANDS_PER_SHAPE
-
-    # Bands overlap slightly, so that rounding cannot hide an edge from a point on a cell's border.
-    band_edges = geo.outline_between("_outline", f"(_row - 0.01d) * {height}d", f"(_row + 1.01d) * {height}d")
-    grid = (
-        outlined.selectExpr("*", f"explode(sequence(floor(_south / {height}d), floor(_north / {height}d))) AS _row")
-        .withColumn("_outline", band_edges)
-        .selectExpr("*", f"explode(sequence(floor(_west / {width}d), floor(_east / {width}d))) AS _column")
-    )
-    located = points.selectExpr(
-        "*", f"floor({point}.lat / {height}d) AS _row", f"floor({point}.lon / {width}d) AS _column"
-    )
-    inside = F.expr(f"{point}.lon > _west AND {point}.lon < _east") & geo.outline_contains("_outline", point)
-    joined = Lookup.of(grid).join_to(located, ["_row", "_column"], how, where=inside, spread_by=[point])
-    return joined.drop("_row", "_column", "_outline", "_west", "_east", "_south", "_north")
+
+    cells: Lookup
+    width: float
+    height: float
+
+    @classmethod
+    def of(cls, shapes: DataFrame, shape: str) -> ShapeIndex:
+        """Index the rows by their column `shape`, which is itself left out."""
+        extent = F.expr("sqrt(avg(pow(greatest(_east - _west, _north - _south), 2)))")
+        outlined, totals = with_totals(checkpointed, _outlined(shapes, shape), extent=extent)
+        width = totals["extent"] or 1.0
+        height = width / _BANDS_PER_SHAPE
+
+        # Bands overlap slightly, so that rounding cannot hide an edge from a point on a cell's border.
+        band_edges = geo.outline_between("_outline", f"(_row - 0.01d) * {height}d", f"(_row + 1.01d) * {height}d")
+        cells = (
+            outlined.selectExpr("*", f"explode(sequence({_cell('_south', height)}, {_cell('_north', height)})) AS _row")
+            .withColumn("_outline", band_edges)
+            .selectExpr("*", f"explode(sequence({_cell('_west', width)}, {_cell('_east', width)})) AS _column")
+        )
+        return cls(Lookup.of(cells), width, height)
+
+    def join_to(self, points: DataFrame, point: str, how: str = "left") -> DataFrame:
+        """Pair each row of `points` with every shape whose interior holds its `point`."""
+        lon, lat = f"{point}.lon", f"{point}.lat"
+        located = points.selectExpr("*", f"{_cell(lat, self.height)} AS _row", f"{_cell(lon, self.width)} AS _column")
+        inside = F.expr(f"{lon} > _west AND {lon} < _east") & geo.outline_contains("_outline", point)
+        joined = self.cells.join_to(located, ["_row", "_column"], how, where=inside, spread_by=[point])
+        return joined.drop("_row", "_column", "_outline", "_west", "_east", "_south", "_north")
+
+
+def _cell(degrees: str, size: float) -> str:
+    return f"floor({degrees} / {size}d)"
 
 
 def _outlined(shapes: DataFrame, shape: str) -> DataFrame:

@@ -24,10 +24,19 @@ def replace_matching(tables: Transaction, table: str, keys: Lookup, rows: DataFr
         tables.rewrite(table, keys.rows, change)
 
 
-def delete_matching(tables: Transaction, table: str, keys: DataFrame) -> int:
-    """Delete the rows that match `keys`, check that none is left, and return how many there were."""
+def delete_matching(
+    tables: Transaction, table: str, keys: DataFrame, survivors: Callable[[DataFrame], DataFrame] | None = None
+) -> int:
+    """Delete the rows that match `keys`, check that none is left, and return how many there were.
+
+    Keys that are too many to broadcast make the stored rows go through a shuffle. To spare them that, pass
+    `survivors`, a filter that picks the same rows to keep without looking at the keys.
+    """
     doomed, before = Lookup.of(keys), tables.read(table)
-    replace_matching(tables, table, doomed)
+    if survivors is None or doomed.fits_in_memory:
+        replace_matching(tables, table, doomed)
+    else:
+        tables.rewrite(table, doomed.rows, survivors)
     after = tables.read(table)
     counts = [before.count, after.count, doomed.join_to(after, keys.columns, "left_semi").count]
     rows_before, rows_after, left_over = run_together(keys.sparkSession, counts)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from ridelake.maintenance import audit, changes, cleaning, daily_counts, merge, queries, typed_table
+from ridelake.maintenance import audit, changes, cleaning, daily_counts, merge, queries, suspects, typed_table
 from ridelake.maintenance.drift import path_profile
 from ridelake.maintenance.weather import upsert_readings
 from ridelake.model.trips import TRIPS, type_trips
@@ -123,6 +123,7 @@ def test_an_older_weather_update_never_replaces_a_newer_one(spark, store):
     assert merged == [("a", None, 1), ("b", 1, None), ("b", 1, None), ("c", 5, 3)]
 
 
+@pytest.mark.usefixtures("at_any_size")
 def test_orphans_are_deleted_once_and_survivors_stay_whole(spark, store, stations):
     kept = [(1, on_day(1, EXTRA=[1])), (2, on_day(1, EXTRA=[1]))]
     store.replace(TRIPS, table(spark, "trips", [*kept, (3, on_day(1, origin=2)), (4, on_day(1, origin=9)), (5, None)]))
@@ -139,6 +140,12 @@ def test_duplicates_are_deleted_once_and_incomplete_rides_never(spark, store):
     assert rows_of(store.read(TRIPS)) == kept
 
 
+def test_a_resent_file_has_the_same_lines_equally_often(spark):
+    files = {"a": "xxy", "b": "yxx", "c": "xyy", "d": "xxy", "e": "zzy"}
+    lines = table(spark, "file_path string, line_text string", [(path, x) for path, xs in files.items() for x in xs])
+    assert rows_of(suspects.resent_files(lines)) == [("b", "a", 3), ("d", "a", 3)]
+
+
 def test_the_audit_quarantines_a_trip_with_all_rules_that_it_fails(spark, store, stations):
     complete = {"BIKE": {"BIKEID": "b"}, "RIDER": {"RIDERID": 1}}
     good, backward = on_day(1, **complete), document("2020-01-02 00:00:00", "2020-01-01 00:00:00", 9, **complete)

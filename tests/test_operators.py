@@ -18,7 +18,7 @@ from ridelake.operators.medians import middle_values
 from ridelake.operators.nearest import nearest_neighbors
 from ridelake.operators.range_join import RangeIndex
 from ridelake.operators.sequences import level_extremes, with_neighbor, with_running_total
-from ridelake.operators.spatial_join import join_containing
+from ridelake.operators.spatial_join import ShapeIndex
 from tests.support import configured, in_order, plan_of, rows_of, square, table, values_of
 
 GROUPS = ["hot", "hot", "hot", "a", "b", None]
@@ -110,7 +110,7 @@ def test_points_meet_every_shape_that_contains_them(spark):
     ]
     points = table(spark, "x double, y double", [*spots, (None, 3.0)]).withColumn("spot", point("x", "y"))
     areas = table(spark, f"number int, shape {SHAPE_TYPE}", enumerate([*shapes, None]))
-    joined = join_containing(points, areas, "spot", "shape")
+    joined = ShapeIndex.of(areas, "shape").join_to(points, "spot")
     assert rows_of(joined, "x", "y", "number") == in_order([*expected, (None, 3.0, None)])
     assert "NestedLoop" not in plan_of(joined)
 
