@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType, VariantType
 
@@ -107,6 +107,7 @@ class Lookup:
         if self.fits_in_memory:
             rows = F.broadcast(rows)
         else:
+            _distrust_union_partitioning(facts.sparkSession)
             if spread_by:
                 copies = max(1, min(_MAX_COPIES, _COPY_BUDGET_BYTES // max(1, self.size_bytes)))
                 facts = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(copies)))
@@ -119,6 +120,15 @@ class Lookup:
         return joined.drop("_salt", *renamed.values())
 
 
+def _distrust_union_partitioning(spark: SparkSession) -> None:
+    """Make the session shuffle after a union, as Spark did before 4.1.
+
+    Shuffled joins can leave all branches of a union partitioned alike, which Spark 4.1 then counts on. If one of
+    their shuffles is reused, the union loses that layout when it runs, and the step after it gets the wrong rows.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def _size_totals(df: DataFrame) -> dict[str, Column]:
     sizes = {f"_bytes_{field.name}": _value_bytes(f"`{field.name}`", field.dataType) for field in df.schema}
     return {"_rows": F.expr("count(*)"), **{name: F.expr(f"sum({size})") for name, size in sizes.items()}}

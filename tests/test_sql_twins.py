@@ -22,7 +22,16 @@ def test_query_matches_its_statement(spark, odd_dir, name):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "name", ["trips_with_weather", "restore_deleted_trips", "merge_weather_updates", "remove_duplicate_trips"]
+    "name",
+    [
+        "trips_with_weather",
+        "trip_state_diff",
+        "trips_as_of_batch",
+        "restore_deleted_trips",
+        "refresh_daily_counts",
+        "merge_weather_updates",
+        "remove_duplicate_trips",
+    ],
 )
 def test_query_matches_its_statement_when_nothing_is_small(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
