@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from itertools import count
 
@@ -17,6 +18,7 @@ from ridelake.session import scratch_table, with_totals
 logger = logging.getLogger(__name__)
 
 _MOVING_SHARE = 0.7
+_SWEEPS_PER_LEVEL = 4
 _NEGLIGIBLE = 1e-12
 
 
@@ -64,43 +66,50 @@ class _Division:
     keenest_node: int
 
 
-def find_communities(edges: DataFrame, seed: int = 0, tolerance: float = 0.04) -> DataFrame:
+def find_communities(edges: DataFrame, seed: int = 0, tolerance: float = 0.02) -> DataFrame:
     """Assign each `node` of an undirected graph with integer `weight` to a `community`, and give its `degree`.
 
-    Nodes move to the neighboring community that gains most, until all open moves together promise less than
-    `tolerance` times the modularity. Then each community becomes one node, and the same is done again.
+    For a few sweeps, nodes move to the neighboring community that gains most. Then each community becomes one node,
+    and the same is done again, until all open moves together promise less than `tolerance` times the modularity.
+    At the end the original nodes may move once more, to undo early choices that no longer fit.
     """
     both_ways = "stack(4, src, dst, weight, dst, src, weight, src, src, 0L, dst, dst, 0L) AS (src, dst, weight)"
-    graph = _Graph.of(edges.selectExpr("src", "dst", "bigint(weight) AS weight").selectExpr(both_ways))
+    original = graph = _Graph.of(edges.selectExpr("src", "dst", "bigint(weight) AS weight").selectExpr(both_ways))
     members = graph.singletons()
-    while graph.total_degree and (moved := _move_nodes(graph, seed, tolerance)) is not None:
-        parents = Lookup.of_numbers(moved.toDF("community", "parent"), graph.num_nodes)
+    if not graph.total_degree:
+        return members
+    while (moved := _improved(graph, graph.singletons(), seed, tolerance, _SWEEPS_PER_LEVEL)) is not None:
+        parents = Lookup.of_numbers(moved.selectExpr("node AS community", "community AS parent"), graph.num_nodes)
         members = parents.join_to(members, ["community"], spread_by=["node"])
         members = members.selectExpr("node", "parent AS community", "degree")
         graph = graph.contracted(moved)
-    return members
+    members = scratch_table(members)
+    refined = _improved(original, members, seed, tolerance / 2)
+    return members if refined is None else refined
 
 
-def _move_nodes(graph: _Graph, seed: int, tolerance: float) -> DataFrame | None:
-    """Improve on one community per node, or give `None` if there is too little to gain.
+def _improved(
+    graph: _Graph, members: DataFrame, seed: int, tolerance: float, max_sweeps: float = math.inf
+) -> DataFrame | None:
+    """Let nodes change their community, or give `None` if there is too little to gain.
 
     Moves made at the same time can spoil each other, so only a random share of the nodes moves. A sweep that does
     not raise the modularity is tried again with fewer, down to the keenest node alone, whose move cannot fail.
     """
-    division = initial = _assess(graph, graph.singletons())
-    share = _MOVING_SHARE
-    for sweep in count():
+    division, share, sweeps = _assess(graph, members), _MOVING_SHARE, 0
+    for attempt in count():
         logger.debug("%d nodes: modularity %f, %f to gain", graph.num_nodes, division.modularity, division.potential)
-        if division.potential <= max(tolerance * division.modularity, _NEGLIGIBLE) or share < _NEGLIGIBLE:
+        settled = division.potential <= max(tolerance * division.modularity, _NEGLIGIBLE) or share < _NEGLIGIBLE
+        if settled or sweeps == max_sweeps:
             break
-        may_move = (draw_fraction(seed, f"sweep {sweep}", "node") < share) | (F.col("node") == division.keenest_node)
+        may_move = (draw_fraction(seed, f"sweep {attempt}", "node") < share) | (F.col("node") == division.keenest_node)
         chosen = F.when(may_move & (F.col("gain") > 0), F.col("best")).otherwise(F.col("community"))
         trial = _assess(graph, division.nodes.select("node", chosen.alias("community"), "degree"))
         if trial.modularity > division.modularity + _NEGLIGIBLE:
-            division, share = trial, min(2 * share, _MOVING_SHARE)
+            division, share, sweeps = trial, min(2 * share, _MOVING_SHARE), sweeps + 1
         else:
             share /= 4
-    return None if division is initial else division.nodes.select("node", "community")
+    return division.nodes.select("node", "community", "degree") if sweeps else None
 
 
 def _assess(graph: _Graph, members: DataFrame) -> _Division:
