@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import point
-from ridelake.model.enrichment import with_stations
 from ridelake.model.stations import neighborhood_index, station_positions, station_table
 from ridelake.model.trips import ROUTE
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.nearest import nearest_neighbors
+from ridelake.reports.routes import route_totals
 from ridelake.reports.volumes import count_trips
 
 
@@ -19,9 +19,7 @@ def midpoints_by_neighborhood(trips: DataFrame, elements: DataFrame) -> DataFram
     areas = neighborhood_index(elements)
     stations = Lookup.of(station_table(elements, with_shapes=False, areas=areas))
     midpoint = point("(start_lon + end_lon) / 2", "(start_lat + end_lat) / 2")
-    routes = with_stations(count_trips(trips, *ROUTE), stations).select(
-        "start_nhood", "end_nhood", "num_trips", midpoint.alias("midpoint")
-    )
+    routes = route_totals(trips, stations).withColumn("midpoint", midpoint)
     placed = areas.join_to(routes.where("midpoint IS NOT NULL"), "midpoint")
     return placed.groupBy("borough_name", "nhood_name").agg(
         F.sum("num_trips").alias("num_trips"),

@@ -47,7 +47,7 @@ def seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_midpoint_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The neighborhoods that rides pass through, judged by their midpoints."""
+    """The neighborhoods that rides pass through, going by their midpoints."""
     return places.midpoints_by_neighborhood(read_trips(spark, data_dir, ROUTE), read_elements(spark, data_dir))
 
 

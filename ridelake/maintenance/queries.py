@@ -147,7 +147,7 @@ def publish_dev_model(
     with development.transaction() as tables:
         environments.build_dimensions(tables, tables.read("feeds"), tables.read(WEATHER_HISTORY))
     environments.publish_dimensions(development, production)
-    trips = TripModel.stored_in(production.snapshot()).for_report(ANALYST, ["starttime", "dob", "gender"])
+    trips = TripModel.stored_in(production.snapshot()).enriched(ANALYST, ["starttime", "dob", "gender"])
     return trips.groupBy("start_borough", "gender").agg(
         F.count("*").alias("num_trips"),
         F.count("temp_avg_c").alias("trips_with_temp"),

@@ -25,6 +25,8 @@ _END_COLUMNS = {
 GEOMETRY_COLUMNS = ("start_geo", "start_nhood_geo", "end_geo", "end_nhood_geo")
 
 ORPHAN = "start_station IS NULL OR end_station IS NULL"
+# What reports call a place in no neighborhood, unknown stations included.
+OUTSIDE = "Not in NY"
 
 
 def with_stations(trips: DataFrame, stations: Lookup) -> DataFrame:

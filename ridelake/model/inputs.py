@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.times import Years
-from ridelake.model.masking import ANALYST
 from ridelake.model.stations import feed_elements, station_table
 from ridelake.model.trips import FLAT_TRIPS, TRIPS, TYPED_COLUMNS, possibly_in_years, type_trips
 from ridelake.model.views import TripModel
@@ -63,10 +62,3 @@ def read_model(
     if weather:
         dimensions.append(lambda: Lookup.of(read_weather(spark, data_dir, weather)))
     return TripModel(read_table(spark, data_dir, TRIPS), *run_together(spark, dimensions))
-
-
-def read_enriched_trips(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = (), years: Years = None, weather: Sequence[str] = ()
-) -> DataFrame:
-    """Trips with both stations, the given typed columns and weather measures, as an analyst sees them."""
-    return read_model(spark, data_dir, weather=weather).for_report(ANALYST, columns, years)

@@ -55,7 +55,7 @@ def sample_enriched_trips(
 ) -> DataFrame:
     """A uniform random sample of trips with their stations and weather, for a first look at the whole model."""
     model = read_model(spark, data_dir, weather=TRIP_WEATHER)
-    return model.sampled(size, seed).for_report(role).drop(*GEOMETRY_COLUMNS)
+    return model.sampled(size, seed).enriched(role).drop(*GEOMETRY_COLUMNS)
 
 
 def materialize_typed_trips(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:

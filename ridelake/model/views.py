@@ -47,28 +47,32 @@ class TripModel:
         )
         return cls(tables.read(trips), stations, weather)
 
-    def views(self, role: str | None) -> dict[str, DataFrame]:
-        """The views that the dimensions allow, from narrow to wide, as `role` sees them.
+    def typed(self, role: str | None, columns: Sequence[str] = TYPED_COLUMNS, years: Years = None) -> DataFrame:
+        """`tripid` and the given typed columns, as `role` sees them.
 
-        Only the narrowest says who the rider was.
+        With `years`, trips that start in other years may be missing: most of them are never parsed.
         """
-        return self._stack(self._typed(TYPED_COLUMNS), role)
+        if "v" not in self.trips.columns:
+            return masked_for(self.trips.select("tripid", *columns), role)
+        documents = possibly_in_years(self.trips.select("tripid", "v"), years)
+        return masked_for(type_trips(spread_over_cores(documents, "tripid"), columns), role)
+
+    def enriched(self, role: str | None, columns: Sequence[str] = TYPED_COLUMNS, years: Years = None) -> DataFrame:
+        """Like `typed`, with the station ids and all dimensions of this model, but without neighborhood shapes."""
+        wanted = [name for name in TYPED_COLUMNS if name in (*ROUTE, *columns)]
+        without_shapes = replace(self, stations=self.stations and self.stations.drop("nhood_geo"))
+        *_, widest = without_shapes._views_over(self.typed(role, wanted, years)).values()
+        return widest
+
+    def views(self, role: str | None) -> dict[str, DataFrame]:
+        """The views that the dimensions allow, from narrow to wide. Only the narrowest says who the rider was."""
+        return self._views_over(self.typed(role))
 
     def expose(self, role: str | None) -> None:
         """Offer the views to SQL users by name. Call it again to switch the session to another role."""
         for name, view in self.views(role).items():
             expose(view, name)
 
-    def for_report(self, role: str | None, columns: Sequence[str] = TYPED_COLUMNS, years: Years = None) -> DataFrame:
-        """The widest view, without shapes and with only the given typed columns beside the station ids.
-
-        With `years`, trips that start in other years may be missing: most of them are never parsed.
-        """
-        wanted = [name for name in TYPED_COLUMNS if name in (*ROUTE, *columns)]
-        without_shapes = replace(self, stations=self.stations and self.stations.drop("nhood_geo"))
-        *_, widest = without_shapes._stack(self._typed(wanted, years), role).values()
-        return widest
-
     def sampled(self, size: int, seed: int = 0) -> TripModel:
         """The model over a uniform sample of exactly `size` trips. No other document is parsed."""
         return replace(self, trips=sample_rows(self.trips, size, "tripid", seed))
@@ -81,14 +85,8 @@ class TripModel:
             return self
         return replace(self, trips=possibly_at_stations(self.trips, {row.station_id for row in rows}))
 
-    def _typed(self, columns: Sequence[str], years: Years = None) -> DataFrame:
-        if "v" not in self.trips.columns:
-            return self.trips.select("tripid", *columns)
-        documents = possibly_in_years(self.trips.select("tripid", "v"), years)
-        return type_trips(spread_over_cores(documents, "tripid"), columns)
-
-    def _stack(self, typed: DataFrame, role: str | None) -> dict[str, DataFrame]:
-        views = {TYPED_TRIPS: masked_for(typed, role)}
+    def _views_over(self, typed: DataFrame) -> dict[str, DataFrame]:
+        views = {TYPED_TRIPS: typed}
         if self.stations is not None:
             views[TRIPS_WITH_STATIONS] = with_stations(views[TYPED_TRIPS].drop("riderid", "rider_name"), self.stations)
             if self.weather is not None:

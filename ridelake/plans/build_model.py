@@ -10,6 +10,7 @@ from ridelake.ingest.feeds import read_feed_files
 from ridelake.ingest.trip_files import append_new_files
 from ridelake.maintenance.environments import build_dimensions
 from ridelake.model.masking import ANALYST
+from ridelake.model.trips import ROUTE
 from ridelake.model.views import TripModel
 from ridelake.model.weather import WEATHER_HISTORY
 from ridelake.reports.routes import named_routes
@@ -42,4 +43,4 @@ def build_model(
         run_together(spark, [lambda: append_new_files(tables, stage), lambda: build_dimensions(tables, feeds, weather)])
     model = TripModel.stored_in(target.snapshot())
     model.expose(role)
-    return named_routes(model.for_report(role, ["starttime", "duration"], year), year)
+    return named_routes(model.typed(role, ["starttime", "duration", *ROUTE], year), model.stations, year)

@@ -1,4 +1,4 @@
-"""Dashboard tiles that break trips down by borough, over the view with stations."""
+"""Dashboard tiles that break trips down by borough."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import Years, in_years
-from ridelake.reports.volumes import busiest_first, count_trips, trips_per_hour, trips_per_weekday
-
-# The label of places in no neighborhood, unknown stations included.
-OUTSIDE = "Not in NY"
+from ridelake.model.enrichment import OUTSIDE, with_stations
+from ridelake.operators.lookup import Lookup
+from ridelake.reports.routes import route_totals
+from ridelake.reports.volumes import busiest_first, trips_per_hour, trips_per_weekday
 
 
 def borough_of(end: str, outside: str = OUTSIDE) -> Column:
@@ -17,18 +17,24 @@ def borough_of(end: str, outside: str = OUTSIDE) -> Column:
     return F.coalesce(f"{end}_borough", F.lit(outside)).alias("borough")
 
 
-def stations_by_borough(enriched: DataFrame, end: str, years: Years, outside: str = OUTSIDE) -> DataFrame:
+def stations_by_borough(
+    trips: DataFrame, stations: Lookup, end: str, years: Years, outside: str = OUTSIDE
+) -> DataFrame:
     """Trips per station name and borough at the 'start' or the 'end', busiest first."""
-    station = f"{end}_station"
-    counts = count_trips(enriched.where(in_years("starttime", years)), station, borough_of(end, outside))
+    routes, station = route_totals(trips.where(in_years("starttime", years)), stations), f"{end}_station"
+    counts = routes.groupBy(station, borough_of(end, outside)).agg(F.sum("num_trips").alias("num_trips"))
     return busiest_first(counts, station, "borough")
 
 
-def weekdays_by_borough(enriched: DataFrame, years: Years, outside: str = OUTSIDE) -> DataFrame:
+def weekdays_by_borough(trips: DataFrame, stations: Lookup, years: Years, outside: str = OUTSIDE) -> DataFrame:
     """Trips per day of the week and start borough."""
-    return trips_per_weekday(enriched.where(in_years("starttime", years)), borough_of("start", outside))
+    return trips_per_weekday(_with_boroughs(trips, stations, years), borough_of("start", outside))
 
 
-def hours_by_borough(enriched: DataFrame, years: Years, outside: str = OUTSIDE) -> DataFrame:
+def hours_by_borough(trips: DataFrame, stations: Lookup, years: Years, outside: str = OUTSIDE) -> DataFrame:
     """Trips per hour of the day and start borough."""
-    return trips_per_hour(enriched.where(in_years("starttime", years)), borough_of("start", outside))
+    return trips_per_hour(_with_boroughs(trips, stations, years), borough_of("start", outside))
+
+
+def _with_boroughs(trips: DataFrame, stations: Lookup, years: Years) -> DataFrame:
+    return with_stations(trips.where(in_years("starttime", years)), stations.select("station_id", "borough_name"))

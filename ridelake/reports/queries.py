@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.times import Years, in_years
-from ridelake.model.inputs import read_enriched_trips, read_model, read_trips, read_weather
+from ridelake.model.inputs import read_model, read_stations, read_trips, read_weather
 from ridelake.model.masking import ANALYST
 from ridelake.model.trips import ROUTE, TRIPS
 from ridelake.reports import activity, boroughs, rollup, routes, volumes, weather
@@ -19,6 +19,8 @@ DASHBOARD_YEARS = (2020, 2021)
 
 _START = ("starttime",)
 _TIMED = ("starttime", "duration")
+_DATED_ROUTE = (*_START, *ROUTE)
+_TIMED_ROUTE = (*_TIMED, *ROUTE)
 
 
 def total_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,59 +60,63 @@ def trip_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routes_by_id(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """A year's routes by station id, busiest first, with their mean duration."""
-    return routes.id_routes(read_trips(spark, data_dir, [*ROUTE, *_TIMED], year), year)
+    return routes.id_routes(read_trips(spark, data_dir, _TIMED_ROUTE, year), year)
 
 
 def popular_routes(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """A year's routes by station name, busiest first, with their mean duration and distance."""
-    return routes.named_routes(read_enriched_trips(spark, data_dir, _TIMED, year), year)
+    return routes.named_routes(read_trips(spark, data_dir, _TIMED_ROUTE, year), read_stations(spark, data_dir), year)
 
 
 def top_routes(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
     """The most popular named routes of every year."""
-    return routes.yearly_top_routes(read_enriched_trips(spark, data_dir, _TIMED), limit)
+    return routes.yearly_top_routes(read_trips(spark, data_dir, _TIMED_ROUTE), read_stations(spark, data_dir), limit)
 
 
 def station_hourly(spark: SparkSession, data_dir: str, *, station: str = "Lantern Quay & Tallow Row") -> DataFrame:
     """One station's departures hour by hour: how many, how long and how far."""
     model = read_model(spark, data_dir).around_station(station)
-    return routes.hours_at_station(model.for_report(ANALYST, _TIMED), station)
+    return routes.hours_at_station(model.typed(ANALYST, _TIMED_ROUTE), model.stations, station)
 
 
 def neighborhood_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between neighborhoods, with each flow's share and its imbalance against the way back."""
-    return routes.flows_between_neighborhoods(read_enriched_trips(spark, data_dir))
+    return routes.flows_between_neighborhoods(read_trips(spark, data_dir, ROUTE), read_stations(spark, data_dir))
 
 
 def total_trips_in_years(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """The number of rows of the view with stations and weather in the chosen years."""
-    enriched = read_enriched_trips(spark, data_dir, _START, years, weather=["temp_avg_f"])
+    enriched = read_model(spark, data_dir, weather=["temp_avg_f"]).enriched(ANALYST, _START, years)
     return volumes.count_trips(enriched.where(in_years("starttime", years)))
 
 
 def start_station_boroughs(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """Trips per named start station and borough in the chosen years."""
-    return boroughs.stations_by_borough(read_enriched_trips(spark, data_dir, _START, years), "start", years)
+    trips = read_trips(spark, data_dir, _DATED_ROUTE, years)
+    return boroughs.stations_by_borough(trips, read_stations(spark, data_dir), "start", years)
 
 
 def end_station_boroughs(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """Trips per named end station and borough in the chosen years."""
-    return boroughs.stations_by_borough(read_enriched_trips(spark, data_dir, _START, years), "end", years)
+    trips = read_trips(spark, data_dir, _DATED_ROUTE, years)
+    return boroughs.stations_by_borough(trips, read_stations(spark, data_dir), "end", years)
 
 
 def weekday_by_borough(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """Trips by day of the week and start borough in the chosen years."""
-    return boroughs.weekdays_by_borough(read_enriched_trips(spark, data_dir, _START, years), years)
+    trips = read_trips(spark, data_dir, _DATED_ROUTE, years)
+    return boroughs.weekdays_by_borough(trips, read_stations(spark, data_dir), years)
 
 
 def hour_by_borough(spark: SparkSession, data_dir: str, *, years: Years = DASHBOARD_YEARS) -> DataFrame:
     """Trips by hour of the day and start borough in the chosen years."""
-    return boroughs.hours_by_borough(read_enriched_trips(spark, data_dir, _START, years), years)
+    trips = read_trips(spark, data_dir, _DATED_ROUTE, years)
+    return boroughs.hours_by_borough(trips, read_stations(spark, data_dir), years)
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Precompute and store totals for every combination of the dashboard's year, borough, weekday and hour."""
-    enriched = read_enriched_trips(spark, data_dir, [*_TIMED, "bikeid", "bike_type"])
+    enriched = read_model(spark, data_dir).enriched(ANALYST, [*_TIMED, "bikeid", "bike_type"])
     return TableStore(spark, store).replace(rollup.DASHBOARD_ROLLUP, rollup.filter_combinations(enriched))
 
 
@@ -122,7 +128,7 @@ def trips_vs_temperature(
     years: Years = DASHBOARD_YEARS,
 ) -> DataFrame:
     """Trip volume and temperature over time, each scaled by its maximum."""
-    enriched = read_enriched_trips(spark, data_dir, _START, years, weather=["temp_avg_c"])
+    enriched = read_model(spark, data_dir, weather=["temp_avg_c"]).enriched(ANALYST, _START, years)
     return weather.volume_and_temperature(enriched, grains, years)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import week_day
-from ridelake.reports.boroughs import OUTSIDE, borough_of
+from ridelake.model.enrichment import OUTSIDE
+from ridelake.reports.boroughs import borough_of
 from ridelake.session import checkpointed
 
 DASHBOARD_ROLLUP = "dashboard_rollup"

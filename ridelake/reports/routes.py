@@ -1,4 +1,7 @@
-"""Where people ride, for how long and how far."""
+"""Where people ride, for how long and how far.
+
+Trips are totalled per pair of station ids first, so names are joined and distances are worked out once per route.
+"""
 
 from __future__ import annotations
 
@@ -9,23 +12,18 @@ from ridelake.functions import ColumnOrName
 from ridelake.functions.geo import distance_m
 from ridelake.functions.numbers import cut, cut_mean, nearest_integer
 from ridelake.functions.times import Years, in_years, truncate_time
-from ridelake.model.enrichment import ORPHAN
+from ridelake.model.enrichment import ORPHAN, OUTSIDE, with_stations
 from ridelake.model.trips import ROUTE
+from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import top_per_group
-from ridelake.reports.boroughs import OUTSIDE
-from ridelake.reports.volumes import busiest_first, count_trips
+from ridelake.reports.volumes import busiest_first, trip_totals
 
 _NAMED_ROUTE = ("start_station", "end_station")
 
 
-def ride_measures(enriched: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """Trips, mean whole minutes and mean straight-line kilometres (cut to one decimal) per group."""
-    means = enriched.groupBy(*by).agg(
-        F.count("*").alias("num_trips"),
-        nearest_integer(F.avg("duration")).alias("avg_duration_mins"),
-        (F.avg(distance_m("start_geo", "end_geo")) / 1000).alias("avg_distance_kms"),
-    )
-    return means.withColumn("avg_distance_kms", cut("avg_distance_kms", 1))
+def route_totals(trips: DataFrame, stations: Lookup, *by: ColumnOrName) -> DataFrame:
+    """The `trip_totals` of each route, with its two stations. A station with several rows repeats its routes."""
+    return with_stations(trip_totals(trips, *ROUTE, *by), stations.drop("nhood_geo"))
 
 
 def id_routes(trips: DataFrame, years: Years) -> DataFrame:
@@ -38,40 +36,58 @@ def id_routes(trips: DataFrame, years: Years) -> DataFrame:
     return busiest_first(routes, *ROUTE)
 
 
-def named_routes(enriched: DataFrame, years: Years, limit: int | None = None) -> DataFrame:
+def named_routes(trips: DataFrame, stations: Lookup, years: Years, limit: int | None = None) -> DataFrame:
     """Ride measures per pair of station names, busiest first. Unknown stations form groups with a null name."""
-    routes = busiest_first(ride_measures(enriched.where(in_years("starttime", years)), *_NAMED_ROUTE), *_NAMED_ROUTE)
+    totals = route_totals(trips.where(in_years("starttime", years)), stations)
+    routes = busiest_first(_ride_measures(totals, *_NAMED_ROUTE), *_NAMED_ROUTE)
     return routes if limit is None else routes.limit(limit)
 
 
-def yearly_top_routes(enriched: DataFrame, limit: int) -> DataFrame:
+def yearly_top_routes(trips: DataFrame, stations: Lookup, limit: int) -> DataFrame:
     """The busiest named routes of every year, ranked without ties."""
-    dated = enriched.where("starttime IS NOT NULL")
-    routes = ride_measures(dated, F.year("starttime").alias("start_year"), *_NAMED_ROUTE)
+    totals = route_totals(trips.where("starttime IS NOT NULL"), stations, F.year("starttime").alias("start_year"))
+    routes = _ride_measures(totals, "start_year", *_NAMED_ROUTE)
     order = [F.desc("num_trips"), *map(F.asc_nulls_last, _NAMED_ROUTE)]
     ranked = top_per_group(routes, ["start_year"], order, limit, "route_rank")
     return ranked.select("start_year", "route_rank", *routes.columns[1:])
 
 
-def hours_at_station(enriched: DataFrame, station: str) -> DataFrame:
+def hours_at_station(trips: DataFrame, stations: Lookup, station: str) -> DataFrame:
     """Ride measures per calendar hour for the departures from one named station, busiest first."""
-    departures = enriched.where(F.col("start_station") == station)
-    return busiest_first(ride_measures(departures, truncate_time("hour", "starttime").alias("hour")), "hour")
+    named = stations.where(F.col("station_name") == station).renamed({"station_id": "start_station_id"})
+    departures = named.join_to(trips, ["start_station_id"], "left_semi", spread_by=["starttime"])
+    totals = route_totals(departures, stations, truncate_time("hour", "starttime").alias("hour"))
+    return busiest_first(_ride_measures(totals.where(F.col("start_station") == station), "hour"), "hour")
 
 
-def flows_between_neighborhoods(enriched: DataFrame, outside: str = OUTSIDE) -> DataFrame:
+def flows_between_neighborhoods(trips: DataFrame, stations: Lookup, outside: str = OUTSIDE) -> DataFrame:
     """The origin-destination matrix, with each flow's share of its origin and its surplus over the way back."""
-    flows = count_trips(
-        enriched.where(f"NOT ({ORPHAN})"),
-        F.coalesce("start_nhood", F.lit(outside)).alias("origin"),
-        F.coalesce("end_nhood", F.lit(outside)).alias("destination"),
+    origin, destination = (F.coalesce(name, F.lit(outside)) for name in ("start_nhood", "end_nhood"))
+    flow = F.col("num_trips")
+    flows = (
+        route_totals(trips, stations)
+        .where(f"NOT ({ORPHAN})")
+        .groupBy(origin.alias("origin"), destination.alias("destination"))
+        .agg(F.sum(flow).alias("num_trips"))
     )
-    trips = F.col("num_trips")
     pair = Window.partitionBy(F.least("origin", "destination"), F.greatest("origin", "destination"))
-    way_back = F.sum(trips).over(pair) - trips
+    way_back = F.sum(flow).over(pair) - flow
     return flows.withColumns(
         {
-            "origin_share": trips / F.sum(trips).over(Window.partitionBy("origin")),
-            "net_trips": F.when(F.expr("origin = destination"), 0).otherwise(trips - way_back),
+            "origin_share": flow / F.sum(flow).over(Window.partitionBy("origin")),
+            "net_trips": F.when(F.expr("origin = destination"), 0).otherwise(flow - way_back),
         }
     )
+
+
+def _ride_measures(totals: DataFrame, *by: str) -> DataFrame:
+    """Trips, mean whole minutes and mean straight-line kilometres (cut to one decimal) per group of routes."""
+    routes = totals.withColumn("kilometres", distance_m("start_geo", "end_geo") / 1000)
+    means = routes.groupBy(*by).agg(
+        F.expr("sum(num_trips) AS num_trips"),
+        F.expr("try_divide(sum(minutes), sum(timed_trips)) AS avg_duration_mins"),
+        F.expr("sum(kilometres * num_trips) / sum(num_trips) FILTER (WHERE kilometres >= 0) AS avg_distance_kms"),
+    )
+    return means.withColumns(
+        {"avg_duration_mins": nearest_integer("avg_duration_mins"), "avg_distance_kms": cut("avg_distance_kms", 1)}
+    )

@@ -14,6 +14,14 @@ def count_trips(trips: DataFrame, *by: ColumnOrName) -> DataFrame:
     return trips.groupBy(*by).agg(F.count("*").alias("num_trips"))
 
 
+def trip_totals(trips: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """Like `count_trips`. If the trips have durations, also their sum `minutes` and their number `timed_trips`."""
+    totals = [F.count("*").alias("num_trips")]
+    if "duration" in trips.columns:
+        totals += [F.sum("duration").alias("minutes"), F.count("duration").alias("timed_trips")]
+    return trips.groupBy(*by).agg(*totals)
+
+
 def busiest_first(counts: DataFrame, *tie_breakers: str) -> DataFrame:
     """Sort by falling `num_trips`, then by the given columns with nulls last, so that the order is repeatable."""
     return counts.orderBy(F.desc("num_trips"), *map(F.asc_nulls_last, tie_breakers))

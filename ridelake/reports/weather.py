@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.numbers import denoise
 from ridelake.functions.times import Years, in_years, truncate_time
+from ridelake.reports.volumes import trip_totals
 
 
 def volume_and_temperature(enriched: DataFrame, grains: Sequence[str], years: Years) -> DataFrame:
@@ -39,11 +40,8 @@ def scaled_by_maximum(periods: DataFrame, columns: Sequence[str], within: str) -
 
 
 def days_with_trips(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add each day's `num_trips` to the daily weather, and `minutes` and `timed_trips` if trips have durations."""
-    totals = [F.count("*").alias("num_trips")]
-    if "duration" in trips.columns:
-        totals += [F.sum("duration").alias("minutes"), F.count("duration").alias("timed_trips")]
-    days = trips.groupBy(F.to_date("starttime").alias("observation_date")).agg(*totals)
+    """Add each day's `trip_totals` to the daily weather."""
+    days = trip_totals(trips, F.to_date("starttime").alias("observation_date"))
     return weather.join(days, "observation_date", "left").fillna(0, ["num_trips"])
 
 

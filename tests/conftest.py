@@ -35,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Sample tables that are large enough to judge estimates and models."""
+    """Sample tables that are large enough to test estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

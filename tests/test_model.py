@@ -180,7 +180,7 @@ def test_stored_typed_trips_are_clustered_by_start_and_serve_reports(spark, odd_
     starts = sorted(pq.read_table(file)["starttime"].drop_null().to_pylist() for file in files)
     assert len(files) > 1 and all(earlier[-1] <= later[0] for earlier, later in pairwise(starts))
 
-    report = id_routes(TripModel.stored_in(store.snapshot(), TYPED_TRIPS).for_report("ANALYST"), 2020)
+    report = id_routes(TripModel.stored_in(store.snapshot(), TYPED_TRIPS).typed("ANALYST"), 2020)
     assert "GreaterThanOrEqual(starttime,2020-01-01T00:00)" in plan_of(report) and "from_json" not in plan_of(report)
     assert rows_of(report) == rows_of(id_routes(typed, 2020))
 

@@ -7,20 +7,24 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.model.enrichment import with_stations
 from ridelake.operators.lookup import Lookup
 from ridelake.reports import activity, boroughs, queries, routes, volumes, weather
 from tests.support import at, plan_of, rows_of, table, values_of
 
 
 @pytest.fixture(scope="module")
-def enriched(spark):
-    stations = table(
+def stations(spark):
+    rows = table(
         spark,
         "station_id bigint, station_name string, borough_name string, station_geo struct<lon: double, lat: double>",
         [(1, "a", "North", (0, 0)), (2, "B", None, (0, 0.01)), (3, "a", "North", None)],
     )
-    trips = table(
+    return Lookup.of(rows)
+
+
+@pytest.fixture(scope="module")
+def trips(spark):
+    return table(
         spark,
         "starttime timestamp_ntz, duration bigint, start_station_id bigint, end_station_id bigint, temp_avg_c double",
         [
@@ -33,33 +37,32 @@ def enriched(spark):
             (None, 9, 1, 2, None),
         ],
     )
-    return with_stations(trips, Lookup.of(stations))
 
 
-def test_routes_come_busiest_first_with_ties_by_code_point_and_nulls_last(enriched):
+def test_routes_come_busiest_first_with_ties_by_code_point_and_nulls_last(trips, stations):
     expected = [("a", "B", 2, 3, 1.1), ("B", "B", 1, -3, 0), ("a", "a", 1, 1, 0), (None, "a", 1, None, None)]
-    assert routes.named_routes(enriched, 2020).collect() == expected
-    assert routes.named_routes(enriched, 2020, limit=2).collect() == expected[:2]
-    assert rows_of(routes.yearly_top_routes(enriched, 2)) == [
+    assert routes.named_routes(trips, stations, 2020).collect() == expected
+    assert routes.named_routes(trips, stations, 2020, limit=2).collect() == expected[:2]
+    assert rows_of(routes.yearly_top_routes(trips, stations, 2)) == [
         (2020, 1, *expected[0]),
         (2020, 2, *expected[1]),
         (2021, 1, "a", "B", 1, 9, 1.1),
     ]
 
 
-def test_timelines_end_with_the_unknown_start(enriched):
-    assert volumes.start_years(enriched).collect() == [(2020,), (2021,), (None,)]
-    assert volumes.trips_per_day(enriched).collect()[-2:] == [(at("2021-01-01"), 1), (None, 1)]
-    assert volumes.trips_per_station(enriched, "end").collect() == [(2, 5), (1, 2)]
+def test_timelines_end_with_the_unknown_start(trips):
+    assert volumes.start_years(trips).collect() == [(2020,), (2021,), (None,)]
+    assert volumes.trips_per_day(trips).collect()[-2:] == [(at("2021-01-01"), 1), (None, 1)]
+    assert volumes.trips_per_station(trips, "end").collect() == [(2, 5), (1, 2)]
 
 
-@pytest.mark.parametrize(("years", "trips"), [(2021, 1), ([2020, 2021], 4), (None, 5)])
-def test_tiles_take_one_year_several_or_all(enriched, years, trips):
-    assert boroughs.stations_by_borough(enriched, "end", years, outside="Away").first() == ("B", "Away", trips)
+@pytest.mark.parametrize(("years", "count"), [(2021, 1), ([2020, 2021], 4), (None, 5)])
+def test_tiles_take_one_year_several_or_all(trips, stations, years, count):
+    assert boroughs.stations_by_borough(trips, stations, "end", years, outside="Away").first() == ("B", "Away", count)
 
 
-def test_volume_and_temperature_are_scaled_per_grain(enriched):
-    assert rows_of(weather.volume_and_temperature(enriched, ["quarter", "hour"], 2020)) == [
+def test_volume_and_temperature_are_scaled_per_grain(trips):
+    assert rows_of(weather.volume_and_temperature(trips, ["quarter", "hour"], 2020)) == [
         ("hour", at("2020-01-01 08:00"), 1, -0.25),
         ("hour", at("2020-07-01 09:00"), 0.5, 1),
         ("hour", at("2020-07-01 10:00"), 0.5, 1),
@@ -67,7 +70,7 @@ def test_volume_and_temperature_are_scaled_per_grain(enriched):
         ("quarter", at("2020-01-01"), 2 / 3, -0.25),
         ("quarter", at("2020-07-01"), 1, 1),
     ]
-    assert rows_of(weather.volume_and_temperature(enriched, ["week"], 2021)) == [("week", at("2020-12-28"), 1, None)]
+    assert rows_of(weather.volume_and_temperature(trips, ["week"], 2021)) == [("week", at("2020-12-28"), 1, None)]
 
 
 def test_the_cap_on_recent_statements_comes_before_the_tag(spark):
