@@ -28,10 +28,14 @@ def rider_sketches(flat: DataFrame) -> DataFrame:
 
 
 def distinct_riders(sketches: DataFrame) -> DataFrame:
-    """Estimate riders per station and month and for all their totals, from the sketches alone. Null means all."""
-    return sketches.cube("start_station_id", "month").agg(
-        F.sum("num_trips").alias("num_trips"), F.hll_sketch_estimate(F.hll_union_agg("riders")).alias("approx_riders")
+    """Estimate riders per station and month and for all their totals, from the sketches alone. Null means all.
+
+    A sketch's estimate can depend on the order in which it was filled. Merging it with itself makes it forget that.
+    """
+    totals = sketches.cube("start_station_id", "month").agg(
+        F.sum("num_trips").alias("num_trips"), F.hll_union_agg("riders").alias("riders")
     )
+    return totals.withColumn("approx_riders", F.hll_sketch_estimate(F.hll_union("riders", "riders"))).drop("riders")
 
 
 def duration_quantiles(flat: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

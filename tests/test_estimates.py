@@ -31,6 +31,14 @@ def test_distinct_riders_are_within_five_percent_in_every_total(many_trips):
     assert estimated == [(*row[:3], pytest.approx(row[3], rel=0.05)) for row in exact]
 
 
+def test_repeated_and_reordered_trips_change_no_estimate_of_riders(many_trips):
+    def riders(trips):
+        return rows_of(estimates.distinct_riders(estimates.rider_sketches(trips)).drop("num_trips"))
+
+    trips = many_trips.where("seconds = 7")
+    assert riders(trips.coalesce(1)) == riders(trips.union(trips).repartition(5).sortWithinPartitions("riderid"))
+
+
 def test_distinct_riders_of_the_sample_tables(spark, odd_dir):
     exact = """
         SELECT start_station_id, date_trunc('month', starttime)::DATE AS month, count(*), count(DISTINCT riderid)

@@ -38,7 +38,7 @@ def test_each_file_is_loaded_once_under_growing_ids(spark, tmp_path, stage, stor
     assert load_new_files(stage, store, "json/") == LoadReport(4, files=1, loaded_rows=1)
 
     tripids, loads, texts = zip(*rows_of(store.read(TRIPS), "tripid", "load_no", "v"))
-    assert (len(set(tripids)), loads, set(texts)) == (4, (1, 2, 2, 3), {TRIP}) and tripids[0] > 0
+    assert (len(set(tripids)), loads, set(texts)) == (4, (1, 2, 2, 4), {TRIP}) and tripids[0] > 0
     assert rows_of(store.read(REJECTED_LINES), "file_path", "v") == [
         ("json/2020/01/a.json", TRIP[:-1]),
         ("json/2021/01/b.json.gz", "[]"),
@@ -66,9 +66,11 @@ def test_many_files_are_loaded_in_several_passes_of_one_load(stage, store):
     assert len(set(values_of(store.read(TRIPS), "tripid"))) == 4
 
 
-def test_loading_nothing_makes_an_empty_table(stage, store):
+def test_a_load_without_files_makes_the_table_and_takes_its_number(stage, store):
     assert load_new_files(stage, store, "missing/") == LoadReport(0)
     assert store.read(TRIPS).isEmpty()
+    load_new_files(stage, store, "other/")
+    assert values_of(store.read(TRIPS), "load_no") == [2]
 
 
 def test_a_preview_passes_over_broken_lines(stage):
