@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,8 +15,9 @@ from ridelake.session import checkpointed, with_totals
 BROADCAST_LIMIT_SETTING = "spark.ridelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
-# A lookup that is too large to broadcast is copied up to this often, within this many bytes in all.
-_MAX_COPIES = 64
+# A key with this share of the rows should get the same share of the cores. Each needs its own copy of the lookup,
+# and all copies together stay within a budget.
+_HOT_KEY_SHARE = 1 / 3
 _COPY_BUDGET_BYTES = 32 * 1024**3
 
 _ROW_OVERHEAD_BYTES = 16
@@ -109,7 +111,7 @@ class Lookup:
         else:
             _distrust_union_partitioning(facts.sparkSession)
             if spread_by:
-                copies = max(1, min(_MAX_COPIES, _COPY_BUDGET_BYTES // max(1, self.size_bytes)))
+                copies = self._copies_for_hot_keys()
                 facts = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(copies)))
                 rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
                 keys.append("_salt")
@@ -119,6 +121,10 @@ class Lookup:
         joined = facts.join(rows.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
         return joined.drop("_salt", *renamed.values())
 
+    def _copies_for_hot_keys(self) -> int:
+        wanted = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism * _HOT_KEY_SHARE)
+        return max(1, min(wanted, _COPY_BUDGET_BYTES // max(1, self.size_bytes)))
+
 
 def _distrust_union_partitioning(spark: SparkSession) -> None:
     """Make the session shuffle after a union, as Spark did before 4.1.
