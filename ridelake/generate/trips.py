@@ -83,7 +83,10 @@ def _numbered(riders: DataFrame) -> Lookup:
 
 
 def _complete_ranges(weights: DataFrame) -> RangeIndex:
-    """Refuse weights under which some draws would match no bucket and silently go missing."""
+    """Refuse weights under which some draws would match no bucket and silently go missing.
+
+    Only the names of the tables and the weekdays are collected.
+    """
     ranges = probability_ranges(weights)
     present = {tuple(row) for row in ranges.lookup.rows.select("weight_table", "dow").distinct().collect()}
     if missing := set(TRIP_TABLES) - {table for table, _ in present}:

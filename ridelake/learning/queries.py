@@ -12,6 +12,7 @@ from ridelake.learning import casual_riders, demand_factors, durations, forecast
 from ridelake.model.inputs import read_elements, read_flat_trips, read_trips, read_weather
 from ridelake.model.stations import stations_in_regions
 from ridelake.model.trips import ROUTE
+from ridelake.operators.rows import spread_over_cores
 from ridelake.sources.store import TableStore
 
 
@@ -26,7 +27,7 @@ def trip_duration_model(
 ) -> DataFrame:
     """Train and save a model of ride time, and predict the later rides with it."""
     model = TableStore(spark, store)
-    rides = durations.plausible_rides(read_flat_trips(spark, data_dir))
+    rides = durations.plausible_rides(spread_over_cores(read_flat_trips(spark, data_dir), "starttime"))
     earlier = F.col("starttime") < wall_clock(train_before)
     durations.train(rides.where(earlier), stations_in_regions(read_elements(spark, data_dir)), model)
     predicted = durations.predict(rides.where(~earlier), model.snapshot())
@@ -38,7 +39,7 @@ def casual_rider_model(
 ) -> DataFrame:
     """Train and save a model of casual riding, and score the later rides and those without a membership."""
     model = TableStore(spark, store)
-    dated = read_flat_trips(spark, data_dir).where("starttime IS NOT NULL")
+    dated = spread_over_cores(read_flat_trips(spark, data_dir), "starttime").where("starttime IS NOT NULL")
     rides = dated.withColumn("is_casual", casual_riders.is_casual())
     for_training = F.col("is_casual").isNotNull() & (F.col("starttime") < wall_clock(train_before))
     casual_riders.train(rides.where(for_training), model)

@@ -19,7 +19,7 @@ from ridelake.sources.tables import read_table
 
 def read_documents(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """The trip documents, ready to be parsed on all cores. With `years`, those of other years may be missing."""
-    return spread_over_cores(possibly_in_years(read_table(spark, data_dir, TRIPS), years), "tripid")
+    return possibly_in_years(spread_over_cores(read_table(spark, data_dir, TRIPS), "tripid"), years)
 
 
 def read_trips(

@@ -54,8 +54,8 @@ class TripModel:
         """
         if "v" not in self.trips.columns:
             return masked_for(self.trips.select("tripid", *columns), role)
-        documents = possibly_in_years(self.trips.select("tripid", "v"), years)
-        return masked_for(type_trips(spread_over_cores(documents, "tripid"), columns), role)
+        documents = spread_over_cores(self.trips.select("tripid", "v"), "tripid")
+        return masked_for(type_trips(possibly_in_years(documents, years), columns), role)
 
     def enriched(self, role: str | None, columns: Sequence[str] = TYPED_COLUMNS, years: Years = None) -> DataFrame:
         """Like `typed`, with the station ids and all dimensions of this model, but without neighborhood shapes."""

@@ -22,10 +22,15 @@ def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
-def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
-    """Split a scan that would leave most cores idle, before costly per-row work. Larger scans are not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() < cores else df
+def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Split a scan that would leave most cores idle, before costly per-row work. Larger scans are not shuffled.
+
+    A row group cannot be split, so where a few files make up all splits, those that really have rows are counted.
+    """
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores / 2 <= splits <= 2 * cores and 0 < len(scan.inputFiles()) < cores / 2:
+        splits = len(scan.select(F.spark_partition_id()).distinct().collect())
+    return scan.repartition(cores, key) if splits < cores / 2 else scan
 
 
 def in_range_of(df: DataFrame, column: str) -> Column:

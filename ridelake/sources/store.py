@@ -77,7 +77,7 @@ class Snapshot:
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(self._resolve, files))
 
     def _files_holding(self, table: str, keys: DataFrame, within: Column | None) -> list[str]:
-        """Scan the key columns for the files that matter. A small table is not worth the scan."""
+        """Scan the key columns, and collect the names of the files that matter. A small table is not worth it."""
         sizes = self._entry(table)["files"]
         small = int(self._root.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
         if len(sizes) <= 1 or sum(sizes.values()) <= small:

@@ -1,4 +1,4 @@
-"""Column functions, on the values where Spark's own would give another answer."""
+"""Column functions, on the values where Spark's own would give another answer. The broken JSON is made up."""
 
 from __future__ import annotations
 

@@ -74,7 +74,8 @@ def test_a_load_without_files_makes_the_table_and_takes_its_number(stage, store)
 
 
 def test_a_preview_passes_over_broken_lines(stage):
-    assert rows_of(trip_files.staged_documents(stage, "json/2020/")) == [("json/2020/01/a.json", TRIP)] * 2
+    assert rows_of(trip_files.preview_documents(stage, "json/2020/")) == [("json/2020/01/a.json", TRIP)] * 2
+    assert values_of(trip_files.preview_documents(stage, limit=3), "v") == [TRIP] * 3
 
 
 def rider_line(riderid="1", dob="1974-11-06", name="Ada"):

@@ -8,6 +8,8 @@ from collections import defaultdict
 from itertools import accumulate, pairwise, product
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +189,16 @@ def test_middle_values_are_exact(spark, steps):
     assert rows_of(middle_values(rows, ["g"], "value", block_width=3)) == in_order(expected)
 
 
+@pytest.mark.parametrize(("rows_per_group", "shuffled"), [(100_000, True), (100, False)])
+def test_a_scan_is_spread_only_if_few_of_its_splits_have_rows(spark, tmp_path, rows_per_group, shuffled):
+    if spark.sparkContext.defaultParallelism < 3:
+        pytest.skip("one task already keeps half of the cores busy")
+    pq.write_table(pa.table({"n": range(100_000)}), tmp_path / "one.parquet", row_group_size=rows_per_group)
+    with configured(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        spread = row_operators.spread_over_cores(spark.read.parquet(str(tmp_path)), "n")
+    assert ("Exchange" in plan_of(spread)) == shuffled
+
+
 def test_the_latest_row_of_a_key_keeps_its_nulls(spark):
     rows = table(spark, "key int, version int, value string", [(1, 1, "old"), (1, 2, None), (1, 2, None), (2, 1, "x")])
     assert rows_of(row_operators.latest_per_key(rows, ["key"], ["version"])) == [(1, 2, None), (2, 1, "x")]

@@ -1,4 +1,4 @@
-"""The continuous jobs, stopped and started again after every delivery."""
+"""The continuous jobs, stopped and started again after every delivery. Riders and broken lines are made up."""
 
 from __future__ import annotations
 
