@@ -1,11 +1,12 @@
-"""Where bikes pile up, where they are moved, and how many are needed. All work on flat trips."""
+"""Where bikes pile up, where they are moved, how much each is used and how many are needed. All work on flat trips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import elapsed_seconds, period_number
+from ridelake.functions.times import elapsed_seconds, period_number, whole_seconds
+from ridelake.ingest.polls import with_station_version
 from ridelake.model.trips import JOURNEY
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import columns_of_distinct_rows
@@ -32,6 +33,27 @@ def daily_balance(flat: DataFrame) -> DataFrame:
     )
 
 
+def dock_pressure(flat: DataFrame, versions: DataFrame) -> DataFrame:
+    """Compare each station's daily swing, from its lowest to its highest balance, with the docks it had that morning.
+
+    On a day when the swing exceeds them, no starting stock would have lasted without moving bikes.
+    """
+    days = daily_balance(flat).selectExpr(
+        "station_id", "cast(balance_day AS timestamp_ntz) AS midnight", "max_balance - min_balance AS swing"
+    )
+    docks = versions.select("station_id", "station_capacity", "valid_from", "valid_to")
+    return (
+        with_station_version(days, docks, "station_id", "midnight")
+        .groupBy("station_id")
+        .agg(
+            F.expr("count(*) AS active_days"),
+            F.expr("max(swing) AS largest_swing"),
+            F.expr("count_if(swing > station_capacity) AS days_over_capacity"),
+            F.expr("max(try_divide(swing, station_capacity)) AS peak_share_of_docks"),
+        )
+    )
+
+
 def daily_peaks(flat: DataFrame) -> DataFrame:
     """The most rides under way at once on each day, and when that first happened. Repeated rows count once.
 
@@ -78,3 +100,19 @@ def relocations(flat: DataFrame) -> DataFrame:
         F.count_distinct("bikeid").alias("num_bikes"),
         (F.avg(elapsed_seconds("previous.endtime", "starttime")) / 3600).alias("avg_idle_hours"),
     )
+
+
+def utilization(flat: DataFrame) -> DataFrame:
+    """Per bike, its distinct rides, the hours and days it was ridden, and its longest wait between two rides."""
+    first_of_its_day = "NOT date(starttime) <=> date(previous.starttime)"
+    waited = F.when(F.expr("starttime >= previous.endtime"), whole_seconds("previous.endtime", "starttime"))
+    return (
+        consecutive_rides(flat)
+        .groupBy("bikeid")
+        .agg(
+            F.count("*").alias("num_rides"),
+            F.count_if(F.expr(first_of_its_day)).alias("active_days"),
+            (F.sum(whole_seconds("starttime", "endtime")) / 3600).alias("ride_hours"),
+            (F.max(waited) / 3600).alias("longest_idle_hours"),
+        )
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.analytics import estimates, fleet, network, places, riders, seasons
-from ridelake.model.inputs import read_elements, read_flat_trips, read_trips
+from ridelake.ingest.polls import station_versions
+from ridelake.model.inputs import read_elements, read_flat_trips, read_polls, read_trips
 from ridelake.model.stations import stations_in_regions
 from ridelake.model.trips import ROUTE
 from ridelake.sources.store import TableStore
@@ -16,6 +17,16 @@ def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.daily_balance(read_flat_trips(spark, data_dir))
 
 
+def station_dock_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each station's daily swing comes to the docks it had at the time, to see which need more."""
+    return fleet.dock_pressure(read_flat_trips(spark, data_dir), station_versions(read_polls(spark, data_dir)))
+
+
+def bike_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each bike is ridden and how long it stands, to schedule service and spot stranded bikes."""
+    return fleet.utilization(read_flat_trips(spark, data_dir))
+
+
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes were moved between rides, and how long they stood idle."""
     return fleet.relocations(read_flat_trips(spark, data_dir))

@@ -85,13 +85,13 @@ def station_versions(polls: DataFrame) -> DataFrame:
     )
 
 
-def with_station_version(trips: DataFrame, versions: DataFrame) -> DataFrame:
-    """As-of join: add the version of the start station that was in force when each trip began, or nulls."""
-    shown = versions.withColumnRenamed("station_id", "start_station_id")
-    index = RangeIndex.of(shown, period_number("microsecond", "valid_from"), period_number("microsecond", "valid_to"))
-    start = period_number("microsecond", "starttime")
-    joined = index.join_to(trips, start, ["start_station_id"], "left", spread_by=["tripid"])
-    return joined.drop("valid_from", "valid_to")
+def with_station_version(
+    rows: DataFrame, versions: DataFrame, station: str = "start_station_id", time: str = "starttime"
+) -> DataFrame:
+    """As-of join: add the version of each row's `station` that was in force at its `time`, or nulls."""
+    valid_from, valid_to, moment = (period_number("microsecond", name) for name in ("valid_from", "valid_to", time))
+    index = RangeIndex.of(versions.withColumnRenamed("station_id", station), valid_from, valid_to)
+    return index.join_to(rows, moment, [station], "left", spread_by=rows.columns).drop("valid_from", "valid_to")
 
 
 def _page_entries(polls: DataFrame) -> DataFrame:
