@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -52,13 +55,17 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str, draft: Location) -> None:
-        """Create a small file by way of `draft`, so that readers see all of it or nothing. Never overwrites."""
-        stream = self._system.create(draft._handle, False)
+    def create(self, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self._system.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, text: str, draft: Location) -> None:
+        """Create a small file by way of `draft`, so that readers see all of it or nothing. Never overwrites."""
+        draft.create(text.encode())
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(self.path)
 
@@ -72,3 +79,13 @@ class Location:
             raise FileExistsError(self.path)
         self._system.mkdirs(self._handle)
         self._system.deleteOnExit(self._handle)
+
+    @contextmanager
+    def working_folder(self, label: str) -> Iterator[Location]:
+        """Make a folder with a new name inside this one, and remove it with its content when the block ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make_temporary_folder()
+        try:
+            yield folder
+        finally:
+            folder._system.delete(folder._handle, True)
