@@ -48,6 +48,11 @@ def pack_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column of these parts of `data`."""
+    return pack_bytes(data.take(ranges(starts, lengths)), offsets_of(lengths))
+
+
 def unpack_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a column of lists of numbers, without nulls."""
     column = _whole(column)
@@ -76,6 +81,29 @@ def row_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
     return (batch[part] for batch in batches for part in portions(unpack_bytes(batch["text"])[1], size))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew, so that adjacent rows with the same `key` are never parted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last_group = np.flatnonzero(run_starts(rows[key].to_numpy()))[-1]
+        held = [rows[last_group:]]
+        if last_group:
+            yield rows[:last_group]
+    yield from held
+
+
+def merged_ranges(owners: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the ranges of each owner that overlap or touch, and give the owners, begins and ends in order."""
+    order = np.lexsort((begins, owners))
+    owners, begins, ends = owners[order], begins[order], ends[order]
+    apart = owners * (np.int64(ends.max(initial=0)) + 1)
+    reach = np.maximum.accumulate(ends + apart)
+    starts = np.ones(len(owners), bool)
+    starts[1:] = (begins + apart)[1:] > reach[:-1]
+    return owners[starts], begins[starts], (reach - apart)[np.roll(starts, -1)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

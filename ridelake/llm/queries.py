@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.embedding_dedup import embedding_classes
+from ridelake.llm.jaccard_join import near_duplicate_classes
+from ridelake.llm.language_id import identify_languages, page_evidence
+from ridelake.llm.language_model import LanguageModel
+from ridelake.llm.line_dedup import remove_similar_lines
 from ridelake.llm.merge_dropout import encode_pieces
 from ridelake.llm.packing import pack_documents
+from ridelake.llm.quality import judge_quality
+from ridelake.llm.substring_dedup import remove_repeats
 from ridelake.llm.token_shards import read_documents, write_token_shards
 from ridelake.llm.tokenization import vocabulary_file
+from ridelake.llm.url_filter import SiteRule, judge_urls, mine_rules
 from ridelake.session import scratch_folder
 from ridelake.sources.tables import table_path
 
+SITE_RULES = (
+    SiteRule("allow", "org", "/"),
+    SiteRule("block", "example.org", "/es/"),
+    SiteRule("block", "example.org", "/en/1"),
+    SiteRule("allow", "com", "/fr/"),
+    SiteRule("block", "com", "/de/"),
+)
+
 
 def dropout_segmentations(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each document's SentencePiece ids with a tenth of the merges skipped, and whether they decode to its text."""
@@ -34,5 +50,59 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose words are at least 80% those of an earlier line."""
+    return remove_similar_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page. Rules are mined from the pages whose id is labelled poor or toxic."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    labels = _table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("page_id"))
+    labelled = pages.join(labels.agg(F.bool_or(F.expr("quality = 0 OR toxic = 1")).alias("bad")), "page_id")
+    return judge_urls(pages, mine_rules(labelled), SITE_RULES).drop("url")
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 200 bytes is cut out, and a digest of the rest."""
+    cut = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), length=200)
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, where linked documents share 90% of their three-word shingles."""
+    classes = near_duplicate_classes(_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the fixed rules and resembles its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by its text and source, and of each page, also by its markup and address."""
+    docs = _table(spark, data_dir, "documents")
+    model, results = LanguageModel.fit(docs), ("language", "confidence", "kept")
+    pages = page_evidence(_table(spark, data_dir, "pages")).select("page_id", "text", "host", "declared")
+    of_docs = identify_languages(docs.select("doc_id", "text", "source"), model, host="source")
+    of_pages = identify_languages(pages, model, host="host", declared="declared")
+    return of_docs.select("doc_id", *results).unionByName(of_pages.select("page_id", *results), allowMissingColumns=True)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class and links, where linked vectors have one label and a cosine of 0.93 or more."""
+    return embedding_classes(_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
