@@ -72,7 +72,7 @@ def _join(docs: DataFrame, width: int, threshold: float, block_texts: int = 1024
     shared = scratch_table(_shared_signatures(texts, width, scheme))
     sizes = shared.where(F.col("band") == _SIZE_BAND).select("node", F.col("needed").cast("long").alias("n_shingles"))
     nodes = rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc").alias("first_id"))
-    nodes = scratch_table(nodes.join(sizes, "node"))
+    nodes = scratch_table(nodes.join(sizes.where("n_shingles > 0"), "node"))
 
     members = scratch_table(_neighborhoods(shared.where(F.col("band") != _SIZE_BAND)).join(nodes, "node"))
     their_texts = Lookup.of_stored(members.select("node", F.col("first_id").alias("doc"))).join_to(
