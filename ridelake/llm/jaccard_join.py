@@ -26,13 +26,14 @@ from ridelake.operators.lookup import Lookup
 from ridelake.session import scratch_table
 
 _PORTION_BYTES = 4 * 1024**2
+_BLOCK_TEXTS = 1024
 _BLOCK_SHINGLES = 500_000
 # In this band a text reports the size of its set, which saves a second pass over the corpus.
 _SIZE_BAND = -1
 
 
 def near_duplicate_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_texts: int = 1024
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_texts: int = _BLOCK_TEXTS
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of `threshold` or more, ties included.
 
@@ -62,7 +63,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return rows.where("keeper IS NULL").union(keepers).select("row.*")
 
 
-def _join(docs: DataFrame, width: int, threshold: float, block_texts: int = 1024) -> tuple[DataFrame, DataFrame, Lookup]:
+def _join(
+    docs: DataFrame, width: int, threshold: float, block_texts: int = _BLOCK_TEXTS
+) -> tuple[DataFrame, DataFrame, Lookup]:
     """Each row's node, each node's set size, and the nodes that have links."""
     supply_executors(docs.sparkSession)
     scheme = PartEnum(threshold)

@@ -63,7 +63,7 @@ def identify_languages(
     declared: str | None = None,
     min_confidence: float = 0.6,
 ) -> DataFrame:
-    """Add the most probable `language`, its posterior as `confidence`, and `kept` where that is `min_confidence` or more.
+    """Add the likeliest `language`, its posterior as `confidence`, and `kept` from `min_confidence` on.
 
     `host` names a column with host names, or any other name of a text's origin, and `declared` one with language
     codes. Evidence that is missing or null is left out. A document does not count toward its own host's prior.
@@ -80,11 +80,13 @@ def identify_languages(
         }
     )
     rows = computed_once(rows, {"scores": model.log_likelihoods(docs.sparkSession, "row.text")})
-    rows = computed_once(rows, {"own": _softmax(F.col("scores")), "has_letter": F.regexp_like("row.text", F.lit(r"\p{L}"))})
+    has_letter = F.coalesce(F.regexp_like("row.text", F.lit(r"\p{L}")), F.lit(False))
+    rows = computed_once(rows, {"own": _softmax(F.col("scores")), "has_letter": has_letter})
     tallies = scratch_table(_added_up(rows.where("has_letter"), [*_LEVELS, "claim"], "own", model))
     overall, claim_likelihoods = _corpus_estimates(tallies, model)
 
-    favored = [F.when(F.col("suffix").isin(*_SUFFIXES.get(name, ())), _SUFFIX_ODDS).otherwise(1.0) for name in model.classes]
+    prevails = [F.col("suffix").isin(*_SUFFIXES.get(name, ())) for name in model.classes]
+    favored = [F.when(here, _SUFFIX_ODDS).otherwise(1.0) for here in prevails]
     prior = _normalized(F.array(*[share * odds for share, odds in zip(overall, favored)]))
     for level in _LEVELS:
         seen = _added_up(tallies.where(F.isnotnull(level)), [level], "tally", model)
@@ -95,7 +97,7 @@ def identify_languages(
     by_claim = F.get(F.lit(claim_likelihoods), F.coalesce("claim", F.lit(len(model.classes))).cast("int"))
     context = F.zip_with(prior, by_claim, lambda share, likelihood: F.log((share + _MIN_PRIOR) * likelihood))
     rows = computed_once(rows, {"posterior": _softmax(F.zip_with("scores", context, lambda a, b: a + b))})
-    has_letter, confidence = F.coalesce("has_letter", F.lit(False)), F.array_max("posterior")
+    has_letter, confidence = F.col("has_letter"), F.array_max("posterior")
     likeliest = F.element_at(F.lit(list(model.classes)), F.array_position("posterior", confidence).cast("int"))
     recognized = (likeliest != UNDETERMINED) | F.lit(not model.languages)
     return rows.select(

@@ -62,7 +62,7 @@ class LanguageModel:
         return (*self.languages, UNDETERMINED)
 
     def log_likelihoods(self, spark: SparkSession, text: Column | str) -> Column:
-        """An array with an entry for each of the `classes`, up to a constant. All are zero for a text without letters."""
+        """An entry for each of the `classes`, up to a constant. All are zero for a text without letters."""
         supply_executors(spark)
         log_odds = self.log_odds
 

@@ -75,7 +75,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
     firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     repeated = Lookup.of(firsts.where("copies > 1").drop("copies"))
     later = {"on": ["line"], "where": F.col("place") != F.col("first"), "spread_by": ["place"]}
-    copies, distinct = repeated.join_to(places, how="left_semi", **later), repeated.join_to(lines, how="left_anti", **later)
+    copies = repeated.join_to(places, how="left_semi", **later)
+    distinct = repeated.join_to(lines, how="left_anti", **later)
 
     rarity = _count_words(rows.select("row.text"), 2**counter_bits)
     similar = _lines_with_earlier_match(distinct, rarity, Fraction(threshold).limit_denominator(10_000))
@@ -180,9 +181,8 @@ def _passes_filters(threshold: Fraction) -> Column:
     """
     common, total = threshold.numerator, threshold.denominator
     parity, half = "(a.parity ^ b.parity)", "(a.half_parity ^ b.half_parity)"
-    differing = (
-        f"if(least(a.size, b.size) > {_SHORT_LINE}, bit_count({half}) + bit_count({half} ^ {parity}), bit_count({parity}))"
-    )
+    by_halves = f"bit_count({half}) + bit_count({half} ^ {parity})"
+    differing = f"if(least(a.size, b.size) > {_SHORT_LINE}, {by_halves}, bit_count({parity}))"
     return F.expr(
         f"{total} * least(a.size, b.size) >= {common} * greatest(a.size, b.size) "
         f"AND {total + common} * least(a.size - a.position, b.size - b.position) >= {common} * (a.size + b.size) "
@@ -194,7 +194,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     """The `line` and `place` of each line that is truly similar to an `other` that it is paired with."""
     for side, other in (("other", "line"), ("line", "other")):
         wanted = Lookup.of(pairs.select(F.col(side).alias("line")).distinct()).join_to(sets, ["line"], "left_semi")
-        pairs = pairs.join(wanted.select(F.col("line").alias(side), F.struct("place", "tokens").alias(f"{side}_set")), side)
+        pairs = pairs.join(wanted.selectExpr(f"line AS {side}", f"struct(place, tokens) AS {side}_set"), side)
     common = F.size(F.array_intersect("line_set.tokens", "other_set.tokens")).cast("long")
     sizes = F.size("line_set.tokens").cast("long") + F.size("other_set.tokens")
     similar = (threshold.denominator + threshold.numerator) * common >= threshold.numerator * sizes

@@ -48,7 +48,8 @@ def linked_nodes(nodes: DataFrame, summaries: DataFrame) -> Lookup:
     members = scratch_table(
         nodes.select("node", "copies", "first_id")
         .join(links, "node", "left")
-        .withColumns({"n_links": F.expr("zeroifnull(n_links) + copies - 1"), "component": F.coalesce("component", "node")})
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
         .where("n_links > 0")
     )
     first = F.min(F.struct(F.col("first_id").alias("component_id"), F.col("node").alias("keeper")))

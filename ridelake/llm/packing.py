@@ -23,6 +23,7 @@ from ridelake.llm.tokenization import text_encoder
 
 _PORTION_BYTES = 4 * 1024**2
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+_PLACED_PIECE = f"{_PIECE}, sequence_id long, offset long"
 _SEQUENCES_PER_POOL = 2**32
 
 
@@ -129,7 +130,7 @@ def pack_documents(
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)))
         .repartition("pool")
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "piece", "ids")
-        .mapInArrow(partial(_place, policy=policy, limit=2 * pool_documents), f"{_PIECE}, sequence_id long, offset long")
+        .mapInArrow(partial(_place, policy=policy, limit=2 * pool_documents), _PLACED_PIECE)
     )
 
 

@@ -68,7 +68,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     choices = ["of_source", "of_language", "of_all"]
     for breadth, choice in enumerate(choices):
         offered = estimates.renamed({"group": "group", "estimate": choice})
-        points = offered.join_to(points.withColumn("group", F.col("groups")[breadth]), ["group"], "left", spread_by=["content"])
+        asking = points.withColumn("group", F.col("groups")[breadth])
+        points = offered.join_to(asking, ["group"], "left", spread_by=["content"])
     measured = _ESTIMATOR.with_distance(points.withColumn("estimate", F.coalesce(*choices)).select("*", "estimate.*"))
     outlying = F.zeroifnull("distance") > chi_square_quantile(rules.coverage, len(_FEATURES))
     verdicts = measured.withColumn("kept", ~F.col("base_failed") & ~outlying).select("content", *_RESULTS).distinct()

@@ -95,8 +95,8 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model, results = LanguageModel.fit(docs), ("language", "confidence", "kept")
     pages = page_evidence(_table(spark, data_dir, "pages")).select("page_id", "text", "host", "declared")
     of_docs = identify_languages(docs.select("doc_id", "text", "source"), model, host="source")
-    of_pages = identify_languages(pages, model, host="host", declared="declared")
-    return of_docs.select("doc_id", *results).unionByName(of_pages.select("page_id", *results), allowMissingColumns=True)
+    of_pages = identify_languages(pages, model, host="host", declared="declared").select("page_id", *results)
+    return of_docs.select("doc_id", *results).unionByName(of_pages, allowMissingColumns=True)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

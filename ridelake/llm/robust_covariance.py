@@ -18,6 +18,7 @@ from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import top_per_group
 
 _BINS_PER_DOUBLING = 8
+_NORMAL_QUARTILE_RANGE = 1.349
 _REWEIGHTING_SHARE = 0.975
 _TOLERANCE = 0.01
 
@@ -83,7 +84,10 @@ class RobustCovariance:
             summaries += [F.avg(f"x{i}").alias(f"mean{i}"), F.stddev_pop(f"x{i}").alias(f"spread{i}")]
         groups = points.groupBy("group").agg(*summaries).where(F.col("n") >= min_points)
         means = [f"if(start = 0, q{i}[1], mean{i}) AS m{i}" for i in self._axes]
-        spreads = [f"hypot(if(start = 0, (q{i}[2] - q{i}[0]) / 1.349, spread{i}), {self._floors[i]}d)" for i in self._axes]
+        spreads = [
+            f"hypot(if(start = 0, (q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, spread{i}), {floor}d)"
+            for i, floor in enumerate(self._floors)
+        ]
         factor = [f"{spreads[i] if i == j else '0d'} AS l{i}_{j}" for i, j in self._cells]
         return groups.selectExpr("*", "explode(array(0, 1)) AS start").selectExpr(
             "group", "start", *means, *factor, "double('inf') AS log_det", "true AS moving"
@@ -110,8 +114,10 @@ class RobustCovariance:
         consistency = share / chi_square_share(chi_square_quantile(share, dimensions), dimensions + 2)
         steps = [f"s{i} / n AS m{i}" for i in self._axes]
         for i, j in self._cells:
-            rest = f"{consistency}d * (s{i}_{j} / n - m{i} * m{j})" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-            steps.append(f"sqrt({rest} + {self._floors[i] ** 2}d) AS l{i}_{j}" if i == j else f"({rest}) / l{j}_{j} AS l{i}_{j}")
+            explained = "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
+            rest = f"{consistency}d * (s{i}_{j} / n - m{i} * m{j}){explained}"
+            cell = f"sqrt({rest} + {self._floors[i] ** 2}d)" if i == j else f"({rest}) / l{j}_{j}"
+            steps.append(f"{cell} AS l{i}_{j}")
         log_det = " + ".join(f"2 * ln(l{i}_{i})" for i in self._axes)
         return sums.selectExpr("group", "start", "log_det AS before", *steps).selectExpr(
             "group", "start", *self.columns, f"{log_det} AS log_det", f"{log_det} < before - {_TOLERANCE} AS moving"

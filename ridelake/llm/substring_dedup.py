@@ -167,7 +167,8 @@ def _compare_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         edges = run_starts(rows, repeated)
         opening, closing = edges & repeated, np.roll(edges, -1) & repeated
         nothing = pa.nulls(np.count_nonzero(opening), pa.int64())
-        yield _ranges(contexts, rows[opening], begins[opening], begins[closing] + length, prefix=nothing, window=nothing)
+        settled = rows[opening], begins[opening], begins[closing] + length
+        yield _ranges(contexts, *settled, prefix=nothing, window=nothing)
 
         sent = order[firsts]
         sent = sent[contexts["partial"].to_numpy(zero_copy_only=False)[rows[sent]]]

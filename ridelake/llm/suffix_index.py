@@ -76,7 +76,8 @@ class SuffixIndex:
                 level, size = self._write_level(merged, tables), 2 * size
         state = replace(self._state, levels=[*levels, (level, size)], matches=[*self._state.matches, matches])
         commits = self._folder / "commits"
-        (commits / f"{len(state.matches):010}.json").publish_text(json.dumps(asdict(state)), commits / f"_{level[-32:]}")
+        draft = commits / f"_draft-{uuid.uuid4().hex}"
+        (commits / f"{len(state.matches):010}.json").publish_text(json.dumps(asdict(state)), draft)
         self._state = state
         return self._read_matches([matches])
 

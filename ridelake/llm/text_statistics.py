@@ -48,13 +48,16 @@ def _words_in_repeated_windows(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [words[start + step].alias(f"word_{step}") for step in range(_WINDOW_WORDS)]
 
-    def spelled(hashed: Column) -> Column:
-        start = hashed.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), _POSITION_BITS) + start
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
         return F.struct(F.struct(*window(start)).alias("words"), start.alias("start"))
 
     starts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    hashes = F.transform(starts, lambda _, start: F.shiftleft(F.hash(*window(start)).cast("long"), _POSITION_BITS) + start)
-    suspects = _with_a_twin(hashes, lambda hashed: F.shiftright(hashed, _POSITION_BITS))
+    hashes = F.transform(starts, hashed)
+    suspects = _with_a_twin(hashes, lambda entry: F.shiftright(entry, _POSITION_BITS))
     repeated = _with_a_twin(F.transform(suspects, spelled), lambda suspect: suspect["words"])
     covered = F.transform(repeated, lambda found: F.sequence(found["start"], found["start"] + _WINDOW_WORDS - 1))
     return F.size(F.array_distinct(F.flatten(covered)))

@@ -50,13 +50,15 @@ def test_dual_traversal_finds_exactly_the_close_pairs(dimensions, threshold):
 
 @pytest.mark.parametrize("ball_size", [25, 2048])
 def test_links_and_classes_are_exact(spark, ball_size):
-    odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0], [1e300, 1e299], [2e-300, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
+    odd = [*unusable, [1.0, 0.0], [1e300, 1e299], [2e-300, 0.0]]
     rows = [(number, vector, number % 2) for number, vector in enumerate(clustered(1, 300, 3).tolist())]
     rows += [(400 + number, vector, 0) for number, vector in enumerate(odd * 2)]
     rows += [rows[0], (None, rows[1][1], 1), (None, [1.0], 1), (500, [1.0, 0.0], None), (501, [1.0, 0.0], None)]
     vectors = with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "kept", "unit", "ball", "id")
     ids = [row[0] for row in rows]
-    expected = [(own, links, least, own == least) for own, (links, least) in zip(ids, classes_of(ids, plain_links(rows)))]
+    classes = classes_of(ids, plain_links(rows))
+    expected = [(own, links, least, own == least) for own, (links, least) in zip(ids, classes)]
     assert Counter(map(tuple, embedding_classes(vectors, ball_size=ball_size).collect())) == Counter(expected)
 
 

@@ -22,11 +22,9 @@ def brute_force(rows: list[Document], width: int, threshold: str) -> Counter:
     for _, text in rows:
         parts = words((text or "").translate(LOWER_CASE))
         sets.append({tuple(parts[at : at + width]) for at in range(max(1, len(parts) - width + 1)) if parts})
-    links = [
-        (i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and len(a & b) >= Fraction(threshold) * len(a | b)
-    ]
-    ids = [doc_id for doc_id, _ in rows]
-    return Counter((doc_id, len(shingles), *found) for doc_id, shingles, found in zip(ids, sets, classes_of(ids, links)))
+    least, ids = Fraction(threshold), [doc_id for doc_id, _ in rows]
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and len(a & b) >= least * len(a | b)]
+    return Counter((doc_id, len(own), *found) for doc_id, own, found in zip(ids, sets, classes_of(ids, links)))
 
 
 def corpus() -> list[Document]:
@@ -42,7 +40,9 @@ def corpus() -> list[Document]:
     return [*enumerate(texts), (3, "one"), (3, "another text"), (None, "a b"), (None, "alone"), (1, ""), (-1, None)]
 
 
-@pytest.mark.parametrize(("threshold", "parts", "omitted"), [(0.9, 3, 1), (0.8, 3, 1), (0.5, 4, 2), (0.3, 1, 0), (1, 3, 1)])
+@pytest.mark.parametrize(
+    ("threshold", "parts", "omitted"), [(0.9, 3, 1), (0.8, 3, 1), (0.5, 4, 2), (0.3, 1, 0), (1, 3, 1)]
+)
 def test_sets_at_the_threshold_share_enough_signatures(threshold, parts, omitted):
     scheme, chance = PartEnum(threshold, parts, omitted), np.random.default_rng(0)
     for size in [*range(1, 300), 1024, 5000]:
@@ -68,7 +68,8 @@ def test_links_and_classes_are_exact(spark, width, threshold, block_texts):
 
 def test_one_row_of_each_class_stays(spark, as_if_large):
     text = prose(1, 200)
-    rows = [(5, text), (2, edited(text, 1, 2)), (None, text), *[(7, "same row")] * 2, (7, "other"), (8, None), (9, None)]
+    rows = [(5, text), (2, edited(text, 1, 2)), (None, text)]
+    rows += [(7, "same row"), (7, "same row"), (7, "other"), (8, None), (9, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows), "keeper")).collect()
     assert Counter((row.doc_id, row.text) for row in kept) == Counter([rows[1], *rows[4:]])
     assert {(row.node, row.keeper) for row in kept} == {("extra", "extra")}

@@ -68,4 +68,5 @@ def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
 def test_a_model_without_languages_keeps_what_has_letters(spark):
     blank = LanguageModel.fit(spark.createDataFrame([], LABELLED))
     assert identify_languages(documents(spark, []), blank).collect() == []
-    assert [row.kept for row in identify_languages(documents(spark, [(1, "a"), (2, "1")]), blank).collect()] == [True, False]
+    found = identify_languages(documents(spark, [(1, "a"), (2, "1")]), blank)
+    assert [row.kept for row in found.collect()] == [True, False]

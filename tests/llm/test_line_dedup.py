@@ -33,7 +33,7 @@ def corpus() -> list[Document]:
         f"{long}\n{edited(long, 1, 300)}\n{long[:12_000]}",
         *[" ".join(chain[start : start + 20]) for start in (8, 0, 2, 4, 6, 20, 10)],
         *["\n".join(prose(100 * doc + line, 1 + line, 9) for line in range(10)) for doc in range(8)],
-        *["\n".join(edited(prose(size, size), seed, 1 + seed % size // 2) for size in (30, 66)) for seed in range(90, 0, -1)],
+        *["\n".join(edited(prose(n, n), seed, 1 + seed % n // 2) for n in (30, 66)) for seed in range(90, 0, -1)],
     ]
     return list(enumerate(texts))
 

@@ -66,7 +66,7 @@ def test_the_longest_site_rule_overrules_the_mined_ones(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ] * 2
-    mined = spark.createDataFrame([(["path:casino"], "path:casino", 9, 0.9)], ["items", "token", "support", "confidence"])
+    mined = spark.createDataFrame([{"items": ["path:casino"], "token": "path:casino", "confidence": 0.9}])
     pages = with_clashing_columns(spark.createDataFrame([case[:1] for case in cases], "url string"), "host", "site")
     judged = judge_urls(pages, mined, queries.SITE_RULES).select("url", "host", "path", "rule", "verdict", "site")
     assert [tuple(row) for row in judged.collect()] == [(*case, "extra") for case in cases]
