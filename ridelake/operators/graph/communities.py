@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.draws import draw_fraction
-from ridelake.operators.graph.links import sized_for
+from ridelake.operators.graph.links import as_links, sized_for
 from ridelake.operators.lookup import Lookup
 from ridelake.session import scratch_table, with_totals
 
@@ -41,7 +41,7 @@ class _Graph:
         )
         degrees = summed.groupBy("dst").agg(F.sum("weight").alias("degree"))
         links = Lookup.of_numbers(degrees, totals["num_nodes"]).join_to(summed, ["dst"], spread_by=["src"])
-        return cls(Lookup.of(links), **totals)
+        return cls(as_links(links), **totals)
 
     def singletons(self) -> DataFrame:
         """Each node as a community of its own."""
@@ -66,32 +66,39 @@ class _Division:
     keenest_node: int
 
 
-def find_communities(edges: DataFrame, seed: int = 0, tolerance: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Assign each `node` of an undirected graph with integer `weight` to a `community`, and give its `degree`.
 
     For a few sweeps, nodes move to the neighboring community that gains most. Then each community becomes one node,
-    and the same is done again, until all open moves together promise less than `tolerance` times the modularity.
-    At the end the original nodes may move once more, to undo early choices that no longer fit.
+    and the same is done again. After that the original nodes may move once more, to undo early choices that no
+    longer fit, and so on in turn. It ends only when no move of a node and no merger of two communities gains.
     """
     both_ways = "stack(4, src, dst, weight, dst, src, weight, src, src, 0L, dst, dst, 0L) AS (src, dst, weight)"
-    original = graph = _Graph.of(edges.selectExpr("src", "dst", "bigint(weight) AS weight").selectExpr(both_ways))
-    members = graph.singletons()
-    if not graph.total_degree:
+    original = _Graph.of(edges.selectExpr("src", "dst", "bigint(weight) AS weight").selectExpr(both_ways))
+    members = original.singletons()
+    if not original.total_degree:
         return members
-    while (moved := _improved(graph, graph.singletons(), seed, tolerance, _SWEEPS_PER_LEVEL)) is not None:
+    members = _merged(original, members, seed) or members
+    while refined := _improved(original, members, seed):
+        members = _merged(original.contracted(refined), refined, seed)
+        if members is None:
+            return refined
+    return members
+
+
+def _merged(graph: _Graph, members: DataFrame, seed: int) -> DataFrame | None:
+    """Join the communities of `members`, which are the nodes of `graph`, or give `None` if no two gain by it."""
+    before = members
+    while moved := _improved(graph, graph.singletons(), seed, _SWEEPS_PER_LEVEL):
         parents = Lookup.of_numbers(moved.selectExpr("node AS community", "community AS parent"), graph.num_nodes)
         members = parents.join_to(members, ["community"], spread_by=["node"])
         members = members.selectExpr("node", "parent AS community", "degree")
         graph = graph.contracted(moved)
-    members = scratch_table(members)
-    refined = _improved(original, members, seed, tolerance / 2)
-    return members if refined is None else refined
+    return None if members is before else scratch_table(members)
 
 
-def _improved(
-    graph: _Graph, members: DataFrame, seed: int, tolerance: float, max_sweeps: float = math.inf
-) -> DataFrame | None:
-    """Let nodes change their community, or give `None` if there is too little to gain.
+def _improved(graph: _Graph, members: DataFrame, seed: int, max_sweeps: float = math.inf) -> DataFrame | None:
+    """Let nodes change their community, or give `None` if no move gains.
 
     Moves made at the same time can spoil each other, so only a random share of the nodes moves. A sweep that does
     not raise the modularity is tried again with fewer, down to the keenest node alone, whose move cannot fail.
@@ -99,7 +106,7 @@ def _improved(
     division, share, sweeps = _assess(graph, members), _MOVING_SHARE, 0
     for attempt in count():
         logger.debug("%d nodes: modularity %f, %f to gain", graph.num_nodes, division.modularity, division.potential)
-        settled = division.potential <= max(tolerance * division.modularity, _NEGLIGIBLE) or share < _NEGLIGIBLE
+        settled = division.potential <= _NEGLIGIBLE or share < _NEGLIGIBLE
         if settled or sweeps == max_sweeps:
             break
         may_move = (draw_fraction(seed, f"sweep {attempt}", "node") < share) | (F.col("node") == division.keenest_node)

@@ -22,6 +22,11 @@ def with_self_loops(edges: DataFrame, value: str) -> DataFrame:
     return edges.selectExpr("src", "dst", value, "false AS stay").union(loops.selectExpr("src", "src", "0", "true"))
 
 
+def as_links(edges: DataFrame) -> Lookup:
+    """Save edges for `step`. Where they are shuffled, those that leave a hub are spread over several tasks."""
+    return Lookup.of(edges).with_hubs_split(["src"], spread_by=["dst"])
+
+
 def sized_for(nodes: DataFrame, links: Lookup) -> DataFrame:
     """The nodes in no more partitions than their edges can keep busy. A step over few edges is mostly scheduling."""
     return nodes.coalesce(max(1, math.ceil(links.num_rows / _EDGES_PER_TASK)))

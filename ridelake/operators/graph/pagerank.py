@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.graph.links import sized_for, step, with_self_loops
+from ridelake.operators.graph.links import as_links, sized_for, step, with_self_loops
 from ridelake.operators.lookup import Lookup
 from ridelake.session import checkpointed
 
@@ -24,9 +24,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     that leaves the least residual (restarted GMRES), which takes about a third of the steps of plain iteration. It
     ends when no node's residual exceeds `tolerance` times its visits.
     """
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "src").selectExpr("src", "dst", f"{damping}d * weight / outflow AS share")
-    links = Lookup.of(with_self_loops(shares, "share"))
+    outflow = Lookup.of(edges.groupBy("src").agg(F.sum("weight").alias("outflow")))
+    leaving = outflow.join_to(edges, ["src"], spread_by=["dst"])
+    shares = leaving.selectExpr("src", "dst", f"{damping}d * weight / outflow AS share")
+    links = as_links(with_self_loops(shares, "share"))
     state = links.rows.where("stay").selectExpr("src", "0d AS visits", "1d AS residual")
     if links.is_empty:
         return state.selectExpr("src AS node", "visits AS score")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.graph.links import sized_for, step, with_self_loops
-from ridelake.operators.lookup import Lookup
+from ridelake.operators.graph.links import as_links, sized_for, step, with_self_loops
 from ridelake.session import checkpointed, with_totals
 
 _STEPS_PER_PASS = 6
@@ -20,7 +19,7 @@ def shortest_paths(edges: DataFrame, source: int) -> DataFrame:
     """
     start = edges.sparkSession.range(1).selectExpr(f"{source:d}L AS src", "0L AS total", "0 AS legs")
     with_source = edges.select("src", "dst", "cost").union(start.select("src", "src", "total"))
-    links = Lookup.of(with_self_loops(with_source, "cost"))
+    links = as_links(with_self_loops(with_source, "cost"))
     best = F.expr("min(struct(total + cost AS total, legs + int(NOT stay) AS legs)) AS best")
 
     reached, steps, longest = start, 0, 0

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -10,16 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType, VariantType
 
+from ridelake.operators.hot_keys import SALT, HotKeys
 from ridelake.session import checkpointed, with_totals
 
 BROADCAST_LIMIT_SETTING = "spark.ridelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
-# A key with this share of the rows should get the same share of the cores. Each needs its own copy of the lookup,
-# and all copies together stay within a budget.
-_HOT_KEY_SHARE = 1 / 3
-_COPY_BUDGET_BYTES = 32 * 1024**3
-
 _ROW_OVERHEAD_BYTES = 16
 
 
@@ -28,11 +23,13 @@ class Lookup:
     """The smaller side of a join, with upper estimates of its rows and of each column's bytes in memory.
 
     Under the broadcast limit, the large side is never shuffled. Beyond it both sides are, and hot keys are split.
+    `hubs` is set by `with_hubs_split`.
     """
 
     rows: DataFrame
     num_rows: int
     column_bytes: Mapping[str, int]
+    hubs: HotKeys | None = None
 
     @classmethod
     def of(cls, df: DataFrame) -> Lookup:
@@ -89,6 +86,10 @@ class Lookup:
         """Keep only the rows that meet the condition."""
         return replace(self, rows=self.rows.where(condition))
 
+    def with_hubs_split(self, on: Sequence[str], spread_by: Sequence[str]) -> Lookup:
+        """Prepare inner joins on keys of which one may have very many of these rows, as a hub has edges."""
+        return self if self.fits_in_memory else replace(self, hubs=HotKeys.of(self.rows, on, spread_by))
+
     def join_to(
         self,
         facts: DataFrame,
@@ -100,8 +101,8 @@ class Lookup:
     ) -> DataFrame:
         """Join `facts` (left) with these rows (right) on equal, non-null `on` columns and the `where` condition.
 
-        `how` is inner, left, left_semi or left_anti. In a shuffled join, facts that share a key are salted by their
-        `spread_by` columns; without any, splitting hot keys is left to adaptive execution.
+        `how` is inner, left, left_semi or left_anti. A shuffled join first counts the keys, and spreads the facts of
+        the hot ones by their `spread_by` columns; without any, splitting them is left to adaptive execution.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be the preserved side of a {how!r} join")
@@ -110,20 +111,15 @@ class Lookup:
             rows = F.broadcast(rows)
         else:
             _distrust_union_partitioning(facts.sparkSession)
-            if spread_by:
-                copies = self._copies_for_hot_keys()
-                facts = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(copies)))
-                rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-                keys.append("_salt")
+            if self.hubs and self.hubs.on == tuple(on) and how == "inner":
+                facts, rows, keys = self.hubs.copied(facts), self.hubs.spread(rows), [*on, SALT]
+            elif spread_by and (hot := HotKeys.of(facts, on, spread_by)):
+                facts, rows, keys = hot.spread(facts), hot.copied(rows), [*on, SALT]
             rows = rows.hint("merge")
         renamed = {key: f"_lookup_{key}" for key in keys}
         matches = F.expr(" AND ".join(f"`{key}` = `{other}`" for key, other in renamed.items()))
         joined = facts.join(rows.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
-        return joined.drop("_salt", *renamed.values())
-
-    def _copies_for_hot_keys(self) -> int:
-        wanted = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism * _HOT_KEY_SHARE)
-        return max(1, min(wanted, _COPY_BUDGET_BYTES // max(1, self.size_bytes)))
+        return joined.drop(SALT, *renamed.values())
 
 
 def _distrust_union_partitioning(spark: SparkSession) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,23 +14,39 @@ from ridelake.session import scratch_table
 
 Fetcher = Callable[[str], str]
 
+_BATCH_CHARACTERS = 8 * 1024**2
 
-def fetch_documents(requests: DataFrame, url: str, fetcher: Fetcher, parallelism: int | None = None) -> DataFrame:
+
+def fetch_documents(
+    requests: DataFrame,
+    url: str,
+    fetcher: Fetcher,
+    parallelism: int | None = None,
+    *,
+    with_document: bool = True,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Add the answer to each request. `fetcher` runs on the executors, once per distinct URL, and may raise.
 
-    The new columns are `status` ('ok', 'not_json' or 'failed'), `error`, `body_bytes`, `top_keys` and the variant
-    `document`. Answers are saved before they are joined back, so reading the result never fetches again.
-    `parallelism` bounds the number of calls under way.
+    The new columns are `status` ('ok', 'not_json' or 'failed'), `error`, `body_bytes`, `top_keys` and, unless it is
+    declined, the variant `document`. Answers are saved before they are joined back, so reading the result never
+    fetches again. `parallelism` bounds the number of calls under way. The requests for a much-asked URL are split by
+    the columns `spread_by`, by default all others that hold plain values.
     """
 
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for address in batch[url]:
+            answers, size = [], 0
+            for number, address in enumerate(batch[url], 1):
                 try:
                     body, error = fetcher(address), None
                 except Exception as failure:
                     body, error = None, repr(failure)
-                yield pd.DataFrame({url: [address], "body": [body], "error": [error]})
+                answers.append((address, body, error))
+                size += len(body or "")
+                if size >= _BATCH_CHARACTERS or number == len(batch):
+                    yield pd.DataFrame(answers, columns=[url, "body", "error"])
+                    answers, size = [], 0
 
     tasks = parallelism or requests.sparkSession.sparkContext.defaultParallelism
     answers = (
@@ -49,5 +65,8 @@ def fetch_documents(requests: DataFrame, url: str, fetcher: Fetcher, parallelism
             "document",
         )
     )
-    answered = Lookup.of_stored(scratch_table(answers)).join_to(requests, [url], "left")
+    if spread_by is None:
+        spread_by = [name for name, kind in requests.dtypes if name != url and "<" not in kind and kind != "variant"]
+    saved = Lookup.of_stored(scratch_table(answers if with_document else answers.drop("document")))
+    answered = saved.join_to(requests, [url], "left", spread_by=spread_by)
     return answered.withColumn("status", F.coalesce("status", F.lit("failed")))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import EARTH_RADIUS_M, SHAPE_TYPE, point
 from ridelake.operators import rows as row_operators
+from ridelake.operators.graph.links import as_links, step
+from ridelake.operators.hot_keys import SALT, HotKeys
 from ridelake.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from ridelake.operators.medians import middle_values
 from ridelake.operators.nearest import nearest_neighbors
@@ -51,6 +53,22 @@ def test_a_lookup_is_broadcast_only_while_its_columns_fit(spark):
         assert "BroadcastHashJoin" in plan_of(lookup.drop("wide").join_to(facts, ["id"]))
 
 
+@pytest.mark.parametrize("hot_key", ["0L", "bigint(NULL)"])
+def test_only_hot_keys_are_split_and_copied(spark, hot_key):
+    facts = spark.range(900).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")
+    hot = HotKeys.of(facts, ["key"], ["id"])
+    parts = values_of(hot.spread(facts).where("id % 3 = 0").groupBy(SALT).count(), "count")
+    assert len(parts) == 4 and max(parts) <= 900 / 8
+    assert hot.copied(facts.selectExpr("int(key) AS key").distinct()).count() == 600 + 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_edges_of_a_hub_are_split(spark):
+    links = as_links(spark.range(1, 301).selectExpr("if(id > 200, 0, id) AS src", "id AS dst"))
+    arrived = step(spark.range(201).selectExpr("id AS src"), links, F.count("*").alias("messages"))
+    assert SALT in plan_of(arrived) and rows_of(arrived) == [(node, 1) for node in range(1, 301)]
+
+
 def test_a_lookup_refuses_what_it_cannot_bound(spark):
     with pytest.raises(ValueError, match="preserved side"):
         Lookup.of_numbers(spark.range(1), 1).join_to(spark.range(1), ["id"], "full")
