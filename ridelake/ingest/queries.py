@@ -14,9 +14,9 @@ from ridelake.sources.tables import read_table
 
 
 def unload_trip_files(
-    spark: SparkSession, data_dir: str, *, as_of: str | None = "2021-06-17", store: str | None = None
+    spark: SparkSession, data_dir: str, *, as_of: str | None = None, store: str | None = None
 ) -> DataFrame:
-    """Unload past trips as JSON files in month folders, and describe each folder. Pass `as_of=None` for today."""
+    """Unload the trips before the week of `as_of`, by default today, into month folders, and describe each."""
     stage = unload_trips(read_flat_trips(spark, data_dir), TableStore(spark, store), as_of)
     return month_folders(stage).drop("ebike_trips")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import wall_clock
@@ -53,6 +53,15 @@ def trip_stage(store: TableStore) -> Stage:
     return Stage(store.spark, (store.root / store.snapshot().notes[_STAGE_NOTE]).path)
 
 
+def open_trip_stage(spark: SparkSession, folder: str) -> Stage:
+    """The files in a folder or, if it is a store that trips were unloaded to, that store's current stage.
+
+    A scheduled load can so be given one path for good, and always sees the latest unload and nothing older.
+    """
+    store = TableStore(spark, folder)
+    return trip_stage(store) if _STAGE_NOTE in store.snapshot().notes else Stage(spark, folder)
+
+
 def month_folders(stage: Stage) -> DataFrame:
     """Read an unloaded stage back, and describe the documents and files in each month folder."""
     lines = stage.lines().selectExpr("file_path", "size_bytes", "line_text AS v")

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.model.enrichment import ORPHAN, with_stations
+from ridelake.model.enrichment import ENDS, ORPHAN, with_stations
 from ridelake.model.trips import ROUTE, TRIPS, type_trips
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import spread_over_cores
 from ridelake.session import scratch_table
 from ridelake.sources.store import TableStore
-from ridelake.sources.upserts import delete_matching
+from ridelake.sources.upserts import delete_marked, delete_matching
 
 logger = logging.getLogger(__name__)
 
@@ -26,20 +25,20 @@ def orphans(documents: DataFrame, stations: Lookup) -> DataFrame:
     return with_stations(type_trips(spread_over_cores(documents, "tripid"), ROUTE), stations).where(ORPHAN)
 
 
-def without_orphans(documents: DataFrame, stations: Lookup) -> DataFrame:
-    """The documents whose two stations are listed, and have a name in every listing."""
+def delete_orphans(store: TableStore, stations: Lookup) -> int:
+    """Delete every trip with a station that is unlisted, or nameless in a listing, and return how many there were."""
     listings = stations.rows.groupBy("station_id").agg(F.expr("every(station_name IS NOT NULL) AS named"))
-    named, trips = Lookup.of(listings.where("named")), type_trips(documents, ROUTE, keep_document=True)
-    for end in ROUTE:
-        trips = named.renamed({"station_id": end}).join_to(trips, [end], "left_semi", spread_by=["tripid"])
-    return trips.select(*documents.columns)
+    named = Lookup.of(listings.where("named"))
 
+    def mark(documents: DataFrame) -> DataFrame:
+        trips = type_trips(spread_over_cores(documents, "tripid"), ROUTE, keep_document=True)
+        for end in ENDS:
+            at_end = named.renamed({"station_id": f"{end}_station_id", "named": f"{end}_station"})
+            trips = at_end.join_to(trips, [f"{end}_station_id"], "left", spread_by=["tripid"])
+        return trips.withColumn("doomed", F.expr(ORPHAN))
 
-def delete_orphans(store: TableStore, stations: Lookup) -> int:
-    """Delete every trip with an unknown station from the stored table, and return how many there were."""
     with store.transaction() as tables:
-        doomed = orphans(tables.read(TRIPS), stations).select("tripid")
-        deleted = delete_matching(tables, TRIPS, doomed, survivors=partial(without_orphans, stations=stations))
+        deleted = delete_marked(tables, TRIPS, "tripid", mark)
     logger.info("deleted %d orphan trips", deleted)
     return deleted
 

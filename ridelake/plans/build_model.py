@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.ingest.feeds import read_feed_files
 from ridelake.ingest.trip_files import append_new_files
+from ridelake.ingest.unload import open_trip_stage
 from ridelake.maintenance.environments import build_dimensions
 from ridelake.model.masking import ANALYST
 from ridelake.model.trips import ROUTE
@@ -36,7 +37,7 @@ def build_model(
     Trips and dimensions are built side by side and committed together. The provider's weather is read in place, and
     `feed_tags` is as in `read_feed_files`. Afterwards the session can query the model's views, as `role` sees them.
     """
-    target, stage = TableStore(spark, store), Stage(spark, trip_folder)
+    target, stage = TableStore(spark, store), open_trip_stage(spark, trip_folder)
     feeds = read_feed_files(Stage(spark, feed_folder), feed_tags)
     weather = attach(spark, WEATHER_HISTORY, weather_table)
     with target.transaction() as tables:

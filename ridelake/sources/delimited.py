@@ -6,9 +6,11 @@ every one of them: it is the header, a row, or rejected with a reason.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.rows import computed_once
@@ -19,14 +21,18 @@ REJECT_COLUMNS = ("file_path", "line_text", "problem")
 
 
 def without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file from `Stage.lines`. No group is larger than the split one task has read."""
-    split = Window.partitionBy("file_path", "split_start").orderBy("_read_order")
-    return (
-        lines.withColumn("_read_order", F.monotonically_increasing_id())
-        .withColumn("_line", F.row_number().over(split))
-        .where("split_start > 0 OR _line > 1")
-        .select("file_path", "line_text")
-    )
+    """Drop the first line of each file from `Stage.lines`, in the task that reads it. Nothing is shuffled."""
+
+    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = ""
+        for batch in batches:
+            opened = batch["opened"]
+            before = pa.concat_arrays([pa.array([last], opened.type), opened[:-1]])
+            last = opened[-1].as_py()
+            yield batch.filter(pc.or_(pc.equal(opened, ""), pc.equal(opened, before))).drop_columns("opened")
+
+    marked = lines.selectExpr("file_path", "line_text", "if(split_start = 0, file_path, '') AS opened")
+    return marked.mapInArrow(drop_first_lines, "file_path string, line_text string")
 
 
 def parse_by_position(

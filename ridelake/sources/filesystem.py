@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from posixpath import basename
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of a file or folder.
+_STATUS = re.compile(r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+));", re.DOTALL)
+
+
+def without_glob(path: str) -> str:
+    """Keep Spark and Hadoop from reading a path as a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API with the session's credentials."""
@@ -38,10 +48,34 @@ class Location:
         return self._system.exists(self._handle)
 
     def file_sizes(self) -> dict[str, int]:
-        """Name and size of each file directly inside, leaving out markers and checksums."""
-        entries = self._system.listStatus(self._handle) if self.exists() else []
-        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
-        return {name: size for name, size in sorted(sizes.items()) if not name.startswith(("_", "."))}
+        """Name and size of each file directly inside that Spark would read, which leaves out markers and checksums."""
+        entries = self._described(self._system.listStatus(self._handle)) if self.exists() else {}
+        sizes = {basename(path): size for path, size in sorted(entries.items()) if size is not None}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+    def total_bytes(self) -> int:
+        """The size of everything inside."""
+        return self._system.getContentSummary(self._handle).getLength()
+
+    def find(self, name_pattern: str) -> dict[str, int | None]:
+        """The paths at any depth whose last name matches a glob pattern, with their size, or `None` for a folder."""
+        found, parents = {}, without_glob(self.path.rstrip("/"))
+        while len(self._glob(f"{parents}/*")):
+            found |= self._described(self._glob(f"{parents}/{name_pattern}"))
+            parents += "/*"
+        return found
+
+    def _glob(self, pattern: str) -> JavaObject | tuple[()]:
+        return self._system.globStatus(Location(self.spark, pattern)._handle) or ()
+
+    def _described(self, statuses: JavaObject | tuple[()]) -> dict[str, int | None]:
+        """A listing is fetched as one text, because a call into the JVM for each file would take far longer."""
+        arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        printed = arrays.toString(statuses) if len(statuses) else ""
+        entries = {path: int(size) if size else None for path, size in _STATUS.findall(printed)}
+        if len(entries) == len(statuses):
+            return entries
+        return {status.getPath().toString(): status.getLen() if status.isFile() else None for status in statuses}
 
     def is_file(self) -> bool:
         """Whether there is a file here."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.sources.filesystem import Location
+from ridelake.sources.filesystem import Location, without_glob
 from ridelake.sources.tables import empty_table
 
 # Only a line feed ends a line, so that a stray carriage return inside one does not split it.
@@ -17,11 +18,26 @@ _LINES = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # A file stream would otherwise ignore files that are moved in more than a week after they were written.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# What file systems and writers leave beside the data: markers, checksums, and output that is not finished.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_(started|committed)_.*|_(common_|spark_)?metadata|_temporary|\.spark-staging-.*"
+    r"|\..*\.crc|\.DS_Store|\.(git)?keep"
+)
+
+
+class Concealed(NamedTuple):
+    """The `folders`, and the `files` with their sizes, that Spark passes over because of their names."""
+
+    folders: list[str]
+    files: dict[str, int]
+
 
 class Stage:
     """Files are known by their `file_path` below the stage, and chosen by a case-sensitive prefix of it.
 
-    Empty files, and markers and checksums (names that begin with `_` or `.`), are passed over.
+    Only empty files, markers and checksums are passed over. Spark does not enter a folder whose name begins with `_`
+    or `.`, so those are read one by one. A file with such a name it cannot open at all: it is listed, and reading
+    it is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -32,34 +48,67 @@ class Stage:
 
     def files(self, prefix: str = "") -> DataFrame:
         """`file_path` and `size_bytes` of each file. No content is read."""
-        return self._scan(prefix, "binaryFile", recursiveFileLookup="true").select("file_path", "size_bytes")
+        concealed = self.concealed(prefix)
+        listed = self.readable_files(prefix, concealed).select("file_path", "size_bytes")
+        if not concealed.files:
+            return listed
+        return listed.union(self.spark.createDataFrame(list(concealed.files.items()), listed.schema))
+
+    def readable_files(self, prefix: str, concealed: Concealed) -> DataFrame:
+        """Like `files`, but only those that Spark can open, and with the time they were `modified_at`."""
+        files = self._scan(prefix, concealed.folders, "binaryFile", recursiveFileLookup="true")
+        return files.selectExpr("file_path", "size_bytes", "modificationTime AS modified_at")
+
+    def concealed(self, prefix: str = "") -> Concealed:
+        """The data under a prefix that Spark would not find by itself."""
+        folder, folders, files = self.root / prefix.rpartition("/")[0], [], {}
+        for found, size in folder.find("[_.]*").items():
+            path = found[len((self.root / "").path) :]
+            *_, name = names = path.split("/")
+            is_partition = name.startswith("_") and "=" in name
+            if is_partition or not path.startswith(prefix) or any(map(_BOOKKEEPING.fullmatch, names)):
+                continue
+            if size is None:
+                folders.append(path)
+            elif size:
+                files[path] = size
+        return Concealed(folders, files)
 
     def lines(self, prefix: str = "") -> DataFrame:
         """Each `line_text` with its `file_path`, that file's `size_bytes` and the `split_start` it was read from."""
-        return self._scan(prefix, "text", **_LINES).withColumnRenamed("value", "line_text")
+        return self._read(prefix, **_LINES).withColumnRenamed("value", "line_text")
 
-    def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
+    def lines_of(self, paths: Sequence[str]) -> DataFrame:
         """Like `lines`, for exactly these files."""
-        files = self.spark.read.options(**_LINES).text([_literal((self.root / path).path) for path in file_paths])
+        files = self.spark.read.options(**_LINES).text([without_glob((self.root / path).path) for path in paths])
         return self._describe(files).withColumnRenamed("value", "line_text")
 
     def watch_lines(self) -> DataFrame:
-        """Like `lines`, as a stream of the files that land in the stage."""
-        files = self.spark.readStream.options(**_LINES | WATCH_OPTIONS).text(_literal(self.root.path))
+        """Like `lines`, as a stream of the files that land in the stage. It does not see what is `concealed`."""
+        files = self.spark.readStream.options(**_LINES | WATCH_OPTIONS).text(without_glob(self.root.path))
         return self._describe(files).withColumnRenamed("value", "line_text")
 
     def whole_files(self, prefix: str = "") -> DataFrame:
         """`file_path` and the whole `content` of each file."""
-        files = self._scan(prefix, "text", recursiveFileLookup="true", wholetext="true")
+        files = self._read(prefix, recursiveFileLookup="true", wholetext="true")
         return files.selectExpr("file_path", "value AS content")
 
-    def _scan(self, prefix: str, file_format: str, **options: str) -> DataFrame:
+    def _read(self, prefix: str, **options: str) -> DataFrame:
+        folders, files = self.concealed(prefix)
+        if files:
+            raise ValueError(f"rename {min(files)} in {self.root.path}: Spark opens no name that begins with _ or .")
+        return self._scan(prefix, folders, "text", **options)
+
+    def _scan(self, prefix: str, concealed_folders: Sequence[str], file_format: str, **options: str) -> DataFrame:
         """Read under a prefix, listing only the deepest folder that it names."""
-        folder = self.root / prefix.rpartition("/")[0]
-        if not folder.exists():
-            return empty_table(self.spark, "file_path string, size_bytes bigint, split_start bigint, value string")
-        files = self._describe(self.spark.read.format(file_format).options(**options).load(_literal(folder.path)))
-        return files.where(F.col("file_path").startswith(prefix)) if prefix.rpartition("/")[2] else files
+        folder, _, name_start = prefix.rpartition("/")
+        if not (self.root / folder).exists():
+            columns = "file_path string, size_bytes bigint, split_start bigint"
+            own = "value string" if file_format == "text" else "modificationTime timestamp"
+            return empty_table(self.spark, f"{columns}, {own}")
+        paths = [without_glob((self.root / path).path) for path in (folder, *concealed_folders)]
+        files = self._describe(self.spark.read.format(file_format).options(**options).load(paths))
+        return files.where(F.col("file_path").startswith(prefix)) if name_start else files
 
     def _describe(self, files: DataFrame) -> DataFrame:
         return files.select(
@@ -82,8 +131,3 @@ def size_summary(files: DataFrame) -> DataFrame:
         f"(total_bytes * 10 div {1024**3}) / 10 AS total_storage_gb",
         f"(total_bytes * 10 div nullifzero(num_files * {1024**2})) / 10 AS avg_file_size_mb",
     )
-
-
-def _literal(path: str) -> str:
-    """Keep Spark from reading a path as a glob pattern."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

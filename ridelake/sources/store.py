@@ -1,8 +1,9 @@
 """A folder of Parquet tables that change together or not at all.
 
 Plain Parquet has no safe overwrite: a job that stops midway leaves half a table. So every write goes to a new
-folder under `data/`, and becomes visible when a small numbered file under `versions/` lists it. Nothing is ever
-overwritten or deleted, which also keeps earlier versions readable. One job writes to a store at a time.
+folder under `data/`, and becomes visible when a small numbered file under `versions/` lists it. Its files are named
+one by one only once an upsert has replaced some of them. Nothing is ever overwritten or deleted, which also keeps
+earlier versions readable. One job writes to a store at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from posixpath import basename, dirname
@@ -51,7 +52,15 @@ class Snapshot:
 
     def files(self, table: str) -> list[str]:
         """The Parquet files of a table, for readers outside this library."""
-        return [self._resolve(file) for file in self._entry(table)["files"]]
+        return [self._resolve(file) for file in self._file_sizes(table, self._entry(table)["files"])]
+
+    def earlier(self, version: int) -> Snapshot:
+        """The same store at a version that has been committed."""
+        return TableStore(self._root.spark, self._root.path).snapshot(version)
+
+    def unchanged_since(self, table: str, earlier: Snapshot) -> bool:
+        """Whether a table is made of the same files as in another snapshot."""
+        return self._entry(table) == earlier._tables.get(table)
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table. Later writes do not change them."""
@@ -59,7 +68,10 @@ class Snapshot:
 
     def read_unshared(self, table: str, other: Snapshot) -> DataFrame:
         """The rows of those files of a table that it does not have in another snapshot."""
-        return self._read_files(table, sorted(self._entry(table)["files"].keys() - other._entry(table)["files"]))
+        own, others = self._entry(table)["files"].keys(), other._entry(table)["files"].keys()
+        shared_in_part = {f"{dirname(path)}/" for path in others - own if not path.endswith("/")}
+        unshared = (own - others - shared_in_part) | self._file_sizes(table, own & shared_in_part).keys()
+        return self._read_files(table, sorted(path for path in unshared if not {path, f"{dirname(path)}/"} & others))
 
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
@@ -76,17 +88,30 @@ class Snapshot:
             return empty_table(spark, schema)
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(self._resolve, files))
 
-    def _files_holding(self, table: str, keys: DataFrame, within: Column | None) -> list[str]:
-        """Scan the key columns, and collect the names of the files that matter. A small table is not worth it."""
+    def _file_sizes(self, table: str, paths: Iterable[str]) -> dict[str, int]:
+        """The files behind some of a table's paths. Those of folders end with a slash."""
+        sizes = {}
+        for path in paths:
+            inside = (self._root / path).file_sizes() if path.endswith("/") else {"": self._entry(table)["files"][path]}
+            sizes |= {path + name: size for name, size in inside.items()}
+        return sizes
+
+    def _files_holding(self, table: str, keys: DataFrame, within: Column | None) -> tuple[list[str], dict[str, int]]:
+        """Scan the key columns to part the paths that matter from the others. A small table is not worth it."""
         sizes = self._entry(table)["files"]
         small = int(self._root.spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-        if len(sizes) <= 1 or sum(sizes.values()) <= small:
-            return list(sizes)
+        if not sizes or sum(sizes.values()) <= small:
+            return list(sizes), {}
         within = in_range_of(keys, keys.columns[0]) if within is None else within
-        stored = self.read(table).where(within).select(F.xxhash64(*keys.columns).alias("key"), "_metadata.file_name")
+        place = F.substring_index("_metadata.file_path", "/", -2).alias("place")
+        stored = self.read(table).where(within).select(F.xxhash64(*keys.columns).alias("key"), place)
         hits = stored.join(keys.select(F.xxhash64(*keys.columns).alias("key")).distinct(), "key", "left_semi")
-        names = {unquote(row.file_name) for row in hits.select("file_name").distinct().collect()}
-        return [file for file in sizes if basename(file) in names]
+        places = {unquote(row.place) for row in hits.select("place").distinct().collect()}
+        folders = set(map(dirname, places))
+        opened = {path for path in sizes if basename(dirname(path)) in folders}
+        files = {path: size for path, size in sizes.items() if path not in opened} | self._file_sizes(table, opened)
+        touched = {path for path in files if f"{basename(dirname(path))}/{basename(path)}" in places}
+        return sorted(touched), {path: size for path, size in files.items() if path not in touched}
 
 
 class Transaction(Snapshot):
@@ -127,10 +152,11 @@ class Transaction(Snapshot):
         `change` must pass rows with other keys through. `within` is a condition that all affected rows meet; it
         lets the search skip data, and is by default the range of the first key column.
         """
-        touched = self._files_holding(table, keys, within)
-        self.append(table, change(self._read_files(table, touched)))
-        for file in touched:
-            del self._tables[table]["files"][file]
+        touched, untouched = self._files_holding(table, keys, within)
+        rows = change(self._read_files(table, touched))
+        written = self._write(rows)
+        self._entry(table)["files"] = untouched
+        self._add(table, rows.schema, written)
 
     def adopt(self, table: str, path: str) -> None:
         """Start a table as a copy of a Parquet file or folder.
@@ -157,7 +183,8 @@ class Transaction(Snapshot):
         return self._list(folder)
 
     def _list(self, folder: str) -> dict[str, int]:
-        return {f"{folder}/{name}": size for name, size in (self._root / folder).file_sizes().items()}
+        written = self._root / folder
+        return {f"{folder}/": written.total_bytes()} if written.exists() else {}
 
     def _set(self, table: str, schema: StructType, files: dict[str, int]) -> None:
         self._tables[table] = {"schema": schema.toNullable().jsonValue(), "files": files}

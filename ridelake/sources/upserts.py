@@ -24,22 +24,29 @@ def replace_matching(tables: Transaction, table: str, keys: Lookup, rows: DataFr
         tables.rewrite(table, keys.rows, change)
 
 
-def delete_matching(
-    tables: Transaction, table: str, keys: DataFrame, survivors: Callable[[DataFrame], DataFrame] | None = None
-) -> int:
-    """Delete the rows that match `keys`, check that none is left, and return how many there were.
+def delete_matching(tables: Transaction, table: str, keys: DataFrame) -> int:
+    """Delete the rows that match `keys`, check that none is left, and return how many there were."""
+    doomed = Lookup.of(keys)
+    return _delete(tables, table, doomed, lambda stored: doomed.join_to(stored, keys.columns, "left_anti"))
 
-    Keys that are too many to broadcast make the stored rows go through a shuffle. To spare them that, pass
-    `survivors`, a filter that picks the same rows to keep without looking at the keys.
+
+def delete_marked(tables: Transaction, table: str, key: str, mark: Callable[[DataFrame], DataFrame]) -> int:
+    """Like `delete_matching`, for the rows to which `mark` adds a true column `doomed`.
+
+    The same rule finds the files and filters them, so no stored row is shuffled, however many are deleted.
     """
-    doomed, before = Lookup.of(keys), tables.read(table)
-    if survivors is None or doomed.fits_in_memory:
-        replace_matching(tables, table, doomed)
-    else:
-        tables.rewrite(table, doomed.rows, survivors)
+    doomed = Lookup.of(mark(tables.read(table)).where("doomed").select(key))
+    return _delete(tables, table, doomed, lambda stored: mark(stored).where("NOT doomed").select(*stored.columns))
+
+
+def _delete(tables: Transaction, table: str, doomed: Lookup, survivors: Callable[[DataFrame], DataFrame]) -> int:
+    if doomed.is_empty:
+        return 0
+    before = tables.read(table)
+    tables.rewrite(table, doomed.rows, survivors)
     after = tables.read(table)
-    counts = [before.count, after.count, doomed.join_to(after, keys.columns, "left_semi").count]
-    rows_before, rows_after, left_over = run_together(keys.sparkSession, counts)
+    counts = [before.count, after.count, doomed.join_to(after, doomed.rows.columns, "left_semi").count]
+    rows_before, rows_after, left_over = run_together(before.sparkSession, counts)
     if left_over:
         raise RuntimeError(f"{left_over} rows that should have been deleted remain in {table}")
     return rows_before - rows_after

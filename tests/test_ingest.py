@@ -11,10 +11,24 @@ from ridelake.ingest import polls, queries, trip_files
 from ridelake.ingest.feeds import read_feed_files, store_feed_elements
 from ridelake.ingest.riders import REJECTED_RIDER_LINES, RIDERS, load_rider_files
 from ridelake.ingest.trip_files import LOADED_FILES, REJECTED_LINES, LoadReport, load_new_files
-from ridelake.ingest.unload import trip_stage, unload_trips
+from ridelake.ingest.unload import open_trip_stage, unload_trips
 from ridelake.model.nesting import trip_documents
 from ridelake.model.trips import TRIPS
-from tests.support import at, configured, document, ride, rows_of, sql_rows, stage_files, station, table, values_of
+from ridelake.sources.delimited import without_headers
+from ridelake.streaming.trips import load_files
+from tests.support import (
+    at,
+    configured,
+    document,
+    plan_of,
+    ride,
+    rows_of,
+    sql_rows,
+    stage_files,
+    station,
+    table,
+    values_of,
+)
 
 TRIP = document("2020-01-01 10:00:00", EXTRA={"kept": [1.50]})
 TRIP_FILES = {
@@ -73,6 +87,14 @@ def test_a_load_without_files_makes_the_table_and_takes_its_number(stage, store)
     assert values_of(store.read(TRIPS), "load_no") == [2]
 
 
+def test_hidden_folders_are_loaded_and_hidden_files_reported(spark, tmp_path, store):
+    stage = stage_files(spark, tmp_path / "stage", dict.fromkeys(["a.json", "_backfill/b.json", "_late.json"], [TRIP]))
+    assert load_new_files(stage, store) == LoadReport(2, files=2, loaded_rows=2, unreadable_files=("_late.json",))
+    stage_files(spark, tmp_path / "stage", {"_backfill/c.json": [TRIP]})
+    load_files(stage, store).catch_up()
+    assert values_of(store.read(TRIPS), "file_path") == ["_backfill/b.json", "_backfill/c.json", "a.json"]
+
+
 def test_a_preview_passes_over_broken_lines(stage):
     assert rows_of(trip_files.preview_documents(stage, "json/2020/")) == [("json/2020/01/a.json", TRIP)] * 2
     assert values_of(trip_files.preview_documents(stage, limit=3), "v") == [TRIP] * 3
@@ -103,6 +125,7 @@ def test_a_file_that_several_tasks_read_loses_only_its_header(spark, tmp_path, s
     stage = stage_files(spark, tmp_path / "riders", {"a.csv": [rider_line(str(n)) for n in range(100)]})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}), store.transaction() as tables:
         assert values_of(load_rider_files(tables, stage), "riderid") == list(range(1, 100))
+    assert "Exchange" not in plan_of(without_headers(stage.lines()))
 
 
 def test_feed_files_are_unwrapped_whole(spark, tmp_path, store):
@@ -133,7 +156,7 @@ def test_an_unload_holds_the_past_trips_and_replaces_the_last_one(spark, store):
     assert unload_trips(flat, store).lines().count() == 4
     unload_trips(flat, store, as_of="2021-06-20")
 
-    lines = trip_stage(store).lines()
+    lines = open_trip_stage(spark, store.root.path).lines()
     assert values_of(lines, "line_text") == values_of(trip_documents(table(spark, "flat_trips", past)), "v")
     folders = [path.rpartition("/")[0] for path in values_of(lines, "file_path") if path.endswith(".json.gz")]
     assert folders == ["json/year=2020/month=12", *["json/year=2021/month=06"] * 2]
@@ -144,7 +167,12 @@ def test_month_folders_describe_what_was_unloaded(spark, odd_dir):
         SELECT date_trunc('month', starttime)::DATE, count(*), count(*) FILTER (WHERE payment_type LIKE 'a%'),
             date_trunc('millisecond', min(starttime)), date_trunc('millisecond', max(starttime)), 1
         FROM flat_trips WHERE starttime <= '2021-06-14' GROUP BY 1 ORDER BY 1"""
-    assert rows_of(queries.unload_trip_files(spark, odd_dir).drop("max_file_bytes")) == sql_rows(odd_dir, expected)
+    months = queries.unload_trip_files(spark, odd_dir, as_of="2021-06-17")
+    assert rows_of(months.drop("max_file_bytes")) == sql_rows(odd_dir, expected)
+
+
+def test_an_unload_runs_up_to_today_by_default(spark, odd_dir):
+    assert date(2021, 12, 1) in values_of(queries.unload_trip_files(spark, odd_dir), "month")
 
 
 def test_polls_can_be_upserted_out_of_order_and_twice(spark, store):

@@ -32,6 +32,16 @@ def test_a_listing_has_real_files_under_the_prefix_with_their_bytes(stage):
     assert [stage.files(prefix).count() for prefix in ("", "json", "json/202", "json/2020/", "no/")] == [4, 3, 2, 1, 0]
 
 
+def test_data_under_names_that_spark_hides_is_listed(spark, tmp_path):
+    data = ["json/.old/_x/c.json", "json/2020/_late.json", "json/_backfill/b.json", "json/_day=1/d.json"]
+    bookkeeping = ["json/_temporary/0/e.json", "json/_backfill/_SUCCESS", "json/.DS_Store"]
+    stage = stage_files(spark, tmp_path, dict.fromkeys([*data, *bookkeeping], ["x"]))
+    assert rows_of(stage.files("json/")) == [(path, 2) for path in data]
+    assert values_of(stage.lines("json/_"), "file_path") == data[2:]
+    with pytest.raises(ValueError, match="rename json/2020/_late.json"):
+        stage.lines("json/")
+
+
 def test_lines_come_from_exactly_the_named_files(stage):
     lines = stage.lines_of([AWKWARD_PATH, "jsonl/c.json.gz"])
     assert rows_of(lines, "file_path", "line_text") == [(AWKWARD_PATH, "one\rline"), ("jsonl/c.json.gz", "packed")]
