@@ -16,6 +16,8 @@ RIDER_SKETCHES = "rider_sketches"
 _SKETCH_PRECISION = 13
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
+# The sketches of all tasks are merged in this many groups first, so that no task has to merge them all.
+_MERGE_GROUPS = 256
 
 
 def rider_sketches(flat: DataFrame) -> DataFrame:
@@ -53,25 +55,23 @@ def duration_quantiles(flat: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
 def frequent_routes(flat: DataFrame, share: float = 0.002, error: float = 0.00025) -> DataFrame:
     """Find every route with more than `share` of the trips, with counts that are off by at most `error` of them.
 
-    Routes up to twice that error short of the share may be reported too. Each task sketches its own rows and
-    reports its most frequent routes. The errors add up like the rows do, so no task has to merge all sketches.
+    Routes up to twice that error short of the share may be reported too. Each task sketches and counts its own rows
+    in one scan, and the sketches are merged in two levels.
     """
-    # A frequent-items sketch that tracks n items miscounts by less than 4 / n of its rows. Half of the error is
-    # allowed for that, and half for the routes that are too rare to be reported.
-    reported, tracked = math.ceil(2 / error), math.ceil(8 / error)
+    # A frequent-items sketch that tracks n items miscounts by less than 4 / n of its rows, however it was merged.
+    reported, tracked = math.ceil(2 / share), math.ceil(4 / error)
     routes = flat.dropna(subset=list(ROUTE)).select(F.concat_ws(" ", *ROUTE).alias("route"))
-    total = routes.count()
     return (
-        routes.withColumn("task", F.spark_partition_id())
-        .groupBy("task")
-        .agg(F.expr(f"approx_top_k(route, {reported}, {tracked}) AS top"))
-        .selectExpr("inline(top)")
-        .groupBy("item")
-        .agg(F.sum("count").alias("approx_trips"))
-        .where(F.col("approx_trips") > total * (share - error))
+        routes.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"), F.count("*").alias("trips"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("trips").alias("total_trips"))
+        .where("total_trips > 0")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_trips")
+        .where(F.col("count") > F.col("total_trips") * (share - error))
         .selectExpr(
             *[f"bigint(split_part(item, ' ', {i})) AS {name}" for i, name in enumerate(ROUTE, 1)],
-            "approx_trips",
-            f"{total}L AS total_trips",
+            "count AS approx_trips",
+            "total_trips",
         )
     )

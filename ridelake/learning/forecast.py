@@ -6,6 +6,7 @@ system. Its total is divided by the stations' recent shares of weekday and of we
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -17,15 +18,24 @@ from ridelake.functions.times import is_weekend
 from ridelake.learning import linear
 from ridelake.session import checkpointed, scratch_table
 
+logger = logging.getLogger(__name__)
+
 WEATHER = ("temp_avg_c", "tot_precip_in", "wind_speed_mph")
 
 _HALF_LIFE_DAYS = 270
+# Seasons show only over years, so for the system's total a day loses half its weight more slowly.
+_DAY_WEIGHT = "pow(0.5, greatest(age, 0) / 730)"
+# A day without trips counts as zero only this long after a trip. Beyond that, the system was not running.
+_MAX_QUIET_DAYS = 28
+# A regression that expects this many times the busiest day so far has diverged.
+_DIVERGED_FACTOR = 10
 # A station's split between weekdays and weekends is shrunk as if it also had this many typical trips.
 _PRIOR_TRIPS = 10
 
 _PHASE = "2 * pi() * dayofyear(day) / 365.25"
 _PREDICTORS = {
-    "trend": "age / -365.25",
+    # Levels off in the distant past, and is not carried on into the future.
+    "trend": _DAY_WEIGHT,
     "weekend": "weekend",
     "season_sin": f"sin({_PHASE})",
     "season_cos": f"cos({_PHASE})",
@@ -66,19 +76,23 @@ def _with_calendar(days: DataFrame, first_day: date) -> DataFrame:
 
 
 def _system_forecast(history: DataFrame, weather: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """`system_trips` for each coming `day`, held below twice the busiest day so far."""
+    """`system_trips` for each coming `day`. If the history cannot carry a regression, it is the weighted mean."""
     totals = history.groupBy("day").agg(F.sum("trips").alias("trips"))
-    since, busiest = totals.agg(F.min("day"), F.max("trips")).first()
-    every_day = F.explode(F.sequence(F.lit(since or first_day), F.lit(last_day))).alias("day")
-    calendar = history.sparkSession.range(1).select(every_day)
+    running = totals.select(F.explode(F.sequence("day", F.date_add("day", _MAX_QUIET_DAYS))).alias("day"))
+    coming = history.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    calendar = _with_calendar(running.union(coming).where(F.col("day") <= last_day).distinct(), first_day)
     means = [F.avg(name).alias(name) for name in WEATHER]
     conditions = weather.groupBy(F.col("observation_date").alias("day")).agg(*means)
-    days = checkpointed(_with_calendar(calendar, first_day).join(totals, "day", "left").join(conditions, "day", "left"))
-
-    estimator = GeneralizedLinearRegression(family="poisson", regParam=1e-3)
-    coefficients = linear.fit(estimator, days.where("age > 0"), _PREDICTORS, "zeroifnull(trips)")
-    expected = F.least(F.exp(linear.score(coefficients, _PREDICTORS)), F.lit(2 * (busiest or 0)))
-    return days.where("age <= 0").select("day", "weekend", expected.alias("system_trips"))
+    days = checkpointed(calendar.join(totals, "day", "left").join(conditions, "day", "left").fillna(0, "trips"))
+    past, future = days.where(f"age > 0 AND {_DAY_WEIGHT} > 0"), days.where("age <= 0")
+
+    estimator = GeneralizedLinearRegression(family="poisson", regParam=1e-3, weightCol="weight")
+    expected = F.exp(linear.score(linear.fit(estimator, past, _PREDICTORS, "trips", _DAY_WEIGHT), _PREDICTORS))
+    busiest, usual = past.selectExpr("max(trips)", f"sum(trips * {_DAY_WEIGHT}) / sum({_DAY_WEIGHT})").first()
+    if not future.where(expected > _DIVERGED_FACTOR * (busiest or 0)).isEmpty():
+        logger.warning("the regression of daily trips diverged; forecasting the recent mean of %s instead", usual)
+        expected = F.lit(usual or 0.0)
+    return future.select("day", "weekend", expected.alias("system_trips"))
 
 
 def _station_shares(history: DataFrame) -> DataFrame:

@@ -20,11 +20,17 @@ _DECIMALS = 6
 _CERTAINTY = 1e9
 
 
-def fit(estimator: Predictor, rows: DataFrame, predictors: Mapping[str, str], label: str) -> dict[str, float]:
-    """Fit `label` on the named SQL expressions, where null counts as zero. Without rows, every score is zero."""
+def fit(
+    estimator: Predictor, rows: DataFrame, predictors: Mapping[str, str], label: str, weight: str = "1"
+) -> dict[str, float]:
+    """Fit `label` on the named SQL expressions, where null counts as zero. Without rows, every score is zero.
+
+    The expression `weight` is offered to the estimator as the column of that name.
+    """
     examples = rows.select(
         array_to_vector(F.expr(f"array({', '.join(map(_numeric, predictors.values()))})")).alias("features"),
         F.expr(f"double({label}) AS label"),
+        F.expr(f"double({weight}) AS weight"),
     ).persist()
     try:
         if examples.isEmpty():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ridelake.sources.store import TableStore
 
 DAILY_COUNTS = "daily_counts"
 LAST_BATCH_NOTE = "daily_counts_last_batch"
+_APPLIED_NOTE = "daily_counts_applied_changes"
 
 
 def build_summary(trips: DataFrame, store: TableStore) -> None:
@@ -26,9 +29,12 @@ def refresh_summary(trips: DataFrame, changes: DataFrame, store: TableStore, up_
     """Advance the summary to a batch, by default the newest. Batches must be complete when they are applied.
 
     Each trip that changed since the last refresh is taken out as it was and put in as it is. No other is parsed.
+    A change that turns up for a batch that was applied already is an error; build the summary anew then.
     """
     with store.transaction() as tables:
         applied = tables.notes[LAST_BATCH_NOTE]
+        if applied is not None and _count_changes(changes, applied) > tables.notes.get(_APPLIED_NOTE, math.inf):
+            raise RuntimeError(f"changes up to batch {applied} arrived after the daily counts had moved past it")
         pending = changes if applied is None else changes.where(F.col("batch_no") > applied)
         latest, totals = with_totals(
             checkpointed,
@@ -49,6 +55,12 @@ def refresh_summary(trips: DataFrame, changes: DataFrame, store: TableStore, up_
         signed = before.selectExpr("v", "-1L AS sign").union(latest.where("is_insert").selectExpr("v", "1L AS sign"))
         tables.replace(DAILY_COUNTS, _add_up(tables.read(DAILY_COUNTS).unionByName(_contributions(signed))))
         tables.notes[LAST_BATCH_NOTE] = totals["last_batch"]
+        tables.notes[_APPLIED_NOTE] = _count_changes(changes, totals["last_batch"])
+
+
+def _count_changes(changes: DataFrame, up_to_batch: int) -> int:
+    applied = changes.where(F.col("batch_no") <= up_to_batch)
+    return applied.select("batch_no", "tripid", "change_kind").distinct().count()
 
 
 def _contributions(signed_documents: DataFrame) -> DataFrame:

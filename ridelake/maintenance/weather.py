@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.model.weather import WEATHER_HISTORY
 from ridelake.operators.lookup import Lookup
-from ridelake.operators.rows import latest_per_key
+from ridelake.operators.rows import in_range_of, latest_per_key
 from ridelake.sources.store import Transaction
 
 READING_KEY = ("postal_code", "country", "date_valid_std")
@@ -17,20 +17,23 @@ _VERSION = ("published_at", "update_id")
 def upsert_readings(tables: Transaction, updates: DataFrame, table: str = WEATHER_HISTORY) -> None:
     """Let the newest update of each postal code, country and day replace all its stored rows.
 
-    An updated row keeps its `published_at` and `update_id`, so an older update that comes later loses to it.
+    An updated row keeps its `published_at` and `update_id`, so an update that is not newer is passed over. If all are,
+    nothing is written.
     """
-    newest = Lookup.of(latest_per_key(updates, READING_KEY, _VERSION))
-    keys = newest.select(*READING_KEY)
-
-    def merge(stored: DataFrame) -> DataFrame:
-        winners = newest.rows
-        if "update_id" in stored.columns:
-            winners = latest_per_key(stored.where("update_id IS NOT NULL").unionByName(winners), READING_KEY, _VERSION)
-            stored = stored.where("update_id IS NULL")
-        kept = keys.join_to(stored, READING_KEY, "left_anti")
-        return kept.unionByName(winners, allowMissingColumns=True)
-
-    tables.rewrite(table, keys.rows, merge)
+    newest, stored = latest_per_key(updates, READING_KEY, _VERSION), tables.read(table)
+    if "update_id" in stored.columns:
+        applied = stored.where("update_id IS NOT NULL").where(in_range_of(updates, "date_valid_std"))
+        applied = applied.select(F.struct(*READING_KEY).alias("applied_key"), F.struct(*_VERSION).alias("applied"))
+        outdated = (F.struct(*READING_KEY) == F.col("applied_key")) & (F.struct(*_VERSION) <= F.col("applied"))
+        newest = newest.join(applied, outdated, "left_anti")
+    newer = Lookup.of(newest.withColumn("key", F.struct(*READING_KEY)))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        kept = newer.select("key").join_to(rows.withColumn("key", F.struct(*READING_KEY)), ["key"], "left_anti")
+        return kept.unionByName(newer.rows, allowMissingColumns=True).drop("key")
+
+    if not newer.is_empty:
+        tables.rewrite(table, newer.rows.select(*READING_KEY), merge)
 
 
 def missing_days(history: DataFrame) -> DataFrame:

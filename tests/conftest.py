@@ -34,15 +34,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def data_root() -> Path:
+    """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
     """Sample tables that are large enough to test estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def odd_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables, with odd rows added."""
-    return copy_with_odd_rows(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("odd"))
+    return copy_with_odd_rows(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture

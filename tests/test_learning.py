@@ -110,6 +110,25 @@ def test_the_forecast_beats_naive_ones_and_does_not_see_later_trips(spark, sampl
     assert [row[3] for row in blind] == predicted.tolist()
 
 
+@pytest.mark.parametrize("strays", [[], ["1970-01-01", "0001-01-01"]])
+def test_the_forecast_holds_for_the_whole_system_despite_stray_dates(spark, data_root, strays):
+    folder = str(data_root / "sf0.1")
+    flat = read_flat_trips(spark, folder).union(table(spark, "flat_trips", [ride(day, origin=500) for day in strays]))
+    weather = read_weather(spark, folder, WEATHER)
+    rows = rows_of(forecast_departures(flat, weather, date(2021, 10, 1), date(2021, 12, 31)))
+    trained = "FROM flat_trips WHERE starttime < '2021-10-01' AND start_station_id IS NOT NULL"
+    last_week = f"""
+        SELECT start_station_id, isodow(starttime), count(*) {trained} AND starttime >= '2021-09-24' GROUP BY ALL"""
+    repeated = {(station, day): trips for station, day, trips in sql_rows(folder, last_week)}
+    [(usual,)] = sql_rows(folder, f"SELECT count(*) / count(DISTINCT starttime::DATE) {trained}")
+
+    actual, predicted = np.array([row[2:] for row in rows]).T
+    naive = np.array([repeated.get((station, day.isoweekday()), 0) for station, day, *_ in rows])
+    assert ((actual - predicted) ** 2).mean() < min((actual**2).mean(), ((actual - naive) ** 2).mean())
+    actual, predicted = (values.reshape(-1, 92).sum(axis=0) for values in (actual, predicted))
+    assert actual.sum() >= 5000 and ((actual - predicted) ** 2).mean() < ((actual - usual) ** 2).mean()
+
+
 def test_every_station_lies_in_the_cluster_with_the_nearest_centre(spark, sample_dir):
     counts = {}
     departures = "SELECT start_station_id, hour(starttime), count(*) FROM flat_trips GROUP BY ALL"
