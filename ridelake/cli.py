@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.catalog import all_queries
 from ridelake.functions.for_sql import register_sql_functions
 from ridelake.ingest.trip_files import load_new_files
+from ridelake.ingest.unload import open_trip_stage
 from ridelake.maintenance.typed_table import rebuild_typed_table, refresh_typed_table
 from ridelake.model.masking import ANALYST
-from ridelake.model.trips import TRIPS
 from ridelake.model.views import TYPED_TRIPS, expose_store
 from ridelake.plans.build_model import build_model
 from ridelake.plans.rebuild_stage import DEFAULT_SIZE, rebuild_stage
+from ridelake.plans.update_model import update_model
 from ridelake.reports.queries import REPORT_YEAR
 from ridelake.session import start_session
-from ridelake.sources.stage import Stage
 from ridelake.sources.store import TableStore
+from ridelake.sources.tables import SCHEMAS
 from ridelake.streaming.jobs import JOBS, stream_job
 from ridelake.streaming.trips import load_files
 
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query over a folder of raw tables."""
+    """Run a ready-made query over a folder of raw tables, or a report over a store."""
     return all_queries()[args.query](spark, args.data_dir, **dict(args.set))
 
 
@@ -58,7 +59,7 @@ def _rebuild_stage(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the staged trip files that are new, once or as they land."""
-    stage, store = Stage(spark, args.trips), TableStore(spark, args.store)
+    stage, store = open_trip_stage(spark, args.trips), TableStore(spark, args.store)
     if args.every:
         load_files(stage, store).start(args.every).awaitTermination()
     else:
@@ -71,6 +72,12 @@ def _build_model(spark: SparkSession, args: Namespace) -> DataFrame:
     return build_model(spark, *folders, feed_tags=dict(args.tag), year=args.year)
 
 
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take in new trip files and weather corrections, and restate the daily summary."""
+    updates = spark.read.schema(SCHEMAS["weather_updates"]).parquet(args.weather_updates)
+    return update_model(TableStore(spark, args.store), open_trip_stage(spark, args.trips), updates, args.cutoff)
+
+
 def _materialize(spark: SparkSession, args: Namespace) -> None:
     """Store the trips as typed columns in order of their start, or bring that table up to date."""
     job = rebuild_typed_table if args.rebuild else refresh_typed_table
@@ -80,7 +87,7 @@ def _materialize(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a statement over the model's views and functions, as a role sees them."""
     tables = TableStore(spark, args.store).snapshot()
-    expose_store(tables, args.role, TYPED_TRIPS if args.typed else TRIPS)
+    expose_store(tables, args.role, TYPED_TRIPS if args.typed else None)
     register_sql_functions(spark)
     return spark.sql(args.statement, args=dict(args.set))
 
@@ -113,6 +120,7 @@ def _parameter(text: str) -> tuple[str, Any]:
 
 def _parser() -> ArgumentParser:
     pairs = {"type": _parameter, "action": "append", "default": []}
+    trips = "folder of staged trip files, or the store that they were unloaded to"
     store, result, parameters = (ArgumentParser(add_help=False) for _ in range(3))
     store.add_argument("--store", required=True, help="folder of the stored tables")
     result.add_argument("--output", help="new folder to write the whole result to, as Parquet")
@@ -140,25 +148,30 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("--as-of", help="leave out trips from this date's week on; by default today")
 
     load = add("load", _load, store)
-    load.add_argument("--trips", required=True, help="folder of staged trip files")
+    load.add_argument("--trips", required=True, help=trips)
     once_or_forever = load.add_mutually_exclusive_group()
     once_or_forever.add_argument("--prefix", default="", help="load only paths that start with this")
     once_or_forever.add_argument("--every", help="keep looking at this interval, such as '1 minute'")
 
     build = add("build-model", _build_model, store, result)
-    build.add_argument("--trips", required=True, help="folder of staged trip files")
+    build.add_argument("--trips", required=True, help=trips)
     build.add_argument("--feeds", required=True, help="folder with the subfolders region, station and neighborhood")
     build.add_argument("--tag", **pairs, metavar="FILE=TYPE", help="type of a feed file outside those subfolders")
     build.add_argument("--weather", required=True, help="the provider's Parquet table")
     build.add_argument("--year", type=int, default=REPORT_YEAR)
 
+    update = add("update", _update, store, result)
+    update.add_argument("--trips", required=True, help=trips)
+    update.add_argument("--weather-updates", required=True, help="the provider's Parquet table of corrections")
+    update.add_argument("--cutoff", help="leave what came at this time or later for the next run")
+
     materialize = add("materialize", _materialize, store)
     materialize.add_argument("--rebuild", action="store_true", help="type all documents, not only the changed ones")
 
     sql = add("sql", _sql, store, parameters, result)
     sql.add_argument("statement")
     sql.add_argument("--role", help=f"personal data is masked unless this is a trusted role, such as {ANALYST}")
-    sql.add_argument("--typed", action="store_true", help="read the stored typed trips instead of the documents")
+    sql.add_argument("--typed", action="store_true", help="read the stored typed trips even if they lag behind")
 
     stream = add("stream", _stream, store)
     stream.add_argument("job", choices=JOBS)

@@ -1,11 +1,13 @@
 """Strict reading of JSON text, and typed access to parsed documents (`variant`).
 
 Spark's JSON readers stop after the first value and ignore what follows it, so `{} oops` would pass. Text is
-therefore parsed as the first of a pair, whose second half is found only if the text is exactly one value.
+therefore parsed as the first of a pair, whose second half is found only if the text is exactly one value. That
+half is a random mark, which a text cannot bring along itself.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from functools import reduce
 
@@ -16,7 +18,7 @@ from ridelake.functions import ColumnOrName, any_of, as_column
 from ridelake.functions.parsing import parse_integer, parse_number
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARK = "end of document"
+_MARK = f"end{secrets.token_hex(8)}"
 
 # Variant type names, as `schema_of_variant` spells them, and their JSON types. All others are numbers.
 _JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
@@ -28,8 +30,11 @@ def read_fields(text: ColumnOrName, fields: str) -> Column:
     The struct is null unless the text is exactly one object. Keys are case-sensitive, and a field of the wrong
     shape is null without spoiling the rest.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", _STRICT)
-    return F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+
+    def unwrap(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)[_MARK] == 1, F.get(pair, 0).dropFields(_MARK))
+
+    return F.transform(F.array(_read_pair(text, f"{fields}, {_MARK} int")), unwrap)[0]
 
 
 def read_records(text: ColumnOrName, path: str, fields: str) -> Column:
@@ -50,8 +55,12 @@ def read_records(text: ColumnOrName, path: str, fields: str) -> Column:
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON object; never null. Only checks the syntax and builds nothing."""
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<struct<>>", _STRICT)
-    return pair.eqNullSafe(F.expr("array(struct(), NULL)"))
+    expected = F.expr(f"array(named_struct('{_MARK}', int(NULL)), named_struct('{_MARK}', 1))")
+    return _read_pair(text, f"{_MARK} int").eqNullSafe(expected)
+
+
+def _read_pair(text: ColumnOrName, fields: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":1}}]')), f"array<struct<{fields}>>", _STRICT)
 
 
 def may_hold(text: ColumnOrName, words: Iterable[str]) -> Column:
@@ -98,10 +107,24 @@ def text_at(document: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(document, path, "string")
 
 
+def scalar_at(document: ColumnOrName, path: str) -> Column:
+    """Like `text_at`, but null for an object or array too."""
+    return F.when(~_kind_at(document, path).contains("<"), text_at(document, path))
+
+
+def digits_at(document: ColumnOrName, path: str) -> Column:
+    """Like `text_at`, for `parse_integer`. A number may have a sign, but a string with one gives null."""
+    text = text_at(document, path)
+    return F.when(~text.startswith("-") | (_kind_at(document, path) != "STRING"), text)
+
+
 def integer_at(document: ColumnOrName, path: str) -> Column:
     """The JSON integer or digit string at a path; null for anything else, even 7.0."""
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(kind.isin("BIGINT", "STRING"), parse_integer(text_at(document, path)))
+    return F.when(_kind_at(document, path).isin("BIGINT", "STRING"), parse_integer(text_at(document, path)))
+
+
+def _kind_at(document: ColumnOrName, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
 
 
 def number_at(document: ColumnOrName, path: str) -> Column:

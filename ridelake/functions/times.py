@@ -80,9 +80,9 @@ def year_list(years: int | Collection[int]) -> list[int]:
 
 
 def in_years(time: ColumnOrName, years: Years) -> Column:
-    """Test for one year, several, or all (`None`), as ranges that a Parquet scan can use to skip data."""
-    if years is None:
-        return F.lit(True)
+    """Test for one year, several, or any (`None`), as ranges that let a Parquet scan skip data. Null is in none."""
     time = as_column(time)
+    if years is None:
+        return time.isNotNull()
     bounds = [(wall_clock(f"{year:04}"), wall_clock(f"{year + 1:04}")) for year in year_list(years)]
     return any_of((time >= first) & (time < after) for first, after in bounds)

@@ -7,11 +7,13 @@ makes that copy first if the store has none yet.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.maintenance import changes, cleaning, daily_counts, environments, merge, suspects
+from ridelake.functions.times import Years
+from ridelake.maintenance import changes, cleaning, daily_counts, environments, erasure, merge, suspects
 from ridelake.maintenance.audit import audit_trips
 from ridelake.maintenance.drift import path_profile
 from ridelake.maintenance.typed_table import refresh_typed_table
@@ -19,12 +21,13 @@ from ridelake.maintenance.weather import missing_days, upsert_readings
 from ridelake.model.inputs import read_documents, read_elements, read_polls, read_stations, read_trips
 from ridelake.model.masking import ANALYST, TRIP_POLICIES
 from ridelake.model.materialize import daily_extent
-from ridelake.model.stations import stations_in_regions
-from ridelake.model.trips import JOURNEY, ROUTE, TRIPS, type_trips
+from ridelake.model.stations import STATIONS, station_table, stations_in_regions
+from ridelake.model.trips import JOURNEY, ROUTE, TRIPS, TYPED_COLUMNS, type_trips
 from ridelake.model.views import TYPED_TRIPS, TripModel
 from ridelake.model.weather import WEATHER_HISTORY
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import spread_over_cores
+from ridelake.reports.queries import borough_dashboard
 from ridelake.reports.volumes import count_trips
 from ridelake.sources.store import TableStore
 from ridelake.sources.tables import read_table, table_path
@@ -117,6 +120,37 @@ def delete_orphan_trips(spark: SparkSession, data_dir: str, *, store: str | None
     return _journeys(target)
 
 
+def stored_model_dashboard(
+    spark: SparkSession, data_dir: str, *, years: Years = None, grain: str = "day", store: str | None = None
+) -> DataFrame:
+    """Store the model, delete its orphans, and serve the whole dashboard from the typed trips that are left."""
+    target = _store_with_copy(spark, data_dir, TRIPS, store)
+    _store_with_copy(spark, data_dir, WEATHER_HISTORY, target.root.path)
+    if STATIONS not in target.snapshot().tables:
+        target.replace(STATIONS, station_table(read_elements(spark, data_dir)))
+    cleaning.delete_orphans(target, read_stations(spark, target.root.path))
+    refresh_typed_table(target)
+    return borough_dashboard(spark, target.root.path, years=years, grain=grain)
+
+
+def erase_inactive_riders(
+    spark: SparkSession, data_dir: str, *, cutoff: str = "2021-07-01", store: str | None = None
+) -> DataFrame:
+    """Erase the personal data of the riders who last rode before `cutoff`, and list the trips and their changes."""
+    target = TableStore(spark, store)
+    for table in erasure.ROW_IDS:
+        _store_with_copy(spark, data_dir, table, target.root.path)
+    erasure.erase_riders(target, cutoff)
+    shown = ["starttime", "start_station_id", *TYPED_COLUMNS[TYPED_COLUMNS.index("riderid") :]]
+    listings = []
+    for table, row_id in erasure.ROW_IDS.items():
+        rows = spread_over_cores(target.read(table), row_id)
+        labels = F.lit(table).alias("source_table"), F.col(row_id).alias("row_id")
+        documents = rows.select(*labels, erasure.was_erased(rows).alias("erased"), "v")
+        listings.append(type_trips(documents, shown, keep_document=True))
+    return reduce(DataFrame.union, listings)
+
+
 def remove_duplicate_trips(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Delete repeated loads of the same ride from the stored table, and list the kept trips."""
     return cleaning.delete_duplicates(_store_with_copy(spark, data_dir, TRIPS, store))

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridelake.maintenance.changes import net_changes
 from ridelake.model.materialize import by_start_time
 from ridelake.model.trips import TRIPS, type_trips
-from ridelake.model.views import TYPED_TRIPS
+from ridelake.model.views import TYPED_AS_OF_NOTE, TYPED_TRIPS
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import spread_over_cores
 from ridelake.session import scratch_table
 from ridelake.sources.store import Snapshot, TableStore
 from ridelake.sources.upserts import replace_matching
 
-_VERSION_NOTE = "typed_trips_as_of_version"
-
 
 def changes_between(earlier: Snapshot, later: Snapshot) -> DataFrame:
     """The net changes of the trip table between two versions of a store. Files that both share are not read."""
@@ -26,22 +25,24 @@ def rebuild_typed_table(store: TableStore) -> None:
     """Type all documents anew. This also puts the rows that refreshes have added into their places."""
     with store.transaction() as tables:
         tables.replace(TYPED_TRIPS, _typed_in_order(tables.read(TRIPS)))
-        tables.notes[_VERSION_NOTE] = tables.version
+        tables.notes[TYPED_AS_OF_NOTE] = tables.version
 
 
 def refresh_typed_table(store: TableStore) -> None:
     """Type only the documents that were loaded or changed since the last refresh, and remove the deleted ones."""
-    if _VERSION_NOTE not in store.snapshot().notes:
+    if TYPED_AS_OF_NOTE not in store.snapshot().notes:
         rebuild_typed_table(store)
     with store.transaction() as tables:
-        earlier = store.snapshot(tables.notes[_VERSION_NOTE])
-        if earlier.files(TRIPS) == tables.files(TRIPS):
+        earlier = store.snapshot(tables.notes[TYPED_AS_OF_NOTE])
+        if tables.unchanged_since(TRIPS, earlier):
             return
         changes = scratch_table(changes_between(earlier, tables))
         replace_matching(tables, TYPED_TRIPS, Lookup.of(changes.where("change_kind = 'DELETE'").select("tripid")))
         tables.append(TYPED_TRIPS, _typed_in_order(changes.where("change_kind = 'INSERT'")))
-        tables.notes[_VERSION_NOTE] = tables.version
+        tables.notes[TYPED_AS_OF_NOTE] = tables.version
 
 
 def _typed_in_order(documents: DataFrame) -> DataFrame:
-    return by_start_time(type_trips(spread_over_cores(documents.select("tripid", "v"), "tripid")))
+    """Spark cannot skip data by `year(starttime)`, so SQL users get the year as a stored column to filter on."""
+    typed = type_trips(spread_over_cores(documents.select("tripid", "v"), "tripid"))
+    return by_start_time(typed).withColumn("start_year", F.year("starttime"))

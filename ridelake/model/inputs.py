@@ -1,4 +1,8 @@
-"""The parts of the model, built on the fly from the raw tables of a data folder."""
+"""The parts of the model, from a data folder.
+
+From a folder of raw tables they are built on the fly. If the folder is a store, its typed trips, stations and daily
+weather are read as they are.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.times import Years
-from ridelake.model.stations import feed_elements, station_table
-from ridelake.model.trips import FLAT_TRIPS, TRIPS, TYPED_COLUMNS, possibly_in_years, type_trips
-from ridelake.model.views import TripModel
-from ridelake.model.weather import MEASURES, WEATHER_HISTORY, city_weather
+from ridelake.model.masking import ANALYST
+from ridelake.model.stations import STATIONS, feed_elements, station_table
+from ridelake.model.trips import FLAT_TRIPS, TRIPS, TYPED_COLUMNS, possibly_in_years
+from ridelake.model.views import TripModel, best_trip_table
+from ridelake.model.weather import DAILY_WEATHER, MEASURES, WEATHER_HISTORY, city_weather
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import spread_over_cores
 from ridelake.session import run_together
+from ridelake.sources.store import TableStore
 from ridelake.sources.tables import read_table
 
 
+def read_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per trip, with either its document `v` or its typed columns."""
+    stored = TableStore(spark, data_dir).snapshot()
+    return stored.read(best_trip_table(stored)) if stored.version else read_table(spark, data_dir, TRIPS)
+
+
 def read_documents(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """The trip documents, ready to be parsed on all cores. With `years`, those of other years may be missing."""
     return possibly_in_years(spread_over_cores(read_table(spark, data_dir, TRIPS), "tripid"), years)
@@ -26,7 +38,7 @@ def read_trips(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = TYPED_COLUMNS, years: Years = None
 ) -> DataFrame:
     """`tripid` and the given typed columns. With `years`, trips of other years may be missing."""
-    return type_trips(read_documents(spark, data_dir, years), columns)
+    return TripModel(read_trip_table(spark, data_dir)).typed(ANALYST, columns, years)
 
 
 def read_flat_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +58,19 @@ def read_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stations(spark: SparkSession, data_dir: str, *, with_shapes: bool = False) -> Lookup:
     """The station dimension."""
+    stored = TableStore(spark, data_dir).snapshot()
+    if stored.version:
+        return Lookup.of_stored(stored.read(STATIONS) if with_shapes else stored.read(STATIONS).drop("nhood_geo"))
     return Lookup.of(station_table(read_elements(spark, data_dir), with_shapes=with_shapes))
 
 
 def read_weather(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The city's daily weather."""
-    return city_weather(read_table(spark, data_dir, WEATHER_HISTORY), measures)
+    stored = TableStore(spark, data_dir).snapshot()
+    if DAILY_WEATHER in stored.tables:
+        return stored.read(DAILY_WEATHER).select("state", "observation_date", "day_of_year", *measures)
+    history = stored.read(WEATHER_HISTORY) if stored.version else read_table(spark, data_dir, WEATHER_HISTORY)
+    return city_weather(history, measures)
 
 
 def read_model(
@@ -61,4 +80,4 @@ def read_model(
     dimensions = [lambda: read_stations(spark, data_dir, with_shapes=with_shapes)]
     if weather:
         dimensions.append(lambda: Lookup.of(read_weather(spark, data_dir, weather)))
-    return TripModel(read_table(spark, data_dir, TRIPS), *run_together(spark, dimensions))
+    return TripModel(read_trip_table(spark, data_dir), *run_together(spark, dimensions))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.masks import Policy, mask_date, mask_integer, mask_text
@@ -18,6 +18,9 @@ ANALYST = "ANALYST"
 DEVELOPER = "DEV"
 TRUSTED_ROLES = (ADMINISTRATOR, ANALYST)
 
+ROLE_VARIABLE = "system.session.viewer_role"
+ROLE_IS_TRUSTED = f"{ROLE_VARIABLE} IN ({', '.join(map(repr, TRUSTED_ROLES))})"
+
 TRIP_POLICIES: dict[str, Policy] = {
     "riderid": mask_integer,
     "rider_name": mask_text,
@@ -39,6 +42,8 @@ def masked_for(
     `role` is a name, or a column such as a session variable. Mask before filtering or joining, so that those see
     masked values too.
     """
+    if isinstance(role, str) and role in trusted_roles:
+        return df
     trusted = F.lit(role).isin(*trusted_roles)
     shown = {}
     for field in df.schema:
@@ -46,3 +51,35 @@ def masked_for(
             value = F.col(field.name)
             shown[field.name] = F.when(trusted, value).otherwise(policy(value).cast(field.dataType))
     return df.withColumns(shown)
+
+
+def switch_role(spark: SparkSession, role: str | None) -> None:
+    """Set the role that the session's protected views are read under from now on."""
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING")
+    spark.sql(f"SET VARIABLE {ROLE_VARIABLE} = :role", {"role": role})
+
+
+def expose_protected(clear: DataFrame, name: str, policies: Mapping[str, Policy] = TRIP_POLICIES) -> None:
+    """Name a view that is masked or not by the role in force when it is queried. Call `switch_role` first.
+
+    Views that are defined on it in SQL follow the role too. A DataFrame keeps the role under which it was made, also
+    if it is then given a name, because Spark reads a session variable when it analyzes a query.
+    """
+    protected = {field.name: field.dataType for field in clear.schema if field.name in policies}
+    masks = {f"masked_{column}": policies[column](F.col(column)).cast(kind) for column, kind in protected.items()}
+    clear.withColumns(masks).createOrReplaceTempView(f"_{name}_for_any_role")
+    shown = [
+        f"if({ROLE_IS_TRUSTED}, {column}, masked_{column}) AS {column}" if column in protected else f"`{column}`"
+        for column in clear.columns
+    ]
+    clear.sparkSession.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {', '.join(shown)} FROM _{name}_for_any_role")
+
+
+def revealed_values(view: DataFrame) -> DataFrame:
+    """One row that says how many rows a view has, how many are masked, and how many personal values it shows."""
+    return view.agg(
+        F.count("*").alias("num_rows"),
+        F.count_if(F.col("payment_num") == mask_text(F.col("payment_num"))).alias("masked_rows"),
+        F.count_distinct("payment_num").alias("distinct_payment_nums"),
+        F.count_distinct("dob").alias("distinct_dobs"),
+    )

@@ -5,16 +5,25 @@ Queries that write take the folder of a store; without one they write to a tempo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.model.enrichment import GEOMETRY_COLUMNS, TRIP_WEATHER
-from ridelake.model.inputs import read_elements, read_flat_trips, read_model, read_trips
-from ridelake.model.masking import ADMINISTRATOR, ANALYST, DEVELOPER, masked_for
+from ridelake.model.inputs import (
+    read_documents,
+    read_elements,
+    read_flat_trips,
+    read_model,
+    read_trip_table,
+    read_trips,
+)
+from ridelake.model.masking import ADMINISTRATOR, ANALYST, DEVELOPER, masked_for, revealed_values, switch_role
 from ridelake.model.materialize import daily_extent, store_by_start_time
 from ridelake.model.nesting import trip_documents, with_spelling
+from ridelake.model.paths import TRIP_DOCUMENTS, path_values, shreddable
 from ridelake.model.stations import STATIONS, station_table
 from ridelake.model.trips import TRIPS, type_trips
 from ridelake.model.views import TRIPS_WITH_STATIONS, TRIPS_WITH_WEATHER, TYPED_TRIPS, TripModel
@@ -30,10 +39,18 @@ from ridelake.operators.rows import sample_rows, spread_over_cores
 from ridelake.sources.store import TableStore
 from ridelake.sources.tables import attach, expose, read_table, table_path
 
+WATCHED_PATHS = {
+    "START_STATION_ID": "integer",
+    "BIKE.BIKE_TYPE": "text",
+    "RIDER.MEMBER_TYPE": "text",
+    "RIDER.PAYMENT.PHONE_TYPE": "text",
+    "APP.VERSION": "text",
+}
+
 
 def typed_trips(spark: SparkSession, data_dir: str, *, role: str | None = ANALYST) -> DataFrame:
     """Every trip document as sixteen typed columns, also offered as a named view."""
-    TripModel(read_table(spark, data_dir, TRIPS)).expose(role)
+    TripModel(read_trip_table(spark, data_dir)).expose(role)
     return spark.table(TYPED_TRIPS)
 
 
@@ -45,6 +62,22 @@ def masked_trips_by_role(
     return masked_for(read_trips(spark, data_dir).select(viewers, "*"), F.col("viewer_role"))
 
 
+def switch_viewer_role(
+    spark: SparkSession, data_dir: str, *, roles: Sequence[str | None] = (DEVELOPER, ADMINISTRATOR, None, ANALYST)
+) -> DataFrame:
+    """Audit the masks: switch through the roles, and count what the model's views and one built on them reveal."""
+    read_model(spark, data_dir, weather=TRIP_WEATHER, with_shapes=True).expose(ANALYST)
+    app_trips = f"SELECT * FROM {TRIPS_WITH_WEATHER} WHERE payment_type = 'pebbleos'"
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW app_trips AS {app_trips}")
+    reports = []
+    for number, role in enumerate(roles, 1):
+        switch_role(spark, role)
+        for view in (TYPED_TRIPS, TRIPS_WITH_STATIONS, TRIPS_WITH_WEATHER, "app_trips"):
+            labels = {"switch_no": F.lit(number), "view_name": F.lit(view), "viewer_role": F.lit(role).cast("string")}
+            reports.append(revealed_values(spark.table(view)).select(*[v.alias(k) for k, v in labels.items()], "*"))
+    return reduce(DataFrame.union, reports)
+
+
 def sample_trips(spark: SparkSession, data_dir: str, *, size: int = 1000, seed: int = 0) -> DataFrame:
     """A uniform random sample of typed trips. Only the drawn documents are parsed."""
     return type_trips(sample_rows(read_table(spark, data_dir, TRIPS), size, "tripid", seed))
@@ -63,6 +96,19 @@ def materialize_typed_trips(spark: SparkSession, data_dir: str, *, store: str |
     return daily_extent(store_by_start_time(read_trips(spark, data_dir), TableStore(spark, store)))
 
 
+def query_document_paths(
+    spark: SparkSession, data_dir: str, *, paths: Mapping[str, str] = WATCHED_PATHS, store: str | None = None
+) -> DataFrame:
+    """Count the values at any document paths, from a stored table that reads a path without the rest.
+
+    The documents are stored first, unless `store` has them from an earlier call.
+    """
+    target = TableStore(spark, store)
+    if TRIP_DOCUMENTS not in target.snapshot().tables:
+        target.replace(TRIP_DOCUMENTS, shreddable(read_documents(spark, data_dir)))
+    return path_values(target.read(TRIP_DOCUMENTS), paths)
+
+
 def nest_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat trip as a JSON document, with the values and key lists that show how it was spelled."""
     return with_spelling(trip_documents(spread_over_cores(read_flat_trips(spark, data_dir), "starttime")))

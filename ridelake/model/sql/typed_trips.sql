@@ -14,16 +14,19 @@ SELECT
     starttime,
     endtime,
     date_diff('minute', starttime, endtime) AS duration,
-    try_cast(regexp_extract(v ->> '$.START_STATION_ID', '^-?\d+$') AS BIGINT) AS start_station_id,
-    try_cast(regexp_extract(v ->> '$.END_STATION_ID', '^-?\d+$') AS BIGINT) AS end_station_id,
-    v ->> '$.BIKE.BIKEID' AS bikeid,
-    v ->> '$.BIKE.BIKE_TYPE' AS bike_type,
-    try_cast(regexp_extract(v ->> '$.RIDER.RIDERID', '^-?\d+$') AS BIGINT) AS riderid,
-    (v ->> '$.RIDER.FIRST_NAME') || ' ' || (v ->> '$.RIDER.LAST_NAME') AS rider_name,
+    if((v -> '$.START_STATION_ID') LIKE '"-%', NULL, try_cast(regexp_extract(v ->> '$.START_STATION_ID', '^-?\d+$') AS BIGINT)) AS start_station_id,
+    if((v -> '$.END_STATION_ID') LIKE '"-%', NULL, try_cast(regexp_extract(v ->> '$.END_STATION_ID', '^-?\d+$') AS BIGINT)) AS end_station_id,
+    if(json_type(v, '$.BIKE.BIKEID') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.BIKE.BIKEID') AS bikeid,
+    if(json_type(v, '$.BIKE.BIKE_TYPE') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.BIKE.BIKE_TYPE') AS bike_type,
+    if((v -> '$.RIDER.RIDERID') LIKE '"-%', NULL, try_cast(regexp_extract(v ->> '$.RIDER.RIDERID', '^-?\d+$') AS BIGINT)) AS riderid,
+    (if(json_type(v, '$.RIDER.FIRST_NAME') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.FIRST_NAME'))
+        || ' ' || (if(json_type(v, '$.RIDER.LAST_NAME') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.LAST_NAME')) AS rider_name,
     try_strptime(regexp_extract(v ->> '$.RIDER.DOB', '^\d{4}/\d\d/\d\d$'), '%Y/%m/%d')::DATE AS dob,
-    v ->> '$.RIDER.GENDER' AS gender,
-    v ->> '$.RIDER.MEMBER_TYPE' AS member_type,
-    v ->> '$.RIDER.PAYMENT.TYPE' AS payment,
-    coalesce(v ->> '$.RIDER.PAYMENT.CC_TYPE', v ->> '$.RIDER.PAYMENT.PHONE_TYPE') AS payment_type,
-    coalesce(v ->> '$.RIDER.PAYMENT.PHONE_NUM', v ->> '$.RIDER.PAYMENT.CC_NUM') AS payment_num
+    if(json_type(v, '$.RIDER.GENDER') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.GENDER') AS gender,
+    if(json_type(v, '$.RIDER.MEMBER_TYPE') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.MEMBER_TYPE') AS member_type,
+    if(json_type(v, '$.RIDER.PAYMENT.TYPE') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.PAYMENT.TYPE') AS payment,
+    coalesce(if(json_type(v, '$.RIDER.PAYMENT.CC_TYPE') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.PAYMENT.CC_TYPE'),
+        if(json_type(v, '$.RIDER.PAYMENT.PHONE_TYPE') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.PAYMENT.PHONE_TYPE')) AS payment_type,
+    coalesce(if(json_type(v, '$.RIDER.PAYMENT.PHONE_NUM') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.PAYMENT.PHONE_NUM'),
+        if(json_type(v, '$.RIDER.PAYMENT.CC_NUM') IN ('OBJECT', 'ARRAY'), NULL, v ->> '$.RIDER.PAYMENT.CC_NUM')) AS payment_num
 FROM fields

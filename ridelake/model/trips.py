@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from ridelake.functions import as_column
-from ridelake.functions.documents import may_hold, read_fields, text_at
+from ridelake.functions.documents import digits_at, may_hold, read_fields, scalar_at
 from ridelake.functions.parsing import parse_date, parse_integer, parse_time
 from ridelake.functions.times import Years, minutes_crossed, year_list
 from ridelake.operators.rows import computed_once
@@ -54,16 +54,18 @@ _SOURCES: dict[str, tuple[Callable[..., Column], list[str]]] = {
     "payment_type": (F.coalesce, ["RIDER.PAYMENT.CC_TYPE", "RIDER.PAYMENT.PHONE_TYPE"]),
     "payment_num": (F.coalesce, ["RIDER.PAYMENT.PHONE_NUM", "RIDER.PAYMENT.CC_NUM"]),
 }
+_STRICTLY_SPELLED = {"STARTTIME", "ENDTIME", "RIDER.DOB"}
 
 
 def type_trips(
-    documents: DataFrame, columns: Sequence[str] = TYPED_COLUMNS, *, keep_document: bool = False
+    documents: DataFrame, columns: Sequence[str] = TYPED_COLUMNS, *, keep_document: bool = False, lazily: bool = False
 ) -> DataFrame:
     """Replace the document `v`, JSON text or a variant, with typed columns. Other columns pass through.
 
-    Missing and unreadable values give null; no row is lost. Parsing is the main cost of most reports, so ask only
-    for the `columns` that are needed: every other path is skipped. A variant does not remember how a number was
-    spelled, so there an id of 7.0 reads as 7.
+    Missing and unreadable values give null; no row is lost. An object or array is no text, and a string with a sign
+    no id. Parsing is the main cost of most reports, so ask only for the `columns` that are needed: every other path
+    is skipped. `lazily` is as in `computed_once`. A variant does not remember how a number was spelled, so there an
+    id of 7.0 reads as 7.
     """
     needed = {*columns, *(("starttime", "endtime") if "duration" in columns else ())}
     if unknown := needed - set(TYPED_COLUMNS):
@@ -73,13 +75,13 @@ def type_trips(
     if not sources:
         return documents.select(*kept)
 
+    paths = {path: make is parse_integer for make, paths in sources.values() for path in paths}
     if _holds_variants(documents):
-        values = {name: make(*[text_at("v", f"$.{path}") for path in paths]) for name, (make, paths) in sources.items()}
+        texts = {path: (digits_at if is_id else scalar_at)("v", f"$.{path}") for path, is_id in paths.items()}
     else:
-        fields = _text_fields(path.split(".") for _, paths in sources.values() for path in paths)
-        documents = documents.withColumn("_trip", read_fields("v", fields))
-        values = {name: make(*[F.col(f"_trip.{path}") for path in paths]) for name, (make, paths) in sources.items()}
-    typed = computed_once(documents, values)
+        documents, texts = _with_texts(documents, paths)
+    values = {name: make(*[texts[path] for path in own]) for name, (make, own) in sources.items()}
+    typed = computed_once(documents, values, lazily=lazily)
     if "duration" in columns:
         typed = typed.withColumn("duration", minutes_crossed("starttime", "endtime"))
     return typed.select(*kept, *columns)
@@ -103,10 +105,25 @@ def _mentioning(documents: DataFrame, words: Sequence[str]) -> DataFrame:
     return documents if _holds_variants(documents) else documents.where(may_hold("v", words))
 
 
-def _text_fields(paths: Iterable[list[str]]) -> str:
-    """Declare the nested fields that read each path as text."""
+def _with_texts(documents: DataFrame, is_id: Mapping[str, bool]) -> tuple[DataFrame, dict[str, Column]]:
+    """Read the paths as text. That hides a value's JSON type, so the few doubtful documents are read once more."""
+    keys, texts = [path.split(".") for path in is_id], {path: F.col(f"_trip.{path}") for path in is_id}
+    documents, doubts = documents.withColumn("_trip", read_fields("v", _fields(keys, "string"))), []
+    for path in is_id.keys() - _STRICTLY_SPELLED:
+        doubtful, comparison = ("'-'", "=") if is_id[path] else ("'{', '['", "!=")
+        doubts.append(f"left(_trip.{path}, 1) IN ({doubtful})")
+        unreadable = f"{doubts[-1]} AND schema_of_variant(_typed.{path}) {comparison} 'STRING'"
+        texts[path] = F.expr(f"if({unreadable}, NULL, _trip.{path})")
+    if doubts:
+        typed = F.when(F.expr(" OR ".join(sorted(doubts))), read_fields("v", _fields(keys, "variant")))
+        documents = documents.withColumn("_typed", typed)
+    return documents, texts
+
+
+def _fields(paths: Iterable[list[str]], kind: str) -> str:
+    """Declare the nested fields that read each path as the given type."""
     below: dict[str, list[list[str]]] = {}
     for key, *rest in paths:
         below.setdefault(key, []).append(rest)
-    fields = [f"{key} struct<{_text_fields(rest)}>" if rest[0] else f"{key} string" for key, rest in below.items()]
+    fields = [f"{key} struct<{_fields(rest, kind)}>" if rest[0] else f"{key} {kind}" for key, rest in below.items()]
     return ", ".join(fields)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.times import Years
 from ridelake.model.enrichment import with_stations, with_weather
-from ridelake.model.masking import TRUSTED_ROLES, masked_for
+from ridelake.model.masking import ROLE_IS_TRUSTED, TRUSTED_ROLES, expose_protected, masked_for, switch_role
 from ridelake.model.stations import FEED_ELEMENTS, STATIONS
 from ridelake.model.trips import ROUTE, TRIPS, TYPED_COLUMNS, possibly_at_stations, possibly_in_years, type_trips
 from ridelake.model.weather import DAILY_WEATHER
@@ -24,13 +24,16 @@ TRIPS_WITH_STATIONS = "trips_with_stations"
 TRIPS_WITH_WEATHER = "trips_with_weather"
 DIMENSIONS = (FEED_ELEMENTS, STATIONS, DAILY_WEATHER)
 
+# The version of a store whose documents its typed table shows.
+TYPED_AS_OF_NOTE = "typed_trips_as_of_version"
+
 # Searching a text for more ids than this takes longer than parsing it.
 _MAX_SEARCHED_IDS = 10
 
 
 @dataclass(frozen=True)
 class TripModel:
-    """Trips and their dimensions. Masks sit in the lowest view, so every view above inherits them.
+    """Trips and their dimensions.
 
     `trips` has `tripid` and either the document `v` or the typed columns.
     """
@@ -40,12 +43,12 @@ class TripModel:
     weather: Lookup | None = None
 
     @classmethod
-    def stored_in(cls, tables: Snapshot, trips: str = TRIPS) -> TripModel:
-        """The model over the tables of a store. With `trips='typed_trips'`, no document is parsed."""
+    def stored_in(cls, tables: Snapshot, trips: str | None = None) -> TripModel:
+        """The model over the tables of a store, by default with the trips of `best_trip_table`."""
         stations, weather = (
             Lookup.of_stored(tables.read(name)) if name in tables.tables else None for name in (STATIONS, DAILY_WEATHER)
         )
-        return cls(tables.read(trips), stations, weather)
+        return cls(tables.read(trips or best_trip_table(tables)), stations, weather)
 
     def typed(self, role: str | None, columns: Sequence[str] = TYPED_COLUMNS, years: Years = None) -> DataFrame:
         """`tripid` and the given typed columns, as `role` sees them.
@@ -69,9 +72,13 @@ class TripModel:
         return self._views_over(self.typed(role))
 
     def expose(self, role: str | None) -> None:
-        """Offer the views to SQL users by name. Call it again to switch the session to another role."""
-        for name, view in self.views(role).items():
-            expose(view, name)
+        """Offer the views to SQL users by name, and put `role` in force. `switch_role` changes it for all views."""
+        clear = self.trips
+        if "v" in clear.columns:
+            clear = type_trips(spread_over_cores(clear.select("tripid", "v"), "tripid"), lazily=True)
+        switch_role(clear.sparkSession, role)
+        for name, view in self._views_over(clear).items():
+            expose_protected(view, name)
 
     def sampled(self, size: int, seed: int = 0) -> TripModel:
         """The model over a uniform sample of exactly `size` trips. No other document is parsed."""
@@ -94,12 +101,26 @@ class TripModel:
         return views
 
 
-def expose_store(tables: Snapshot, role: str | None, trips: str = TRIPS) -> None:
+def best_trip_table(tables: Snapshot) -> str:
+    """The typed table, which needs no parsing, unless there is none or the documents have changed since."""
+    if TYPED_TRIPS not in tables.tables:
+        return TRIPS
+    if TRIPS not in tables.tables:
+        return TYPED_TRIPS
+    shown = tables.earlier(tables.notes.get(TYPED_AS_OF_NOTE, 0))
+    return TYPED_TRIPS if tables.unchanged_since(TRIPS, shown) else TRIPS
+
+
+def expose_store(tables: Snapshot, role: str | None, trips: str | None = None) -> None:
     """Offer SQL users the model's views and dimensions. Only a trusted role also gets the raw documents."""
-    TripModel.stored_in(tables, trips).expose(role)
-    for name in set(tables.tables) & {*DIMENSIONS, TRIPS}:
-        rows = tables.read(name)
-        if name in DIMENSIONS or role in TRUSTED_ROLES:
-            expose(rows, name)
-        else:
-            rows.sparkSession.catalog.dropTempView(name)
+    model = TripModel.stored_in(tables, trips)
+    model.expose(role)
+    for name in set(tables.tables) & set(DIMENSIONS):
+        expose(tables.read(name), name)
+    spark, hidden = model.trips.sparkSession, f"_{TRIPS}_for_any_role"
+    if role in TRUSTED_ROLES and TRIPS in tables.tables:
+        expose(tables.read(TRIPS), hidden)
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {TRIPS} AS SELECT * FROM {hidden} WHERE {ROLE_IS_TRUSTED}")
+    else:
+        for name in (TRIPS, hidden):
+            spark.catalog.dropTempView(name)

@@ -13,12 +13,18 @@ from ridelake.functions.draws import draw_fraction
 from ridelake.functions.fingerprints import fingerprint
 
 
-def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def computed_once(df: DataFrame, columns: Mapping[str, Column], *, lazily: bool = False) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 
     Spark copies a projected expression into every later filter and join key that mentions it, which can parse one
     document five times. It does not look through a generator, so the columns are produced by one.
+
+    A generator produces all of them, used or not. `lazily` instead makes the columns depend on the task, which also
+    keeps Spark from copying them, and lets it leave out the unused ones. The price is that no filter at all moves
+    below them. That suits a view, whose readers are not known yet.
     """
+    if lazily:
+        return df.withColumns({name: F.when(F.spark_partition_id() >= 0, value) for name, value in columns.items()})
     return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 

@@ -1,4 +1,8 @@
-"""The reports, over the raw tables of a data folder. Each parses only the document fields that it shows."""
+"""The reports, over a data folder: either raw tables, or a store that holds the model.
+
+From raw tables a report builds the stations and parses the document fields that it shows. From a store it reads the
+stored stations, and the typed table whenever that is up to date.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.times import Years, in_years
-from ridelake.model.inputs import read_model, read_stations, read_trips, read_weather
+from ridelake.model.inputs import read_model, read_stations, read_trip_table, read_trips, read_weather
 from ridelake.model.masking import ANALYST
-from ridelake.model.trips import ROUTE, TRIPS
+from ridelake.model.trips import ROUTE
 from ridelake.reports import activity, boroughs, rollup, routes, volumes, weather
+from ridelake.reports.dashboard import dashboard_tiles
 from ridelake.sources.store import TableStore
 from ridelake.sources.tables import read_table
 
@@ -25,7 +30,7 @@ _TIMED_ROUTE = (*_TIMED, *ROUTE)
 
 def total_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of trips. Every document is a trip, so none is parsed."""
-    return volumes.count_trips(read_table(spark, data_dir, TRIPS))
+    return volumes.count_trips(read_trip_table(spark, data_dir))
 
 
 def daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +119,11 @@ def hour_by_borough(spark: SparkSession, data_dir: str, *, years: Years = DASHBO
     return boroughs.hours_by_borough(trips, read_stations(spark, data_dir), years)
 
 
+def borough_dashboard(spark: SparkSession, data_dir: str, *, years: Years = None, grain: str = "day") -> DataFrame:
+    """All six tiles of the borough dashboard in one table, by default for all years."""
+    return dashboard_tiles(read_model(spark, data_dir, weather=["temp_avg_c"]), years, grain)
+
+
 def dashboard_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Precompute and store totals for every combination of the dashboard's year, borough, weekday and hour."""
     enriched = read_model(spark, data_dir).enriched(ANALYST, [*_TIMED, "bikeid", "bike_type"])
@@ -146,9 +156,9 @@ def recent_tagged_queries(
     tag: str = "QueryFromTableau",
     minutes: int = 60,
     cap: int = 500,
-    as_of: str | None = "2021-12-31 12:00:00",
+    as_of: str | None = None,
 ) -> DataFrame:
-    """One user's latest statements that carry a dashboard tool's tag. Pass `as_of=None` for now."""
+    """One user's latest statements that carry a dashboard tool's tag, up to `as_of`, by default now."""
     log = read_table(spark, data_dir, "query_log")
     return activity.recent_activity(log, user, tag, minutes=minutes, cap=cap, as_of=as_of)
 

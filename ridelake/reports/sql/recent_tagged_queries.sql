@@ -1,3 +1,4 @@
+-- As of noon on 2021-12-31.
 WITH newest AS (
     SELECT *
     FROM query_log

@@ -14,6 +14,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,8 +31,19 @@ def at(text: str) -> datetime:
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any] | dict[str, Any]]) -> DataFrame:
     """A small DataFrame. `schema` is DDL or the name of a raw table; rows given as dicts may leave columns out."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(_in_arrow(struct, rows), struct)
+
+
+def data_folder(folder: Path, **tables: Iterable[Sequence[Any] | dict[str, Any]]) -> str:
+    """Write a folder of raw tables. Those that are not given are empty. Needs a running session."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_in_arrow(StructType.fromDDL(schema), tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _in_arrow(struct: StructType, rows: Iterable[Sequence[Any] | dict[str, Any]]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
 
 
 def evaluate(spark: SparkSession, schema: str, inputs: Iterable[Any], value: Column) -> list[Any]:

@@ -127,6 +127,7 @@ def test_times_and_dates_must_be_complete_and_possible(spark):
 def test_only_exactly_one_json_object_is_an_object(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\r']
     others = ["", " ", None, "null", "[]", "[{}]", '"{}"', "{} x", "{}{}", "{},{}", "{}]", '{"a": 1', "{'a': 1}"]
+    others += ['{"a": 5},null] junk', '{"a": 5},{}]', '{},"end of document"]']
     expected = dict.fromkeys(objects, True) | dict.fromkeys([*others, '{"a": NaN}', '{"a": 01}', '{"a": 1,}'], False)
     assert_gives(spark, "v string", documents.is_json_object("v"), expected)
     assert_gives(spark, "v string", documents.read_fields("v", "a string").isNotNull(), expected)

@@ -81,7 +81,7 @@ def test_the_typed_table_follows_loads_and_merges(spark, store, original, tracke
         tables.append(TRIPS, table(spark, "trips", [(7, on_day(1))]))
     for _ in range(2):
         typed_table.refresh_typed_table(store)
-    assert rows_of(store.read(TYPED_TRIPS)) == rows_of(type_trips(store.read(TRIPS)))
+    assert rows_of(store.read(TYPED_TRIPS)) == rows_of(type_trips(store.read(TRIPS)).selectExpr("*", "year(starttime)"))
     assert store.snapshot().version == 4, "a refresh without changes commits nothing"
 
 
@@ -121,6 +121,7 @@ def test_an_older_weather_update_never_replaces_a_newer_one(spark, store):
             upsert_readings(tables, table(spark, "weather_updates", updates))
     merged = rows_of(store.read(WEATHER_HISTORY), "postal_code", "tot_precipitation_in", "update_id")
     assert merged == [("a", None, 1), ("b", 1, None), ("b", 1, None), ("c", 5, 3)]
+    assert store.snapshot().version == 3, "a repeated merge commits nothing"
 
 
 @pytest.mark.usefixtures("at_any_size")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.model import queries
-from ridelake.model.masking import TRIP_POLICIES, masked_for
+from ridelake.model.masking import TRIP_POLICIES, masked_for, switch_role
 from ridelake.model.materialize import store_by_start_time
 from ridelake.model.nesting import trip_documents, with_spelling
 from ridelake.model.stations import feed_elements, station_table
@@ -133,6 +133,31 @@ def test_filters_on_the_upper_views_see_only_what_the_role_may(spark, model, rol
     assert spark.sql("SELECT * FROM trips_with_weather WHERE gender = 'female'").count() == found
 
 
+def test_one_switch_reaches_every_view_without_making_it_again(spark, model):
+    model.expose("ANALYST")
+    spark.sql("CREATE OR REPLACE TEMP VIEW own AS SELECT payment_num FROM trips_with_weather")
+    views = ("typed_trips", "trips_with_stations", "trips_with_weather", "own")
+    for role, shown in (("DEV", {"**masked**"}), ("DBA", {"+999-1", "0042", None}), (None, {"**masked**"})):
+        switch_role(spark, role)
+        assert [{row.payment_num for row in spark.table(view).collect()} for view in views] == [shown] * 4
+
+
+def test_counting_the_plain_view_parses_nothing(spark, odd_dir):
+    counted = queries.typed_trips(spark, odd_dir).groupBy().count()
+    assert "json" not in plan_of(counted).lower()
+
+
+@pytest.mark.parametrize("stored_as", ["v", "parse_json(v)"])
+def test_containers_are_no_text_and_signed_strings_no_ids(spark, stored_as):
+    texts = [
+        document(origin="-7", goal=-7, BIKE={"BIKEID": {"x": 1}, "BIKE_TYPE": [1]}),
+        document(origin="07", goal=[7], BIKE={"BIKEID": '{"x":1}', "BIKE_TYPE": 1}),
+    ]
+    documents = table(spark, "trips", enumerate(texts)).selectExpr("tripid", f"{stored_as} AS v")
+    typed = type_trips(documents, ["start_station_id", "end_station_id", "bikeid", "bike_type"])
+    assert rows_of(typed) == [(0, None, -7, None, None), (1, 7, None, '{"x":1}', "1")]
+
+
 def test_switching_to_a_masked_role_takes_the_raw_documents_away(spark, model, store):
     store.replace("trips", model.trips)
     store.replace("stations", model.stations.rows)

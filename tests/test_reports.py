@@ -56,7 +56,7 @@ def test_timelines_end_with_the_unknown_start(trips):
     assert volumes.trips_per_station(trips, "end").collect() == [(2, 5), (1, 2)]
 
 
-@pytest.mark.parametrize(("years", "count"), [(2021, 1), ([2020, 2021], 4), (None, 5)])
+@pytest.mark.parametrize(("years", "count"), [(2021, 1), ([2020, 2021], 4), (None, 4)])
 def test_tiles_take_one_year_several_or_all(trips, stations, years, count):
     assert boroughs.stations_by_borough(trips, stations, "end", years, outside="Away").first() == ("B", "Away", count)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from ridelake.catalog import all_queries
@@ -9,6 +11,7 @@ from ridelake.sql_twins import load_statements
 from tests.support import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
+QUERIES["recent_tagged_queries"] = partial(QUERIES["recent_tagged_queries"], as_of="2021-12-31 12:00:00")
 STATEMENTS = load_statements()
 
 
