@@ -65,8 +65,8 @@ def frequent_routes(flat: DataFrame, share: float = 0.002, error: float = 0.0002
         routes.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"), F.count("*").alias("trips"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("trips").alias("total_trips"))
-        .where("total_trips > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_trips")
         .where(F.col("count") > F.col("total_trips") * (share - error))
         .selectExpr(
