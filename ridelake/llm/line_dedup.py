@@ -164,7 +164,7 @@ def _with_any_candidate(entries: DataFrame, threshold: Fraction, crowd: int) ->
     The entries of a word that occurs more than `crowd` times would flood one task, so they are spread and all kept.
     """
     crowded = F.shiftright("token", _LEVEL_SHIFT) > _level(F.lit(crowd))
-    dealt = entries.withColumn("salt", F.when(crowded, F.col("line")).otherwise(0)).repartition("token", "salt")
+    dealt = entries.withColumn("salt", F.when(crowded, F.col("line")).otherwise(0))
     same_bucket = (F.col("a.token") == F.col("b.token")) & (F.col("a.salt") == F.col("b.salt"))
     passes = (_passes_filters(threshold) & (F.col("a.line") != F.col("b.line"))) | (F.col("a.salt") != 0)
     return dealt.alias("a").join(dealt.alias("b").hint("merge"), same_bucket & passes, "left_semi").drop("salt")
