@@ -88,11 +88,13 @@ def identify_languages(
     prevails = [F.col("suffix").isin(*_SUFFIXES.get(name, ())) for name in model.classes]
     favored = [F.when(here, _SUFFIX_ODDS).otherwise(1.0) for here in prevails]
     prior = _normalized(F.array(*[share * odds for share, odds in zip(overall, favored)]))
+    sites = tallies.where("site IS NOT NULL").select(*_LEVELS).distinct()
     for level in _LEVELS:
         seen = _added_up(tallies.where(F.isnotnull(level)), [level], "tally", model)
         named = Lookup.of(seen).renamed({level: level, "tally": f"{level}_tally"})
-        rows = named.join_to(rows, [level], "left", spread_by=["row.text"])
+        sites = named.join_to(sites, [level], "left", spread_by=["site"])
         prior = _smoothed(F.col(f"{level}_tally"), prior)
+    rows = Lookup.of(sites.drop("suffix", "domain")).join_to(rows, ["site"], "left", spread_by=["scores"])
 
     by_claim = F.get(F.lit(claim_likelihoods), F.coalesce("claim", F.lit(len(model.classes))).cast("int"))
     context = F.zip_with(prior, by_claim, lambda share, likelihood: F.log((share + _MIN_PRIOR) * likelihood))
