@@ -7,6 +7,7 @@ Lines and words are told apart by hashes of 64 and 56 bits. Everything here is a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -14,18 +15,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions import any_of
 from ridelake.llm.frames import boxed, has_word, let, shuffle_partitions, with_document_key
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import top_per_group
-from ridelake.session import scratch_table, with_totals
+from ridelake.session import checkpointed, scratch_table, with_totals
 
 _PLACE = ("doc", "digest", "line_no")
-_ENTRY = ("line", "size", "position", "parity", "half_parity")
 _LEVEL_SHIFT = 56
-_LEVELS_PER_DOUBLING = 2
+_LEVELS_PER_DOUBLING = 2.5
 _MIN_CROWD = 50_000
 # Up to this size, 64 parity bits are enough to tell unrelated lines apart.
-_SHORT_LINE = 64
+_SHORT_LINE = 80
 # A line is tried against the first line of each bucket, then against the first few, and only then against all. It
 # drops out at its first match, so a crowd of near copies is never paired up.
 _ROUNDS = (1, 32, None)
@@ -33,26 +34,27 @@ _ROUNDS = (1, 32, None)
 
 @dataclass(frozen=True)
 class _Rarity:
-    """A table with one row: for each counter the logarithm of how often the words that hash to it occur."""
+    """How often the words occur whose hashes begin with the same `bits` bits.
+
+    `table` has one array, which holds for each such beginning what turns its first byte into the count's logarithm.
+    """
 
     table: DataFrame
-    counters: int
+    bits: int
     num_words: int
 
     def tokens(self, lines: DataFrame) -> DataFrame:
-        """Add each line's distinct words as `tokens`: hashes under a top byte that grows with their frequency."""
+        """Each `line` with its distinct words as `tokens`: numbers that are sorted from rare to common."""
 
         def token(word: Column) -> Column:
-            level = F.col("levels")[word.bitwiseAND(self.counters - 1)].cast("long")
-            return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word, 64 - _LEVEL_SHIFT))
+            change = F.col("levels")[F.shiftrightunsigned(F.xxhash64(word), 64 - self.bits)]
+            return F.xxhash64(word).bitwiseXOR(F.coalesce(change, F.lit(0)))
 
-        hashes = F.transform(_split_words("text"), lambda word: F.xxhash64(word))
-        words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-        with_levels = lines.withColumn("levels", self.table.scalar())
-        return with_levels.withColumn("tokens", F.sort_array(F.transform(words, token))).drop("levels", "text")
+        tokens = F.sort_array(_word_set("text", token))
+        return lines.withColumn("levels", self.table.scalar()).select("line", tokens.alias("tokens"))
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 19) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 16) -> DataFrame:
     """Take out of `text` each line whose words have a Jaccard similarity of `threshold` or more with an earlier line.
 
     Lines end at line feeds and are ordered by `doc_id` and then by position, so a match may be in the same document.
@@ -65,20 +67,22 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"a similarity of {threshold} cannot be a threshold")
+    if not 8 <= counter_bits <= 24:
+        raise ValueError("the counters take from 8 to 24 bits")
     rows = with_document_key(boxed(docs, "n_lines_removed"))
     lines = (
         rows.select("doc", "digest", F.posexplode(F.split("row.text", "\n")).alias("line_no", "text"))
-        .where(has_word("text"))
         .select(F.xxhash64("text").alias("line"), F.struct(*_PLACE).alias("place"), "text")
     )
-    places = scratch_table(lines.drop("text"))
-    firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    repeated = Lookup.of(firsts.where("copies > 1").drop("copies"))
+    places = scratch_table(lines.where(has_word("text")).drop("text"))
+    counts = Lookup.of(places.groupBy("line").count().where("count > 1").select("line"))
+    repeats = scratch_table(counts.join_to(places, ["line"], "left_semi", spread_by=["place"]))
+    repeated = Lookup.of(repeats.groupBy("line").agg(F.min("place").alias("first")))
     later = {"on": ["line"], "where": F.col("place") != F.col("first"), "spread_by": ["place"]}
-    copies = repeated.join_to(places, how="left_semi", **later)
+    copies = repeated.join_to(repeats, how="left_semi", **later)
     distinct = repeated.join_to(lines, how="left_anti", **later)
 
-    rarity = _count_words(rows.select("row.text"), 2**counter_bits)
+    rarity = _count_words(distinct, counter_bits)
     similar = _lines_with_earlier_match(distinct, rarity, Fraction(threshold).limit_denominator(10_000))
     removed = copies.select("place.*").union(similar.select("place.*"))
     by_document = removed.groupBy("doc", "digest").agg(F.collect_set("line_no").alias("removed"))
@@ -94,19 +98,26 @@ def _without_removed(lines: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
 
-def _split_words(text: str) -> Column:
-    """The words of a text, with empty strings where white space is doubled."""
-    return F.split(text, r"[\x20\x09-\x0D]")
+def _word_set(line: str, hashed: Callable[[Column], Column] = lambda word: F.xxhash64(word)) -> Column:
+    """The distinct hashes of a line's words.
+
+    Most lines have no white space but spaces, and splitting at those is twice as fast. A space in front makes the
+    empty string the first word, so that it can be dropped without a search.
+    """
+    padded, has_other_space = F.concat(F.lit(" "), line), any_of(map(F.col(line).contains, "\t\v\f\r"))
+    words = F.when(has_other_space, F.split(padded, r"[\x20\x09-\x0D]")).otherwise(F.split(padded, " "))
+    return F.slice(F.array_distinct(F.transform(words, hashed)), 2, F.octet_length(line))
 
 
-def _count_words(texts: DataFrame, counters: int) -> _Rarity:
-    words = texts.select(F.explode(_split_words("text")).alias("word"))
-    seen = words.select(F.xxhash64("word").bitwiseAND(counters - 1).alias("id"))
-    counts = seen.union(texts.sparkSession.range(counters)).groupBy("id").count()
-    counts, totals = with_totals(scratch_table, counts, words=F.sum("count"))
-    ordered = F.sort_array(F.collect_list(F.shiftleft("id", 8) + _level(F.col("count"))))
-    levels = F.transform(ordered, lambda counter: counter.bitwiseAND(255).cast("byte"))
-    return _Rarity(scratch_table(counts.select(levels.alias("levels"))), counters, totals["words"])
+def _count_words(lines: DataFrame, bits: int) -> _Rarity:
+    """The counts only order the words, and any order finds the same matches. So spaces alone part words here."""
+    words = lines.select(F.explode(F.split("text", " ")).alias("word"))
+    seen = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - bits).alias("id")).count()
+    counts = seen.union(lines.sparkSession.range(2**bits).select("id", F.lit(1))).groupBy("id").sum("count")
+    counts, totals = with_totals(checkpointed, counts.toDF("id", "count"), words=F.sum("count"))
+    change = F.shiftleft(_level(F.col("count")).bitwiseXOR(F.shiftright("id", bits - 8)), _LEVEL_SHIFT)
+    levels = F.sort_array(F.collect_list(F.struct("id", change.alias("change"))))["change"]
+    return _Rarity(scratch_table(counts.select(levels.alias("levels"))), bits, totals["words"])
 
 
 def _level(count: Column) -> Column:
@@ -117,19 +128,23 @@ def _lines_with_earlier_match(lines: DataFrame, rarity: _Rarity, threshold: Frac
     crowd = max(_MIN_CROWD, rarity.num_words // (8 * shuffle_partitions(lines.sparkSession)))
     entries = scratch_table(_with_any_candidate(_prefix_entries(rarity.tokens(lines), threshold), threshold, crowd))
     suspects = Lookup.of(entries.select("line").distinct()).join_to(lines, ["line"], "left_semi")
-    sets = scratch_table(rarity.tokens(suspects.dropDuplicates(["line"])))
-    pending = entries = scratch_table(entries.join(sets.select("line", "place"), "line"))
+    sets = checkpointed(suspects.dropDuplicates(["line"]).select("line", "place", _word_set("text").alias("tokens")))
+    pending = entries = Lookup.of(sets.select("line", "place")).join_to(entries, ["line"])
+    buckets = Lookup.of(entries.groupBy("token").count().where("count > 2"))
 
     found = []
     for leaders in _ROUNDS:
         earlier = top_per_group(entries, ["token"], ["place"], leaders, "rank") if leaders else entries
-        pairs = (
-            pending.alias("a")
-            .join(earlier.alias("b"), _may_match(threshold) & (F.col("b.place") < F.col("a.place")))
-            .selectExpr("a.line", "b.line AS other")
-        )
-        found.append(Lookup.of(_verified(scratch_table(pairs.distinct()), sets, threshold)))
-        pending = found[-1].select("line").join_to(pending, ["line"], "left_anti")
+        pairs = pending.alias("a").join(earlier.alias("b"), _passes_filters(threshold) & F.expr("b.place < a.place"))
+        pairs = checkpointed(pairs.selectExpr("a.line", "b.line AS other").distinct())
+        found.append(Lookup.of(_verified(pairs, sets, threshold)))
+        if leaders:
+            unfinished = buckets.where(F.col("count") > leaders + 1)
+            pending = found[-1].select("line").join_to(pending, ["line"], "left_anti")
+            pending, entries = (
+                scratch_table(unfinished.join_to(rows, ["token"], "left_semi", spread_by=["line"]))
+                for rows in (pending, entries)
+            )
     return reduce(DataFrame.union, [matched.rows for matched in found])
 
 
@@ -139,39 +154,30 @@ def _prefix_entries(lines: DataFrame, threshold: Fraction) -> DataFrame:
     Every token flips one bit of the line's `parity`, and half of the tokens also one of its `half_parity`.
     """
 
-    def parity(bit: Column | None = None) -> Column:
-        flipped = "shiftleft(1L, int(token & 63))" if bit is None else bit
-        return F.expr(f"coalesce(aggregate(tokens, 0L, (bits, token) -> bits ^ {flipped}), 0L)")
+    def parity(flips: str) -> Column:
+        bit = f"shiftleft({flips}, int(token & 63))"
+        return F.expr(f"zeroifnull(aggregate(tokens, 0L, (bits, token) -> bits ^ {bit}))")
 
     size = F.zeroifnull(F.size("tokens")).cast("long")
-    described = lines.select(
-        "line",
-        "tokens",
-        size.alias("size"),
-        parity().alias("parity"),
-        F.when(size > _SHORT_LINE, parity("shiftleft(shiftright(token, 6) & 1, int(token & 63))"))
-        .otherwise(0)
-        .alias("half_parity"),
-    )
+    half_parity = F.when(size > _SHORT_LINE, parity("shiftright(token, 6) & 1")).otherwise(0)
+    described = lines.withColumns({"size": size, "parity": parity("1L"), "half_parity": half_parity})
     length = F.expr(f"int(size * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}) + 1")
     prefixes = described.select("*", F.posexplode(F.slice("tokens", 1, length)).alias("position", "token"))
-    return prefixes.select(F.zeroifnull("token").alias("token"), *_ENTRY)
+    return prefixes.withColumn("token", F.zeroifnull("token")).drop("tokens")
 
 
 def _with_any_candidate(entries: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     """The entries that pass the filters with some other line. Few do, and the search ends at the first such line.
 
     The entries of a word that occurs more than `crowd` times would flood one task, so they are spread and all kept.
+    Both sides of the join use every column, so Spark makes and shuffles the entries only once.
     """
     crowded = F.shiftright("token", _LEVEL_SHIFT) > _level(F.lit(crowd))
-    dealt = entries.withColumn("salt", F.when(crowded, F.col("line")).otherwise(0))
-    same_bucket = (F.col("a.token") == F.col("b.token")) & (F.col("a.salt") == F.col("b.salt"))
-    passes = (_passes_filters(threshold) & (F.col("a.line") != F.col("b.line"))) | (F.col("a.salt") != 0)
-    return dealt.alias("a").join(dealt.alias("b").hint("merge"), same_bucket & passes, "left_semi").drop("salt")
-
-
-def _may_match(threshold: Fraction) -> Column:
-    return (F.col("a.token") == F.col("b.token")) & _passes_filters(threshold)
+    salt = F.when(crowded, F.col("line")).otherwise(0)
+    dealt = entries.withColumns({"salt": salt, "token": F.col("token").bitwiseXOR(salt)})
+    passes = _passes_filters(threshold) & ((F.col("a.line") != F.col("b.line")) | (F.col("b.salt") != 0))
+    kept = dealt.alias("a").join(dealt.alias("b").hint("merge"), passes, "left_semi")
+    return kept.withColumn("token", F.col("token").bitwiseXOR(F.col("salt"))).drop("salt")
 
 
 def _passes_filters(threshold: Fraction) -> Column:
@@ -182,11 +188,12 @@ def _passes_filters(threshold: Fraction) -> Column:
     common, total = threshold.numerator, threshold.denominator
     parity, half = "(a.parity ^ b.parity)", "(a.half_parity ^ b.half_parity)"
     by_halves = f"bit_count({half}) + bit_count({half} ^ {parity})"
-    differing = f"if(least(a.size, b.size) > {_SHORT_LINE}, {by_halves}, bit_count({parity}))"
     return F.expr(
-        f"{total} * least(a.size, b.size) >= {common} * greatest(a.size, b.size) "
+        f"a.token = b.token AND {total + common} * bit_count({parity}) <= {total - common} * (a.size + b.size) "
+        f"AND {total} * least(a.size, b.size) >= {common} * greatest(a.size, b.size) "
         f"AND {total + common} * least(a.size - a.position, b.size - b.position) >= {common} * (a.size + b.size) "
-        f"AND {total + common} * {differing} <= {total - common} * (a.size + b.size)"
+        f"AND (least(a.size, b.size) <= {_SHORT_LINE} "
+        f"OR {total + common} * ({by_halves}) <= {total - common} * (a.size + b.size))"
     )
 
 

@@ -51,18 +51,18 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark):
 
 def test_crowded_words_and_few_counters_change_nothing(spark, as_if_large, monkeypatch):
     monkeypatch.setattr("ridelake.llm.line_dedup._MIN_CROWD", 1)
-    result = remove_similar_lines(documents(spark, corpus()), threshold=0.9, counter_bits=6)
+    result = remove_similar_lines(documents(spark, corpus()), threshold=0.9, counter_bits=8)
     assert outcome(result) == brute_force(corpus(), Fraction(9, 10))
 
 
 def test_null_ids_come_last_and_repeated_rows_agree(spark):
     rows = [(None, "a b\nown"), (4, "a b\nc"), (4, "a b\nc"), (1, "c")]
-    assert outcome(remove_similar_lines(documents(spark, rows), counter_bits=4)) == Counter(
+    assert outcome(remove_similar_lines(documents(spark, rows), counter_bits=8)) == Counter(
         [(None, "own", 1), (4, "a b", 1), (4, "a b", 1), (1, "c", 0)]
     )
 
 
 def test_no_documents_and_a_bad_threshold(spark):
-    assert remove_similar_lines(documents(spark, []), counter_bits=4).collect() == []
+    assert remove_similar_lines(documents(spark, []), counter_bits=8).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, []), threshold=0)
