@@ -6,6 +6,7 @@ import json
 import os
 import string
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from ridelake.llm.arrays import byte_table, offsets_of, pack_bytes, pack_lists,
 
 _REMEMBERED_BYTES = 64 * 1024**2
 _WORDS_PER_CALL = 256
+# How a byte-level vocabulary spells a space.
+_SPACE = "Ġ"
 
 _LETTER = byte_table(string.ascii_letters.encode())
 # The bytes with which a white-space character can begin in UTF-8.
@@ -49,6 +52,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
     """The process's encoder for a file, so that the words it has learned serve the worker's later tasks too."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(Tokenizer.from_file(tokenizer_file))
 
 
@@ -66,6 +70,10 @@ class TextEncoder:
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 2**16 else "<u4")
         self._tokenizer = tokenizer
         self._by_word = _treats_words_independently(tokenizer)
+        self._word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._marks_word = np.zeros(self.vocabulary_size, bool)
+        for token, number in tokenizer.get_vocab().items():
+            self._marks_word[number] = token.endswith(self._word_end) if self._word_end else token.startswith(_SPACE)
         self._words = pa.array([], pa.binary())
         self._word_ids = self._ask_tokenizer(self._words)
 
@@ -97,13 +105,30 @@ class TextEncoder:
 
     def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        ids, lengths = [np.zeros(0, self.id_type)], np.zeros(len(strings), np.int64)
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, self.id_type))
-            lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return pack_lists(np.concatenate(ids), offsets_of(lengths))
+        plain = np.array([self._by_word and word[0] == " " and word[1:].isalpha() for word in strings], bool)
+        ids, lengths = [np.zeros(0, self.id_type)], [np.zeros(0, np.int64)]
+        for chosen, encode in ((plain, self._encode_as_one_text), (~plain, self._encode_apart)):
+            group = list(compress(strings, chosen.tolist()))
+            for start in range(0, len(group), _WORDS_PER_CALL):
+                found, counts = encode(group[start : start + _WORDS_PER_CALL])
+                ids.append(found)
+                lengths.append(counts)
+        rows = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return pack_lists(np.concatenate(ids), offsets_of(np.concatenate(lengths))).take(rows)
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+    def _encode_as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same in half the time, for words of a space and letters: one token of each marks its start or end."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.id_type)
+        marks = np.flatnonzero(self._marks_word[ids])
+        if len(marks) != len(words):
+            return self._encode_apart(words)
+        return ids, np.diff(marks, prepend=-1) if self._word_end else np.diff(marks, append=len(ids))
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
