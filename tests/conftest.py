@@ -20,7 +20,7 @@ from tests.support import configured
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, which no result may depend on."""
     settings = {
-        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.buffer.pageSize": "4m",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
