@@ -15,10 +15,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.fingerprints import fingerprint
 from ridelake.llm.frames import boxed
 from ridelake.llm.urls import url_host, url_path, url_tokens
 from ridelake.operators.lookup import Lookup
-from ridelake.operators.rows import computed_once, top_per_group
+from ridelake.operators.rows import top_per_group
 from ridelake.session import scratch_table, with_totals
 from ridelake.sources.tables import empty_table
 
@@ -71,7 +72,7 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
         return empty_table(labelled.sparkSession, _RULES)
 
     candidates = _frequent_sets(occurrences.where("bad"), frequent, min_count, settings)
-    measured = _matches(examples, Lookup.of(candidates), "example").groupBy("items", "token")
+    measured = _matches(occurrences, Lookup.of(candidates)).groupBy("items", "token")
     confident = (F.col("support") >= min_count) & (F.col("confidence") >= settings.min_confidence)
     return _without_redundant(Lookup.of(measured.agg(*_support_and_confidence()).where(confident)))
 
@@ -85,12 +86,12 @@ def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[Si
 
     A null URL, or one without `://`, has an empty host and path and is allowed. Repeated rows get the same verdict.
     """
-    urls = computed_once(pages.select("url"), {"tokens": url_tokens("url")})
-    matches = _matches(urls, Lookup.of(mined_rules), "url")
-    best = matches.groupBy("url").agg(F.min(F.struct(-F.col("confidence"), "items", "confidence")).alias("mined"))
+    occurrences = pages.select(fingerprint("url").alias("address"), F.explode(url_tokens("url")).alias("token"))
+    most_confident = F.min(F.struct(-F.col("confidence"), "items", "confidence"))
+    best = _matches(occurrences, Lookup.of(mined_rules)).groupBy("address").agg(most_confident.alias("mined"))
 
-    rows = boxed(pages, *_RESULTS).withColumn("url", F.col("row.url"))
-    rows = Lookup.of(best).join_to(rows, ["url"], "left")
+    rows = boxed(pages, *_RESULTS).withColumn("url", F.col("row.url")).withColumn("address", fingerprint("url"))
+    rows = Lookup.of(best).join_to(rows, ["address"], "left")
     rows = rows.withColumns({"host": url_host("url"), "path": url_path("url")}).withColumn("site", _longest(site_rules))
     verdict = F.coalesce("site.verdict", F.when(F.isnull("mined"), "allow").otherwise("block"))
     reasons = F.col("mined.items").alias("matched_tokens"), "mined.confidence"
@@ -114,17 +115,24 @@ def _frequent_sets(occurrences: DataFrame, frequent: Lookup, min_count: int, set
     return tokens.groupBy("items").agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
 
 
-def _matches(holders: DataFrame, index: Lookup, key: str) -> DataFrame:
-    """Pair rows with the rules whose items are all among their `tokens`. A rule is filed under its rarest token."""
-    postings = holders.withColumn("token", F.explode("tokens"))
-    holds_all = F.forall("items", lambda item: F.array_contains("tokens", item))
-    return index.join_to(postings, ["token"], where=holds_all, spread_by=[key])
+def _matches(occurrences: DataFrame, index: Lookup) -> DataFrame:
+    """Pair each holder of tokens with the rules whose items it all has. A rule is filed under its rarest token.
+
+    `occurrences` has a row for each `token` of a holder, which the other columns name. Tokens that no rule mentions
+    are dropped first, so that a very long URL costs no more than the rules do.
+    """
+    holder = occurrences.drop("token").columns
+    mentioned = Lookup.of(index.rows.select(F.explode("items").alias("token")).distinct())
+    relevant = mentioned.join_to(occurrences, ["token"], "left_semi", spread_by=holder)
+    held = relevant.groupBy(*holder).agg(F.collect_set("token").alias("tokens"))
+    holds_all = F.size(F.array_except("items", "tokens")) == 0
+    return index.join_to(held.withColumn("token", F.explode("tokens")), ["token"], where=holds_all, spread_by=holder)
 
 
 def _without_redundant(rules: Lookup) -> DataFrame:
-    longer = rules.rows.selectExpr("items AS tokens", "confidence AS own_confidence")
-    redundant = _matches(longer, rules, "tokens").where("size(items) < size(tokens) AND confidence >= own_confidence")
-    return rules.rows.join(redundant.selectExpr("tokens AS items"), "items", "left_anti")
+    longer = rules.rows.selectExpr("items AS own", "confidence AS own_confidence", "explode(items) AS token")
+    redundant = _matches(longer, rules).where("size(items) < size(own) AND confidence >= own_confidence")
+    return rules.rows.join(redundant.selectExpr("own AS items"), "items", "left_anti")
 
 
 def _longest(site_rules: Sequence[SiteRule]) -> Column:

@@ -52,6 +52,7 @@ def test_urls_with_many_common_tokens_do_not_flood_the_mining(spark, as_if_large
 
 
 def test_the_longest_site_rule_overrules_the_mined_ones(spark):
+    long_path = "".join(f"/{number}" for number in range(100_000)) + "/casino"
     cases = [
         ("https://WWW.Example.ORG/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
@@ -61,7 +62,7 @@ def test_the_longest_site_rule_overrules_the_mined_ones(spark):
         ("x://com/de/\n://org/", "com", "/de/\n://org/", "com/de/", "block"),
         ("http://a.com:80/de/", "a.com:80", "/de/", None, "allow"),
         ("http://É.net/casino#", "É.net", "/casino", None, "block"),
-        ("http://a.net/" + "x/" * 50_000, "a.net", "/" + "x/" * 50_000, None, "allow"),
+        (f"http://a.net{long_path}", "a.net", long_path, None, "block"),
         ("example.org/es/casino", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
