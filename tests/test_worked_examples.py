@@ -11,7 +11,7 @@ from ridelake.catalog import all_queries
 from tests.support import assert_same_rows, at, data_folder, document, feed_rows, ride, square, station
 
 QUAY = "Lantern Quay & Tallow Row"
-MONDAY, TUESDAY = date(2020, 3, 2), date(2020, 3, 3)
+MONDAY = date(2020, 3, 2)
 # The length of 0.02 degrees of the equator.
 QUAY_TO_HILL_M = 2223.9016046706583
 
