@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import unpack_lists
 from ridelake.llm.cover_tree import MARGIN, CoverTree, chord, close_pairs
-from ridelake.llm.frames import LAST_ID, let, supply_executors
+from ridelake.llm.frames import LAST_ID, let, prepare_workers
 from ridelake.llm.link_classes import TILE_SUMMARY, linked_nodes, summarize_tile
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import top_per_group
@@ -104,7 +104,7 @@ def _tiles(nodes: DataFrame, threshold: float, ball_size: int) -> GroupedData:
     """The vectors of each pair of small balls, `left` and `right`, that the covering radii cannot rule out."""
     if not -1 <= threshold <= 1 or ball_size < 1:
         raise ValueError(f"cannot search for a cosine of {threshold} in balls of {ball_size}")
-    supply_executors(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     points = nodes.withColumn("distance", F.lit(2.0))
     pairs = points.selectExpr("ball AS left", "ball AS right").distinct()
     while not (crowded := Lookup.of(points.groupBy("ball").count().where(F.col("count") > ball_size))).is_empty:

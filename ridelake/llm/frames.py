@@ -23,6 +23,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 
 _PACKAGE_FOLDER = Path(__file__).parents[1]
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -57,11 +58,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def supply_executors(spark: SparkSession) -> None:
-    """Make the library importable in Python workers, by way of an archive in the shared folder.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable in Python workers, and keep their batches small unless the session has a limit.
 
-    A library that was itself imported from an archive has come with `--py-files`, and is there already.
+    The code travels as an archive in the shared folder. A library that was itself imported from an archive has come
+    with `--py-files`, and is there already.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     if spark.sparkContext in _supplied or not _PACKAGE_FOLDER.is_dir():
         return
     content = io.BytesIO()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import row_portions, run_starts, unpack_lists
-from ridelake.llm.frames import LAST_ID, boxed, supply_executors, text_bytes, with_document_key
+from ridelake.llm.frames import LAST_ID, boxed, prepare_workers, text_bytes, with_document_key
 from ridelake.llm.link_classes import TILE_SUMMARY, linked_nodes, summarize_tile
 from ridelake.llm.part_enum import InvertedIndex, PartEnum, departures_from_consensus, shingle_sets
 from ridelake.operators.graph.components import connected_components
@@ -67,7 +67,7 @@ def _join(
     docs: DataFrame, width: int, threshold: float, block_texts: int = _BLOCK_TEXTS
 ) -> tuple[DataFrame, DataFrame, Lookup]:
     """Each row's node, each node's set size, and the nodes that have links."""
-    supply_executors(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     scheme = PartEnum(threshold)
     keyed = with_document_key(boxed(docs)).withColumnRenamed("digest", "node")
     texts, rows = keyed.select("node", text_bytes("row.text").alias("text")), scratch_table(keyed.select("doc", "node"))

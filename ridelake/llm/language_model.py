@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.draws import draw_fraction
 from ridelake.llm.arrays import pack_lists, row_portions, text_portions, unpack_bytes
-from ridelake.llm.frames import supply_executors, text_bytes
+from ridelake.llm.frames import prepare_workers, text_bytes
 
 # The code of ISO 639 for a language that is not determined.
 UNDETERMINED = "und"
@@ -38,7 +38,7 @@ class LanguageModel:
 
         Only the `max_languages` most frequent labels are learned. Rows with a null text or label are ignored.
         """
-        supply_executors(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         labelled = docs.select("doc_id", "text", "lang").where(F.col("lang") != UNDETERMINED)
         sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
         languages = sorted(sizes)
@@ -63,7 +63,7 @@ class LanguageModel:
 
     def log_likelihoods(self, spark: SparkSession, text: Column | str) -> Column:
         """An entry for each of the `classes`, up to a constant. All are zero for a text without letters."""
-        supply_executors(spark)
+        prepare_workers(spark)
         log_odds = self.log_odds
 
         @F.arrow_udf("array<double>")

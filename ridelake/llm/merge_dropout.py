@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import portions, unpack_bytes, unpack_lists
-from ridelake.llm.frames import boxed, supply_executors, text_bytes
+from ridelake.llm.frames import boxed, prepare_workers, text_bytes
 from ridelake.llm.piece_model import piece_model
 
 _PORTION_SIZE = 1024**2
@@ -28,7 +28,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
     """
     if not 0 <= dropout <= 1:
         raise ValueError(f"a dropout of {dropout} is no probability")
-    supply_executors(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("ids array<int>, lossless boolean")
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -50,7 +50,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     Null ids give an empty text. Null elements, control ids and ids outside the vocabulary add nothing, and byte
     pieces that make no character give U+FFFD.
     """
-    supply_executors(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import offsets_of, pack_bytes, portions, ranges, row_portions, unpack_bytes
-from ridelake.llm.frames import supply_executors, text_bytes
+from ridelake.llm.frames import prepare_workers, text_bytes
 from ridelake.llm.tokenization import text_encoder
 
 _PORTION_BYTES = 4 * 1024**2
@@ -121,7 +121,7 @@ def pack_documents(
     A null or empty text is a piece of one id. Rows with a null or repeated id are packed like any other, ties are
     broken by id, other columns are dropped, and no documents give no pieces.
     """
-    supply_executors(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text").alias("text"))
     pools = max(1, math.ceil(texts.count() / pool_documents))
     cut = partial(_cut_pieces, tokenizer_file=tokenizer_file, end_id=end_id, piece_tokens=policy.piece_tokens)

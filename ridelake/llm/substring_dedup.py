@@ -27,9 +27,10 @@ from ridelake.llm.arrays import (
     unpack_bytes,
     whole_groups,
 )
-from ridelake.llm.frames import boxed, let, supply_executors, text_bytes, with_document_key
+from ridelake.llm.frames import boxed, let, prepare_workers, text_bytes, with_document_key
 from ridelake.llm.suffix_index import RANGE, RANGE_COLUMNS, SuffixIndex
 from ridelake.operators.lookup import Lookup
+from ridelake.operators.rows import computed_once
 from ridelake.session import scratch_table, shared_folder
 from ridelake.sources.filesystem import Location
 
@@ -69,7 +70,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = False)
 
     With `whole_characters`, a character that is covered only in part is kept, so that the rest is still UTF-8.
     """
-    supply_executors(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = with_document_key(boxed(docs, "spans", "kept_bytes"))
     rows = Lookup.of_stored(scratch_table(spans)).join_to(rows, _KEY, "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
@@ -81,11 +82,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = False)
                 pairs = zip(texts[part].to_pylist(), all_spans[part].to_pylist())
                 yield pa.array([_without(text, cuts, whole_characters) for text, cuts in pairs], pa.binary())
 
-    return rows.select("row.*", "spans", rest(text_bytes("row.text"), F.col("spans")).alias("kept_bytes"))
+    cut = computed_once(rows, {"kept_bytes": rest(text_bytes("row.text"), F.col("spans"))})
+    return cut.select("row.*", "spans", "kept_bytes")
 
 
 def _repeats_within(docs: DataFrame, suspects: DataFrame, length: int, group_limit: int = 8192) -> DataFrame:
-    supply_executors(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = with_document_key(boxed(docs)).select(*_KEY, text_bytes("row.text").alias("text"))
     contexts = texts.join(suspects.hint("shuffle_hash"), list(_KEY)).mapInArrow(
         partial(_contexts, length=length), f"{RANGE}, prefix binary, text binary"

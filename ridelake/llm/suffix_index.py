@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.anchors import find_anchors
 from ridelake.llm.arrays import merged_ranges, mix, pack_bytes, unpack_bytes
-from ridelake.llm.frames import boxed, shuffle_partitions, supply_executors, text_bytes, with_document_key
+from ridelake.llm.frames import boxed, prepare_workers, shuffle_partitions, text_bytes, with_document_key
 from ridelake.sources.filesystem import Location
 
 RANGE = "doc long, digest long, begin long, end long"
@@ -89,7 +89,7 @@ class SuffixIndex:
         return self._spark.read.schema(RANGE).parquet(*[(self._folder / name).path for name in names])
 
     def _suffix_array(self, docs: DataFrame) -> DataFrame:
-        supply_executors(self._spark)
+        prepare_workers(self._spark)
         texts = with_document_key(boxed(docs)).select("doc", "digest", text_bytes("row.text").alias("text"))
         suffixes = texts.mapInArrow(
             partial(_anchored_suffixes, length=self._state.length), f"prefix binary, {RANGE}, settled boolean"

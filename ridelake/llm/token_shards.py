@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridelake.llm.arrays import offsets_of, pack_bytes, row_portions
-from ridelake.llm.frames import supply_executors, text_bytes
+from ridelake.llm.frames import prepare_workers, text_bytes
 from ridelake.llm.grammar import Grammar, compress
 from ridelake.llm.tokenization import text_encoder
 from ridelake.operators.lookup import Lookup
@@ -52,7 +52,7 @@ def write_token_shards(
     The folder must not hold shards yet, and `tokenizer_file` must be readable on every executor.
     """
     spark = docs.sparkSession
-    supply_executors(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text").alias("text"))
     ordered = (
         texts.withColumn("digest", F.xxhash64("text"))
@@ -78,13 +78,13 @@ def shard_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's `doc_id`, `start` in the stream, `n_tokens`, and `ids` as little-endian 32-bit integers."""
-    supply_executors(spark)
+    prepare_workers(spark)
     return shard_table(spark, folder).mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The `ids` of the stream from `start` up to `stop`, in a row with its `start` for each shard that has some."""
-    supply_executors(spark)
+    prepare_workers(spark)
     overlapping = shard_table(spark, folder).where(
         F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
     )
