@@ -2,7 +2,8 @@
 
 1. Every distinct text is signed, and the signatures that no other text has are dropped.
 2. A text that shares enough of them probes with its rarest. Texts that meet that way form a neighborhood.
-3. Each neighborhood is verified in tiles of bounded size, which report link counts and local classes.
+3. A neighborhood is dealt into blocks of bounded size. Where two blocks hold candidates for each other, those are
+   verified in a task, which reports link counts and local classes.
 
 Texts and shingles are told apart by 64-bit hashes.
 """
@@ -77,14 +78,14 @@ def _join(
     nodes = rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc").alias("first_id"))
     nodes = scratch_table(nodes.join(sizes.where("n_shingles > 0"), "node"))
 
-    members = scratch_table(_neighborhoods(shared.where(F.col("band") != _SIZE_BAND)).join(nodes, "node"))
+    postings = scratch_table(_probed_signatures(shared.where(F.col("band") != _SIZE_BAND)))
+    neighborhoods = connected_components(postings.selectExpr("node AS src", "hub AS dst").distinct())
+    members = scratch_table(_with_blocks(scratch_table(neighborhoods.join(nodes, "node")), block_texts))
     their_texts = Lookup.of_stored(members.select("node", F.col("first_id").alias("doc"))).join_to(
         keyed.select("node", "doc", text_bytes("row.text").alias("text")), ["node", "doc"], "left_semi"
     )
-    blocks = _with_blocks(members, block_texts).join(their_texts.dropDuplicates(["node"]), "node")
-    summaries = _tiles(blocks).groupBy("component", "low", "high").applyInArrow(
-        lambda tile: _verify(tile, width, scheme), TILE_SUMMARY
-    )
+    tiles = _tiles(members, postings, their_texts.dropDuplicates(["node"])).groupBy("component", "low", "high")
+    summaries = tiles.applyInArrow(lambda tile: _verify(tile, width, scheme), TILE_SUMMARY)
     return rows, sizes, linked_nodes(nodes, summaries)
 
 
@@ -107,8 +108,8 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFr
     )
 
 
-def _neighborhoods(shared: DataFrame) -> DataFrame:
-    """Each text that may have a link, with its `signatures`, its `probes` and its neighborhood as `component`.
+def _probed_signatures(shared: DataFrame) -> DataFrame:
+    """Each holder of a signature that some text probes with, whether it is its own `probe`, and one prober as `hub`.
 
     If a partner holds `needed` of a text's shared signatures, then leaving out fewer still leaves one that it holds.
     """
@@ -116,41 +117,30 @@ def _neighborhoods(shared: DataFrame) -> DataFrame:
     probe = F.row_number().over(own) >= F.col("needed")
     held = scratch_table(shared.select("node", "signature", probe.alias("probe")))
     probed = held.where("probe").groupBy("signature").agg(F.min("node").alias("hub"))
-    met = Lookup.of(probed).join_to(held, ["signature"], spread_by=["node"])
-    members = scratch_table(
-        met.groupBy("node").agg(
-            F.collect_list("signature").alias("signatures"),
-            F.collect_list(F.when(F.col("probe"), F.col("signature"))).alias("probes"),
-            F.collect_set("hub").alias("hubs"),
-        )
-    )
-    components = connected_components(members.select(F.col("node").alias("src"), F.explode("hubs").alias("dst")))
-    return members.drop("hubs").join(components, "node")
+    return Lookup.of(probed).join_to(held, ["signature"], spread_by=["node"])
 
 
 def _with_blocks(members: DataFrame, block_texts: int) -> DataFrame:
-    """Deal a large neighborhood into blocks. Texts that probe come first, in `probing_blocks` of their own."""
+    """Deal a neighborhood with many or long texts into several blocks."""
     load = F.greatest(F.lit(1 / block_texts), F.least(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1.0)))
-    probing = F.size("probes") > 0
-    large = (
-        members.groupBy("component")
-        .agg(F.sum(F.when(probing, load)).alias("probing"), F.sum(F.when(~probing, load).otherwise(0)).alias("idle"))
-        .where("probing + idle > 1")
-        .selectExpr("component", "ceil(probing) AS probing_blocks", "ceil(idle) AS idle_blocks")
-    )
+    large = members.groupBy("component").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1")
     sized = Lookup.of(large).join_to(members, ["component"], "left", spread_by=["node"])
-    block = F.when(probing, F.pmod("node", "probing_blocks")).otherwise(
-        F.col("probing_blocks") + F.pmod("node", "idle_blocks")
+    return sized.withColumn("block", F.zeroifnull(F.pmod("node", "blocks")))
+
+
+def _tiles(members: DataFrame, postings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Send each text to meet just the blocks that hold a candidate for it. A long chain so costs only its links."""
+    placed = postings.join(members.select("node", "block"), "node")
+    offers = placed.groupBy("signature", F.col("block").alias("other")).agg(F.max("probe").alias("probed"))
+    met = Lookup.of(offers).join_to(placed, ["signature"], where=F.expr("probe OR probed"), spread_by=["node"])
+    signed = met.groupBy("node").agg(
+        F.collect_set("other").alias("others"),
+        F.collect_set("signature").alias("signatures"),
+        F.collect_set(F.when(F.col("probe"), F.col("signature"))).alias("probes"),
     )
-    return sized.withColumn("block", block).fillna({"block": 0, "probing_blocks": 1, "idle_blocks": 0})
-
-
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """Send each block to meet every block that probes."""
-    last = F.expr("probing_blocks + if(block < probing_blocks, idle_blocks, 0) - 1")
-    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    sent = members.join(signed, "node").join(texts, "node").withColumn("other", F.explode("others"))
     tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return met.select("component", *tile, "block", "node", "copies", "signatures", "probes", "text")
+    return sent.select("component", *tile, "block", "node", "copies", "signatures", "probes", "text")
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, scheme: PartEnum) -> Iterator[pa.RecordBatch]:
