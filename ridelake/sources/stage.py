@@ -79,9 +79,14 @@ class Stage:
         return self._read(prefix, **_LINES).withColumnRenamed("value", "line_text")
 
     def lines_of(self, paths: Sequence[str]) -> DataFrame:
-        """Like `lines`, for exactly these files."""
-        files = self.spark.read.options(**_LINES).text([without_glob((self.root / path).path) for path in paths])
-        return self._describe(files).withColumnRenamed("value", "line_text")
+        """Like `lines`, for exactly these files; no other is opened.
+
+        Spark is given their folders and a filter on the path, because it would look up each named file in a task.
+        """
+        folders = sorted({without_glob((self.root / path.rpartition("/")[0]).path) for path in paths})
+        wanted = ", ".join(f"X'{path.encode().hex()}'" for path in paths)
+        files = self._describe(self.spark.read.options(**_LINES).text(folders))
+        return files.where(f"binary(file_path) IN ({wanted})").withColumnRenamed("value", "line_text")
 
     def watch_lines(self) -> DataFrame:
         """Like `lines`, as a stream of the files that land in the stage. It does not see what is `concealed`."""

@@ -47,6 +47,13 @@ def test_lines_come_from_exactly_the_named_files(stage):
     assert rows_of(lines, "file_path", "line_text") == [(AWKWARD_PATH, "one\rline"), ("jsonl/c.json.gz", "packed")]
 
 
+def test_files_that_are_not_named_are_not_opened(spark, tmp_path):
+    stage = stage_files(spark, tmp_path, {"a.json": ["a"], "below/b.json": ["b"]})
+    # Deliberately not a gzip file, so that opening it would fail.
+    (tmp_path / "below/other.json.gz").write_bytes(b"made up")
+    assert values_of(stage.lines_of(["a.json", "below/b.json"]), "line_text") == ["a", "b"]
+
+
 def test_a_stage_must_exist(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Stage(spark, str(tmp_path / "missing"))
