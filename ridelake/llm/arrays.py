@@ -73,12 +73,18 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
 
 def text_portions(columns: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
     """The texts of a task in runs of about `size` bytes."""
-    return (texts[part] for texts in columns for part in portions(unpack_bytes(texts)[1], size))
+    for texts in columns:
+        for part in portions(unpack_bytes(texts)[1], size):
+            yield texts[part]
+        _return_free_memory()
 
 
 def row_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows of a task in runs with about `size` bytes of `text`."""
-    return (batch[part] for batch in batches for part in portions(unpack_bytes(batch["text"])[1], size))
+    for batch in batches:
+        for part in portions(unpack_bytes(batch["text"])[1], size):
+            yield batch[part]
+            _return_free_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -118,5 +124,11 @@ def byte_table(members: bytes) -> np.ndarray:
     return table
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to their peak while later stages need the room."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

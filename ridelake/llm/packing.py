@@ -21,7 +21,7 @@ from ridelake.llm.arrays import offsets_of, pack_bytes, portions, ranges, row_po
 from ridelake.llm.frames import prepare_workers, text_bytes
 from ridelake.llm.tokenization import text_encoder
 
-_PORTION_BYTES = 4 * 1024**2
+_PORTION_BYTES = 2 * 1024**2
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _PLACED_PIECE = f"{_PIECE}, sequence_id long, offset long"
 _SEQUENCES_PER_POOL = 2**32

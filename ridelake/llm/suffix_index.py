@@ -113,7 +113,7 @@ class SuffixIndex:
         table = f"suffix_level_{uuid.uuid4().hex}"
         location = (self._folder / name).qualified().replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE {table} ({_LEVEL}) USING parquet OPTIONS (compression 'zstd') "
+            f"CREATE TABLE {table} ({_LEVEL}) USING parquet "
             f"CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self._state.buckets} BUCKETS LOCATION '{location}'"
         )
         tables.callback(self._spark.sql, f"DROP TABLE {table}")
