@@ -7,6 +7,8 @@ Lines and words are told apart by hashes of 64 and 56 bits. Everything here is a
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import any_of
 from ridelake.llm.frames import boxed, has_word, let, shuffle_partitions, with_document_key
+from ridelake.operators.hot_keys import SALT, HotKeys
 from ridelake.operators.lookup import Lookup
 from ridelake.operators.rows import top_per_group
 from ridelake.session import checkpointed, scratch_table, with_totals
@@ -27,9 +30,10 @@ _LEVELS_PER_DOUBLING = 2.5
 _MIN_CROWD = 50_000
 # Up to this size, 64 parity bits are enough to tell unrelated lines apart.
 _SHORT_LINE = 80
-# A line is tried against the first line of each bucket, then against the first few, and only then against all. It
-# drops out at its first match, so a crowd of near copies is never paired up.
-_ROUNDS = (1, 32, None)
+# A bucket with more unmatched lines than this is thinned out by drawn leaders, as long as that settles a tenth.
+_FULL_BUCKET = 256
+_DRAWN_LEADERS = 32
+_LEAST_PROGRESS = 0.1
 
 
 @dataclass(frozen=True)
@@ -129,25 +133,48 @@ def _lines_with_earlier_match(lines: DataFrame, rarity: _Rarity, threshold: Frac
     entries = scratch_table(_with_any_candidate(_prefix_entries(rarity.tokens(lines), threshold), threshold, crowd))
     suspects = Lookup.of(entries.select("line").distinct()).join_to(lines, ["line"], "left_semi")
     sets = checkpointed(suspects.dropDuplicates(["line"]).select("line", "place", _word_set("text").alias("tokens")))
-    pending = entries = Lookup.of(sets.select("line", "place")).join_to(entries, ["line"])
-    buckets = Lookup.of(entries.groupBy("token").count().where("count > 2"))
-
-    found = []
-    for leaders in _ROUNDS:
-        earlier = top_per_group(entries, ["token"], ["place"], leaders, "rank") if leaders else entries
-        pairs = pending.alias("a").join(earlier.alias("b"), _passes_filters(threshold) & F.expr("b.place < a.place"))
-        pairs = checkpointed(pairs.selectExpr("a.line", "b.line AS other").distinct())
-        found.append(Lookup.of(_verified(pairs, sets, threshold)))
-        if leaders:
-            unfinished = buckets.where(F.col("count") > leaders + 1)
-            pending = found[-1].select("line").join_to(pending, ["line"], "left_anti")
-            pending, entries = (
-                scratch_table(unfinished.join_to(rows, ["token"], "left_semi", spread_by=["line"]))
-                for rows in (pending, entries)
-            )
+    return _search_buckets(Lookup.of(sets.select("line", "place")).join_to(entries, ["line"]), sets, threshold)
+
+
+def _search_buckets(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The lines that are similar to an earlier one in the bucket of one of their tokens.
+
+    A line drops out at its first match, so that a crowd of near copies is not paired up. All lines are tried against
+    the first of their bucket. Buckets that stay full then draw leaders, which hit a crowd in proportion to its size,
+    wherever it stands. Only the lines that are left are tried against all earlier ones.
+    """
+    pending = tried = entries
+    leaders = top_per_group(entries, ["token"], ["place.doc", "place.digest", "place.line_no"], 1, "rank")
+    found, waiting = [], math.inf
+    for seed in itertools.count():
+        found.append(_matches(tried, _as_earlier(leaders), sets, threshold))
+        pending = scratch_table(found[-1].select("line").join_to(pending, ["line"], "left_anti"))
+        buckets = pending.groupBy("token").agg(F.count("*").alias("count"), F.max("place.doc").alias("last_doc"))
+        buckets = Lookup.of(buckets)
+        full = buckets.where(F.col("count") > _FULL_BUCKET)
+        waited, waiting = waiting, full.rows.agg(F.sum("count")).first()[0]
+        if not waiting or waiting > (1 - _LEAST_PROGRESS) * waited:
+            break
+        tried = full.join_to(pending, ["token"], "left_semi", spread_by=["line"])
+        leaders = top_per_group(tried, ["token"], [F.xxhash64("line", F.lit(seed))], _DRAWN_LEADERS, "rank")
+
+    rest = buckets.join_to(entries, ["token"], "left_semi", where=F.expr("place.doc <= last_doc"), spread_by=["line"])
+    found.append(_matches(pending, _as_earlier(rest).with_hubs_split(["token"], ["b"]), sets, threshold))
     return reduce(DataFrame.union, [matched.rows for matched in found])
 
 
+def _as_earlier(entries: DataFrame) -> Lookup:
+    return Lookup.of(entries.drop("rank").select("token", F.struct("*").alias("b")))
+
+
+def _matches(entries: DataFrame, earlier: Lookup, sets: DataFrame, threshold: Fraction) -> Lookup:
+    """The `line` and `place` of those entries that are similar to one of the `earlier` ones in their bucket."""
+    later = entries.select("token", F.struct("*").alias("a"))
+    passes = _passes_filters(threshold) & F.expr("b.place < a.place")
+    pairs = earlier.join_to(later, ["token"], where=passes, spread_by=["a"]).selectExpr("a.line", "b.line AS other")
+    return Lookup.of(_verified(checkpointed(pairs.distinct()), sets, threshold))
+
+
 def _prefix_entries(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """A row for each token of a line's prefix: a similar line cannot lack them all.
 
@@ -199,9 +226,12 @@ def _passes_filters(threshold: Fraction) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The `line` and `place` of each line that is truly similar to an `other` that it is paired with."""
-    for side, other in (("other", "line"), ("line", "other")):
-        wanted = Lookup.of(pairs.select(F.col(side).alias("line")).distinct()).join_to(sets, ["line"], "left_semi")
-        pairs = pairs.join(wanted.selectExpr(f"line AS {side}", f"struct(place, tokens) AS {side}_set"), side)
+    paired = Lookup.of(pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct())
+    wanted = paired.join_to(sets, ["line"], "left_semi")
+    hot_lines = {side: HotKeys.of(pairs, [side], [partner]) for side, partner in itertools.permutations(pairs.columns)}
+    for side, hot in hot_lines.items():
+        words = wanted.selectExpr(f"line AS {side}", f"struct(place, tokens) AS {side}_set")
+        pairs = hot.spread(pairs).join(hot.copied(words), [side, SALT]).drop(SALT) if hot else pairs.join(words, side)
     common = F.size(F.array_intersect("line_set.tokens", "other_set.tokens")).cast("long")
     sizes = F.size("line_set.tokens").cast("long") + F.size("other_set.tokens")
     similar = (threshold.denominator + threshold.numerator) * common >= threshold.numerator * sizes

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from ridelake.llm import line_dedup
 from ridelake.llm.line_dedup import remove_similar_lines
 from tests.llm.corpora import ODD_TEXTS, Document, documents, edited, prose, with_clashing_columns, words
 
@@ -51,10 +52,28 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark):
 
 def test_crowded_words_and_few_counters_change_nothing(spark, as_if_large, monkeypatch):
     monkeypatch.setattr("ridelake.llm.line_dedup._MIN_CROWD", 1)
+    monkeypatch.setattr("ridelake.llm.line_dedup._FULL_BUCKET", 40)
     result = remove_similar_lines(documents(spark, corpus()), threshold=0.9, counter_bits=8)
     assert outcome(result) == brute_force(corpus(), Fraction(9, 10))
 
 
+def test_a_crowd_behind_other_lines_of_its_buckets_is_not_paired_up(spark, monkeypatch):
+    """Both crowds have the same rare words. The long lines only serve to make all their other words common."""
+    shared, early, late = (" ".join(f"{kind}{n}" for n in range(10)) for kind in ("shared", "early", "late"))
+    texts = [f"{shared} {early if n < 40 else late} own{n}" for n in range(1540)]
+    rows = list(enumerate([*texts, f"{early} " * 8000, f"{late} " * 8000]))
+    compared, verified = [], line_dedup._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    kept = remove_similar_lines(documents(spark, rows)).where("n_lines_removed = 0")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 40, 1540, 1541]
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_null_ids_come_last_and_repeated_rows_agree(spark):
     rows = [(None, "a b\nown"), (4, "a b\nc"), (4, "a b\nc"), (1, "c")]
     assert outcome(remove_similar_lines(documents(spark, rows), counter_bits=8)) == Counter(
