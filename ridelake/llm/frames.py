@@ -44,8 +44,9 @@ def text_bytes(text: str | Column) -> Column:
 
 
 def has_word(text: str | Column) -> Column:
-    """Whether a text holds anything but white space; false for null."""
-    return F.coalesce(F.regexp_like(text, F.lit(WORD)), F.lit(False))
+    """Whether a text holds anything but white space; false for null. Mostly its first byte tells, without a search."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce((text >= "!") | text.rlike(WORD), F.lit(False))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

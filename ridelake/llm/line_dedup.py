@@ -130,7 +130,8 @@ def _level(count: Column) -> Column:
 
 def _lines_with_earlier_match(lines: DataFrame, rarity: _Rarity, threshold: Fraction) -> DataFrame:
     crowd = max(_MIN_CROWD, rarity.num_words // (8 * shuffle_partitions(lines.sparkSession)))
-    entries = scratch_table(_with_any_candidate(_prefix_entries(rarity.tokens(lines), threshold), threshold, crowd))
+    entries = _in_size_bands(_prefix_entries(rarity.tokens(lines), threshold), threshold)
+    entries = scratch_table(_with_any_candidate(entries, threshold, crowd))
     suspects = Lookup.of(entries.select("line").distinct()).join_to(lines, ["line"], "left_semi")
     sets = checkpointed(suspects.dropDuplicates(["line"]).select("line", "place", _word_set("text").alias("tokens")))
     return _search_buckets(Lookup.of(sets.select("line", "place")).join_to(entries, ["line"]), sets, threshold)
@@ -179,6 +180,7 @@ def _prefix_entries(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """A row for each token of a line's prefix: a similar line cannot lack them all.
 
     Every token flips one bit of the line's `parity`, and half of the tokens also one of its `half_parity`.
+    `band_end` is the first power of the band ratio that exceeds the line's size.
     """
 
     def parity(flips: str) -> Column:
@@ -188,23 +190,48 @@ def _prefix_entries(lines: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.zeroifnull(F.size("tokens")).cast("long")
     half_parity = F.when(size > _SHORT_LINE, parity("shiftright(token, 6) & 1")).otherwise(0)
     described = lines.withColumns({"size": size, "parity": parity("1L"), "half_parity": half_parity})
+    ratio = _band_ratio(threshold)
+    described = described.withColumn("band_end", F.expr(f"bigint(pow({ratio}, ceil(log({ratio}, size + 0.5d))))"))
     length = F.expr(f"int(size * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}) + 1")
     prefixes = described.select("*", F.posexplode(F.slice("tokens", 1, length)).alias("position", "token"))
     return prefixes.withColumn("token", F.zeroifnull("token")).drop("tokens")
 
 
+def _band_ratio(threshold: Fraction) -> int:
+    """Sizes are banded by the powers of this number, so that similar lines lie in the same or in adjacent bands."""
+    return max(2, math.ceil(1 / threshold))
+
+
+def _in_size_bands(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Mix the size band into each token, so that the join itself applies most of the length filter.
+
+    Two lines meet in the band of the longer one. An entry is repeated in the next band only if it stands early
+    enough in its line to pass the positional filter with the shortest line there.
+    """
+    common, total = threshold.numerator, threshold.denominator
+    reaches_next = F.expr(f"{total + common} * (size - position) >= {common} * (size + band_end)")
+    own = F.zeroifnull("band_end")
+    bands = F.when(reaches_next, F.array(own, own * _band_ratio(threshold))).otherwise(F.array(own))
+    banded = entries.withColumn("band", F.explode(bands))
+    return banded.withColumn("token", F.col("token").bitwiseXOR(F.col("band"))).drop("band", "band_end")
+
+
 def _with_any_candidate(entries: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     """The entries that pass the filters with some other line. Few do, and the search ends at the first such line.
 
     The entries of a word that occurs more than `crowd` times would flood one task, so they are spread and all kept.
     Both sides of the join use every column, so Spark makes and shuffles the entries only once.
     """
-    crowded = F.shiftright("token", _LEVEL_SHIFT) > _level(F.lit(crowd))
-    salt = F.when(crowded, F.col("line")).otherwise(0)
-    dealt = entries.withColumns({"salt": salt, "token": F.col("token").bitwiseXOR(salt)})
-    passes = _passes_filters(threshold) & ((F.col("a.line") != F.col("b.line")) | (F.col("b.salt") != 0))
-    kept = dealt.alias("a").join(dealt.alias("b").hint("merge"), passes, "left_semi")
-    return kept.withColumn("token", F.col("token").bitwiseXOR(F.col("salt"))).drop("salt")
+
+    def crowded(token: str) -> Column:
+        return F.shiftright(token, _LEVEL_SHIFT) > _level(F.lit(crowd))
+
+    # The salt leaves a token's level as it is, so salting a second time restores the token.
+    salt = F.when(crowded("token"), F.shiftrightunsigned("line", 64 - _LEVEL_SHIFT)).otherwise(0)
+    salted = F.col("token").bitwiseXOR(salt)
+    dealt = entries.withColumn("token", salted)
+    passes = _passes_filters(threshold) & ((F.col("a.line") != F.col("b.line")) | crowded("b.token"))
+    return dealt.alias("a").join(dealt.alias("b").hint("merge"), passes, "left_semi").withColumn("token", salted)
 
 
 def _passes_filters(threshold: Fraction) -> Column:
