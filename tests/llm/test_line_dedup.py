@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -57,6 +59,17 @@ def test_crowded_words_and_few_counters_change_nothing(spark, as_if_large, monke
     assert outcome(result) == brute_force(corpus(), Fraction(9, 10))
 
 
+@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(4, 5)])
+def test_matches_are_found_across_size_bands(spark, threshold):
+    """Each line has a part that is just similar enough or just not, and that comes before or after it."""
+    texts = []
+    for size, short_by, step in product(range(1, 70), (0, 1), (1, -1)):
+        whole = [f"{len(texts)}-{n}" for n in range(size)]
+        texts += [" ".join(whole), " ".join(whole[: math.ceil(threshold * size) - short_by])][::step]
+    rows = list(enumerate(texts))
+    assert outcome(remove_similar_lines(documents(spark, rows), float(threshold))) == brute_force(rows, threshold)
+
+
 def test_a_crowd_behind_other_lines_of_its_buckets_is_not_paired_up(spark, monkeypatch):
     """Both crowds have the same rare words. The long lines only serve to make all their other words common."""
     shared, early, late = (" ".join(f"{kind}{n}" for n in range(10)) for kind in ("shared", "early", "late"))
