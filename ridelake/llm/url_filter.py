@@ -1,14 +1,15 @@
 """Judging URLs by hand-written site rules, and elsewhere by association rules mined from labelled URLs.
 
-An association rule is a set of URL tokens that mostly turn up together in bad URLs. Mining is Spark's FP-growth, and
-everything else a built-in function.
+An association rule is a set of URL tokens that mostly turn up together in bad URLs. Mining is Spark's FP-growth, with
+counting level by level for long URLs, and everything else a built-in function.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -19,12 +20,13 @@ from ridelake.functions.fingerprints import fingerprint
 from ridelake.llm.frames import boxed
 from ridelake.llm.urls import url_host, url_path, url_tokens
 from ridelake.operators.lookup import Lookup
-from ridelake.operators.rows import top_per_group
 from ridelake.session import scratch_table, with_totals
 from ridelake.sources.tables import empty_table
 
 _RULES = "items array<string>, token string, support long, confidence double"
 _RESULTS = ("host", "path", "rule", "verdict", "matched_tokens", "confidence")
+# FP-growth lists every subset of a frequent set, so URLs with more frequent tokens are counted level by level.
+_SHORT_BASKET_TOKENS = 8
 
 
 class SiteRule(NamedTuple):
@@ -39,15 +41,13 @@ class SiteRule(NamedTuple):
 class MiningSettings:
     """A rule must fit `min_count` bad URLs and `min_support` of them all, and `min_confidence` of its URLs be bad.
 
-    It has at most `max_rule_tokens` tokens. FP-growth lists every subset of a frequent set, so each URL offers it only
-    the `offered_tokens` that are most often bad on their own. Support and confidence are then counted on whole URLs.
+    It has at most `max_rule_tokens` tokens.
     """
 
     min_count: int = 10
     min_support: float = 0.002
     min_confidence: float = 0.7
     max_rule_tokens: int = 3
-    offered_tokens: int = 8
 
 
 def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
@@ -71,10 +71,28 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     if frequent.is_empty:
         return empty_table(labelled.sparkSession, _RULES)
 
-    candidates = _frequent_sets(occurrences.where("bad"), frequent, min_count, settings)
-    measured = _matches(occurrences, Lookup.of(candidates)).groupBy("items", "token")
-    confident = (F.col("support") >= min_count) & (F.col("confidence") >= settings.min_confidence)
-    return _without_redundant(Lookup.of(measured.agg(*_support_and_confidence()).where(confident)))
+    baskets, sizes = with_totals(
+        scratch_table,
+        frequent.join_to(occurrences, ["token"], "left_semi", spread_by=["example"])
+        .groupBy("example", "bad")
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+        .withColumn("long", F.col("bad") & (F.size("tokens") > _SHORT_BASKET_TOKENS)),
+        short=F.count_if(F.expr("bad AND NOT long")),
+        long=F.count_if("long"),
+    )
+    # A frequent set is either frequent among the short bad URLs alone, or part of a long one.
+    measured = [empty_table(labelled.sparkSession, _RULES).drop("token")]
+    if sizes["short"] >= min_count:
+        growth = FPGrowth(itemsCol="tokens", minSupport=(min_count - 0.5) / sizes["short"])
+        itemsets = growth.fit(baskets.where("bad AND NOT long")).freqItemsets
+        candidates = _with_rarest_token(itemsets.select(F.sort_array("items").alias("items")), frequent)
+        measured.append(_matches(occurrences, Lookup.of(candidates)).groupBy("items").agg(*_support_and_confidence()))
+    if sizes["long"]:
+        measured.extend(_sets_of_long_baskets(baskets, min_count))
+    confident = reduce(DataFrame.unionByName, measured).where(F.col("confidence") >= settings.min_confidence)
+    confident = confident.where(F.size("items") <= settings.max_rule_tokens)
+    rules = _with_rarest_token(confident, frequent).select("items", "token", "support", "confidence")
+    return _without_redundant(Lookup.of(rules))
 
 
 def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
@@ -102,17 +120,55 @@ def _support_and_confidence() -> tuple[Column, Column]:
     return F.count_if("bad").alias("support"), F.avg(F.col("bad").cast("int")).alias("confidence")
 
 
-def _frequent_sets(occurrences: DataFrame, frequent: Lookup, min_count: int, settings: MiningSettings) -> DataFrame:
-    """The sets of `items` that enough bad URLs offer, each with its rarest `token`."""
-    telling = frequent.join_to(occurrences, ["token"], spread_by=["example"])
-    offered = top_per_group(telling, ["example"], [F.desc("confidence"), "token"], settings.offered_tokens, "rank")
-    baskets, totals = with_totals(
-        scratch_table, offered.groupBy("example").agg(F.collect_list("token").alias("items")), count=F.count("*")
+def _sets_of_long_baskets(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
+    """For each size in turn, the frequent `items` of long baskets, with their `support` and `confidence` in all URLs.
+
+    A token that rules out no good URL cannot raise the confidence of its set, or of any larger one. Such sets are
+    redundant, so leaving them out loses no rule, and tokens that always come together do not multiply.
+    """
+    holder = ["basket", "bad_urls", "good_urls", "long"]
+    alike = baskets.groupBy("tokens").agg(
+        F.min("example").alias("basket"),
+        F.count_if("bad").alias("bad_urls"),
+        F.count_if(~F.col("bad")).alias("good_urls"),
+        F.bool_or("long").alias("long"),
+    )
+    held = alike.withColumn("token", F.explode("tokens")).select(*holder, F.array("token").alias("items"))
+    totals = F.sum("bad_urls").alias("support"), F.sum("good_urls").alias("good"), F.bool_or("long").alias("long")
+    level = None
+    while True:
+        sets = held.groupBy("items").agg(*totals).where(F.col("long") & (F.col("support") >= min_count)).drop("long")
+        level = Lookup.of(sets if level is None else _narrower_than_subsets(sets, level))
+        if level.is_empty:
+            return
+        yield level.rows.selectExpr("items", "support", "support / (support + good) AS confidence")
+        growing = level.where("good > 0").select("items").join_to(held, ["items"], "left_semi", spread_by=["basket"])
+        held = _one_token_longer(scratch_table(growing), holder)
+
+
+def _narrower_than_subsets(sets: DataFrame, shorter: Lookup) -> DataFrame:
+    """The sets that, without any one of their items, are among the `shorter` ones and fit more `good` URLs."""
+    subsets = sets.withColumn("subset", F.expr("explode(transform(items, item -> array_remove(items, item)))"))
+    wider = shorter.renamed({"items": "subset", "good": "subset_good"}).join_to(
+        subsets, ["subset"], where=F.expr("subset_good > good"), spread_by=["items"]
     )
-    itemsets = FPGrowth(minSupport=min(1.0, (min_count - 0.5) / totals["count"])).fit(baskets).freqItemsets
-    small = itemsets.where(F.size("items") <= settings.max_rule_tokens).select(F.sort_array("items").alias("items"))
-    tokens = frequent.join_to(small.withColumn("token", F.explode("items")), ["token"])
-    return tokens.groupBy("items").agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
+    return wider.groupBy(*sets.columns).count().where("count = size(items)").drop("count")
+
+
+def _one_token_longer(held: DataFrame, holder: Sequence[str]) -> DataFrame:
+    """Unite every two of a holder's sorted `items` that differ only in their last token."""
+    stem, last = F.expr("slice(items, 1, size(items) - 1)").alias("stem"), F.element_at("items", -1)
+    families = held.groupBy(*holder, stem).agg(F.sort_array(F.collect_list(last)).alias("ends"))
+    firsts = families.select("*", F.posexplode("ends").alias("place", "one"))
+    pairs = firsts.withColumn("other", F.expr("explode(slice(ends, place + 2, size(ends)))"))
+    return pairs.select(*holder, F.concat("stem", F.array("one", "other")).alias("items"))
+
+
+def _with_rarest_token(sets: DataFrame, frequent: Lookup) -> DataFrame:
+    """The distinct rows of `sets`, each with the rarest `token` of its `items`."""
+    urls = frequent.select("token", "urls")
+    tokens = urls.join_to(sets.withColumn("token", F.explode("items")), ["token"])
+    return tokens.groupBy(*sets.columns).agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
 
 
 def _matches(occurrences: DataFrame, index: Lookup) -> DataFrame:

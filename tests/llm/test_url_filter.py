@@ -6,8 +6,10 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
 from ridelake.llm import queries
-from ridelake.llm.url_filter import MiningSettings, judge_urls, mine_rules
+from ridelake.llm.url_filter import judge_urls, mine_rules
 from tests.llm.corpora import with_clashing_columns
 
 LABELLED = "url string, bad boolean"
@@ -44,11 +46,48 @@ def test_mined_rules_are_those_that_counting_finds(spark):
     assert sum((row.verdict == "block") == row.bad for row in judged) >= 0.94 * 400
 
 
-def test_urls_with_many_common_tokens_do_not_flood_the_mining(spark, as_if_large):
+def rules_by_counting(paths: list[tuple[list[str], bool]]) -> set[tuple[tuple[str, ...], int, float]]:
+    labels = defaultdict(list)
+    for words, bad in paths:
+        tokens = sorted(["host:test", *(f"path:{word}" for word in words)])
+        for items in (items for size in range(3) for items in combinations(tokens, size + 1)):
+            labels[items].append(bad)
+    good = {items: sum(seen) / len(seen) for items, seen in labels.items() if sum(seen) >= 10}
+    return {
+        (items, sum(labels[items]), confidence)
+        for items, confidence in good.items()
+        if confidence >= 0.7
+        and all(good[other] < confidence for size in range(1, len(items)) for other in combinations(items, size))
+    }
+
+
+def rules_by_mining(spark, paths: list[tuple[list[str], bool]]) -> list[tuple[tuple[str, ...], int, float]]:
+    rows = [(f"http://test/{'/'.join(words)}?{number}", bad) for number, (words, bad) in enumerate(paths)]
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED)).collect()
+    return sorted((tuple(rule["items"]), rule.support, rule.confidence) for rule in rules)
+
+
+def test_tokens_that_are_bad_only_together_are_found_in_long_urls(spark):
+    common = [f"part{number}" for number in range(9)]
+    paths = [([*common, *words], len(words) == 2) for words in ([], ["free"], ["pills"], ["free", "pills"])] * 12
+    paths += [(["free"], False), (["pills"], False)] * 60
+    assert rules_by_mining(spark, paths) == [(("path:free", "path:pills"), 12, 1.0)]
+
+
+def test_long_and_short_urls_give_the_rules_that_counting_finds(spark):
+    chance, paths = random.Random(2), []
+    for _ in range(300):
+        words = chance.sample("abcdefghijkl", chance.randint(2, 11))
+        paths.append((words, ({*"ab"} <= {*words} or {*"cdef"} <= {*words}) != (chance.random() < 0.1)))
+    assert rules_by_mining(spark, paths) == sorted(rules_by_counting(paths))
+
+
+@pytest.mark.parametrize("good", [0, 5])
+def test_urls_with_many_common_tokens_do_not_flood_the_mining(spark, as_if_large, good):
     path = "/".join(f"part{number}" for number in range(200))
-    labelled = spark.createDataFrame([(f"http://a.test/{path}?{number}", True) for number in range(20)], LABELLED)
-    rules = mine_rules(labelled, MiningSettings(offered_tokens=5))
-    assert [len(rule["items"]) for rule in rules.collect()] == [1] * 5
+    rows = [(f"http://a.test/{path}?{number}", number < 20) for number in range(20 + good)]
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED))
+    assert [len(rule["items"]) for rule in rules.collect()] == [1] * 202
 
 
 def test_the_longest_site_rule_overrules_the_mined_ones(spark):
