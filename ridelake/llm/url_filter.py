@@ -41,13 +41,12 @@ class SiteRule(NamedTuple):
 class MiningSettings:
     """A rule must fit `min_count` bad URLs and `min_support` of them all, and `min_confidence` of its URLs be bad.
 
-    It has at most `max_rule_tokens` tokens.
+    It may have any number of tokens.
     """
 
     min_count: int = 10
     min_support: float = 0.002
     min_confidence: float = 0.7
-    max_rule_tokens: int = 3
 
 
 def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
@@ -90,7 +89,6 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     if sizes["long"]:
         measured.extend(_sets_of_long_baskets(baskets, min_count))
     confident = reduce(DataFrame.unionByName, measured).where(F.col("confidence") >= settings.min_confidence)
-    confident = confident.where(F.size("items") <= settings.max_rule_tokens)
     rules = _with_rarest_token(confident, frequent).select("items", "token", "support", "confidence")
     return _without_redundant(Lookup.of(rules))
 

@@ -50,7 +50,7 @@ def rules_by_counting(paths: list[tuple[list[str], bool]]) -> set[tuple[tuple[st
     labels = defaultdict(list)
     for words, bad in paths:
         tokens = sorted(["host:test", *(f"path:{word}" for word in words)])
-        for items in (items for size in range(3) for items in combinations(tokens, size + 1)):
+        for items in (items for size in range(len(tokens)) for items in combinations(tokens, size + 1)):
             labels[items].append(bad)
     good = {items: sum(seen) / len(seen) for items, seen in labels.items() if sum(seen) >= 10}
     return {
@@ -74,6 +74,11 @@ def test_tokens_that_are_bad_only_together_are_found_in_long_urls(spark):
     assert rules_by_mining(spark, paths) == [(("path:free", "path:pills"), 12, 1.0)]
 
 
+def test_a_rule_may_need_four_tokens(spark):
+    paths = [([*"abcd"], True), *[(list(words), False) for words in combinations("abcd", 3)]] * 10
+    assert rules_by_mining(spark, paths) == [(("path:a", "path:b", "path:c", "path:d"), 10, 1.0)]
+
+
 def test_long_and_short_urls_give_the_rules_that_counting_finds(spark):
     chance, paths = random.Random(2), []
     for _ in range(300):
