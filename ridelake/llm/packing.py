@@ -2,6 +2,9 @@
 
 A sequence has room in three dimensions: tokens, documents, and attention cost, which is the sum of the squared
 lengths of its pieces when attention stays inside documents.
+
+Where a piece goes depends only on its length. So the whole corpus is packed at once from the number of pieces of each
+length, in a plan whose size depends on the capacities and not on the corpus.
 """
 
 from __future__ import annotations
@@ -10,21 +13,22 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import offsets_of, pack_bytes, portions, ranges, row_portions, unpack_bytes
 from ridelake.llm.frames import prepare_workers, text_bytes
 from ridelake.llm.tokenization import text_encoder
+from ridelake.operators.lookup import Lookup
+from ridelake.session import scratch_table
 
 _PORTION_BYTES = 2 * 1024**2
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _PLACED_PIECE = f"{_PIECE}, sequence_id long, offset long"
-_SEQUENCES_PER_POOL = 2**32
 
 
 @dataclass(frozen=True)
@@ -58,50 +62,68 @@ class PackingPolicy:
         return min(self.max_tokens, math.isqrt(self.capacities[2]))
 
 
+class Run(NamedTuple):
+    """So many `pieces` of one length, put `per_sequence` at a time at `offset` of the sequences from `sequence` on."""
+
+    sequence: int
+    offset: int
+    pieces: int
+    per_sequence: int
+
+
 class OpenSequences:
-    """The sequences of one pool that still have room. Beyond `limit` of them, the fullest is closed."""
+    """The sequences that still have room. Consecutive ones that were filled alike share a slot."""
 
-    def __init__(self, policy: PackingPolicy, limit: int):
+    def __init__(self, policy: PackingPolicy):
         self._policy = policy
         self._capacity = np.array(policy.capacities, float)
         self._scale = np.array(policy.weights) / self._capacity**2
-        self._room = np.zeros((3, limit))
-        self._numbers = np.zeros(limit, np.int64)
-        self._open = self._begun = 0
-
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece where it fits best, and give the number of that sequence and the offset in it."""
-        demand = np.array([length, 1, length**2], float)
-        slot = self._best_fit(demand)
-        room = self._room[:, slot]
-        placed = int(self._numbers[slot]), int(self._capacity[0] - room[0])
-        room -= demand
-        if not room.all():
-            self._close(slot)
-        return placed
-
-    def _best_fit(self, demand: np.ndarray) -> int:
-        (slots,) = (self._room[0, : self._open] >= demand[0]).nonzero()
+        self._room = np.zeros((3, 1))
+        self._numbers: list[range] = []
+        self._begun = 0
+
+    def place(self, length: int, count: int = 1) -> list[Run]:
+        """Put `count` pieces, one after the other, where each fits best."""
+        demand, runs = np.array([length, 1, length**2], float), []
+        while count:
+            slot = self._best_fit(demand)
+            room = self._capacity if slot is None else self._room[:, slot].copy()
+            # A sequence that takes a piece stays the best for the next, unless "dot" finds another with more room.
+            each = min(count, int((room // demand).min())) if slot is None or self._policy.rule == "norm" else 1
+            numbers = self._begin(count // each) if slot is None else self._take(slot, count // each)
+            self._keep(numbers, room - each * demand)
+            runs.append(Run(numbers.start, int(self._capacity[0] - room[0]), each * len(numbers), each))
+            count -= runs[-1].pieces
+        return runs
+
+    def _best_fit(self, demand: np.ndarray) -> int | None:
+        (slots,) = (self._room[0, : len(self._numbers)] >= demand[0]).nonzero()
         if len(slots):
             slots = slots[self._room[2, slots] >= demand[2]]
         if not len(slots):
-            return self._begin()
+            return None
         room = self._room.take(slots, axis=1)
         if self._policy.rule == "dot":
             return slots[((self._scale * demand) @ room).argmax()]
         return slots[(self._scale @ (room - demand[:, None]) ** 2).argmin()]
 
-    def _begin(self) -> int:
-        if self._open == len(self._numbers):
-            self._close(self._room[0].argmin())
-        self._room[:, self._open], self._numbers[self._open] = self._capacity, self._begun
-        self._open += 1
-        self._begun += 1
-        return self._open - 1
+    def _begin(self, count: int) -> range:
+        self._begun += count
+        return range(self._begun - count, self._begun)
+
+    def _take(self, slot: int, count: int) -> range:
+        taken, self._numbers[slot] = self._numbers[slot][:count], self._numbers[slot][count:]
+        if not self._numbers[slot]:
+            self._room[:, slot], self._numbers[slot] = self._room[:, len(self._numbers) - 1], self._numbers[-1]
+            self._numbers.pop()
+        return taken
 
-    def _close(self, slot: int) -> None:
-        self._open -= 1
-        self._room[:, slot], self._numbers[slot] = self._room[:, self._open], self._numbers[self._open]
+    def _keep(self, numbers: range, room: np.ndarray) -> None:
+        if room.all():
+            if len(self._numbers) == self._room.shape[1]:
+                self._room = np.hstack([self._room, np.zeros_like(self._room)])
+            self._room[:, len(self._numbers)] = room
+            self._numbers.append(numbers)
 
 
 def pack_documents(
@@ -115,22 +137,29 @@ def pack_documents(
 
     A document is cut only if it is too long for a sequence, into full pieces after a first one with the remainder.
     The result has a row per piece: `doc_id`, `piece`, its `start` in the document, `length`, `ids` as little-endian
-    32-bit integers, `sequence_id` and `offset`. Pieces are dealt by hash into pools of about `pool_documents`
-    documents, and each pool streams through a task from its longest piece to its shortest.
+    32-bit integers, `sequence_id` and `offset`. From the longest piece to the shortest, each chooses among all
+    sequences of the corpus. Pools only share out the work: each holds about `pool_documents` pieces of one length.
 
     A null or empty text is a piece of one id. Rows with a null or repeated id are packed like any other, ties are
     broken by id, other columns are dropped, and no documents give no pieces.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text").alias("text"))
-    pools = max(1, math.ceil(texts.count() / pool_documents))
     cut = partial(_cut_pieces, tokenizer_file=tokenizer_file, end_id=end_id, piece_tokens=policy.piece_tokens)
+    pieces = scratch_table(texts.mapInArrow(cut, _PIECE).withColumn("digest", F.xxhash64("doc_id", "piece", "ids")))
+    lengths = Lookup.of(pieces.groupBy("length").count())
+    sequences, counts = OpenSequences(policy), sorted(lengths.rows.collect(), reverse=True)
+    plan = {length: np.array(sequences.place(length, count), np.int64) for length, count in counts}
+
+    pool = F.pmod("digest", F.ceil(F.col("count") / pool_documents))
+    pooled = lengths.join_to(pieces, ["length"], spread_by=["digest"]).withColumn("pool", pool).drop("count", "digest")
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("pool")) - F.col("count")
+    pools = Lookup.of(pooled.groupBy("length", "pool").count().select("length", "pool", before.alias("before")))
+    in_pool = F.row_number().over(Window.partitionBy("length", "pool").orderBy("doc_id", "piece", "ids"))
     return (
-        texts.mapInArrow(cut, _PIECE)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)))
-        .repartition("pool")
-        .sortWithinPartitions("pool", F.desc("length"), "doc_id", "piece", "ids")
-        .mapInArrow(partial(_place, policy=policy, limit=2 * pool_documents), _PLACED_PIECE)
+        pools.join_to(pooled, ["length", "pool"])
+        .withColumn("rank", F.col("before") + in_pool - 1)
+        .mapInArrow(partial(_place, plan=plan), _PLACED_PIECE)
     )
 
 
@@ -170,24 +199,26 @@ def _cut_pieces(
         )
 
 
-def _place(batches: Iterator[pa.RecordBatch], policy: PackingPolicy, limit: int) -> Iterator[pa.RecordBatch]:
-    current, sequences = None, None
+def _place(batches: Iterator[pa.RecordBatch], plan: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Find each piece in the runs of its length, by its `rank` among the pieces of that length."""
     for batch in batches:
         for part in portions(unpack_bytes(batch["ids"])[1], _PORTION_BYTES):
             pieces = batch[part]
-            pools, lengths = pieces["pool"].to_numpy(), pieces["length"].to_numpy()
+            ranks, lengths = pieces["rank"].to_numpy(), pieces["length"].to_numpy()
             places = np.empty((len(pieces), 2), np.int64)
-            for row, (pool, length) in enumerate(zip(pools.tolist(), lengths.tolist())):
-                if pool != current:
-                    current, sequences = pool, OpenSequences(policy, limit)
-                places[row] = sequences.place(length)
+            for length in np.unique(lengths).tolist():
+                sequence, offset, count, per_sequence = plan[length].T
+                rows, starts = lengths == length, offsets_of(count)
+                run = np.searchsorted(starts, ranks[rows], "right") - 1
+                later, behind = np.divmod(ranks[rows] - starts[run], per_sequence[run])
+                places[rows] = np.column_stack([sequence[run] + later, offset[run] + behind * length])
             data, _ = unpack_bytes(pieces["ids"])
             ids = data.view(f"<u{len(data) // lengths.sum()}").astype("<u4")
             yield pa.record_batch(
                 {name: pieces[name] for name in ("doc_id", "piece", "start", "length")}
                 | {
                     "ids": pack_bytes(ids, 4 * offsets_of(lengths)),
-                    "sequence_id": pools * _SEQUENCES_PER_POOL + places[:, 0],
+                    "sequence_id": places[:, 0],
                     "offset": places[:, 1],
                 }
             )

@@ -20,14 +20,21 @@ def score(policy: PackingPolicy, room: list[int], demand: list[int]) -> float:
     return sum(w * (r - d) ** 2 if policy.rule == "norm" else -w * r * d for w, r, d in shares)
 
 
+def places(sequences: OpenSequences, length: int, count: int = 1) -> list[tuple[int, int]]:
+    runs = sequences.place(length, count)
+    assert sum(run.pieces for run in runs) == count
+    return [(first + n // each, at + n % each * length) for first, at, pieces, each in runs for n in range(pieces)]
+
+
+@pytest.mark.parametrize("count", [1, 5])
 @pytest.mark.parametrize("rule", ["norm", "dot"])
-def test_each_piece_takes_the_best_sequence_with_room_in_every_dimension(rule):
+def test_each_piece_takes_the_best_sequence_with_room_in_every_dimension(rule, count):
     policy = PackingPolicy(100, 4, 3000, (1.0, 0.5, 0.7), rule)
-    sequences, rooms, chance = OpenSequences(policy, 1000), [], random.Random(1)
-    for length in (chance.randint(1, policy.piece_tokens) for _ in range(400)):
+    sequences, rooms, chance = OpenSequences(policy), [], random.Random(1)
+    lengths = [chance.randint(1, policy.piece_tokens) for _ in range(400 // count)]
+    for length, number, offset in ((size, *place) for size in lengths for place in places(sequences, size, count)):
         demand = [length, 1, length**2]
         scores = {n: score(policy, room, demand) for n, room in enumerate(rooms) if min(np.subtract(room, demand)) >= 0}
-        number, offset = sequences.place(length)
         if scores:
             assert scores[number] == pytest.approx(min(scores.values()))
         else:
@@ -37,10 +44,10 @@ def test_each_piece_takes_the_best_sequence_with_room_in_every_dimension(rule):
         rooms[number] = np.subtract(rooms[number], demand).tolist()
 
 
-def test_few_open_sequences_still_give_a_valid_packing():
-    sequences, used = OpenSequences(PackingPolicy(10), 2), Counter()
+def test_pieces_in_any_order_give_a_valid_packing():
+    sequences, used = OpenSequences(PackingPolicy(10)), Counter()
     for length in [7, 6, 8, 7, 3, 3, 3, 2, 1]:
-        number, offset = sequences.place(length)
+        ((number, offset),) = places(sequences, length)
         assert offset == used[number] and offset + length <= 10
         used[number] += length
 
@@ -70,6 +77,14 @@ def test_every_id_of_every_row_gets_one_place(spark, policy):
         assert len(sequences) <= math.ceil(sum(piece.length for piece in pieces) / 64) + 6
 
 
+def test_pieces_of_different_pools_fill_the_same_sequences(spark):
+    rows = list(enumerate(" a" * (length - 1) for length in [*range(1, 64)] * 2 + [16] * 40))
+    packed = pack_documents(documents(spark, rows), vocabulary_file("byte_bpe_50k.json"), 0, PackingPolicy(64), 5)
+    taken = sorted((p.sequence_id, p.offset + n) for p in packed.collect() for n in range(p.length))
+    assert len({number for number, _ in taken}) == 73
+    assert taken == [(number, offset) for number in range(73) for offset in range(64)]
+
+
 def test_no_documents_and_no_room(spark):
     assert pack_documents(documents(spark, []), vocabulary_file("byte_bpe_50k.json"), 0).collect() == []
     with pytest.raises(ValueError, match="cannot pack"):
