@@ -7,6 +7,8 @@ A host's prior leans on that of its domain, which leans on its suffix, which lea
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +98,9 @@ def identify_languages(
         prior = _smoothed(F.col(f"{level}_tally"), prior)
     rows = Lookup.of(sites.drop("suffix", "domain")).join_to(rows, ["site"], "left", spread_by=["scores"])
 
-    by_claim = F.get(F.lit(claim_likelihoods), F.coalesce("claim", F.lit(len(model.classes))).cast("int"))
+    # As a nested list, the table would take an expression for every pair of languages.
+    likelihoods = F.from_json(F.lit(json.dumps(claim_likelihoods)), "array<array<double>>")
+    by_claim = F.get(likelihoods, F.coalesce("claim", F.lit(len(model.classes))).cast("int"))
     context = F.zip_with(prior, by_claim, lambda share, likelihood: F.log((share + _MIN_PRIOR) * likelihood))
     rows = computed_once(rows, {"posterior": _softmax(F.zip_with("scores", context, lambda a, b: a + b))})
     has_letter, confidence = F.col("has_letter"), F.array_max("posterior")

@@ -27,34 +27,37 @@ _PORTION_BYTES = 1024**2
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language the log odds of every trigram against a language in which all trigrams are equally likely."""
+    """For each language the log odds of its trigrams against a language in which all trigrams are equally likely.
+
+    Only the `cells` of the trigrams that a language was seen with are stored, so a rare language takes little room.
+    """
 
     languages: tuple[str, ...]
-    log_odds: np.ndarray
+    cells: tuple[np.ndarray, ...]
+    log_odds: tuple[np.ndarray, ...]
 
     @classmethod
-    def fit(cls, docs: DataFrame, sample_size: int = 5000, max_languages: int = 200) -> LanguageModel:
+    def fit(cls, docs: DataFrame, sample_size: int = 5000) -> LanguageModel:
         """Learn from the columns `text` and `lang`, on a sample of about `sample_size` documents of each language.
 
-        Only the `max_languages` most frequent labels are learned. Rows with a null text or label are ignored.
+        Every label is learned. Rows with a null text or label are ignored.
         """
         prepare_workers(docs.sparkSession)
         labelled = docs.select("doc_id", "text", "lang").where(F.col("lang") != UNDETERMINED)
-        sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+        sizes = dict(labelled.groupBy("lang").count().collect())
         languages = sorted(sizes)
-        counts = np.zeros((len(languages), 2**_CELL_BITS))
-        if languages:
-            number = F.array_position(F.lit(languages), F.col("lang")) - 1
-            share = F.get(F.lit([sample_size / sizes[language] for language in languages]), number.cast("int"))
-            sample = labelled.where(draw_fraction(0, "language sample", F.xxhash64("doc_id", "text")) < share)
-            texts = sample.select(number.alias("language"), _prepared("text").alias("text"))
-            seen = texts.mapInArrow(_count_trigrams, "cell long, n long").groupBy("cell").sum("n").toArrow()
-            counts.flat[seen[0].to_numpy()] = seen[1].to_numpy()
-        counts[:, _NO_TRIGRAM] = 0
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        log_odds = _EVIDENCE_PER_TRIGRAM * np.log((1 - _UNSEEN_SHARE) * shares * 2**_CELL_BITS + _UNSEEN_SHARE)
-        log_odds[:, _NO_TRIGRAM] = 0
-        return cls(tuple(languages), log_odds)
+        if not languages:
+            return cls((), (), ())
+        number = F.array_position(F.lit(languages), F.col("lang")) - 1
+        share = F.get(F.lit([sample_size / sizes[language] for language in languages]), number.cast("int"))
+        sample = labelled.where(draw_fraction(0, "language sample", F.xxhash64("doc_id", "text")) < share)
+        texts = sample.select(number.alias("language"), _prepared("text").alias("text"))
+        seen = texts.mapInArrow(_count_trigrams, "cell long, n long").groupBy("cell").sum("n")
+        seen = seen.where(F.col("cell") % 2**_CELL_BITS != _NO_TRIGRAM).toArrow().sort_by("cell")
+        numbers, cells = np.divmod(seen[0].to_numpy(), 2**_CELL_BITS)
+        starts = np.searchsorted(numbers, np.arange(1, len(languages)))
+        log_odds = [_log_odds(counts / max(counts.sum(), 1)) for counts in np.split(seen[1].to_numpy(), starts)]
+        return cls(tuple(languages), tuple(np.split(cells.astype(np.uint16), starts)), tuple(log_odds))
 
     @property
     def classes(self) -> tuple[str, ...]:
@@ -64,20 +67,26 @@ class LanguageModel:
     def log_likelihoods(self, spark: SparkSession, text: Column | str) -> Column:
         """An entry for each of the `classes`, up to a constant. All are zero for a text without letters."""
         prepare_workers(spark)
-        log_odds = self.log_odds
+        seen, log_odds = self.cells, self.log_odds
 
         @F.arrow_udf("array<double>")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in text_portions(batches, _PORTION_BYTES):
                 cells, offsets = _trigram_cells(texts)
                 sums = np.zeros((len(texts), len(log_odds) + 1))
-                for language, weights in enumerate(log_odds):
+                for language, odds in enumerate(log_odds):
+                    weights = np.full(2**_CELL_BITS, _log_odds(0.0))
+                    weights[seen[language]] = odds
                     sums[:, language] = np.add.reduceat(weights.take(cells), offsets[:-1])
                 yield pack_lists(sums.ravel(), sums.shape[1] * np.arange(len(texts) + 1))
 
         return scores(_prepared(text))
 
 
+def _log_odds(shares: np.ndarray | float) -> np.ndarray:
+    return _EVIDENCE_PER_TRIGRAM * np.log((1 - _UNSEEN_SHARE) * shares * 2**_CELL_BITS + _UNSEEN_SHARE)
+
+
 def _prepared(text: Column | str) -> Column:
     return F.concat(F.lit(b" "), text_bytes(F.lower(text)), F.lit(b" "))
 

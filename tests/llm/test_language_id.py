@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -28,6 +30,14 @@ def test_held_out_documents_are_identified_and_kept(spark, sample_dir):
     assert right > 0.97 and kept > 0.99
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    # The languages and their texts are made up for the test.
+    rows = [(n, "".join(random.Random(n).choices(string.ascii_lowercase, k=60)), f"x{n:03}") for n in range(210)]
+    docs = spark.createDataFrame(rows, LABELLED).coalesce(1)
+    found = identify_languages(docs, LanguageModel.fit(docs)).collect()
+    assert sorted((row.doc_id, row.language, row.kept) for row in found) == [(n, lang, True) for n, _, lang in rows]
+
+
 def test_markup_suffix_and_neighbors_settle_a_doubtful_text(spark, model):
     def page(host: str, text: str, declared: str = "") -> tuple[str, str]:
         script = f"<script>'{ENGLISH * 9}'</script><!-- {ENGLISH * 9} -->"
