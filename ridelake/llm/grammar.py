@@ -12,7 +12,6 @@ from ridelake.llm.arrays import offsets_of, run_starts
 _MIN_PAIR_COUNT = 5
 _RULES_IN_FIRST_PASS = 2048
 _MAX_RULES_PER_PASS = 16_000
-_MIN_SPARE_SYMBOLS = 4096
 _SLOT_BITS = 19
 _UNRANKED = np.iinfo(np.int16).max - 1
 
@@ -48,32 +47,36 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, vocabulary_size: int) -> Grammar:
-    """Replace the most frequent pairs of adjacent symbols by new ones, until none pays or the symbols run out.
+    """Replace the most frequent pairs of adjacent symbols by new ones, until none pays.
 
-    Each pass replaces many pairs at once, and twice as many as the one before, so a shard takes only a few passes.
-    Symbols have 16 bits where the vocabulary leaves enough of those spare, else 32.
+    Each pass replaces many pairs at once, and up to twice as many as the one before.
+    Symbols have 16 bits as long as those are enough, and 32 from then on.
     """
-    symbol_type = np.dtype("<u2" if vocabulary_size + _MIN_SPARE_SYMBOLS <= 2**16 else "<u4")
-    symbols, rules = ids.astype(symbol_type), np.zeros((0, 2), symbol_type)
+    symbols = ids.astype(_symbol_type(vocabulary_size))
+    rules = np.zeros((0, 2), symbols.dtype)
     sizes, quota = np.ones(vocabulary_size, "<u4"), _RULES_IN_FIRST_PASS
-    spare = np.iinfo(symbol_type).max - vocabulary_size
-    while spare and len(symbols) > _MIN_PAIR_COUNT:
+    while len(symbols) > _MIN_PAIR_COUNT:
         pairs = _adjacent_pairs(symbols)
-        chosen = _most_frequent(pairs, min(spare if spare < 2 * quota else quota, _MAX_RULES_PER_PASS))
+        chosen = _most_frequent(pairs, quota)
         places, ranks = _disjoint_occurrences(pairs, chosen)
         used = np.bincount(ranks, minlength=len(chosen)) > 1
         if not used.any():
             break
         places, ranks = places[used[ranks]], ranks[used[ranks]]
-        symbols[places] = (len(sizes) + np.cumsum(used) - 1).astype(symbol_type).take(ranks)
+        new_rules = chosen[used].view(symbols.dtype).reshape(-1, 2)
+        symbols = symbols.astype(_symbol_type(len(sizes) + len(new_rules)), copy=False)
+        symbols[places] = (len(sizes) + np.cumsum(used) - 1).astype(symbols.dtype).take(ranks)
         symbols = np.delete(symbols, places + 1)
-        new_rules = chosen[used].view(symbol_type).reshape(-1, 2)
-        rules = np.concatenate([rules, new_rules])
+        rules = np.concatenate([rules, new_rules], dtype=symbols.dtype)
         sizes = np.concatenate([sizes, sizes[new_rules].sum(axis=1, dtype=sizes.dtype)])
-        spare, quota = spare - len(chosen), 2 * quota
+        quota = min(2 * quota, _MAX_RULES_PER_PASS)
     return Grammar(vocabulary_size, rules, sizes[vocabulary_size:], symbols)
 
 
+def _symbol_type(count: int) -> np.dtype:
+    return np.dtype("<u2" if count <= 2**16 else "<u4")
+
+
 def _adjacent_pairs(symbols: np.ndarray) -> np.ndarray:
     """Each symbol with the next as one integer, whose bytes are those of the two."""
     wide = symbols.astype(f"<u{2 * symbols.itemsize}")
@@ -85,7 +88,9 @@ def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
     frequent = ordered[lag:][ordered[lag:] == ordered[:-lag]]
     starts = np.flatnonzero(run_starts(frequent))
     counts = np.diff(starts, append=len(frequent))
-    return frequent[starts[np.argsort(-counts, kind="stable")[:limit]]]
+    # Ties are shuffled: ranked by value, each pair of an ascending passage would have to wait for its neighbor.
+    order = np.random.default_rng(0).permutation(len(starts))
+    return frequent[starts[order[np.argsort(-counts[order], kind="stable")[:limit]]]]
 
 
 def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

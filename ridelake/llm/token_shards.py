@@ -3,10 +3,13 @@
 The folder holds two Parquet tables. `shards` has a row for each shard, with its grammar and its documents as
 little-endian binary arrays. `parts` says where the shards of each writing task begin in the stream; it is written
 last, so a folder without it is unfinished.
+
+Symbols are stored as their low `symbol_bytes`, followed by a bitmap for each of the `extra_bits` that a shard needs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import Any
@@ -31,6 +34,7 @@ _SHARD = pa.schema(
         "doc_ids": pa.list_(pa.int64()),
         "doc_lengths": pa.binary(),
         "symbol_bytes": pa.int32(),
+        "extra_bits": pa.int32(),
         "first_rule": pa.int64(),
         "rules": pa.binary(),
         "rule_lengths": pa.binary(),
@@ -103,27 +107,46 @@ def _build_shards(
         encoder = text_encoder(tokenizer_file)
         ids, offsets = encoder.encode(docs["text"], end_id)
         grammar = compress(ids, encoder.vocabulary_size)
+        extra_bits = max(0, (grammar.first_rule + len(grammar.rules) - 1).bit_length() - 16)
         shard = {
             "part": docs["part"][0].as_py(),
             "start_in_part": written,
             "n_tokens": len(ids),
             "doc_ids": docs["doc_id"].to_pylist(),
             "doc_lengths": np.diff(offsets).astype("<u4").tobytes(),
-            "symbol_bytes": grammar.symbols.itemsize,
+            "symbol_bytes": 2,
+            "extra_bits": extra_bits,
             "first_rule": grammar.first_rule,
-            "rules": grammar.rules.tobytes(),
+            "rules": _pack_symbols(grammar.rules.ravel(), extra_bits),
             "rule_lengths": grammar.lengths.tobytes(),
-            "symbols": grammar.symbols.tobytes(),
+            "symbols": _pack_symbols(grammar.symbols, extra_bits),
         }
         written += len(ids)
         yield pa.RecordBatch.from_pylist([shard], _SHARD)
 
 
+def _pack_symbols(symbols: np.ndarray, extra_bits: int) -> bytes:
+    bitmaps = [np.packbits((symbols & (1 << (16 + bit))) != 0) for bit in range(extra_bits)]
+    return b"".join(part.tobytes() for part in (symbols.astype("<u2"), *bitmaps))
+
+
+def _unpack_symbols(data: bytes, symbol_bytes: int, extra_bits: int) -> np.ndarray:
+    if not extra_bits:
+        return np.frombuffer(data, f"<u{symbol_bytes}")
+    bitmap_bytes = math.ceil(len(data) / (16 + extra_bits))
+    low_bytes = len(data) - extra_bits * bitmap_bytes
+    symbols = np.frombuffer(data[:low_bytes], "<u2").astype("<u4")
+    for bit, bitmap in enumerate(np.frombuffer(data[low_bytes:], np.uint8).reshape(extra_bits, bitmap_bytes)):
+        symbols |= np.unpackbits(bitmap, count=len(symbols)).astype("<u4") << (16 + bit)
+    return symbols
+
+
 def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], Grammar]]:
     for batch in batches:
         for row in range(len(batch)):
             (shard,) = batch.slice(row, 1).to_pylist()
-            rules, symbols = (np.frombuffer(shard[name], f"<u{shard['symbol_bytes']}") for name in ("rules", "symbols"))
+            width = shard["symbol_bytes"], shard["extra_bits"] or 0
+            rules, symbols = (_unpack_symbols(shard[name], *width) for name in ("rules", "symbols"))
             lengths = np.frombuffer(shard["rule_lengths"], "<u4")
             yield shard, Grammar(shard["first_rule"], rules.reshape(-1, 2), lengths, symbols)
 

@@ -74,13 +74,28 @@ def test_rules_nest_until_repetition_is_gone(pattern):
     assert grammar.lengths.max() >= 1000
 
 
-def test_a_grammar_stops_when_its_symbols_run_out():
-    ids = np.tile(np.random.default_rng(0).integers(0, 61_000, 20_000), 6)
+@pytest.mark.parametrize("passage", [np.random.default_rng(0).integers(0, 61_000, 20_000), np.arange(20_000)])
+def test_a_grammar_widens_its_symbols_and_goes_on_until_no_pair_pays(passage):
+    ids = np.tile(passage, 6)
     grammar = compress(ids, 61_000)
-    assert grammar.symbols.itemsize == 2 and 61_000 + len(grammar.rules) < 2**16
+    assert 61_000 + len(grammar.rules) > 2**16
+    assert len(grammar.symbols) < 50 and grammar.lengths.max() >= len(passage)
     assert np.array_equal(grammar.decode(), ids)
 
 
+def test_a_shard_with_wide_symbols_reads_back(spark, tmp_path):
+    file = vocabulary_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    # Random tokens, made up for the test.
+    text = tokenizer.decode(np.random.default_rng(0).integers(1000, 49_000, 30_000).tolist())
+    write_token_shards(documents(spark, [(1, text * 6)]), str(tmp_path), file, 1)
+    shard = shard_table(spark, str(tmp_path)).first()
+    assert shard.first_rule + len(shard.rule_lengths) // 4 > 2**16
+    assert len(shard.rules) < 1.1 * len(shard.rule_lengths), "a symbol takes 17 bits, not 32"
+    stored = read_documents(spark, str(tmp_path)).first().ids
+    assert np.frombuffer(stored, "<u4").tolist() == plain_ids(tokenizer, text * 6)
+
+
 def test_shards_hold_every_row_in_order(spark, tmp_path):
     file, folder = vocabulary_file("word_bpe_49k.json"), str(tmp_path / "ids")
     texts = [*ODD_TEXTS, prose(0, 60_000, 50), *[prose(seed, 150, 40) for seed in range(40)]]
