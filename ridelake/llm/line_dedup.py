@@ -85,6 +85,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
     later = {"on": ["line"], "where": F.col("place") != F.col("first"), "spread_by": ["place"]}
     copies = repeated.join_to(repeats, how="left_semi", **later)
     distinct = repeated.join_to(lines, how="left_anti", **later)
+    if not repeated.fits_in_memory:
+        # These lines are read three times, and each time the join would shuffle all text again.
+        distinct = scratch_table(distinct)
 
     rarity = _count_words(distinct, counter_bits)
     similar = _lines_with_earlier_match(distinct, rarity, Fraction(threshold).limit_denominator(10_000))
@@ -230,12 +233,13 @@ def _with_any_candidate(entries: DataFrame, threshold: Fraction, crowd: int) ->
     salt = F.when(crowded("token"), F.shiftrightunsigned("line", 64 - _LEVEL_SHIFT)).otherwise(0)
     salted = F.col("token").bitwiseXOR(salt)
     dealt = entries.withColumn("token", salted)
-    passes = _passes_filters(threshold) & ((F.col("a.line") != F.col("b.line")) | crowded("b.token"))
+    partners = _passes_filters(threshold) & (F.col("a.line") != F.col("b.line"))
+    passes = F.expr("a.token = b.token") & (partners | crowded("a.token"))
     return dealt.alias("a").join(dealt.alias("b").hint("merge"), passes, "left_semi").withColumn("token", salted)
 
 
 def _passes_filters(threshold: Fraction) -> Column:
-    """Whether the entries `a` and `b` can be the first common token of two similar lines.
+    """Whether the entries `a` and `b` of one bucket can be the first common token of two similar lines.
 
     Their sizes must be close, enough tokens must follow in both, and each differing parity bit takes a differing token.
     """
@@ -243,7 +247,7 @@ def _passes_filters(threshold: Fraction) -> Column:
     parity, half = "(a.parity ^ b.parity)", "(a.half_parity ^ b.half_parity)"
     by_halves = f"bit_count({half}) + bit_count({half} ^ {parity})"
     return F.expr(
-        f"a.token = b.token AND {total + common} * bit_count({parity}) <= {total - common} * (a.size + b.size) "
+        f"{total + common} * bit_count({parity}) <= {total - common} * (a.size + b.size) "
         f"AND {total} * least(a.size, b.size) >= {common} * greatest(a.size, b.size) "
         f"AND {total + common} * least(a.size - a.position, b.size - b.position) >= {common} * (a.size + b.size) "
         f"AND (least(a.size, b.size) <= {_SHORT_LINE} "

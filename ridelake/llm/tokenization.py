@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ridelake.llm.arrays import byte_table, offsets_of, pack_bytes, pack_lists, unpack_bytes, unpack_lists
+from ridelake.llm.arrays import byte_table, offsets_of, pack_bytes, unpack_bytes
+from ridelake.llm.word_cache import WordCache
 
 _REMEMBERED_BYTES = 64 * 1024**2
 _WORDS_PER_CALL = 256
@@ -74,8 +75,7 @@ class TextEncoder:
         self._marks_word = np.zeros(self.vocabulary_size, bool)
         for token, number in tokenizer.get_vocab().items():
             self._marks_word[number] = token.endswith(self._word_end) if self._word_end else token.startswith(_SPACE)
-        self._words = pa.array([], pa.binary())
-        self._word_ids = self._ask_tokenizer(self._words)
+        self._cache = WordCache(self._ask_tokenizer, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets of the texts among them."""
@@ -84,26 +84,12 @@ class TextEncoder:
         data, text_offsets = unpack_bytes(texts)
         word_offsets = _word_offsets(data, text_offsets) if self._by_word else np.unique(text_offsets)
         words = pc.dictionary_encode(pack_bytes(data, word_offsets))
-        ids, id_offsets = unpack_lists(self._ids_of(words.dictionary).take(words.indices))
-        offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)]
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            # The words that were met first are the frequent ones.
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted >= 0)
-        rows = np.full(len(words), -1)
-        rows[wanted[known]] = known
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._words) + np.arange(len(new))
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ask_tokenizer(words.take(new))])
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        return self._word_ids.take(rows)
+        ids, id_offsets = unpack_bytes(self._cache.values_of(words.dictionary).take(words.indices))
+        offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)] // self.id_type.itemsize
+        return np.insert(ids.view(self.id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as the bytes of an array of `id_type`."""
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         plain = np.array([self._by_word and word[0] == " " and word[1:].isalpha() for word in strings], bool)
         ids, lengths = [np.zeros(0, self.id_type)], [np.zeros(0, np.int64)]
@@ -114,7 +100,7 @@ class TextEncoder:
                 ids.append(found)
                 lengths.append(counts)
         rows = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        return pack_lists(np.concatenate(ids), offsets_of(np.concatenate(lengths))).take(rows)
+        return pack_bytes(np.concatenate(ids), self.id_type.itemsize * offsets_of(np.concatenate(lengths))).take(rows)
 
     def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has."""
@@ -134,10 +120,12 @@ class TextEncoder:
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut before the space that leads a word, around a line break that does, and between letters and a stop."""
     cuts = np.zeros(len(data) + 1, bool)
+    cuts[text_offsets] = True
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    gaps = gaps[~_MAY_BE_SPACE[data[gaps + 1]]]
+    # White space at the end of a text does not lead the first word of the next.
+    gaps = gaps[~(_MAY_BE_SPACE.take(data[1:].take(gaps)) | cuts[1:].take(gaps))]
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    for places in (text_offsets, gaps, gaps[data[gaps] == ord("\n")] + 1, stops[_LETTER[data[stops]]] + 1):
+    for places in (gaps, gaps[data[gaps] == ord("\n")] + 1, stops[_LETTER[data[stops]]] + 1):
         cuts[places] = True
     return np.flatnonzero(cuts)
 

@@ -87,6 +87,25 @@ def test_a_crowd_behind_other_lines_of_its_buckets_is_not_paired_up(spark, monke
     assert sum(compared) < 40 * len(rows)
 
 
+def test_every_entry_of_a_crowded_word_is_kept(spark):
+    rows = [(60 << 56, position, 24, 7, 0, position) for position in range(5)]
+    schema = "token long, line long, size long, parity long, half_parity long, position int"
+    kept = line_dedup._with_any_candidate(spark.createDataFrame(rows, schema), Fraction(4, 5), 50_000)
+    assert sorted(map(tuple, kept.collect())) == rows
+
+
+def test_lines_without_their_copies_are_not_shuffled_again_for_each_use(spark, as_if_large, monkeypatch, capsys):
+    def explaining(lines, *rest):
+        lines.explain()
+        return lines.limit(0)
+
+    monkeypatch.setattr(line_dedup, "_lines_with_earlier_match", explaining)
+    result = remove_similar_lines(documents(spark, [(1, "a\nb"), (2, "b\nc")]), counter_bits=8)
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan
+    assert outcome(result) == Counter([(1, "a\nb", 0), (2, "c", 1)])
+
+
 def test_null_ids_come_last_and_repeated_rows_agree(spark):
     rows = [(None, "a b\nown"), (4, "a b\nc"), (4, "a b\nc"), (1, "c")]
     assert outcome(remove_similar_lines(documents(spark, rows), counter_bits=8)) == Counter(

@@ -42,6 +42,11 @@ def test_encoding_by_word_equals_encoding_whole_texts(name):
     check()
 
 
+def test_white_space_at_the_end_of_a_text_is_encoded_whatever_text_follows():
+    tokenizer, texts = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json")), ["one\n\n", "two \n", "\n\n", "."]
+    assert ids_by_text(TextEncoder(tokenizer), texts) == [plain_ids(tokenizer, text) for text in texts]
+
+
 def test_a_full_table_and_an_unfamiliar_tokenizer_change_nothing(monkeypatch):
     monkeypatch.setattr("ridelake.llm.tokenization._REMEMBERED_BYTES", 500)
     familiar, unfamiliar = (Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json")) for _ in range(2))
