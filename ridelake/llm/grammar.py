@@ -51,22 +51,31 @@ def compress(ids: np.ndarray, vocabulary_size: int) -> Grammar:
 
     Each pass replaces many pairs at once, and up to twice as many as the one before.
     Symbols have 16 bits as long as those are enough, and 32 from then on.
+
+    A rare pair stays rare whatever its two symbols become part of, so later passes leave its places alone.
     """
     symbols = ids.astype(_symbol_type(vocabulary_size))
     rules = np.zeros((0, 2), symbols.dtype)
     sizes, quota = np.ones(vocabulary_size, "<u4"), _RULES_IN_FIRST_PASS
+    may_pay = np.ones(len(symbols), bool)
     while len(symbols) > _MIN_PAIR_COUNT:
-        pairs = _adjacent_pairs(symbols)
+        watched = _with_followers(may_pay[:-1])
+        pairs = _adjacent_pairs(symbols, watched)
         chosen = _most_frequent(pairs, quota)
         places, ranks = _disjoint_occurrences(pairs, chosen)
         used = np.bincount(ranks, minlength=len(chosen)) > 1
         if not used.any():
             break
-        places, ranks = places[used[ranks]], ranks[used[ranks]]
+        if len(chosen) < quota:
+            may_pay[watched] = _may_be_among(pairs, chosen)
+        replaced = used.take(ranks)
+        places, ranks = watched.take(places[replaced]), ranks[replaced]
         new_rules = chosen[used].view(symbols.dtype).reshape(-1, 2)
         symbols = symbols.astype(_symbol_type(len(sizes) + len(new_rules)), copy=False)
-        symbols[places] = (len(sizes) + np.cumsum(used) - 1).astype(symbols.dtype).take(ranks)
-        symbols = np.delete(symbols, places + 1)
+        symbols[places + 1] = (len(sizes) + np.cumsum(used) - 1).astype(symbols.dtype).take(ranks)
+        kept = np.ones(len(symbols), bool)
+        kept[places] = False
+        symbols, may_pay = symbols[kept], may_pay[kept]
         rules = np.concatenate([rules, new_rules], dtype=symbols.dtype)
         sizes = np.concatenate([sizes, sizes[new_rules].sum(axis=1, dtype=sizes.dtype)])
         quota = min(2 * quota, _MAX_RULES_PER_PASS)
@@ -77,10 +86,15 @@ def _symbol_type(count: int) -> np.dtype:
     return np.dtype("<u2" if count <= 2**16 else "<u4")
 
 
-def _adjacent_pairs(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with the next as one integer, whose bytes are those of the two."""
-    wide = symbols.astype(f"<u{2 * symbols.itemsize}")
-    return wide[:-1] | (wide[1:] << 8 * symbols.itemsize)
+def _with_followers(marked: np.ndarray) -> np.ndarray:
+    """The marked places and the one after each run of them, which keeps two runs from seeming to overlap."""
+    return np.flatnonzero(marked | np.append(False, marked[:-1]))
+
+
+def _adjacent_pairs(symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The symbol at each place with the next as one integer, whose bytes are those of the two."""
+    left, right = (side.take(places).astype(f"<u{2 * symbols.itemsize}") for side in (symbols, symbols[1:]))
+    return left | (right << 8 * symbols.itemsize)
 
 
 def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
@@ -115,6 +129,13 @@ def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.nda
     return places, ranks.take(places).astype(np.intp)
 
 
+def _may_be_among(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Mark all chosen pairs, and the few others that share a slot with one."""
+    table = np.zeros(2**_SLOT_BITS, bool)
+    table[_slots(chosen)] = True
+    return table.take(_slots(pairs))
+
+
 def _slots(pairs: np.ndarray) -> np.ndarray:
     bits = 8 * pairs.itemsize
     return (pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1)) >> (bits - _SLOT_BITS)

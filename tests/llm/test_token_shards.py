@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ridelake.llm import queries
-from ridelake.llm.grammar import compress
+from ridelake.llm.grammar import _most_frequent, compress
 from ridelake.llm.token_shards import read_documents, read_range, shard_table, write_token_shards
 from ridelake.llm.tokenization import TextEncoder, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -88,6 +88,29 @@ def test_a_grammar_widens_its_symbols_and_goes_on_until_no_pair_pays(passage):
     assert np.array_equal(grammar.decode(), ids)
 
 
+def test_later_passes_count_only_the_pairs_that_can_still_pay(monkeypatch):
+    chance, counted = np.random.default_rng(0), []
+    passage = chance.integers(0, 60_000, 500)
+    ids = np.concatenate([part for _ in range(6) for part in (chance.integers(0, 60_000, 20_000), passage)])
+
+    def counting(pairs, limit):
+        counted.append(len(pairs))
+        return _most_frequent(pairs, limit)
+
+    monkeypatch.setattr("ridelake.llm.grammar._most_frequent", counting)
+    grammar = compress(ids, 60_000)
+    assert np.array_equal(grammar.decode(), ids) and grammar.lengths.max() == len(passage)
+    assert len(counted) > 9 and sum(counted) < 2 * len(ids)
+
+
+@pytest.mark.parametrize("vocabulary_size", [2, 30, 1000])
+def test_no_frequent_pair_is_left(vocabulary_size):
+    ids = np.random.default_rng(1).zipf(1.3, 100_000) % vocabulary_size
+    grammar = compress(ids, vocabulary_size)
+    _, counts = np.unique(np.column_stack([grammar.symbols[:-1], grammar.symbols[1:]]), axis=0, return_counts=True)
+    assert counts.max() < 5 and np.array_equal(grammar.decode(), ids)
+
+
 def test_a_shard_with_wide_symbols_reads_back(spark, tmp_path):
     file = vocabulary_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
