embedding_duplicates (op10): walk the cover trees with less work

Symptom: The search for similar embeddings spent most of its CPU in Python, inside the tiles that compare two balls of vectors.
Evidence: On 51,282 vectors Python took 1,002 of 1,758 CPU seconds a GB; a profile showed one traversal step per single point, and distance bounds, covers and link matrices worked out for all pairs of a tile.
Fix: Single points descend together, and bounds, covers and link matrices are made only for the points that have a ball, a neighbor or a link; the trees and the links stay the same.
Effect: at 0.6 GB of input CPU 373 -> 341 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6384 -> 2826 s, shuffle 29.24 -> 29.24 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 4.64 GB, longest task 82 -> 86 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 0.6 GB of input CPU 409 -> 369 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -35,6 +35,10 @@ class _Level:
         starts, stops = (np.searchsorted(lower.bounds, self.bounds[side]) for side in (nodes, nodes + 1))
         return ranges(starts, stops - starts)
 
+    def is_single(self, nodes: np.ndarray) -> np.ndarray:
+        """Whether each of these nodes holds just one point."""
+        return self.bounds[nodes + 1] - self.bounds[nodes] == 1
+
 
 class CoverTree:
     """Nested levels of balls whose radius halves from one level to the next, down to single points.
@@ -45,9 +49,12 @@ class CoverTree:
 
     def __init__(self, points: np.ndarray):
         cosines = points @ points.T
+        np.fill_diagonal(cosines, -1)
+        nearest = cosines.max(axis=1)
+        np.fill_diagonal(cosines, 1)
         centers = [np.zeros(len(points), np.int64)]
         for radius in _RADII:
-            centers.append(_finer_cover(cosines, centers[-1], radius))
+            centers.append(_finer_cover(cosines, nearest, centers[-1], radius))
         centers.append(np.arange(len(points)))
         self.order = np.lexsort(centers[::-1])
         self.points = points[self.order]
@@ -63,39 +70,54 @@ def close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> np.ndarr
 
     Both trees are descended together. A pair of nodes is dropped once their radii put all their points too far
     apart, and taken whole once they put them all close enough. Two single points are judged by their cosine.
+
+    In many dimensions most nodes are single points. Those of `left` go down into the balls of `right` in one step,
+    and bounds are worked out only for pairs that have a ball.
     """
     reach, root = chord(threshold), np.zeros(1, np.int64)
     close = np.zeros((len(left.points), len(right.points)), bool)
     pending = [(0, root, root)]
     while pending:
-        depth, parent, partners = pending.pop()
+        depth, parents, partners = pending.pop()
         ours, theirs = left.levels[depth + 1], right.levels[depth + 1]
-        rows, columns = left.levels[depth].children_in(ours, parent), right.levels[depth].children_in(theirs, partners)
-        cosines = left.points[ours.bounds[rows]] @ right.points[theirs.bounds[columns]].T
-        single = (np.diff(ours.bounds)[rows] == 1)[:, None] & (np.diff(theirs.bounds)[columns] == 1)
-        row, column = np.nonzero(single & (cosines >= threshold))
-        close[left.order[ours.bounds[rows[row]]], right.order[theirs.bounds[columns[column]]]] = True
-
-        distances, radii = _distances(cosines), ours.radii[rows, None] + theirs.radii[columns] + MARGIN
-        possible = ~single & (distances - radii <= reach)
-        for row in np.flatnonzero(possible.any(axis=1)):
-            node, certain = rows[row : row + 1], possible[row] & (distances[row] + radii[row] <= reach)
-            if certain.any():
-                close[np.ix_(left.order[ours.points_of(node)], right.order[theirs.points_of(columns[certain])])] = True
-            if len(unsure := columns[possible[row] & ~certain]):
-                pending.append((depth + 1, node, unsure))
+        rows, columns = left.levels[depth].children_in(ours, parents), right.levels[depth].children_in(theirs, partners)
+        single, other_single = ours.is_single(rows), theirs.is_single(columns)
+        points, balls, centers = rows[single], rows[~single], right.points[theirs.bounds[columns]]
+
+        if len(points):
+            cosines = left.points[ours.bounds[points]] @ centers.T
+            row, column = np.divmod(np.flatnonzero((cosines >= threshold) & other_single), len(columns))
+            close[left.order[ours.bounds[points[row]]], right.order[theirs.bounds[columns[column]]]] = True
+            if len(other_balls := columns[~other_single]):
+                near = _distances(cosines[:, ~other_single]) - theirs.radii[other_balls] - MARGIN <= reach
+                if near.any():
+                    pending.append((depth + 1, points[near.any(axis=1)], other_balls[near.any(axis=0)]))
+
+        if len(balls):
+            distances = _distances(left.points[ours.bounds[balls]] @ centers.T)
+            radii = ours.radii[balls, None] + theirs.radii[columns] + MARGIN
+            possible = distances - radii <= reach
+            for row in np.flatnonzero(possible.any(axis=1)):
+                ball, certain = balls[row : row + 1], possible[row] & (distances[row] + radii[row] <= reach)
+                if certain.any():
+                    others = right.order[theirs.points_of(columns[certain])]
+                    close[np.ix_(left.order[ours.points_of(ball)], others)] = True
+                if len(unsure := columns[possible[row] & ~certain]):
+                    pending.append((depth + 1, ball, unsure))
     return close
 
 
-def _finer_cover(cosines: np.ndarray, parents: np.ndarray, radius: float) -> np.ndarray:
-    """Each point's center on the next level: in every node, the first point not yet covered becomes one."""
-    covers = (cosines >= 1 - radius**2 / 2) & (parents[:, None] == parents)
-    np.fill_diagonal(covers, False)
-    centers, uncovered = np.arange(len(parents)), covers.any(axis=1)
+def _finer_cover(cosines: np.ndarray, nearest: np.ndarray, parents: np.ndarray, radius: float) -> np.ndarray:
+    """Each point's center on the next level: in every node, the first point not yet covered becomes one.
+
+    `nearest` is each point's greatest cosine with another. A point that has none within the radius stays by itself.
+    """
+    least = 1 - radius**2 / 2
+    centers, uncovered = np.arange(len(parents)), nearest >= least
     for point in np.flatnonzero(uncovered):
         if uncovered[point]:
-            covered = covers[point] & uncovered
-            centers[covered], uncovered[covered], uncovered[point] = point, False, False
+            covered = uncovered & (parents == parents[point]) & (cosines[point] >= least)
+            centers[covered], uncovered[covered] = point, False
     return centers
 
 

@@ -36,7 +36,7 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.93, ball_size: in
     """
     rows, nodes = _distinct_directions(vectors)
     summaries = _tiles(nodes, threshold, ball_size).applyInArrow(
-        lambda tile: summarize_tile(tile, _links(tile, threshold)), TILE_SUMMARY
+        lambda tile: summarize_tile(*_links(tile, threshold)), TILE_SUMMARY
     )
     classes = linked_nodes(nodes, summaries).join_to(rows.drop("unit"), ["node"], "left", spread_by=["id"])
     component = F.coalesce("component_id", "id")
@@ -52,7 +52,8 @@ def embedding_pairs(vectors: DataFrame, threshold: float = 0.93, ball_size: int
     """The links themselves, as `vec_id` and the greater `other_id`. Copies of a vector go by their least id."""
 
     def listed(tile: pa.Table) -> pa.Table:
-        ids = np.sort(tile["first_id"].to_numpy()[np.argwhere(np.triu(_links(tile, threshold)))], axis=1)
+        members, linked = _links(tile, threshold)
+        ids = np.sort(members["first_id"].to_numpy()[np.argwhere(np.triu(linked))], axis=1)
         return pa.table({"vec_id": ids[:, 0], "other_id": ids[:, 1]})
 
     tiles = _tiles(_distinct_directions(vectors)[1], threshold, ball_size)
@@ -149,13 +150,19 @@ def _child_pairs(pairs: DataFrame, points: DataFrame, reach: float) -> DataFrame
     return pairs.where(once & (gap <= reach + MARGIN)).selectExpr("a.ball AS left", "b.ball AS right")
 
 
-def _links(tile: pa.Table, threshold: float) -> np.ndarray:
-    """The symmetric matrix of a tile's links: inside its one ball, or between its two."""
+def _links(tile: pa.Table, threshold: float) -> tuple[pa.Table, np.ndarray]:
+    """The rows of a tile that have a link, inside its one ball or between its two, and their symmetric matrix."""
     points = unpack_lists(tile["unit"])[0].reshape(len(tile), -1)
     left, right = (np.flatnonzero(tile["ball"].to_numpy() == tile[side].to_numpy()) for side in ("left", "right"))
-    tree, linked = CoverTree(points[left]), np.zeros((len(tile), len(tile)), bool)
+    tree = CoverTree(points[left])
     if len(left) == len(tile):
-        linked = np.triu(close_pairs(tree, tree, threshold), 1)
+        close = np.triu(close_pairs(tree, tree, threshold), 1)
+        members = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
+        linked = close[members][:, members]
     else:
-        linked[np.ix_(left, right)] = close_pairs(tree, CoverTree(points[right]), threshold)
-    return linked | linked.T
+        close = close_pairs(tree, CoverTree(points[right]), threshold)
+        ours, theirs = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        members = np.concatenate([left[ours], right[theirs]])
+        linked = np.zeros((len(members), len(members)), bool)
+        linked[: len(ours), len(ours) :] = close[ours][:, theirs]
+    return tile.drop_columns("unit").take(members), linked | linked.T

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from ridelake.llm import cover_tree
 from ridelake.llm.cover_tree import CoverTree, close_pairs
 from ridelake.llm.embedding_dedup import embedding_classes, embedding_pairs
 from tests.llm.corpora import classes_of, with_clashing_columns
@@ -48,6 +50,42 @@ def test_dual_traversal_finds_exactly_the_close_pairs(dimensions, threshold):
     assert np.array_equal(close_pairs(CoverTree(left), CoverTree(right), threshold), left @ right.T >= threshold)
 
 
+def scattered(count: int) -> np.ndarray:
+    """Points that lie far apart, but for the first two."""
+    points = np.random.default_rng(4).normal(size=(count, 64))
+    points[1] = points[0] + points[1]
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_scattered_points_need_few_steps_and_few_bounds(monkeypatch):
+    points, bounded, distances = scattered(600), [], cover_tree._distances
+    tree = CoverTree(points)
+    monkeypatch.setattr(cover_tree, "_distances", lambda cosines: bounded.append(cosines.size) or distances(cosines))
+    assert np.array_equal(close_pairs(tree, tree, 0.93), points @ points.T >= 0.93)
+    assert len(bounded) < len(points) / 10 and sum(bounded) < len(points) ** 2 / 10
+
+
+def test_the_traversal_of_scattered_points_holds_one_matrix_of_cosines():
+    tree = CoverTree(scattered(600))
+    tracemalloc.start()
+    try:
+        close_pairs(tree, tree, 0.93)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 8 * 600**2
+
+
+@pytest.mark.parametrize("ball_size", [2, 2048])
+def test_tiles_without_any_link_keep_their_null_and_repeated_rows(spark, ball_size):
+    rows = [(number, vector, 1) for number, vector in enumerate(np.eye(3).tolist())]
+    vectors = spark.createDataFrame([*rows, rows[2], (None, [-1.0, 0.0, 0.0], 1), (7, None, 1)], SCHEMA)
+    alone = [(0, 0, 0, True), (1, 0, 1, True), (None, 0, None, True), (7, 0, 7, True)]
+    classes = embedding_classes(vectors, ball_size=ball_size)
+    assert Counter(map(tuple, classes.collect())) == Counter([*alone, (2, 1, 2, True), (2, 1, 2, True)])
+    assert embedding_pairs(vectors, ball_size=ball_size).collect() == []
+
+
 @pytest.mark.parametrize("ball_size", [25, 2048])
 def test_links_and_classes_are_exact(spark, ball_size):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
