station_daily_balance: shuffle a station's day once

Symptom: The daily balance shuffled more than three times the size of the trips it read.
Evidence: On 1,000,000 trips it wrote and read 139 MB in four shuffles; three of them moved the same events by instant, by hour and by day, and combined few rows.
Fix: A count of events per station and day finds the days too large for one task; only those are still followed hour by hour, and all others are sorted whole after one shuffle.
Effect: at 1 GB of input CPU 507 -> 402 s, shuffle 1.30 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 369 -> 237 MB; at 6 GB of input CPU 1579 -> 1488 s, shuffle 7.25 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 3.65 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 570 -> 438 MB; with hot keys, at 1 GB of input CPU 524 -> 420 s, shuffle 1.29 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.60 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 369 -> 237 MB.

@@ -13,16 +13,18 @@ from ridelake.operators.rows import columns_of_distinct_rows
 from ridelake.operators.sequences import level_extremes, with_neighbor
 
 
-def daily_balance(flat: DataFrame) -> DataFrame:
-    """How far each station drains or fills within each day, counted from zero at midnight. Repeated rows count once."""
-    departure, arrival = "start_station_id, starttime, 0, 1", "end_station_id, endtime, 1, 0"
-    events = (
-        columns_of_distinct_rows(flat, JOURNEY)
-        .selectExpr(f"stack(2, {departure}, {arrival}) AS (station_id, moment, up, down)")
-        .dropna()
-        .withColumn("balance_day", F.to_date("moment"))
-    )
-    return level_extremes(events, ["station_id", "balance_day"], F.hour("moment")).selectExpr(
+def daily_balance(flat: DataFrame, events_per_task: int = 100_000) -> DataFrame:
+    """How far each station drains or fills within each day, counted from zero at midnight. Repeated rows count once.
+
+    A station's day with more events than one task should sort is set apart and followed hour by hour.
+    """
+    day = ["station_id", "balance_day"]
+    busy = Lookup.of(_station_events(flat).groupBy(*day).count().where(F.col("count") > events_per_task))
+    events = _station_events(columns_of_distinct_rows(flat, JOURNEY))
+    balances = level_extremes(busy.join_to(events, day, "left_anti"), day)
+    if not busy.is_empty:
+        balances = balances.unionByName(level_extremes(busy.join_to(events, day, "left_semi"), day, F.hour("moment")))
+    return balances.selectExpr(
         "station_id",
         "balance_day",
         "down AS departures",
@@ -33,6 +35,15 @@ def daily_balance(flat: DataFrame) -> DataFrame:
     )
 
 
+def _station_events(rides: DataFrame) -> DataFrame:
+    departure, arrival = "start_station_id, starttime, 0, 1", "end_station_id, endtime, 1, 0"
+    return (
+        rides.selectExpr(f"stack(2, {departure}, {arrival}) AS (station_id, moment, up, down)")
+        .dropna()
+        .withColumn("balance_day", F.to_date("moment"))
+    )
+
+
 def dock_pressure(flat: DataFrame, versions: DataFrame) -> DataFrame:
     """Compare each station's daily swing, from its lowest to its highest balance, with the docks it had that morning.
 

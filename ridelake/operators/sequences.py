@@ -53,23 +53,31 @@ def with_running_total(
     return blocked.join(offsets, "_block").withColumn("running_total", total).drop("_block", "_offset")
 
 
-def level_extremes(events: DataFrame, group: Sequence[str], block: Column) -> DataFrame:
+def level_extremes(events: DataFrame, group: Sequence[str], block: Column | None = None) -> DataFrame:
     """Follow a level that starts at zero, as `events` raise it by `up` and lower it by `down` at their `moment`.
 
     Events of one moment apply together. Returns per group the sums `up` and `down`, the `lowest` and `highest`
     level after any moment, and `highest_at`, the first moment of the highest.
+
+    Groups that are known to fit in a task need no `block`, and are then shuffled once instead of three times.
     """
     totals = [F.sum("up").alias("up"), F.sum("down").alias("down")]
     net = F.expr("up - down")
-    moments = events.groupBy(*group, "moment").agg(*totals).withColumn("_block", block)
 
-    in_block = Window.partitionBy(*group, "_block").orderBy("moment")
-    levels = moments.withColumn("_level", F.sum(net).over(_up_to(in_block, 0)))
-    blocks = (
-        levels.withColumn("_record", F.max("_level").over(_up_to(in_block, -1)))
-        .groupBy(*group, "_block")
-        .agg(*totals, *_extremes("_level", "_level", "moment"))
-    )
+    def extremes_within(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*key).orderBy("moment")
+        through_moment = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            rows.withColumn("_level", F.sum(net).over(through_moment))
+            .withColumn("_record", F.max("_level").over(_up_to(in_order, -1)))
+            .groupBy(*key)
+            .agg(*totals, *_extremes("_level", "_level", "moment"))
+        )
+
+    if block is None:
+        return extremes_within(events, group)
+    moments = events.groupBy(*group, "moment").agg(*totals).withColumn("_block", block)
+    blocks = extremes_within(moments, [*group, "_block"])
 
     in_group = Window.partitionBy(*group).orderBy("_block")
     carried = F.sum(net).over(_up_to(in_group, 0)) - net

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
+import pytest
+
 from ridelake.analytics import fleet
 from ridelake.model.inputs import read_flat_trips
-from tests.support import at, ride, rows_of, table
+from tests.support import at, plan_of, ride, rows_of, table
 
 
 def test_setting_busy_bikes_apart_changes_no_pair_of_rides(spark, odd_dir):
@@ -33,3 +36,24 @@ def test_a_departure_and_an_arrival_at_the_same_instant_cancel(spark):
     later = [ride(None, "2020-01-01 09:00", goal=1, bikeid=bike) for bike in "ab"]
     balance = fleet.daily_balance(table(spark, "flat_trips", [*rides, *later]))
     assert rows_of(balance) == [(1, date(2020, 1, 1), 1, 3, 2, 0, 2)]
+
+
+def test_ordinary_days_are_shuffled_once_after_repeated_rows_are_dropped(spark, odd_dir):
+    balance = fleet.daily_balance(read_flat_trips(spark, odd_dir))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(balance), re.MULTILINE)) == 2
+
+
+@pytest.mark.parametrize("events_per_task", [0, 3, 100])
+def test_setting_busy_days_apart_keeps_the_balance_of_null_and_repeated_rows(spark, events_per_task):
+    twins = [ride("2020-01-01 08:00", "2020-01-01 09:30", 1, 2, bikeid=bike) for bike in ("a", "b", None)]
+    others = [ride("2020-01-02 00:00", "2020-01-01 08:00", 2, 1), ride("2020-01-01 07:00", "2020-01-01 10:00", goal=1)]
+    flat = table(spark, "flat_trips", [*twins, *twins, *others, ride(None, None, 1, 2), {}])
+    assert rows_of(fleet.daily_balance(flat, events_per_task)) == [
+        (1, date(2020, 1, 1), 3, 2, -1, -2, 0),
+        (2, date(2020, 1, 1), 0, 3, 3, 0, 3),
+        (2, date(2020, 1, 2), 1, 0, -1, -1, 0),
+    ]
+
+
+def test_no_rides_have_no_balance(spark):
+    assert rows_of(fleet.daily_balance(table(spark, "flat_trips", []))) == []

@@ -193,8 +193,9 @@ def test_levels_peak_where_a_sweep_over_all_events_does(spark, steps):
         levels = [sum(up - down for when, up, down in members if when <= moment) for moment in moments]
         expected.append((group, min(levels), max(levels), moments[levels.index(max(levels))]))
     rows = table(spark, "g string, moment int, up int, down int", events)
-    found = level_extremes(rows, ["g"], F.expr("moment div 7"))
-    assert rows_of(found, "g", "lowest", "highest", "highest_at") == in_order(expected)
+    for block in (F.expr("moment div 7"), None):
+        found = level_extremes(rows, ["g"], block)
+        assert rows_of(found, "g", "lowest", "highest", "highest_at") == in_order(expected)
 
 
 def test_middle_values_are_exact(spark, steps):
